@@ -16,21 +16,6 @@ from gatehouse.schema import FAIL_REASON, HASHED_IDENTIFIER, IDENTIFIER, PRICE,
 from gatehouse.sources import layers
 from gatehouse.sources.layers import OutputFolder
 
-CLEANING_REJECTS = (
-    layers.FAILED_VALIDATION,
-    layers.FAILED_DUPLICATES,
-    layers.FAILED_ANOMALIES,
-    layers.FAILED_ADDITIONAL_CLEANING,
-)
-STAGED_OUTPUTS = (
-    layers.COMBINED,
-    layers.CLEANED,
-    layers.TRANSFORMED,
-    layers.HASHED,
-    *CLEANING_REJECTS,
-    layers.FAILED_TRANSFORM_DUPLICATES,
-)
-
 # The audit's name for each price statistic of the profile.
 _PRICE_ITEMS = {
     "mean": "mean",
@@ -43,7 +28,7 @@ _PRICE_ITEMS = {
 }
 
 
-def reconcile_cleaning(folder: OutputFolder, rejects: Sequence[str] = CLEANING_REJECTS) -> DataFrame:
+def reconcile_cleaning(folder: OutputFolder, rejects: Sequence[str] = layers.STANDALONE_REJECTS) -> DataFrame:
     """One row that shows whether combined rows minus ``rejects`` equal the cleaned rows. Absent rejects count as 0."""
     counts = folder.count([layers.COMBINED, *rejects, layers.CLEANED])
     combined, cleaned = counts[layers.COMBINED], counts[layers.CLEANED]

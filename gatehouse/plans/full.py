@@ -21,19 +21,6 @@ from gatehouse.sources.extracts import CsvSource
 
 log = logging.getLogger(__name__)
 
-OUTPUTS = (
-    layers.COMBINED,
-    layers.FAILED_VALIDATION,
-    layers.FAILED_CLEANING,
-    layers.FAILED_DUPLICATES,
-    layers.FAILED_ANOMALIES,
-    layers.CLEANED,
-    layers.FAILED_TRANSFORM_DUPLICATES,
-    layers.TRANSFORMED,
-    layers.HASHED,
-    layers.FAILED_RECORDS,
-)
-
 
 def run_full(
     spark: SparkSession,
@@ -43,7 +30,7 @@ def run_full(
     *,
     stop_after_cleaning: bool = False,
 ) -> JobReport:
-    """Ingest, profile, clean, identify and hash the sources, replacing the ten ``OUTPUTS`` in ``output``.
+    """Ingest, profile, clean, identify and hash the sources, replacing four layers and six quarantines in ``output``.
 
     Every combined row ends up either in the hashed layer or in exactly one gate's quarantine. A run
     reads nothing from ``output`` and replaces each dataset whole, so after a stop at any point it is

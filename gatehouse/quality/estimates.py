@@ -93,7 +93,8 @@ def estimate_frequent_streets(sales: DataFrame, min_share: float = 0.0015) -> Da
         .groupBy(_lane())
         .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "street", tracked).alias("sketch"))
     )
-    merged = lanes.agg(
+    # Grouped, because Spark cannot combine no sketches at all, which is what an empty table would give it.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_records"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
     names = F.from_json("item", "array<string>")

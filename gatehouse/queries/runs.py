@@ -7,7 +7,7 @@ from gatehouse.operators.columns import stack
 from gatehouse.operators.identifiers import with_hash
 from gatehouse.plans import audits
 from gatehouse.plans.cleaning import Cleaning, judge_then_normalize, normalize_then_judge, run_cleaning, write_cleaning
-from gatehouse.plans.full import OUTPUTS, all_rejects, run_full
+from gatehouse.plans.full import all_rejects, run_full
 from gatehouse.plans.ingest import combine, run_ingest
 from gatehouse.plans.transform import one_sale_per_identifier, run_transform
 from gatehouse.quality.gate_effects import compare_gate_orders, publication_bias
@@ -33,7 +33,7 @@ def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = load_policy(spark, data_dir)
     run_full(spark, sources, folder.root, policy, stop_after_cleaning=True)
     run_full(spark, sources, folder.root, policy)
-    return audits.control_totals(folder, OUTPUTS)
+    return audits.control_totals(folder, layers.FULL_RUN_DATASETS)
 
 
 def full_run_cleaned_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +101,10 @@ def standalone_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each dataset after the cleaning job and after the transform job; null while it is absent."""
     folder = _cleaned(spark, data_dir)
-    before = folder.count(audits.STAGED_OUTPUTS)
+    before = folder.count(layers.STANDALONE_DATASETS)
     run_transform(spark, folder.path(layers.CLEANED), folder.root)
-    after = folder.count(audits.STAGED_OUTPUTS)
-    inventory = [(name, before[name], after[name]) for name in audits.STAGED_OUTPUTS]
+    after = folder.count(layers.STANDALONE_DATASETS)
+    inventory = [(name, before[name], after[name]) for name in layers.STANDALONE_DATASETS]
     return small_table(spark, inventory, "dataset string, rows_after_cleaning long, rows_after_transform long")
 
 
@@ -120,7 +120,7 @@ def cleaned_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rejects in each quarantine of the cleaning job, to see at a glance what its gates refuse."""
-    return audits.preview_rejects(_cleaned(spark, data_dir), audits.CLEANING_REJECTS)
+    return audits.preview_rejects(_cleaned(spark, data_dir), layers.STANDALONE_REJECTS)
 
 
 def identifier_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,14 @@ FAILED_ANOMALIES = "failed_anomalies"
 FAILED_TRANSFORM_DUPLICATES = "failed_transform_duplicates"
 FAILED_RECORDS = "failed_records"
 
+# The quarantines of the cleaning gates in gate order, and all that each way of running the jobs writes.
+FULL_RUN_REJECTS = (FAILED_VALIDATION, FAILED_CLEANING, FAILED_DUPLICATES, FAILED_ANOMALIES)
+STANDALONE_REJECTS = (FAILED_VALIDATION, FAILED_DUPLICATES, FAILED_ANOMALIES, FAILED_ADDITIONAL_CLEANING)
+LAYERS = (COMBINED, CLEANED, TRANSFORMED, HASHED)
+FULL_RUN_DATASETS = (*LAYERS, *FULL_RUN_REJECTS, FAILED_TRANSFORM_DUPLICATES, FAILED_RECORDS)
+STANDALONE_DATASETS = (*LAYERS, *STANDALONE_REJECTS, FAILED_TRANSFORM_DUPLICATES)
+ALL_DATASETS = (*FULL_RUN_DATASETS, FAILED_ADDITIONAL_CLEANING)
+
 
 def read_layer(spark: SparkSession, path: str, *, numbers: bool = True, verbatim: bool = False) -> DataFrame:
     """Reload stored sales with ``month`` as a date.

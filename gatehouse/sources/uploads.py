@@ -15,7 +15,7 @@ from gatehouse.functions.csv_text import csv_fields, csv_records, first_csv_reco
 from gatehouse.functions.months import is_malformed_month, parse_month
 from gatehouse.functions.rules import all_hold, in_period
 from gatehouse.functions.text import null_if_marker
-from gatehouse.operators.columns import computed_once
+from gatehouse.operators.columns import computed_once, with_column_last
 from gatehouse.operators.verdict import Verdict
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import FAIL_REASON, INTAKE_COLUMNS, LEASE_COLUMNS, SALE_COLUMNS
@@ -95,7 +95,7 @@ def read_uploads(uploads: DataFrame, names: Sequence[str] = KNOWN_COLUMNS) -> Ve
     too_long = F.size("fields") > F.col("width")
     raw_fields = F.when(too_long, F.to_json("fields")).alias("raw_fields")
     records = _records(files, {name: name for name in names}, keep=["file_id", raw_fields])
-    return Verdict.rejecting(records, F.col("raw_fields").isNotNull(), TOO_MANY_FIELDS)
+    return Verdict.rejecting(with_column_last(records, "raw_fields"), F.col("raw_fields").isNotNull(), TOO_MANY_FIELDS)
 
 
 def loadable_sales(
