@@ -22,7 +22,12 @@ def finite(number: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """A decimal with optional padding, sign and exponent as a double. Anything else is null."""
-    return finite(F.regexp_extract(column(text), _PADDED_DECIMAL, 1).try_cast("double"))
+    text = column(text)
+    # The pattern costs several times as much as the cast, so it is spared the texts that the cast cannot misread:
+    # those that start with a sign, point or digit, end with a digit, and are not hexadecimal.
+    hexadecimal = text.contains("x") | text.contains("X")
+    plain = text.between("+", ":") & F.substring(text, -1, 1).between("0", "9") & ~hexadecimal
+    return finite(F.when(plain, text).otherwise(F.regexp_extract(text, _PADDED_DECIMAL, 1)).try_cast("double"))
 
 
 def exact_sum(amount: ColumnOrName) -> Column:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import normalize_text
 from gatehouse.operators.lookup import attach
-from gatehouse.operators.skew import find_hot_keys
+from gatehouse.operators.skew import find_hot_keys, key_hash, shuffle_partitions
 from gatehouse.runtime.scratch import stage
 from gatehouse.schema import BUSINESS_KEY, PRICE
 
 ARRIVAL_ORDER = ("received_at", "record_id")
 HISTORY_COLUMNS = ("record_id", "first_record_id", "version_no", PRICE, "valid_from", "valid_to")
 
+_KEY = ("key_hash", *BUSINESS_KEY)
+
 
 def price_history(records: DataFrame) -> DataFrame:
     """One version per record that outbid all earlier records of its normalised business key.
@@ -22,8 +24,9 @@ def price_history(records: DataFrame) -> DataFrame:
     """
     bids = normalize_text(records.where(F.col(PRICE).isNotNull()).select(*BUSINESS_KEY, PRICE, *ARRIVAL_ORDER))
     hot = find_hot_keys(bids, BUSINESS_KEY)
+    bids = bids.withColumn("key_hash", key_hash(BUSINESS_KEY))
     ordinary = bids.where(~hot.is_hot()) if hot else bids
-    history = _versions(_new_highs(ordinary, BUSINESS_KEY), BUSINESS_KEY).select(*HISTORY_COLUMNS)
+    history = _versions(_new_highs(ordinary, _KEY), _KEY).select(*HISTORY_COLUMNS)
     return history.unionByName(_history_in_slices(bids.where(hot.is_hot()))) if hot else history
 
 
@@ -33,9 +36,10 @@ def _history_in_slices(bids: DataFrame) -> DataFrame:
     Their records are cut into consecutive slices that are worked on separately. What a slice needs
     to know of the others comes from a table with one row per key and slice.
     """
-    part = [*BUSINESS_KEY, "slice"]
-    sliced = stage(bids.repartitionByRange(*BUSINESS_KEY, *ARRIVAL_ORDER).withColumn("slice", F.spark_partition_id()))
-    slices = Window.partitionBy(*BUSINESS_KEY).orderBy("slice")
+    part = ["slice", *_KEY]
+    ranges = bids.repartitionByRange(shuffle_partitions(bids), "key_hash", *ARRIVAL_ORDER)
+    sliced = stage(ranges.withColumn("slice", F.spark_partition_id()))
+    slices = Window.partitionBy(*_KEY).orderBy("slice")
 
     tops = sliced.groupBy(*part).agg(F.max(PRICE).alias("top"))
     bars = tops.select(*part, F.max("top").over(_before(slices)).alias("bar"))

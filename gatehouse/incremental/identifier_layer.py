@@ -42,26 +42,31 @@ class IdentifierLayer:
         arrivals = delivery.select(*INTAKE_COLUMNS, *SALE_COLUMNS).withColumn("month", F.trunc("month", "month"))
         arrivals = arrivals.where(F.col("month").isNotNull())
         with scratch_scope(self.spark):
-            new = stage(arrivals.join(self._stored(_months(arrivals)), "record_id", "anti"))
+            if not Location(self.spark, self.records_path).holds_data():
+                self._replace_months(with_identifier(arrivals))
+                return _months(arrivals)
+
+            stored = self.records()
+            new = stage(arrivals.join(stored.where(F.col("month").isin(_months(arrivals))), "record_id", "anti"))
             months = _months(new)
-            if not months:
-                return []
-            stored = self._stored(months).withColumnRenamed(IDENTIFIER, "old_identifier")
-            # Staged, because the months it is read from are about to be replaced.
-            rebuilt = stage(with_identifier(stored.unionByName(new, allowMissingColumns=True)))
-
-            changed = rebuilt.where(F.col("old_identifier") != F.col(IDENTIFIER))
-            changed = changed.select("record_id", "month", "old_identifier", F.col(IDENTIFIER).alias("new_identifier"))
-            changed.write.parquet(self.changes_path, mode="append")
-
-            # Ranges keep a month in few files, yet spread a very large one over many tasks.
-            by_month = rebuilt.drop("old_identifier").repartitionByRange("month", "record_id")
-            writer = by_month.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.records_path, mode="overwrite", partitionBy="month")
-        return months
-
-    def _stored(self, months: list[date]) -> DataFrame:
-        return self.records().where(F.col("month").isin(months))
+            if months:
+                touched = stored.where(F.col("month").isin(months)).withColumnRenamed(IDENTIFIER, "old_identifier")
+                # Staged, because the months it is read from are about to be replaced.
+                rebuilt = stage(with_identifier(touched.unionByName(new, allowMissingColumns=True)))
+                self._log_changes(rebuilt)
+                self._replace_months(rebuilt.drop("old_identifier"))
+            return months
+
+    def _log_changes(self, rebuilt: DataFrame) -> None:
+        """Whether an identifier is null depends on its own record alone, so a null one never changes."""
+        changed = rebuilt.where(F.col("old_identifier") != F.col(IDENTIFIER))
+        changed = changed.select("record_id", "month", "old_identifier", F.col(IDENTIFIER).alias("new_identifier"))
+        changed.write.parquet(self.changes_path, mode="append")
+
+    def _replace_months(self, identified: DataFrame) -> None:
+        """Ranges keep a month in few files, yet spread a very large one over many tasks."""
+        writer = identified.repartitionByRange("month", "record_id").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.records_path, mode="overwrite", partitionBy="month")
 
     def _read(self, path: str, schema: str) -> DataFrame:
         if not Location(self.spark, path).holds_data():

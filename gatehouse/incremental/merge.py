@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import normalize_text
-from gatehouse.operators.duplicates import DUPLICATE_KEY, winning_record_id
+from gatehouse.operators.duplicates import DUPLICATE_KEY, winning_records
 from gatehouse.runtime.scratch import scratch_scope, stage
-from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, PRICE, SALE_COLUMNS
+from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, SALE_COLUMNS
 from gatehouse.sources.layers import FAILED_DUPLICATES
 from gatehouse.sources.store import KeyedTable, Store
 
@@ -36,27 +36,15 @@ class HighestPriceTable:
         """
         if name in self._store.steps:
             return False
-        arrivals = normalize_text(delivery.select("record_id", *SALE_COLUMNS, F.lit(1).cast("long").alias("records_seen")))
+        seen_once = F.lit(1).cast("long").alias("records_seen")
+        contenders = normalize_text(delivery.select("record_id", *SALE_COLUMNS, seen_once))
         with scratch_scope(self._store.spark):
-            contenders = stage(arrivals.unionByName(self._challenged_by(arrivals)))
-            winners = contenders.groupBy(*BUSINESS_KEY).agg(
-                winning_record_id().alias("record_id"),
-                F.max(PRICE).alias(PRICE),
-                F.sum("records_seen").alias("records_seen"),
-            )
+            if self._winners.exists():
+                contenders = contenders.unionByName(self._winners.read(sharing_keys_with=contenders))
+            contenders = stage(contenders)
+            winners = winning_records(contenders, BUSINESS_KEY, F.sum("records_seen").alias("records_seen"))
             losers = contenders.join(winners.select("record_id"), "record_id", "anti").select(
                 "record_id", *SALE_COLUMNS, F.lit(DUPLICATE_KEY).alias(FAIL_REASON)
             )
             self._winners.upsert(name, winners, add={FAILED_DUPLICATES: losers})
         return True
-
-    def _challenged_by(self, arrivals: DataFrame) -> DataFrame:
-        """The stored winners of the keys that arrive.
-
-        Keys are matched by hash. A chance match does no harm: that winner is just written again as it is.
-        """
-        if not self._winners.exists():
-            return arrivals.where(F.lit(False))
-        key_hash = F.xxhash64(*BUSINESS_KEY)
-        arriving = arrivals.select(key_hash.alias("key_hash")).distinct()
-        return self._winners.read().join(arriving, key_hash == F.col("key_hash"), "semi")

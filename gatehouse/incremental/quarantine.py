@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.columns import normalize_text
+from gatehouse.functions.text import normalized
+from gatehouse.operators.columns import computed_once
 from gatehouse.operators.row_gates import validate
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import FAIL_REASON
@@ -18,7 +19,8 @@ def repair_formatting(sales: DataFrame) -> DataFrame:
     """Trim and upper-case the validated text fields, and rewrite storey ranges such as ``4-6`` as ``04 TO 06``."""
     low, high = (F.lpad(F.regexp_extract("storey_range", _LOOSE_STOREY_RANGE, end), 2, "0") for end in (1, 2))
     rewritten = F.when(F.col("storey_range").rlike(_LOOSE_STOREY_RANGE), F.concat(low, F.lit(" TO "), high))
-    return normalize_text(sales, REPAIRED_COLUMNS).withColumn("storey_range", F.coalesce(rewritten, "storey_range"))
+    tidy = computed_once(sales, **{name: normalized(name) for name in REPAIRED_COLUMNS})
+    return computed_once(tidy, storey_range=F.coalesce(rewritten, "storey_range"))
 
 
 class Quarantine:

@@ -1,11 +1,13 @@
 """Valuing each sale by recent sales of similar flats in its street."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.months import month_number
 from gatehouse.functions.text import normalized
+from gatehouse.operators.columns import computed_once
 from gatehouse.operators.lookup import attach
+from gatehouse.operators.skew import key_hash
 from gatehouse.schema import AREA, PRICE
 
 MARKET = ("town", "flat_type", "street_name")
@@ -16,7 +18,8 @@ def value_by_comparables(sales: DataFrame, months_back: int = 6, area_tolerance:
 
     Comparables share its town, flat type and street, were sold in the ``months_back`` months before its own,
     and are within ``area_tolerance`` whole square metres of it. Sales are never paired. They are totalled
-    per month and square metre, and a window slides over those totals, whose number per street is bounded.
+    per month and square metre, and a window slides over those totals. The period and the range of plausible
+    areas bound their number per street, however busy it is.
     """
     placed = sales.select(
         "record_id",
@@ -36,20 +39,17 @@ def value_by_comparables(sales: DataFrame, months_back: int = 6, area_tolerance:
         .agg(F.count("*").alias("sales"), F.sum("unit_price").alias("unit_total"))
     )
 
-    # A cell stands in its own month to be valued (age 0), and in each of the following months as evidence.
-    aged = cells.withColumn("age", F.explode(F.lit(list(range(months_back + 1))))).withColumn(
-        "month_number", F.col("month_number") + F.col("age")
-    )
-    similar = Window.partitionBy(*MARKET, "month_number").orderBy("whole_area").rangeBetween(-area_tolerance, area_tolerance)
+    recent = Window.partitionBy(key_hash(MARKET), *MARKET).orderBy("month_number").rangeBetween(-months_back, -1)
+    similar = F.filter("recent", lambda other: F.abs(other.whole_area - F.col("whole_area")) <= area_tolerance)
+    cells = cells.withColumn("recent", F.collect_list(F.struct("whole_area", "sales", "unit_total")).over(recent))
     evidence = (
-        aged.select(
+        computed_once(cells, similar=similar)
+        .where(F.size("similar") > 0)
+        .select(
             *cell,
-            "age",
-            F.sum(F.when(F.col("age") > 0, F.col("sales"))).over(similar).alias("comparable_count"),
-            F.sum(F.when(F.col("age") > 0, F.col("unit_total"))).over(similar).alias("comparable_total"),
+            F.aggregate("similar.sales", F.lit(0).cast("long"), _sum).alias("comparable_count"),
+            F.aggregate("similar.unit_total", F.lit(0.0), _sum).alias("comparable_total"),
         )
-        .where((F.col("age") == 0) & F.col("comparable_count").isNotNull())
-        .drop("age")
     )
 
     estimate = F.col(AREA) * (F.col("comparable_total") / F.col("comparable_count"))
@@ -59,3 +59,7 @@ def value_by_comparables(sales: DataFrame, months_back: int = 6, area_tolerance:
         estimate.alias("estimated_price"),
         (F.col(PRICE) / estimate).alias("price_ratio"),
     )
+
+
+def _sum(total: Column, amount: Column) -> Column:
+    return total + amount

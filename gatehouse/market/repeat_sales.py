@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from gatehouse.functions.months import month_number, numbered_month
 from gatehouse.functions.rules import in_period
 from gatehouse.operators.columns import normalize_text
-from gatehouse.operators.duplicates import winning_record_id
+from gatehouse.operators.duplicates import winning_records
+from gatehouse.operators.skew import key_hash
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.runtime.actions import small_table
 from gatehouse.schema import AREA, BUILDING, PRICE
@@ -21,12 +22,8 @@ def pair_repeat_sales(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
     A flat's records of one month are first reduced to the highest-priced, so a flat has at most one row per month.
     """
-    sales = (
-        _flat_records(records, policy)
-        .groupBy(*FLAT, "month_number")
-        .agg(winning_record_id().alias("record_id"), F.max(PRICE).alias(PRICE))
-    )
-    in_turn = Window.partitionBy(*FLAT).orderBy("month_number")
+    sales = winning_records(_flat_records(records, policy), [*FLAT, "month_number"])
+    in_turn = Window.partitionBy(key_hash(FLAT), *FLAT).orderBy("month_number")
     return sales.select(
         "record_id",
         F.lag("record_id").over(in_turn).alias("previous_record_id"),
@@ -50,7 +47,8 @@ def price_index(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     effects = _month_effects(np.diag(observations) - overlap, np.array([equation.excess for equation in equations]))
 
     index = [None if np.isnan(effect) else 100 * np.exp(effect) for effect in effects]
-    table = small_table(records.sparkSession, zip(months, observations, index), "month int, observations long, price_index double")
+    schema = "month int, observations long, price_index double"
+    table = small_table(records.sparkSession, zip(months, observations, index), schema)
     return table.withColumn("month", numbered_month("month", policy.first_day))
 
 

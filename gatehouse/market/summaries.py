@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.lease import days_left, whole_years
 from gatehouse.functions.months import month_number
 from gatehouse.operators.columns import normalize_text
-from gatehouse.operators.duplicates import highest_price_first, winning_record_id
+from gatehouse.operators.duplicates import highest_price_first, winning_records
 from gatehouse.operators.lookup import attach
 from gatehouse.operators.quantiles import exact_quantiles
 from gatehouse.policy import DEFAULT_POLICY, Policy
@@ -99,9 +99,7 @@ def highest_prices(sales: DataFrame, count: int = 10) -> DataFrame:
     )
     contenders = attach(sales, bars, group).where(F.col("bar").isNull() | (F.col(PRICE) >= F.col("bar")))
     return (
-        normalize_text(contenders)
-        .groupBy(*BUSINESS_KEY)
-        .agg(winning_record_id().alias("record_id"), F.max(PRICE).alias(PRICE))
+        winning_records(normalize_text(contenders), BUSINESS_KEY)
         .withColumn("place", F.row_number().over(peers.orderBy(*highest_price_first(["record_id"]))))
         .where(F.col("place") <= count)
         .select(*group, "place", "record_id", "month", PRICE)

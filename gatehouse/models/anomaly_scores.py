@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatehouse.models.features import floor_number
-from gatehouse.operators.columns import normalize_text
+from gatehouse.operators.columns import computed_once, normalize_text
 from gatehouse.runtime.actions import small_table
 from gatehouse.runtime.scratch import stage
 from gatehouse.schema import AREA, LEASE_YEAR, PRICE
@@ -51,17 +51,20 @@ def score_anomalies(records: DataFrame) -> DataFrame:
     traits = traits.withColumn("peers", peers).drop("flat_type")
     judged = traits.join(F.broadcast(_learn_shapes(traits)), "peers", "left")
 
-    offsets = [F.coalesce(F.col(trait) - F.col("centre")[i], F.lit(0.0)) for i, trait in enumerate(TRAITS)]
-    pulls = [sum(F.col("precision")[i][j] * offset for j, offset in enumerate(offsets)) for i in range(len(TRAITS))]
-    unknown = UNKNOWN_DEVIATIONS**2
-    shares = {
-        trait: F.when(F.col(trait).isNull(), unknown).otherwise(F.coalesce(offset * pull, F.lit(0.0)))
-        for trait, offset, pull in zip(TRAITS, offsets, pulls)
+    offsets = {
+        f"{trait}_offset": F.coalesce(F.col(trait) - F.col("centre")[i], F.lit(0.0)) for i, trait in enumerate(TRAITS)
     }
-    shares["flat_type"] = F.when(F.col("peers") == _ALL_TYPES, unknown).otherwise(0.0)
+    judged = computed_once(judged, **offsets)
+
+    # Each trait's share of the squared distance.
+    shares = {"flat_type": F.when(F.col("peers") == _ALL_TYPES, UNKNOWN_DEVIATIONS**2).otherwise(0.0)}
+    for i, trait in enumerate(TRAITS):
+        pull = sum(F.col("precision")[i][j] * F.col(offset) for j, offset in enumerate(offsets))
+        known = F.coalesce(F.col(f"{trait}_offset") * pull, F.lit(0.0))
+        shares[trait] = F.when(F.col(trait).isNull(), UNKNOWN_DEVIATIONS**2).otherwise(known)
 
     largest = F.greatest(*(F.struct(F.col(name).alias("share"), F.lit(name).alias("name")) for name in shares))
-    return judged.withColumns(shares).select(
+    return computed_once(judged, **shares).select(
         "record_id", F.sqrt(F.abs(sum(map(F.col, shares)))).alias("anomaly_score"), largest["name"].alias("main_factor")
     )
 
@@ -85,7 +88,8 @@ def _learn_shapes(traits: DataFrame) -> DataFrame:
         F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in TRAITS)) for a in TRAITS)).alias("covariance"),
     )
     shapes = [(row.peers, row.centre, _precision(row)) for row in moments.collect()]
-    return small_table(traits.sparkSession, shapes, "peers string, centre array<double>, precision array<array<double>>")
+    schema = "peers string, centre array<double>, precision array<array<double>>"
+    return small_table(traits.sparkSession, shapes, schema)
 
 
 def _within_fences(value: Column, usual: Column) -> Column:

@@ -37,7 +37,9 @@ def train_classifier(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Pipel
     examples = stage(examples.union(small_table(sales.sparkSession, priors, examples.schema.toDDL())))
     steps = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        DecisionTreeClassifier(weightCol="count", maxDepth=TREE_DEPTH, maxBins=AREA_SPLITS, minInstancesPerNode=2, seed=0),
+        DecisionTreeClassifier(
+            weightCol="count", maxDepth=TREE_DEPTH, maxBins=AREA_SPLITS, minInstancesPerNode=2, seed=0
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(policy.flat_types)),
     ]
     return Pipeline(stages=steps).fit(examples)

@@ -8,10 +8,8 @@ values are exact whatever the rank.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +64,10 @@ class AdditiveModel:
 def fit_additive(rows: DataFrame, target: str, numeric: Sequence[str], factors: Sequence[str]) -> AdditiveModel | None:
     """Fit ``target`` by ordinary least squares; None without rows. None of the columns may be null."""
     terms = [F.lit(1.0), *map(F.col, numeric), F.col(target)]
-    sums = F.array(*(F.sum(left * right) for left, right in product(terms, terms)))
+    first, second = np.triu_indices(len(terms))
+    sums = F.array(*(F.sum(terms[i] * terms[j]) for i, j in zip(first, second)))
     grouped = rows.groupBy(*(F.col(name).cast("string").alias(name) for name in factors)).agg(sums.alias("sums"))
-    cells = pd.DataFrame(grouped.take(MAX_LEVEL_COMBINATIONS + 1), columns=grouped.columns)
+    cells = grouped.limit(MAX_LEVEL_COMBINATIONS + 1).toArrow().to_pandas()
     if len(cells) > MAX_LEVEL_COMBINATIONS:
         raise ValueError(f"{', '.join(factors)} have more than {MAX_LEVEL_COMBINATIONS} combinations of levels")
     if cells.empty:
@@ -76,7 +75,8 @@ def fit_additive(rows: DataFrame, target: str, numeric: Sequence[str], factors:
 
     levels = [(name, level) for name in factors for level in sorted(cells[name].unique())]
     membership = np.array([cells[name] == level for name, level in levels], dtype=float)
-    moments = np.array(cells["sums"].tolist()).reshape(len(cells), len(terms), len(terms))
+    moments = np.empty((len(cells), len(terms), len(terms)))
+    moments[:, first, second] = moments[:, second, first] = np.stack(cells["sums"])
     constant, *coefficients = _solve(membership, moments).tolist()
 
     effects = {name: {} for name in factors}

@@ -93,7 +93,8 @@ def prediction_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
     compared = attach(predicted, training.groupBy(*pair).agg(F.avg(PRICE).alias("pair_mean")), pair)
     guesses = {"model": F.col("predicted_price"), "baseline": F.coalesce("pair_mean", F.lit(overall))}
     errors = {name: F.abs(guess - F.col(PRICE)) / F.col(PRICE) for name, guess in guesses.items()}
-    return exact_quantiles(unpivoted(compared, errors, "predictor", "error"), ["predictor"], "error", {"median_error": 0.5})
+    by_predictor = unpivoted(compared, errors, "predictor", "error")
+    return exact_quantiles(by_predictor, ["predictor"], "error", {"median_error": 0.5})
 
 
 def _described(sales: DataFrame, policy: Policy) -> DataFrame:

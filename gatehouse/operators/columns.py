@@ -28,12 +28,11 @@ def null_markers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: null_if_marker(name) for name in text_columns(rows)})
 
 
-def coerce_numbers(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+def coerce_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make finite doubles of the named columns, whether they hold text or numbers. Junk becomes null."""
     text = set(text_columns(rows))
-    return rows.withColumns(
-        {name: parse_number(name) if name in text else finite(column(name).cast("double")) for name in names}
-    )
+    rows = rows.withColumns({name: finite(column(name).cast("double")) for name in names if name not in text})
+    return computed_once(rows, **{name: parse_number(name) for name in names if name in text})
 
 
 def with_column_last(rows: DataFrame, last: str) -> DataFrame:
@@ -68,10 +67,11 @@ def unpivoted(
 
 
 def computed_once(rows: DataFrame, **expressions: Column) -> DataFrame:
-    """Add costly columns in a way that evaluates each once per row.
+    """Like ``withColumns``, for costly expressions that should be evaluated once per row.
 
     The optimiser copies an ordinary projection into every filter that mentions it. It does not
     look through a generator, and this one yields exactly one row for each input row.
     """
-    values = F.struct(*(expression.alias(name) for name, expression in expressions.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    for name, expression in expressions.items():
+        rows = rows.withColumn(name, F.explode(F.array(expression)))
+    return rows

@@ -1,10 +1,11 @@
 """Connected components by randomised contraction.
 
-In each pass every node joins whichever of itself and its neighbours has the
-smallest hash, and the groups so formed become the nodes of a smaller graph. The
-hash changes from pass to pass, so even a long chain shrinks by a constant factor
-each time, and finished components drop out altogether. See Boegeholz, Brand and
-Todor, "In-database connected component analysis" (ICDE 2020).
+In each pass every node joins whichever of itself and its neighbours comes
+first, and the groups so formed become the nodes of a smaller graph, from which
+finished components drop out. Passes alternate between two orders. That of the
+nodes themselves collapses a star around its smallest node at once. That of a
+fresh hash shrinks even a long chain by a constant factor; see Boegeholz, Brand
+and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph = _simplified(links.select(F.inline(both_ways)))
     passes = []
     while graph.row_count:
-        leaders = Lookup(_leaders(graph.rows, seed=len(passes)), ["node"])
+        leaders = Lookup(_leaders(graph.rows, len(passes)), ["node"])
         passes.append(leaders.table)
         # The graph holds each link in both directions, so it may be relabelled one end at a time, swapping ends.
         half = leaders.attach(graph.rows).select(F.col("other").alias("node"), F.col("component").alias("other"))
@@ -49,9 +50,9 @@ def _simplified(links: DataFrame) -> MeasuredTable:
     return stage_and_measure(links.where(F.col("node") != F.col("other")).distinct())
 
 
-def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+def _leaders(graph: DataFrame, pass_number: int) -> DataFrame:
     def priority(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.xxhash64(F.lit(pass_number), name) if pass_number % 2 else F.col(name)
 
     nearest = graph.groupBy("node").agg(F.min_by("other", priority("other")).alias("other"))
     leader = F.when(priority("other") < priority("node"), F.col("other")).otherwise(F.col("node"))

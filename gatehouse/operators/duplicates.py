@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.names import column
-from gatehouse.operators.skew import find_hot_keys
+from gatehouse.operators.skew import find_hot_keys, key_hash, shuffle_partitions
 from gatehouse.operators.verdict import Verdict
 from gatehouse.schema import IDENTIFIER, INTAKE_COLUMNS, PRICE, SALE_COLUMNS
 
 DUPLICATE_KEY = "duplicate_key_lower_price"
 DUPLICATE_IDENTIFIER = "transform_duplicate_identifier"
 
+_HASH = "__hash"
 _SALT = "__salt"
 _OUTRANKED = "__outranked"
 
@@ -45,11 +46,17 @@ def highest_price_first(tie_break: Sequence[str] = ()) -> list[Column]:
     return [F.desc_nulls_last(PRICE), *(column(name).asc_nulls_last() for name in tie_break)]
 
 
-def winning_record_id(among: Column | None = None) -> Column:
-    """Aggregate: the lowest ``record_id`` with the highest price, of all rows or of those that meet ``among``.
+def winning_records(records: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Per key: ``record_id`` and price of its highest-priced record, and any further aggregates.
 
-    Use it where the outranked rows are not needed; unlike a ranking it is combined map-side.
+    Use it where the outranked records are not needed; unlike a ranking it is combined map-side.
     """
+    grouped = records.groupBy(key_hash(keys).alias(_HASH), *keys)
+    return grouped.agg(winning_record_id().alias("record_id"), F.max(PRICE).alias(PRICE), *figures).drop(_HASH)
+
+
+def winning_record_id(among: Column | None = None) -> Column:
+    """Aggregate: the lowest ``record_id`` with the highest price, of all rows or of those that meet ``among``."""
     claim = F.struct(F.col(PRICE).isNull(), -F.col(PRICE), "record_id")
     return F.min(claim if among is None else F.when(among, claim))["record_id"]
 
@@ -60,18 +67,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], re
     Ordinary keys take one shuffle. The rows of a hot key are first ranked in pieces, and only
     the leader of each piece meets the other leaders.
     """
+    key = [F.col(_HASH), *map(column, keys)]
 
     def outranked(*within: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*map(column, keys), *within).orderBy(*order)) > 1
+        return F.row_number().over(Window.partitionBy(*within).orderBy(*order)) > 1
+
+    def ranked_in_pieces(salted: DataFrame) -> DataFrame:
+        # With a stated number of partitions Spark does not merge the pieces again for compressing so well.
+        spread = salted.repartition(shuffle_partitions(rows), _HASH, _SALT)
+        return spread.withColumn(_OUTRANKED, F.col(_OUTRANKED) | outranked(F.col(_SALT), *key))
 
     hot = find_hot_keys(rows, keys)
+    hashed = rows.withColumn(_HASH, key_hash(keys))
+    ranked = (hashed.where(~hot.is_hot()) if hot else hashed).withColumn(_OUTRANKED, outranked(*key))
     if hot:
-        ordinary = rows.where(~hot.is_hot()).withColumn(_OUTRANKED, outranked())
-        pieces = rows.where(hot.is_hot()).withColumn(_SALT, hot.salt(rows))
-        pieces = pieces.withColumn(_OUTRANKED, outranked(F.col(_SALT)))
-        # Rows that already lost keep their salt, so they stay spread out while the leaders come together.
-        final = F.col(_OUTRANKED) | outranked(F.when(F.col(_OUTRANKED), F.col(_SALT)))
-        ranked = ordinary.unionByName(pieces.withColumn(_OUTRANKED, final).drop(_SALT))
-    else:
-        ranked = rows.withColumn(_OUTRANKED, outranked())
-    return Verdict.rejecting(ranked, F.col(_OUTRANKED), reason).without(_OUTRANKED)
+        crowd = hashed.where(hot.is_hot()).withColumns({_SALT: hot.salt(rows), _OUTRANKED: F.lit(False)})
+        heats = ranked_in_pieces(crowd)
+        # Rows that have lost keep their salt and stay spread out, while the leaders drop it and come together.
+        final = ranked_in_pieces(heats.withColumn(_SALT, F.when(F.col(_OUTRANKED), F.col(_SALT))))
+        ranked = ranked.unionByName(final.drop(_SALT))
+    return Verdict.rejecting(ranked, F.col(_OUTRANKED), reason).without(_HASH, _OUTRANKED)

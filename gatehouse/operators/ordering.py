@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.names import column
+from gatehouse.operators.skew import shuffle_partitions
 from gatehouse.runtime.actions import small_table
 from gatehouse.runtime.scratch import pin_partitions
 
@@ -32,7 +33,7 @@ def sort_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     End ``names`` with a unique column: the range partitioner can then cut through a value of any frequency.
     """
     order = ascending(names)
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_PARTITIONS:
+    if shuffle_partitions(rows) > MAX_SORTED_PARTITIONS:
         return pin_partitions(rows.repartitionByRange(MAX_SORTED_PARTITIONS, *order).sortWithinPartitions(*order))
     return pin_partitions(rows.orderBy(*order))
 

@@ -47,14 +47,27 @@ class HotKeys:
         return F.pmod(F.hash(F.spark_partition_id(), *map(column, rows.columns)), self.piece_count())
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's key.
+
+    Put in front of the key's columns it also speeds up a window or a sort-based aggregation, because Spark
+    compares whole rows only where their first sort column ties.
+    """
+    return F.xxhash64(*map(column, keys))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows per hash bucket of ``keys``.
 
     The counts are combined map-side, and at most ``MAX_BUCKETS`` of them are fetched whatever the table's size.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     buckets = min(partitions * BUCKETS_PER_PARTITION, MAX_BUCKETS)
-    bucket = F.pmod(F.xxhash64(*map(column, keys)), F.lit(buckets)).cast("int")
+    bucket = F.pmod(key_hash(keys), F.lit(buckets)).cast("int")
     counts = sorted(rows.groupBy(bucket).count().collect(), key=lambda row: -row["count"])
 
     shares = min(partitions * SHARES_PER_PARTITION, buckets // SHARES_PER_PARTITION)

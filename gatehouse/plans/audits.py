@@ -55,7 +55,7 @@ def control_totals(folder: OutputFolder, names: Sequence[str]) -> DataFrame:
 
 
 def audit_cleaned_layer(folder: OutputFolder) -> DataFrame:
-    """The cleaned layer's shape, nulls, towns, flat types and price statistics, as ``section``, ``item``, ``figure``."""
+    """The cleaned layer's shape, nulls, towns, flat types and price statistics: one figure per section and item."""
     sales = stage(folder.read(layers.CLEANED))
     measures = {PRICE: F.col(PRICE)}
     summaries, quartiles = run_together(
@@ -86,13 +86,12 @@ def audit_identifiers(folder: OutputFolder) -> DataFrame:
 def preview_rejects(folder: OutputFolder, names: Sequence[str], count: int = 5) -> DataFrame:
     """The first ``count`` rejects of each stored quarantine, in the order of the sale columns."""
     shown = [*SALE_COLUMNS, FAIL_REASON]
-    return stack(
-        [
-            head(folder.read(name, verbatim=True).select(*shown), shown, count).select(F.lit(name).alias("dataset"), "*")
-            for name in names
-            if folder.holds(name)
-        ]
-    )
+
+    def first_rejects(name: str) -> DataFrame:
+        rejects = folder.read(name, verbatim=True).select(*shown)
+        return head(rejects, shown, count).select(F.lit(name).alias("dataset"), "*")
+
+    return stack([first_rejects(name) for name in names if folder.holds(name)])
 
 
 def _audit_identifiers(name: str, rows: DataFrame) -> DataFrame:

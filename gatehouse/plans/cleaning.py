@@ -34,11 +34,11 @@ def normalize_then_judge(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -
     Duplicates and price statistics see normalised text and only plausible prices and areas.
     """
     validation = validate(combined, policy)
-    cleaning = clean(validation.passed, policy)
+    invalid, cleaning = run_together(lambda: stage(validation.rejected), clean(validation.passed, policy).staged)
     duplicates = _deduplicate_with_lease(cleaning.passed, policy)
     anomalies = reject_anomalous_prices(duplicates.passed, policy)
     rejects = {
-        layers.FAILED_VALIDATION: validation.rejected,
+        layers.FAILED_VALIDATION: invalid,
         layers.FAILED_CLEANING: cleaning.rejected,
         layers.FAILED_DUPLICATES: duplicates.rejected,
         layers.FAILED_ANOMALIES: anomalies.rejected,

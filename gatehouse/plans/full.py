@@ -43,8 +43,11 @@ def run_full(
 
     def pass_gates(combined: DataFrame) -> dict[str, int]:
         cleaning = normalize_then_judge(combined, policy)
-        written = write_cleaning(cleaning, folder)
-        return written if stop_after_cleaning else written | _publish(cleaning, folder)
+        if stop_after_cleaning:
+            return write_cleaning(cleaning, folder)
+        # The last gate runs while the cleaned layer is written, but nothing is published before that is complete.
+        written, publication = run_together(lambda: write_cleaning(cleaning, folder), lambda: _publication(cleaning))
+        return written | folder.write(publication)
 
     with scratch_scope(spark):
         combined, figures = combine(load_sources(spark, sources), policy)
@@ -70,14 +73,13 @@ def all_rejects(cleaning: Cleaning, identification: Verdict) -> DataFrame:
     return with_column_last(stack([*rejects, identification.rejected]), FAIL_REASON)
 
 
-def _publish(cleaning: Cleaning, folder: layers.OutputFolder) -> dict[str, int]:
+def _publication(cleaning: Cleaning) -> dict[str, DataFrame]:
+    """The datasets that follow the cleaned layer."""
     identification = one_sale_per_identifier(cleaning.cleaned)
     published = hash_only(in_publication_order(identification.passed))
-    return folder.write(
-        {
-            layers.FAILED_TRANSFORM_DUPLICATES: identification.rejected,
-            layers.TRANSFORMED: published,
-            layers.HASHED: published,
-            layers.FAILED_RECORDS: all_rejects(cleaning, identification),
-        }
-    )
+    return {
+        layers.FAILED_TRANSFORM_DUPLICATES: identification.rejected,
+        layers.TRANSFORMED: published,
+        layers.HASHED: published,
+        layers.FAILED_RECORDS: all_rejects(cleaning, identification),
+    }

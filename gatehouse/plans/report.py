@@ -44,6 +44,7 @@ class JobReport:
         for described in self.profile:
             figures = described.asDict()
             name = figures.pop("column_name")
-            lines.append(f"{name}: " + ", ".join(f"{key} {value}" for key, value in figures.items() if value is not None))
+            known = (f"{key} {value}" for key, value in figures.items() if value is not None)
+            lines.append(f"{name}: {', '.join(known)}")
         lines += [f"{name:<30}{rows:>15,}" for name, rows in {"rows in": self.rows_in, **self.written}.items()]
         return "\n".join(lines)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gatehouse.functions.months import year_month
 from gatehouse.functions.rules import in_period, is_listed
 from gatehouse.functions.text import normalized
-from gatehouse.operators.columns import unpivoted
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import BUSINESS_KEY, SALE_COLUMNS
 
@@ -40,7 +39,7 @@ def estimate_distinct(sales: DataFrame) -> DataFrame:
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *(_merged_estimate(name).alias(name) for name in subjects),
     )
-    estimates = unpivoted(merged, {name: F.col(name) for name in subjects}, "subject", "distinct_estimate", ["row_count"])
+    estimates = merged.unpivot("row_count", list(subjects), "subject", "distinct_estimate")
     return estimates.select("subject", "row_count", "distinct_estimate")
 
 
@@ -102,7 +101,10 @@ def estimate_frequent_streets(sales: DataFrame, min_share: float = 0.0015) -> Da
         merged.select("total_records", F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)))
         .where(F.col("count") >= min_share * F.col("total_records"))
         .select(
-            names[0].alias("town"), names[1].alias("street_name"), F.col("count").alias("record_estimate"), "total_records"
+            names[0].alias("town"),
+            names[1].alias("street_name"),
+            F.col("count").alias("record_estimate"),
+            "total_records",
         )
     )
 

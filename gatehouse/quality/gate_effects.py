@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.anomalies import PEER_GROUP, reject_anomalous_prices
-from gatehouse.operators.duplicates import winning_record_id
+from gatehouse.operators.duplicates import winning_record_id, winning_records
 from gatehouse.operators.row_gates import clean, validate
 from gatehouse.operators.verdict import Verdict
 from gatehouse.policy import DEFAULT_POLICY, Policy
@@ -53,20 +53,20 @@ def changed_outcomes(records: DataFrame, earlier: Column, policy: Policy = DEFAU
     change its fate. One aggregation finds both winners of every key, instead of running the gates twice.
     """
     valid = clean(validate(records, policy).passed, policy).passed
-    winners = valid.groupBy(*BUSINESS_KEY).agg(
-        winning_record_id(among=earlier).alias("record_id"),
+    winners = winning_records(
+        valid,
+        BUSINESS_KEY,
+        winning_record_id(among=earlier).alias("old_winner"),
         F.max(F.when(earlier, F.col(PRICE))).alias("old_price"),
-        winning_record_id().alias("new_winner"),
-        F.max(PRICE).alias("new_price"),
     )
-    judged = stage(winners.select(*PEER_GROUP, "record_id", "old_price", "new_winner", "new_price"))
+    judged = stage(winners.select(*PEER_GROUP, "old_winner", "old_price", "record_id", F.col(PRICE).alias("new_price")))
     for price, outcome in (("old_price", "old_outcome"), ("new_price", "new_outcome")):
         verdict = reject_anomalous_prices(judged.withColumn(PRICE, F.col(price)), policy)
         judged = verdict.rows.withColumn(outcome, F.when(F.col(FAIL_REASON).isNull(), "cleaned").otherwise("anomalous"))
 
-    outbid = F.col("new_winner") != F.col("record_id")
+    outbid = F.col("record_id") != F.col("old_winner")
     return (
         judged.withColumn("new_outcome", F.when(outbid, "duplicate").otherwise(F.col("new_outcome")))
-        .where(F.col("record_id").isNotNull() & (F.col("old_outcome") != F.col("new_outcome")))
-        .select("record_id", "old_outcome", "new_outcome")
+        .where(F.col("old_winner").isNotNull() & (F.col("old_outcome") != F.col("new_outcome")))
+        .select(F.col("old_winner").alias("record_id"), "old_outcome", "new_outcome")
     )

@@ -4,19 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.identifier import PREFIX, identifier_hash
-from gatehouse.operators.columns import normalize_text
-from gatehouse.operators.lookup import Lookup
+from gatehouse.operators.columns import computed_once, normalize_text
+from gatehouse.operators.skew import key_hash
 from gatehouse.policy import DEFAULT_POLICY, Policy
+from gatehouse.runtime.scratch import stage
 from gatehouse.schema import BUILDING, BUSINESS_KEY, HASHED_IDENTIFIER, IDENTIFIER, TEXT_COLUMNS
 
 
 def shared_identifiers(identified: DataFrame) -> DataFrame:
     """The identifiers that stand for several different sales, and over how many years, towns and buildings."""
-    sales = (
-        normalize_text(identified.where(F.col(IDENTIFIER).isNotNull()), TEXT_COLUMNS)
-        .groupBy(IDENTIFIER, *BUSINESS_KEY)
-        .count()
-    )
+    identified = computed_once(identified, **{IDENTIFIER: F.col(IDENTIFIER)}).where(F.col(IDENTIFIER).isNotNull())
+    sales = normalize_text(identified, TEXT_COLUMNS).groupBy(IDENTIFIER, *BUSINESS_KEY).count()
     return (
         sales.groupBy(IDENTIFIER)
         .agg(
@@ -35,12 +33,15 @@ def recover_identifiers(hashed: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
 
     Run it before releasing a hashed layer. It reads nothing but the hashes.
     """
-    counts = hashed.select(HASHED_IDENTIFIER).groupBy(HASHED_IDENTIFIER).agg(F.count(HASHED_IDENTIFIER).alias("records"))
-    hashes = Lookup(counts.where(F.col("records") > 0), [HASHED_IDENTIFIER])
-    guesses = well_formed_identifiers(hashed.sparkSession, policy).select(
-        identifier_hash(IDENTIFIER).alias(HASHED_IDENTIFIER), F.col(IDENTIFIER).alias("recovered_identifier")
+    present = hashed.dropna(subset=HASHED_IDENTIFIER)
+    hashes = stage(present.groupBy(HASHED_IDENTIFIER).agg(F.count("*").alias("records")))
+    guesses = computed_once(
+        well_formed_identifiers(hashed.sparkSession, policy), **{HASHED_IDENTIFIER: identifier_hash(IDENTIFIER)}
     )
-    return hashes.table.join(hashes.attach(guesses, "semi"), HASHED_IDENTIFIER, "left")
+    # Guesses are sifted by eight bytes per hash. Spark broadcasts that table if it is small, and else shuffles.
+    digest = key_hash([HASHED_IDENTIFIER])
+    hits = guesses.join(stage(hashes.select(digest.alias("digest"))), digest == F.col("digest"), "semi")
+    return hashes.join(hits.withColumnRenamed(IDENTIFIER, "recovered_identifier"), HASHED_IDENTIFIER, "left")
 
 
 def well_formed_identifiers(spark: SparkSession, policy: Policy = DEFAULT_POLICY) -> DataFrame:

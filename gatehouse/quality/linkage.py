@@ -31,7 +31,8 @@ def cluster_near_duplicates(records: DataFrame) -> DataFrame:
     sales = normalize_text(records.select(F.col("record_id").alias("node"), *SALE_COLUMNS))
     members = stage(connected_components(links_within_groups(_blanked_columns(sales), SIGNATURE)))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return attach(members, clusters, ["component"]).select(F.col("node").alias("record_id"), "cluster_id", "cluster_size")
+    clustered = attach(members, clusters, ["component"])
+    return clustered.select(F.col("node").alias("record_id"), "cluster_id", "cluster_size")
 
 
 def cluster_street_spellings(records: DataFrame) -> DataFrame:

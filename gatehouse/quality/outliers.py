@@ -89,7 +89,8 @@ def clip_repeatedly(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         .agg(F.collect_list(F.struct("number", "low", "high")).alias("cuts"))
     )
     excluded_by = F.transform("cuts", lambda cut: F.when(~F.col(PRICE).between(cut.low, cut.high), cut.number))
-    return attach(priced, cuts, PEER_GROUP).select("record_id", PRICE, F.array_min(excluded_by).alias("removed_in_round"))
+    first_exclusion = F.array_min(excluded_by).alias("removed_in_round")
+    return attach(priced, cuts, PEER_GROUP).select("record_id", PRICE, first_exclusion)
 
 
 def _priced(sales: DataFrame, policy: Policy, keep: str = "record_id") -> DataFrame:

@@ -41,11 +41,13 @@ def finite(value: str) -> str:
 
 def number(text: str) -> str:
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({trim(text)}, '{pattern}') THEN {finite(f'try_cast({trim(text)} AS DOUBLE)')} END"
+    value = finite(f"try_cast({trim(text)} AS DOUBLE)")
+    return f"CASE WHEN regexp_full_match({trim(text)}, '{pattern}') THEN {value} END"
 
 
 def month_of(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-(0?[1-9]|1[0-2])') THEN try_cast({text} || '-01' AS DATE) END"
+    pattern = "[0-9]{4}-(0?[1-9]|1[0-2])"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} || '-01' AS DATE) END"
 
 
 def each(function, names: Iterable[str]) -> str:

@@ -34,7 +34,7 @@ def merge_highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = load_records(spark, data_dir)
     years = sorted(year for (year,) in records.select(F.year("received_at")).distinct().collect())
-    deliveries = [(str(year), records.where(F.year("received_at") == year)) for year in years] or [("empty", records)]
+    deliveries = [(str(year), records.where(_received_in(year))) for year in years] or [("empty", records)]
     table = HighestPriceTable(spark, new_folder(spark, "highest_prices"))
     for name, delivery in [*deliveries, deliveries[-1]]:
         table.merge(name, delivery)
@@ -44,13 +44,13 @@ def merge_highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def winning_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history of which price stood for each business key."""
     path = new_folder(spark, "price_history")
-    price_history(load_records(spark, data_dir)).write.parquet(path)
+    price_history(load_records(spark, data_dir, spread=True)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def rebuild_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the later delivery to a stored identifier layer of the earlier one, and show per month what that changed."""
-    earlier, later = two_deliveries(load_records(spark, data_dir))
+    earlier, later = two_deliveries(load_records(spark, data_dir, spread=True))
     layer = IdentifierLayer(spark, new_folder(spark, "identifier_layer"))
 
     def per_month(rows: DataFrame, name: str) -> DataFrame:
@@ -62,9 +62,13 @@ def rebuild_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     layer.add(earlier)
     before = stage(per_month(layer.records(), "rows_before"))
     rebuilt = layer.add(later)
-    counts = stack([before, per_month(layer.records(), "rows_after"), per_month(layer.changes(), "changed_identifiers")])
-    return counts.groupBy("month").agg(
-        total("rows_before"), total("rows_after"), F.col("month").isin(rebuilt).alias("rebuilt"), total("changed_identifiers")
+    after, changed = per_month(layer.records(), "rows_after"), per_month(layer.changes(), "changed_identifiers")
+    months = stack([before, after, changed]).groupBy("month")
+    return months.agg(
+        total("rows_before"),
+        total("rows_after"),
+        F.col("month").isin(rebuilt).alias("rebuilt"),
+        total("changed_identifiers"),
     )
 
 
@@ -73,3 +77,9 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"), load_policy(spark, data_dir))
     quarantine.admit("all records", load_records(spark, data_dir))
     return quarantine.replay().select("record_id", *REPAIRED_COLUMNS, "old_reason", "new_reason")
+
+
+def _received_in(year: int) -> Column:
+    """As a range, which reaches the Parquet scan."""
+    start = F.lit(date(year, 1, 1))
+    return (F.col("received_at") >= start) & (F.col("received_at") < F.add_months(start, 12))

@@ -14,7 +14,8 @@ highs AS (
     SELECT * FROM tidy WHERE resale_price IS NOT NULL
     QUALIFY coalesce(resale_price > max(resale_price) OVER (
         PARTITION BY {sql.KEY} ORDER BY received_at, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
-SELECT record_id, first_value(record_id) OVER arrivals AS first_record_id, (row_number() OVER arrivals)::INT AS version_no,
+SELECT record_id, first_value(record_id) OVER arrivals AS first_record_id,
+       (row_number() OVER arrivals)::INT AS version_no,
        resale_price, received_at AS valid_from, lead(received_at) OVER arrivals AS valid_to
 FROM highs WINDOW arrivals AS (PARTITION BY {sql.KEY} ORDER BY received_at, record_id)
 """

@@ -20,7 +20,7 @@ RECORD_ORDER = (*PUBLICATION_ORDER, "record_id")
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploaded files as one table of text. Those longer than their header are quarantined."""
-    verdict = read_uploads(load_uploads(spark, data_dir))
+    verdict = read_uploads(load_uploads(spark, data_dir, spread=True))
     write_csv(verdict.rejected, new_folder(spark, "failed_uploads"))
     return verdict.passed.select("file_id", *KNOWN_COLUMNS)
 
@@ -41,7 +41,7 @@ def clean_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the columns beyond the usual ones, ``remarks`` is returned.
     """
     policy = load_policy(spark, data_dir)
-    files = stage(inspect_files(load_uploads(spark, data_dir).select("content")).where("loadable"))
+    files = stage(inspect_files(load_uploads(spark, data_dir, spread=True).select("content")).where("loadable"))
     cleaning = normalize_then_judge(stage(loadable_sales(files, policy, discover_columns(files))), policy)
     write_cleaning(cleaning, OutputFolder(spark, new_folder(spark, "run")))
     remarks = F.col("remarks") if "remarks" in cleaning.cleaned.columns else F.lit(None).cast("string")

@@ -36,12 +36,12 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the previous sale of a like flat in its block: holding time and price change."""
-    return pair_repeat_sales(load_records(spark, data_dir))
+    return pair_repeat_sales(load_records(spark, data_dir, spread=True))
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price index that is free of changes in the mix of flats sold."""
-    return price_index(load_records(spark, data_dir))
+    return price_index(load_records(spark, data_dir, spread=True))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ FROM compared GROUP BY ALL
 
 TOP_PRICED_SALES = f"""
 WITH {_SALES},
-once AS (SELECT * FROM sales QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY resale_price DESC, record_id) = 1)
+once AS (
+    SELECT * FROM sales QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY resale_price DESC, record_id) = 1)
 SELECT town, flat_type,
        (row_number() OVER (PARTITION BY town, flat_type ORDER BY resale_price DESC, record_id))::INT AS place,
        record_id, month, resale_price
@@ -52,7 +53,8 @@ FROM once QUALIFY place <= 10
 COMPARABLE_SALES = f"""
 WITH {_SALES}
 SELECT sale.record_id, count(other.record_id) AS comparable_count,
-       sale.floor_area_sqm * avg(other.unit_price) AS estimated_price, sale.resale_price / estimated_price AS price_ratio
+       sale.floor_area_sqm * avg(other.unit_price) AS estimated_price,
+       sale.resale_price / estimated_price AS price_ratio
 FROM sales sale LEFT JOIN sales other
   ON other.town = sale.town AND other.flat_type = sale.flat_type AND other.street_name = sale.street_name
  AND date_diff('month', other.month, sale.month) BETWEEN 1 AND 6

@@ -1,4 +1,4 @@
-"""Training, storing and applying the models. Supervised ones are judged on the period's last year, which is held out."""
+"""Training, storing and applying the models. Supervised ones are judged on the period's last year, held out."""
 
 import logging
 
@@ -29,7 +29,7 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's sales valued by a stored model of the years before. Its error is stored beside it."""
     policy = load_policy(spark, data_dir)
-    sales = plausible_sales(load_records(spark, data_dir), policy)
+    sales = plausible_sales(load_records(spark, data_dir, spread=True), policy)
     training, held_out = sales.where(_for_training(policy)), sales.where(~_for_training(policy))
     folder = new_folder(spark, "price_model")
     Valuer.train(training, policy).save(folder)
@@ -64,7 +64,7 @@ def building_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each record's combination of price, area, type, storey and lease is, and mainly why."""
-    return score_anomalies(load_records(spark, data_dir))
+    return score_anomalies(load_records(spark, data_dir, spread=True))
 
 
 def _for_training(policy: Policy) -> Column:

@@ -46,7 +46,8 @@ def invalid_value_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of five validation rejects per reason."""
-    return validation.sample_rejects(validate(load_records(spark, data_dir), load_policy(spark, data_dir)).rejected, seed)
+    verdict = validate(load_records(spark, data_dir), load_policy(spark, data_dir))
+    return validation.sample_rejects(verdict.rejected, seed)
 
 
 def block_lease_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def month_coverage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the values of each text column shift from one sale year to the next."""
-    return consistency.mix_drift(load_records(spark, data_dir))
+    return consistency.mix_drift(load_records(spark, data_dir, spread=True))
 
 
 def robust_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def repeated_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identifier_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers that stand for several different sales."""
-    return identifiers.shared_identifiers(with_identifier(load_records(spark, data_dir)))
+    return identifiers.shared_identifiers(with_identifier(load_records(spark, data_dir, spread=True)))
 
 
 def hash_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +93,12 @@ def hash_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records received before 2016 whose fate changes when the gates run again with the later ones."""
-    return changed_outcomes(load_records(spark, data_dir), received_early(), load_policy(spark, data_dir))
+    return changed_outcomes(load_records(spark, data_dir, spread=True), received_early(), load_policy(spark, data_dir))
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records that are probably one sale, sent again with amendments."""
-    return linkage.cluster_near_duplicates(load_records(spark, data_dir))
+    return linkage.cluster_near_duplicates(load_records(spark, data_dir, spread=True))
 
 
 def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per column, business keys and whole sales."""
-    return estimates.estimate_distinct(load_records(spark, data_dir))
+    return estimates.estimate_distinct(load_records(spark, data_dir, spread=True))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

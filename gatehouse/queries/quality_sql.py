@@ -1,4 +1,4 @@
-"""What :mod:`gatehouse.queries.quality` returns, in plain DuckDB SQL, for the reports that are exact and not iterative."""
+"""What :mod:`gatehouse.queries.quality` returns, in plain DuckDB SQL, where it is exact and not iterative."""
 
 from gatehouse.queries import common_sql as sql
 
@@ -9,12 +9,14 @@ priced AS (SELECT * FROM tidy WHERE resale_price > 10000 AND flat_type IS NOT NU
 def _column_profile(name: str) -> str:
     if name in sql.TEXT:
         data_type, value = "string", "NULL::DOUBLE"
-        values = f"count(DISTINCT {name}), coalesce(list_sort(list(DISTINCT {name}) FILTER ({name} IS NOT NULL))[:20], [])"
+        smallest = f"list_sort(list(DISTINCT {name}) FILTER ({name} IS NOT NULL))[:20]"
+        values = f"count(DISTINCT {name}), coalesce({smallest}, [])"
     else:
         data_type, value = ("date", "(month - DATE '1970-01-01')::DOUBLE") if name == "month" else ("double", name)
         values = "NULL::BIGINT, NULL::VARCHAR[]"
     return f"""
-    SELECT '{name}', '{data_type}', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT {sql.SALE} FROM records)),
+    SELECT '{name}', '{data_type}', count(*),
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT {sql.SALE} FROM records)),
            count(*) - count({name}), {values}, avg({value}), {"NULL" if name == "month" else f"stddev_samp({value})"},
            min({value}), quantile_cont({value}, 0.25), quantile_cont({value}, 0.5), quantile_cont({value}, 0.75),
            max({value})
@@ -59,7 +61,8 @@ terms AS (
     SELECT source, regexp_extract({sql.trim("remaining_lease")}, '^[0-9]+') AS digits, {sql.month_of("month")} AS month,
            {sql.each(sql.number, ["lease_commence_date"])}
     FROM extracts WHERE source IN ('extract_2015', 'extract_2017'))
-SELECT source, (CASE WHEN length(digits) BETWEEN 1 AND 4 THEN digits::INT END - {sql.LEASE_DAYS} // 365)::INT AS gap_years,
+SELECT source,
+       (CASE WHEN length(digits) BETWEEN 1 AND 4 THEN digits::INT END - {sql.LEASE_DAYS} // 365)::INT AS gap_years,
        count(*) AS row_count
 FROM terms GROUP BY 1, 2
 """
@@ -92,7 +95,8 @@ INVALID_VALUE_SUGGESTIONS = f"""
 WITH refused AS (SELECT *, count(*) AS occurrences FROM ({_UNLISTED}) WHERE raw_value IS NOT NULL GROUP BY ALL),
 near AS (
     SELECT field_name, raw_value, allowed_value AS suggestion,
-           levenshtein(regexp_replace({sql.tidy("raw_value")}, '[^[:ascii:]]', '~', 'g'), allowed_value)::INT AS distance
+           levenshtein(regexp_replace({sql.tidy("raw_value")}, '[^[:ascii:]]', '~', 'g'),
+                       allowed_value)::INT AS distance
     FROM refused JOIN allowed_values USING (field_name) WHERE distance <= 2
     QUALIFY row_number() OVER (PARTITION BY field_name, raw_value ORDER BY distance, suggestion) = 1)
 SELECT * FROM refused LEFT JOIN near USING (field_name, raw_value)
@@ -165,7 +169,8 @@ scored AS (
     WINDOW peers AS (PARTITION BY grouping_name, flat_type, town, left(strftime(month, '%Y-%m'), width)))
 SELECT grouping_name, threshold, count(record_id) AS records, count(*) FILTER (round(z, 11) < -threshold) AS too_low,
        count(*) FILTER (round(z, 11) > threshold) AS too_high, count(record_id) - count(z) AS untested
-FROM (SELECT * FROM groupings, unnest([2, 2.5, 3, 3.5, 4]::DOUBLE[]) AS t(threshold)) LEFT JOIN scored USING (grouping_name)
+FROM (SELECT * FROM groupings, unnest([2, 2.5, 3, 3.5, 4]::DOUBLE[]) AS t(threshold))
+LEFT JOIN scored USING (grouping_name)
 GROUP BY 1, 2
 """
 
@@ -192,7 +197,8 @@ def _outcomes(among: str) -> str:
     return f"""
     WITH ranked AS (
         SELECT *, row_number() OVER (PARTITION BY {sql.KEY} ORDER BY resale_price DESC, record_id) AS place
-        FROM (SELECT * REPLACE ({sql.TIDY_TEXT}) FROM validated WHERE fail_reason IS NULL AND {sql.IN_RANGE} AND {among}))
+        FROM (SELECT * REPLACE ({sql.TIDY_TEXT}) FROM validated
+              WHERE fail_reason IS NULL AND {sql.IN_RANGE} AND {among}))
     SELECT record_id, if({sql.ANOMALOUS}, 'anomalous', 'cleaned') AS outcome FROM ranked WHERE place = 1
     UNION ALL SELECT record_id, 'duplicate' FROM ranked WHERE place > 1"""
 

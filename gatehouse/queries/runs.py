@@ -1,5 +1,7 @@
 """The batch jobs run on the extracts, and the audits of what they store."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +86,16 @@ def full_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job on CSV extracts, and return the combined layer."""
-    return _ingested(spark, data_dir).read(layers.COMBINED, numbers=False).select(*SALE_COLUMNS, "remaining_lease")
+    folder, sources = _new_run(spark, data_dir)
+    run_ingest(spark, sources, folder.root)
+    return folder.read(layers.COMBINED, numbers=False).select(*SALE_COLUMNS, "remaining_lease")
 
 
 def standalone_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on a stored combined layer, and return the cleaned layer."""
-    return _cleaned(spark, data_dir).read(layers.CLEANED, verbatim=True).select(*CLEANED_COLUMNS)
+    folder = _stored(spark, {layers.COMBINED: _combined(spark, data_dir)})
+    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, load_policy(spark, data_dir))
+    return folder.read(layers.CLEANED, verbatim=True).select(*CLEANED_COLUMNS)
 
 
 def standalone_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,9 @@ def standalone_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each dataset after the cleaning job and after the transform job; null while it is absent."""
-    folder = _cleaned(spark, data_dir)
+    folder, sources = _new_run(spark, data_dir)
+    run_ingest(spark, sources, folder.root)
+    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, load_policy(spark, data_dir))
     before = folder.count(layers.STANDALONE_DATASETS)
     run_transform(spark, folder.path(layers.CLEANED), folder.root)
     after = folder.count(layers.STANDALONE_DATASETS)
@@ -110,17 +118,19 @@ def staged_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof from the stored files that the cleaning job lost no row."""
-    return audits.reconcile_cleaning(_cleaned(spark, data_dir))
+    names = [layers.COMBINED, *layers.STANDALONE_REJECTS, layers.CLEANED]
+    return audits.reconcile_cleaning(_after_standalone_cleaning(spark, data_dir, names))
 
 
 def cleaned_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, nulls, towns, flat types and price statistics of the layer that the cleaning job stored."""
-    return audits.audit_cleaned_layer(_cleaned(spark, data_dir))
+    return audits.audit_cleaned_layer(_after_standalone_cleaning(spark, data_dir, [layers.CLEANED]))
 
 
 def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rejects in each quarantine of the cleaning job, to see at a glance what its gates refuse."""
-    return audits.preview_rejects(_cleaned(spark, data_dir), layers.STANDALONE_REJECTS)
+    folder = _after_standalone_cleaning(spark, data_dir, layers.STANDALONE_REJECTS)
+    return audits.preview_rejects(folder, layers.STANDALONE_REJECTS)
 
 
 def identifier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +140,7 @@ def identifier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales on which the full run and the stand-alone cleaning job disagree."""
-    combined, _ = combine(load_extracts(spark, data_dir))
-    policy = load_policy(spark, data_dir)
+    combined, policy = _combined(spark, data_dir), load_policy(spark, data_dir)
     full, standalone = run_together(
         lambda: normalize_then_judge(combined, policy), lambda: judge_then_normalize(combined, policy)
     )
@@ -145,8 +154,7 @@ def identifier_dedup_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_extracts(spark: SparkSession, data_dir: str) -> Cleaning:
     """The full run's four cleaning gates applied straight to the extract tables."""
-    combined, _ = combine(load_extracts(spark, data_dir))
-    return normalize_then_judge(combined, load_policy(spark, data_dir))
+    return normalize_then_judge(_combined(spark, data_dir), load_policy(spark, data_dir))
 
 
 def _new_output(spark: SparkSession) -> OutputFolder:
@@ -157,19 +165,27 @@ def _new_run(spark: SparkSession, data_dir: str) -> tuple[OutputFolder, list[Csv
     return _new_output(spark), export_extracts(spark, data_dir, new_folder(spark, "raw"))
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> OutputFolder:
-    folder, sources = _new_run(spark, data_dir)
-    run_ingest(spark, sources, folder.root)
-    return folder
+def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    combined, _ = combine(load_extracts(spark, data_dir))
+    return combined
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> OutputFolder:
-    folder = _ingested(spark, data_dir)
-    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, load_policy(spark, data_dir))
+def _stored(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> OutputFolder:
+    folder = _new_output(spark)
+    folder.write(datasets)
     return folder
 
 
+def _after_standalone_cleaning(spark: SparkSession, data_dir: str, names: Sequence[str]) -> OutputFolder:
+    """A folder that holds the named datasets as the ingest and cleaning jobs leave them."""
+    with scratch_scope(spark):
+        combined = _combined(spark, data_dir)
+        cleaning = judge_then_normalize(combined, load_policy(spark, data_dir))
+        datasets = {layers.COMBINED: combined, layers.CLEANED: cleaning.cleaned, **cleaning.rejects}
+        return _stored(spark, {name: datasets[name] for name in names})
+
+
 def _transformed(spark: SparkSession, data_dir: str) -> OutputFolder:
-    folder = _cleaned(spark, data_dir)
+    folder = _after_standalone_cleaning(spark, data_dir, [layers.CLEANED])
     run_transform(spark, folder.path(layers.CLEANED), folder.root)
     return folder

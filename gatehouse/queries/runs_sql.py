@@ -99,13 +99,14 @@ SELECT {_count("combined")} AS original_records,
        {_count("failed_records")} AS total_failed_records
 """
 
+_FULL_RUN_REJECTS = ["failed_validation", "failed_cleaning", "failed_duplicates", "failed_anomalies"]
 _CLEANING_REJECTS = ["failed_validation", "failed_duplicates", "failed_anomalies", "failed_additional_cleaning"]
 _TRANSFORM_OUTPUTS = ["transformed", "hashed", "failed_transform_duplicates"]
 
 FULL_RUN_RESTART = f"WITH {FULL_RUN_STEPS}\n" + _union(
     f"""SELECT '{name}' AS dataset, count(*) AS row_count,
         coalesce(sum({_as_number("resale_price")}), 0) AS price_total FROM {name}"""
-    for name in ["combined", "cleaned", *_CLEANING_REJECTS[:3], "failed_cleaning", *_TRANSFORM_OUTPUTS, "failed_records"]
+    for name in ["combined", "cleaned", *_FULL_RUN_REJECTS, *_TRANSFORM_OUTPUTS, "failed_records"]
 )
 
 INGEST_EXTRACTS = f"WITH {_INGEST} SELECT * FROM combined"

@@ -26,6 +26,11 @@ class Location:
                 return True
         return False
 
+    def is_file_below(self, size_in_bytes: int) -> bool:
+        """Whether this is a single file, not a folder, of less than the given size."""
+        status = self._fs.getFileStatus(self._path)
+        return status.isFile() and status.getLen() < size_in_bytes
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

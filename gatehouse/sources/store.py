@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatehouse.operators.skew import key_hash
 from gatehouse.runtime.actions import map_together
 from gatehouse.runtime.files import Location
 
+_HASH = "__key_hash"
 _VERSION = "__version"
 
 
@@ -79,19 +81,22 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self.store.folders(self.name))
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on key columns reaches the Parquet scan."""
+    def read(self, sharing_keys_with: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose key hashes like one in another table."""
         rows = self.store.read(self.name)
-        return (self._newest(rows) if len(self.store.folders(self.name)) > 1 else rows).drop(_VERSION)
+        if sharing_keys_with is not None:
+            rows = rows.join(sharing_keys_with.select(key_hash(self.keys).alias(_HASH)).distinct(), _HASH, "semi")
+        return (self._newest(rows) if len(self.store.folders(self.name)) > 1 else rows).drop(_HASH, _VERSION)
 
     def upsert(self, label: str, rows: DataFrame, add: Mapping[str, DataFrame] | None = None) -> None:
         """Insert or replace ``rows``, one per key, and ``add`` to other datasets in the same step."""
-        rows = rows.withColumn(_VERSION, F.lit(len(self.store.steps)))
+        rows = rows.withColumns({_HASH: key_hash(self.keys), _VERSION: F.lit(len(self.store.steps))})
         if len(self.store.folders(self.name)) < self.max_parts:
             self.store.commit(label, add={**(add or {}), self.name: rows})
         else:
-            self.store.commit(label, add, replace={self.name: self._newest(self.store.read(self.name).unionByName(rows))})
+            compacted = self._newest(self.store.read(self.name).unionByName(rows))
+            self.store.commit(label, add, replace={self.name: compacted})
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        age = F.row_number().over(Window.partitionBy(_HASH, *self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("__age", age).where(F.col("__age") == 1).drop("__age")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehouse.operators.columns import coerce_numbers
 from gatehouse.policy import Policy
 from gatehouse.runtime.actions import map_together
+from gatehouse.runtime.files import Location
 from gatehouse.schema import NUMBER_COLUMNS
 from gatehouse.sources.csv_files import write_csv
 from gatehouse.sources.extracts import CsvSource, Extract
@@ -33,18 +34,31 @@ EXTRACT_TABLES = {
 # Code lists become literals in the plan, so they must stay small.
 MAX_CODE_LIST_VALUES = 10_000
 
+# Parquet writers commonly put this much into one row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 1024**2
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """One of the folder's tables.
 
-def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    Args:
+        spread: For callers that do much work per row. If the table is one small file, deal its rows out to
+            all cores by their first column. A larger table is read in parallel anyway and is not shuffled.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if spread and Location(spark, path).is_file_below(ROW_GROUP_BYTES):
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table
+
+
+def load_records(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The received sales. NaN and infinite numbers are null."""
-    return coerce_numbers(read_table(spark, data_dir, "resale_records"), NUMBER_COLUMNS)
+    return coerce_numbers(read_table(spark, data_dir, "resale_records", spread=spread), NUMBER_COLUMNS)
 
 
-def load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "csv_uploads")
+def load_uploads(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "csv_uploads", spread=spread)
 
 
 def load_extracts(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(EXTRACT_TABLES)) -> list[Extract]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatehouse.operators.columns import normalize_text
-from gatehouse.operators.duplicates import winning_record_id
+from gatehouse.operators.duplicates import winning_records
 from gatehouse.operators.row_gates import validate
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, PRICE, SALE_COLUMNS
@@ -19,9 +19,7 @@ def track_highest_prices(records: DataFrame, root: str) -> DataStreamWriter:
 
     The state has one entry per key, so use the RocksDB state store for large tables.
     """
-    winners = records.groupBy(*BUSINESS_KEY).agg(
-        winning_record_id().alias("record_id"), F.max(PRICE).alias(PRICE), (F.count("*") - 1).alias("superseded")
-    )
+    winners = winning_records(records, BUSINESS_KEY, (F.count("*") - 1).alias("superseded"))
     return upserting(winners, root, BUSINESS_KEY)
 
 
@@ -54,7 +52,9 @@ def read_monthly_averages(spark: SparkSession, root: str) -> DataFrame:
     return read_upserted(spark, root, MONTHLY_GROUP)
 
 
-def track_reject_rate(records: DataFrame, root: str, policy: Policy = DEFAULT_POLICY, days: int = 7) -> DataStreamWriter:
+def track_reject_rate(
+    records: DataFrame, root: str, policy: Policy = DEFAULT_POLICY, days: int = 7
+) -> DataStreamWriter:
     """Keep the share of records that fail validation, over windows of arrival time that start every midnight."""
     judged = validate(records, policy).rows.select("received_at", F.col(FAIL_REASON).isNotNull().alias("failed"))
     windows = judged.groupBy(F.window("received_at", f"{days} days", "1 day")).agg(

@@ -36,7 +36,8 @@ def raise_price_alerts(
         .select("record_id", alert.alias("alert"), PRICE, F.col("price_mean").alias("baseline_mean"))
         .where(F.col("alert").isNotNull())
     )
-    return alerts.writeStream.format("parquet").options(path=f"{root}/alerts", checkpointLocation=checkpoint_location(root))
+    writer = alerts.writeStream.format("parquet").option("path", f"{root}/alerts")
+    return writer.option("checkpointLocation", checkpoint_location(root))
 
 
 def read_price_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,8 @@ def write(folder, seed=0, size=4500):
     }
     texts = [_as_text(chance, sale) for sale in _sales(chance, size)]
     stated = [*SALE_COLUMNS[:-1], "remaining_lease", SALE_COLUMNS[-1]]
-    for share, (year, names) in enumerate({2000: SALE_COLUMNS, 2012: SALE_COLUMNS[::-1], 2015: stated, 2017: stated}.items()):
+    headers = {2000: SALE_COLUMNS, 2012: SALE_COLUMNS[::-1], 2015: stated, 2017: stated}
+    for share, (year, names) in enumerate(headers.items()):
         tables[f"extract_{year}"] = pa.Table.from_pylist(texts[share::4], pa.schema((n, pa.string()) for n in names))
     for name, table in tables.items():
         pq.write_table(table, f"{folder}/{name}.parquet")
@@ -97,10 +98,11 @@ def _received(chance, month):
 def _records(chance, count):
     sales = _sales(chance, count)
     ids = chance.sample(range(-count, 2**40), len(sales))
-    rows = [{"record_id": id_, "received_at": _received(chance, sale["month"]), **sale} for id_, sale in zip(ids, sales)]
+    rows = [{"record_id": n, "received_at": _received(chance, sale["month"]), **sale} for n, sale in zip(ids, sales)]
     types = {"month": pa.date32()} | dict.fromkeys(NUMBER_COLUMNS, pa.float64())
     fields = [(name, types.get(name, pa.string())) for name in SALE_COLUMNS]
-    return pa.Table.from_pylist(rows, pa.schema([("record_id", pa.int64()), ("received_at", pa.timestamp("us")), *fields]))
+    stamps = [("record_id", pa.int64()), ("received_at", pa.timestamp("us"))]
+    return pa.Table.from_pylist(rows, pa.schema(stamps + fields))
 
 
 def _as_text(chance, sale):
@@ -146,6 +148,7 @@ def _upload(chance, header):
         lines.append(chance.choices([fields, fields[:3], [*fields, ""], []], [200, 4, 1, 4])[0])
     line_end = chance.choice(["\n", "\r\n"])
     content = io.StringIO()
-    csv.writer(content, lineterminator=line_end, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(lines)
+    quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    csv.writer(content, lineterminator=line_end, quoting=quoting).writerows(lines)
     start = chance.choice(["", "", "\N{BYTE ORDER MARK}", line_end])
     return start + content.getvalue().removesuffix(chance.choice(["", line_end]))

@@ -25,7 +25,7 @@ def test_approx_distinct_counts(spark, data_dir):
     for subject, names in (("business_key", BUSINESS_KEY), ("whole_sale", SALE_COLUMNS)):
         exact[subject] = len({tuple(row[name] for name in names) for row in rows})
     estimates = quality.approx_distinct_counts(spark, data_dir).collect()
-    assert sorted((row.subject, row.row_count) for row in estimates) == sorted((subject, len(rows)) for subject in exact)
+    assert_same_rows((row[:2] for row in estimates), [(subject, len(rows)) for subject in exact])
     assert all(close_enough(row.distinct_estimate, exact[row.subject]) for row in estimates)
 
 
@@ -53,7 +53,8 @@ def test_mergeable_building_counts(spark, data_dir):
     towns = load_policy(spark, data_dir).towns
     buildings = defaultdict(list)
     for row in read_rows(data_dir, "resale_records"):
-        month, town, building = row["month"], (row["town"] or "").upper(), (tidy(row["street_name"]), tidy(row["block"]))
+        month, town = row["month"], (row["town"] or "").upper()
+        building = tidy(row["street_name"]), tidy(row["block"])
         if month and 2012 <= month.year <= 2016 and town in towns and None not in building:
             for period in (f"{month:%Y-%m}", f"{month:%Y}", "all"):
                 buildings[town, period].append(building)
@@ -67,7 +68,8 @@ def assert_frequent(estimates, exact):
     found = {(row.town, row.street_name): row.record_estimate for row in estimates}
     assert len(found) == len(estimates) and {row.total_records for row in estimates} == {total}
     assert {street for street, n in exact.items() if n >= 0.002 * total} <= set(found)
-    assert all(exact[street] >= 0.001 * total and abs(n - exact[street]) <= 0.0005 * total for street, n in found.items())
+    for street, estimate in found.items():
+        assert exact[street] >= 0.001 * total and abs(estimate - exact[street]) <= 0.0005 * total
 
 
 def test_frequent_streets(spark, data_dir):
@@ -77,7 +79,8 @@ def test_frequent_streets(spark, data_dir):
 
 def test_frequent_streets_among_more_than_a_sketch_can_track(spark):
     number = F.when(F.col("id") % 4 == 0, F.floor(F.sqrt(F.col("id") % 40_000))).otherwise(-F.col("id"))
-    sales = spark.range(400_000, numPartitions=6).select(F.lit("T").alias("town"), number.cast("string").alias("street_name"))
+    street = {"town": F.lit("BEDOK"), "street_name": number.cast("string")}
+    sales = spark.range(400_000, numPartitions=6).withColumns(street).drop("id")
     assert_frequent(estimate_frequent_streets(sales).collect(), Counter(zip(*sales.toArrow().to_pydict().values())))
 
 

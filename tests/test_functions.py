@@ -35,7 +35,8 @@ def test_only_exact_markers_become_null(spark):
 
 def test_numbers_are_plain_decimals(spark):
     numbers = {"67": 67.0, "-1.5": -1.5, "2.3E+05": 230_000.0, "\xa0+80.\n": 80.0, ".5": 0.5, "1e-400": 0.0}
-    junk = ["1,000", "$5", "12D", "12F", "NAN", "Infinity", "1e999", "0x10", "1 0", ".", "", "\N{FULLWIDTH DIGIT ONE}", None]
+    junk = ["1,000", "$5", "12D", "12F", "NAN", "Infinity", "1e999", "0x10", "0x1p3", "-0X1P3", "1 0", ".", ""]
+    junk += ["\x001", "1\x00", "1e", "--1", "\N{FULLWIDTH DIGIT ONE}", None]
     check(spark, parse_number("value"), numbers | dict.fromkeys(junk))
 
 
@@ -76,14 +77,14 @@ def test_identifier_parts(spark):
     wide_seven = "\N{FULLWIDTH DIGIT SEVEN}"
     blocks = {"19": "019", "1234A": "123", "12A3": "012", "BLK 5-2": "005", "ABC": "000", None: "000"}
     check(spark, block_code("value"), blocks | {wide_seven: f"00{wide_seven}"})
-    means = {299_999.9: "29", 1_050_000.0: "10", 7.0: "07", -350.0: "-3", -0.5: "00", 9.99: "09", 1.5e30: "15", None: "00"}
-    check(spark, price_code("value"), means, "double")
+    means = {299_999.9: "29", 1_050_000.0: "10", 7.0: "07", -350.0: "-3", -0.5: "00", 9.99: "09", 1.5e30: "15"}
+    check(spark, price_code("value"), means | {None: "00"}, "double")
     check(spark, town_initial("value"), {" bedok": "B", "\xdftadt": "S", " ": None, None: None})
 
 
 def test_hash_is_sha256_of_utf8(spark):
-    identifiers = ["S0192301A", "S0192301\xc4"]
-    check(spark, identifier_hash("value"), {i: hashlib.sha256(i.encode()).hexdigest() for i in identifiers} | {None: None})
+    hashes = {text: hashlib.sha256(text.encode()).hexdigest() for text in ("S0192301A", "S0192301\xc4")}
+    check(spark, identifier_hash("value"), hashes | {None: None})
 
 
 def test_csv_text_is_split_as_it_was_written(spark):

@@ -4,7 +4,6 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from gatehouse.incremental.history import price_history
 from gatehouse.incremental.identifier_layer import IdentifierLayer
@@ -92,7 +91,8 @@ def test_a_late_sale_rebuilds_only_its_month(spark, tmp_path):
 
 def test_replay_moves_recovered_records_once(spark, tmp_path):
     quarantine = Quarantine(spark, str(tmp_path))
-    sales = records(spark, [{}, {"town": " bedok", "storey_range": "4-6"}, {"town": " Atlantis", "storey_range": "4 to 6"}])
+    slips = [{"town": " bedok", "storey_range": "4-6"}, {"town": " Atlantis", "storey_range": "4 to 6"}]
+    sales = records(spark, [{}, *slips])
     for _ in range(2):
         quarantine.admit("first", sales)
 

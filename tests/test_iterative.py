@@ -1,6 +1,5 @@
 """Clusters, repeated clipping and the price index, against brute force."""
 
-import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import date
@@ -8,6 +7,7 @@ from itertools import combinations, count
 from os.path import commonprefix
 
 import numpy as np
+import pandas as pd
 
 from gatehouse.market.repeat_sales import FLAT, price_index
 from gatehouse.quality.linkage import STRETCH_LENGTH, cluster_near_duplicates, cluster_street_spellings

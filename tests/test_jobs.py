@@ -101,7 +101,8 @@ def test_standalone_jobs_hand_over_through_their_layers(spark, sources, tmp_path
     transform = run_transform(spark, folder.path("cleaned"), folder.root)
 
     assert cleaning.rows_in == sum(cleaning.written.values()) == 8
-    assert (transform.rows_in, transform.written) == (3, {"failed_transform_duplicates": 1, "transformed": 2, "hashed": 2})
+    assert transform.rows_in == 3
+    assert transform.written == {"failed_transform_duplicates": 1, "transformed": 2, "hashed": 2}
     assert [sale["resale_identifier"] for sale in stored(folder.path("transformed"))] == ["S0192302A", "S0192301A"]
     assert stored(folder.path("hashed"))[1]["remaining_lease"] == "65 YEARS 0 MONTHS"
     assert audits.reconcile_cleaning(folder).first().balanced

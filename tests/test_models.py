@@ -90,7 +90,8 @@ def test_building_segments(spark, data_dir):
         SELECT town, street_name, block, avg(floor_area_sqm) AS mean_area, avg(lease_commence_date) AS mean_lease_year,
                avg(ln(unit_price)) AS mean_log_unit_price
         FROM ({PLAUSIBLE_SALES})
-        WHERE street_name IS NOT NULL AND block IS NOT NULL AND lease_commence_date BETWEEN 1960 AND 2016 GROUP BY ALL"""
+        WHERE street_name IS NOT NULL AND block IS NOT NULL AND lease_commence_date BETWEEN 1960 AND 2016
+        GROUP BY ALL"""
     assert_matches_sql(segmented.drop("segment"), statement, data_dir)
 
     buildings = segmented.toPandas()

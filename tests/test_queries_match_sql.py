@@ -37,7 +37,7 @@ each_query = pytest.mark.parametrize(
         pytest.param(query, getattr(statements, name.upper()), id=name)
         for module, statements in MODULES.items()
         for name, query in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and hasattr(statements, name.upper())
+        if query.__module__ == module.__name__ and not name.startswith("_") and hasattr(statements, name.upper())
     ],
 )
 

@@ -24,7 +24,8 @@ def skewed(spark):
     """A third of the rows are exact copies with a null key. Every other key has one or two rows."""
     ordinary = F.col("id") % 3 > 0
     return spark.range(ROWS, numPartitions=32).select(
-        F.when(ordinary, F.floor(F.col("id") / 2)).alias("key"), F.when(ordinary, F.col("id")).otherwise(0).alias("value")
+        F.when(ordinary, F.floor(F.col("id") / 2)).alias("key"),
+        F.when(ordinary, F.col("id")).otherwise(0).alias("value"),
     )
 
 

@@ -71,7 +71,9 @@ def test_faulty_files_are_set_aside_whole_with_their_reasons(spark, tmp_path):
     header = ",".join(SALE_COLUMNS)
     contents = [f"{header}\n2012-01", f"{header}\n2012-01\nJanuary", "month\n2012-01,BEDOK", f"{header}\n2012-01"]
     deliveries = [small_table(spark, [upload], "file_id long, content string") for upload in enumerate(contents)]
-    backfill([stack(deliveries[:3]), deliveries[3]], f"{tmp_path}/inbox", partial(load_arriving_files, root=str(tmp_path)))
+    job = partial(load_arriving_files, root=str(tmp_path))
+    backfill([stack(deliveries[:3]), deliveries[3]], f"{tmp_path}/inbox", job)
     combined, set_aside = read_loaded(spark, str(tmp_path))
     assert combined.count() == 1
-    assert_same_rows(set_aside, [(1, contents[1], "malformed_months;"), (2, contents[2], "missing_columns;long_records;")])
+    reasons = {1: "malformed_months;", 2: "missing_columns;long_records;"}
+    assert_same_rows(set_aside, [(file_id, contents[file_id], reason) for file_id, reason in reasons.items()])

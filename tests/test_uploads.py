@@ -68,7 +68,11 @@ def uploads(data_dir):
 
 
 def test_read_csv_uploads(spark, data_dir, uploads):
-    expected = [(u.file_id, *(u.field(record, name) for name in KNOWN_COLUMNS)) for u in uploads for record in u.fitting]
+    expected = [
+        (upload.file_id, *(upload.field(record, name) for name in KNOWN_COLUMNS))
+        for upload in uploads
+        for record in upload.fitting
+    ]
     assert_same_rows(files.read_csv_uploads(spark, data_dir), expected)
 
 
