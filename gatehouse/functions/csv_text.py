@@ -29,8 +29,16 @@ def first_csv_record(content: ColumnOrName) -> Column:
 def csv_fields(record: ColumnOrName) -> Column:
     """A record's fields, with enclosing quotes removed and doubled quotes made single."""
     record = column(record)
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquoted)).otherwise(F.split(record, ","))
+
+
+def csv_field_count(record: ColumnOrName) -> Column:
+    """How many fields a record has."""
+    return F.size(_raw_fields(column(record)))
+
+
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
 def _body(content: ColumnOrName) -> Column:

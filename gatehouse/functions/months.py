@@ -1,5 +1,6 @@
 """Sale months, which are held as the first day of the month."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -34,6 +35,11 @@ def year_month(month: ColumnOrName) -> Column:
     return F.date_format(column(month), "yyyy-MM")
 
 
+def is_one_of(month: ColumnOrName, months: Iterable[date]) -> Column:
+    """Whether the month is one of these. They travel as text, which unlike Python's dates works for every year."""
+    return column(month).isin([F.lit(each.isoformat()).cast("date") for each in months])
+
+
 def month_number(month: ColumnOrName, origin: date = date.min) -> Column:
     """How many calendar months lie between the month of ``origin`` and this one."""
     month = column(month)

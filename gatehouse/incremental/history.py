@@ -24,10 +24,9 @@ def price_history(records: DataFrame) -> DataFrame:
     """
     bids = normalize_text(records.where(F.col(PRICE).isNotNull()).select(*BUSINESS_KEY, PRICE, *ARRIVAL_ORDER))
     hot = find_hot_keys(bids, BUSINESS_KEY)
-    bids = bids.withColumn("key_hash", key_hash(BUSINESS_KEY))
-    ordinary = bids.where(~hot.is_hot()) if hot else bids
+    ordinary, crowded = hot.split(bids.withColumn("key_hash", key_hash(BUSINESS_KEY)))
     history = _versions(_new_highs(ordinary, _KEY), _KEY).select(*HISTORY_COLUMNS)
-    return history.unionByName(_history_in_slices(bids.where(hot.is_hot()))) if hot else history
+    return history.unionByName(_history_in_slices(crowded)) if hot else history
 
 
 def _history_in_slices(bids: DataFrame) -> DataFrame:

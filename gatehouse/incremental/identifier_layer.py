@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.functions.months import is_one_of
 from gatehouse.operators.identifiers import with_identifier
 from gatehouse.runtime.actions import small_table
 from gatehouse.runtime.files import Location
@@ -47,10 +48,10 @@ class IdentifierLayer:
                 return _months(arrivals)
 
             stored = self.records()
-            new = stage(arrivals.join(stored.where(F.col("month").isin(_months(arrivals))), "record_id", "anti"))
+            new = stage(arrivals.join(stored.where(is_one_of("month", _months(arrivals))), "record_id", "anti"))
             months = _months(new)
             if months:
-                touched = stored.where(F.col("month").isin(months)).withColumnRenamed(IDENTIFIER, "old_identifier")
+                touched = stored.where(is_one_of("month", months)).withColumnRenamed(IDENTIFIER, "old_identifier")
                 # Staged, because the months it is read from are about to be replaced.
                 rebuilt = stage(with_identifier(touched.unionByName(new, allowMissingColumns=True)))
                 self._log_changes(rebuilt)

@@ -11,12 +11,12 @@ from gatehouse.functions.text import normalized
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.runtime.actions import small_table
 from gatehouse.runtime.scratch import stage
-from gatehouse.schema import AREA, PRICE
+from gatehouse.schema import AREA, PRICE, SQUARE_FEET_PER_METRE
 
 FEATURES = ["whole_area", "price_band", "model_number"]
 TREE_DEPTH = 7
 AREA_SPLITS = 256
-SQUARE_FEET_PER_METRE = 10.764
+LEAF_SHARE = 0.0005
 
 
 def known_type(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -38,7 +38,7 @@ def train_classifier(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Pipel
     steps = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         DecisionTreeClassifier(
-            weightCol="count", maxDepth=TREE_DEPTH, maxBins=AREA_SPLITS, minInstancesPerNode=2, seed=0
+            weightCol="count", maxDepth=TREE_DEPTH, maxBins=AREA_SPLITS, minWeightFractionPerNode=LEAF_SHARE, seed=0
         ),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(policy.flat_types)),
     ]

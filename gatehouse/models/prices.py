@@ -52,10 +52,14 @@ class Valuer:
 
     @classmethod
     def train(cls, sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> "Valuer":
-        """Learn from plausible sales. Predictions are made at the price level of their latest year."""
+        """Learn from plausible sales. Predictions are made at the price level of their latest year.
+
+        Like flats of one building count once per year, so a sale that was sent many times does not outweigh the rest.
+        """
         numeric = ["lease_year_since_1990", "no_lease_year", "floor", "no_floor", "log_area"]
         factors = ["town", "flat_type", "flat_model", "sale_year"]
-        known = stage(_completed(sales, policy).select("log_price", "street_name", "block", *numeric, *factors))
+        flats = _completed(sales, policy).groupBy("street_name", "block", *numeric, *factors)
+        known = stage(flats.agg(F.avg("log_price").alias("log_price")))
 
         rough = fit_additive(known, "log_price", numeric, factors) or _NO_MODEL
         trusted = known.where(F.abs(F.col("log_price") - rough.prediction()) < GROSS_ERROR)

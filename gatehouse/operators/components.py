@@ -8,10 +8,11 @@ fresh hash shrinks even a long chain by a constant factor; see Boegeholz, Brand
 and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.lookup import Lookup, attach
+from gatehouse.operators.skew import find_hot_keys
 from gatehouse.runtime.scratch import MeasuredTable, stage_and_measure
 
 
@@ -22,8 +23,17 @@ def members_of_groups(members: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def links_within_groups(members: DataFrame, keys: list[str]) -> DataFrame:
-    """Links (``node``, ``other``) that connect all nodes sharing ``keys``: one per member, not one per pair."""
-    return members_of_groups(members, keys).select("node", F.col("hub").alias("other"))
+    """Links from each ``node`` to the smallest ``other`` with the same ``keys``: one per member, not one per pair.
+
+    Ordinary groups take a single shuffle. The smallest node of a hot group is found by aggregation instead.
+    """
+    hot = find_hot_keys(members, keys)
+    ordinary, crowded = hot.split(members)
+    smallest = F.first("node").over(Window.partitionBy(*keys).orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
+    links = ordinary.select("node", smallest.alias("other"))
+    if hot:
+        links = links.union(members_of_groups(crowded, keys).select("node", "hub"))
+    return links.where(F.col("node") != F.col("other"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

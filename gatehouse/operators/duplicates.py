@@ -78,11 +78,10 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], re
         return spread.withColumn(_OUTRANKED, F.col(_OUTRANKED) | outranked(F.col(_SALT), *key))
 
     hot = find_hot_keys(rows, keys)
-    hashed = rows.withColumn(_HASH, key_hash(keys))
-    ranked = (hashed.where(~hot.is_hot()) if hot else hashed).withColumn(_OUTRANKED, outranked(*key))
+    ordinary, crowded = hot.split(rows.withColumn(_HASH, key_hash(keys)))
+    ranked = ordinary.withColumn(_OUTRANKED, outranked(*key))
     if hot:
-        crowd = hashed.where(hot.is_hot()).withColumns({_SALT: hot.salt(rows), _OUTRANKED: F.lit(False)})
-        heats = ranked_in_pieces(crowd)
+        heats = ranked_in_pieces(crowded.withColumns({_SALT: hot.salt(rows), _OUTRANKED: F.lit(False)}))
         # Rows that have lost keep their salt and stay spread out, while the leaders drop it and come together.
         final = ranked_in_pieces(heats.withColumn(_SALT, F.when(F.col(_OUTRANKED), F.col(_SALT))))
         ranked = ranked.unionByName(final.drop(_SALT))

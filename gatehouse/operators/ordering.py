@@ -27,12 +27,11 @@ def ascending(names: Sequence[str]) -> list[Column]:
     return [column(name).asc_nulls_last() for name in names]
 
 
-def sort_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def sort_once(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort into consecutive partitions and pin them, so that every later output shares the one sort.
 
-    End ``names`` with a unique column: the range partitioner can then cut through a value of any frequency.
+    End ``order`` with a unique column: the range partitioner can then cut through a value of any frequency.
     """
-    order = ascending(names)
     if shuffle_partitions(rows) > MAX_SORTED_PARTITIONS:
         return pin_partitions(rows.repartitionByRange(MAX_SORTED_PARTITIONS, *order).sortWithinPartitions(*order))
     return pin_partitions(rows.orderBy(*order))

@@ -31,7 +31,11 @@ class HotKeys:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
-        return self.bucket.isin(*self.pieces)
+        return self.bucket.isin(*self.pieces) if self else F.lit(False)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        return rows.where(~self.is_hot()), rows.where(self.is_hot())
 
     def piece_count(self) -> Column:
         """The number of pieces for a row's key: 1 unless it is hot."""

@@ -25,7 +25,7 @@ def run_ingest(
 ) -> JobReport:
     """Combine the sources and replace the combined layer in ``output``.
 
-    A malformed month fails the job before the layer is touched, so an earlier layer stays readable.
+    A malformed month or an over-long record fails the job before it touches the layer, so an earlier one stays.
     """
     with scratch_scope(spark):
         combined, figures = combine(load_sources(spark, sources), policy)

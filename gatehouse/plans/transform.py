@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators.duplicates import reject_duplicate_identifiers
 from gatehouse.operators.identifiers import hash_only, with_identifier
-from gatehouse.operators.ordering import PUBLICATION_ORDER, sort_once
+from gatehouse.operators.ordering import PUBLICATION_ORDER, ascending, sort_once
 from gatehouse.operators.verdict import Verdict
 from gatehouse.plans.report import JobReport
 from gatehouse.runtime.scratch import scratch_scope, stage_and_measure
@@ -23,7 +23,7 @@ def one_sale_per_identifier(sales: DataFrame) -> Verdict:
 
 def in_publication_order(identified: DataFrame) -> DataFrame:
     """Sales with unique identifiers, sorted by month, town and block."""
-    return sort_once(identified, [*PUBLICATION_ORDER, IDENTIFIER])
+    return sort_once(identified, ascending([*PUBLICATION_ORDER, IDENTIFIER]))
 
 
 def run_transform(spark: SparkSession, cleaned_layer: str, output: str) -> JobReport:

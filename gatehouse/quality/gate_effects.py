@@ -1,15 +1,48 @@
-"""How the result depends on the order of the gates, on the identifier gate, and on when the gates are run."""
+"""What the gates do to the sales, and how that depends on their order and on when they are run."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.anomalies import PEER_GROUP, reject_anomalous_prices
+from gatehouse.operators.columns import stack
 from gatehouse.operators.duplicates import winning_record_id, winning_records
+from gatehouse.operators.identifiers import with_hash
 from gatehouse.operators.row_gates import clean, validate
 from gatehouse.operators.verdict import Verdict
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.runtime.scratch import stage
-from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, PRICE, SALE_COLUMNS
+from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, HASHED_IDENTIFIER, PRICE, SALE_COLUMNS
+from gatehouse.sources.layers import FAILED_TRANSFORM_DUPLICATES, HASHED
+
+
+def trace_records(rejects: Mapping[str, DataFrame], identification: Verdict) -> DataFrame:
+    """Where each record of a run ended: its ``dataset``, its ``fail_reason``, and its hash if it was published.
+
+    It answers the question why a given sale is missing from the hashed layer.
+    """
+    quarantines = {**rejects, FAILED_TRANSFORM_DUPLICATES: identification.rejected}
+    ends = [rows.select("record_id", F.lit(name).alias("dataset"), FAIL_REASON) for name, rows in quarantines.items()]
+    published = with_hash(identification.passed).select("record_id", F.lit(HASHED).alias("dataset"), HASHED_IDENTIFIER)
+    return stack([*ends, published])
+
+
+def compare_publications(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The hashes that two hashed layers do not give to the same record: ``added``, ``withdrawn`` or ``reassigned``.
+
+    A late sale can shift its month's price code or win an identifier, so a hash is not a stable key.
+    """
+    old, new = (
+        layer.select(HASHED_IDENTIFIER, F.col("record_id").alias(name))
+        for layer, name in ((old, "old_record_id"), (new, "new_record_id"))
+    )
+    change = (
+        F.when(F.col("old_record_id").isNull(), "added")
+        .when(F.col("new_record_id").isNull(), "withdrawn")
+        .when(F.col("old_record_id") != F.col("new_record_id"), "reassigned")
+    )
+    return old.join(new, HASHED_IDENTIFIER, "full").withColumn("change", change).where(F.col("change").isNotNull())
 
 
 def compare_gate_orders(full_run: DataFrame, standalone: DataFrame) -> DataFrame:

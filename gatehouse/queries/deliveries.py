@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.functions.months import is_one_of
 from gatehouse.incremental.history import price_history
 from gatehouse.incremental.identifier_layer import IdentifierLayer
 from gatehouse.incremental.merge import HighestPriceTable
@@ -67,7 +68,7 @@ def rebuild_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.agg(
         total("rows_before"),
         total("rows_after"),
-        F.col("month").isin(rebuilt).alias("rebuilt"),
+        is_one_of("month", rebuilt).alias("rebuilt"),
         total("changed_identifiers"),
     )
 

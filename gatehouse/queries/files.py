@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.ordering import PUBLICATION_ORDER, sort_once, with_position
+from gatehouse.operators.duplicates import highest_price_first
+from gatehouse.operators.ordering import PUBLICATION_ORDER, ascending, sort_once, with_position
 from gatehouse.operators.profile import preview
 from gatehouse.plans.cleaning import normalize_then_judge, write_cleaning
 from gatehouse.policy import DEFAULT_POLICY
 from gatehouse.quality.uploads import header_layouts, preflight
 from gatehouse.runtime.scratch import new_folder, stage
-from gatehouse.schema import CLEANED_COLUMNS, SALE_COLUMNS
+from gatehouse.schema import CLEANED_COLUMNS, PRICE, SALE_COLUMNS
 from gatehouse.sources.csv_files import write_csv
 from gatehouse.sources.layers import OutputFolder, read_layer
 from gatehouse.sources.tables import load_policy, load_records, load_uploads
@@ -62,11 +63,17 @@ def csv_layer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the records as CSV files in month, town and block order, and return each record's position."""
-    ordered = sort_once(load_records(spark, data_dir).select("record_id", *SALE_COLUMNS), RECORD_ORDER)
+    ordered = sort_once(load_records(spark, data_dir).select("record_id", *SALE_COLUMNS), ascending(RECORD_ORDER))
     write_csv(ordered, new_folder(spark, "sorted_export"))
     return with_position(ordered, "row_position").select("record_id", "row_position", *PUBLICATION_ORDER)
 
 
+def sort_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's rank from the highest price down: the order of precedence in both duplicate gates."""
+    ordered = sort_once(load_records(spark, data_dir).select("record_id", PRICE), highest_price_first(["record_id"]))
+    return with_position(ordered, "price_rank")
+
+
 def layer_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five records in month, town and block order, with the table's size and month range."""
     return preview(load_records(spark, data_dir).select("record_id", *SALE_COLUMNS), RECORD_ORDER)

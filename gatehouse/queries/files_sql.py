@@ -11,6 +11,12 @@ SELECT record_id, row_number() OVER (ORDER BY month, town, block, record_id) AS
 FROM resale_records
 """
 
+SORT_BY_PRICE = f"""
+WITH {sql.RECORDS}
+SELECT record_id, resale_price, row_number() OVER (ORDER BY resale_price DESC NULLS LAST, record_id) AS price_rank
+FROM records
+"""
+
 LAYER_HEAD_TAIL = f"""
 WITH {sql.RECORDS},
 numbered AS (

@@ -6,9 +6,12 @@ from gatehouse.market.selection import plausible_sales
 from gatehouse.operators.identifiers import hash_only, with_identifier
 from gatehouse.operators.profile import profile
 from gatehouse.operators.row_gates import validate
-from gatehouse.quality import consistency, estimates, extracts, identifiers, linkage, outliers, validation
-from gatehouse.quality.gate_effects import changed_outcomes
+from gatehouse.plans.cleaning import normalize_then_judge
+from gatehouse.plans.transform import one_sale_per_identifier
+from gatehouse.quality import consistency, estimates, extracts, identifiers, linkage, outliers, scales, validation
+from gatehouse.quality.gate_effects import changed_outcomes, compare_publications, trace_records
 from gatehouse.queries.deliveries import received_early
+from gatehouse.runtime.actions import run_together
 from gatehouse.runtime.scratch import new_folder
 from gatehouse.schema import HASHED_IDENTIFIER, SALE_COLUMNS
 from gatehouse.sources.tables import load_extracts, load_policy, load_records
@@ -96,6 +99,28 @@ def gate_outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_outcomes(load_records(spark, data_dir, spread=True), received_early(), load_policy(spark, data_dir))
 
 
+def record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layer or quarantine in which each record ends when the records pass the full run's five gates."""
+    cleaning = normalize_then_judge(load_records(spark, data_dir, spread=True), load_policy(spark, data_dir))
+    return trace_records(cleaning.rejects, one_sale_per_identifier(cleaning.cleaned))
+
+
+def published_hash_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users of a hashed layer of the records received before 2016 must update when all records are published."""
+    records, policy = load_records(spark, data_dir, spread=True), load_policy(spark, data_dir)
+
+    def published(sales: DataFrame) -> DataFrame:
+        return hash_only(one_sale_per_identifier(normalize_then_judge(sales, policy).cleaned).passed)
+
+    old, new = run_together(lambda: published(records.where(received_early())), lambda: published(records))
+    return compare_publications(old, new)
+
+
+def scale_error_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas given in square feet and prices with a misplaced decimal point, each with the value likely meant."""
+    return scales.propose_rescaling(load_records(spark, data_dir))
+
+
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records that are probably one sale, sent again with amendments."""
     return linkage.cluster_near_duplicates(load_records(spark, data_dir, spread=True))

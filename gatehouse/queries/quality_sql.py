@@ -208,3 +208,53 @@ WITH {sql.VALIDATED}, before AS ({_outcomes(sql.EARLY)}), after AS ({_outcomes("
 SELECT record_id, before.outcome AS old_outcome, after.outcome AS new_outcome
 FROM before JOIN after USING (record_id) WHERE old_outcome <> new_outcome
 """
+
+
+def _identified(among: str) -> str:
+    """The cleaned records, each with its identifier and its place among those that share it."""
+    return f"""
+    SELECT *, row_number() OVER (PARTITION BY identifier ORDER BY resale_price DESC, record_id) AS place
+    FROM (SELECT record_id, resale_price, {sql.IDENTIFIER} AS identifier
+          FROM (SELECT * REPLACE ({sql.TIDY_TEXT}) FROM records) JOIN ({_outcomes(among)}) USING (record_id)
+          WHERE outcome = 'cleaned')"""
+
+
+RECORD_FATES = f"""
+WITH {sql.VALIDATED},
+fates AS (
+    SELECT record_id, CASE WHEN place = 1 THEN sha256(identifier) END AS hashed,
+           CASE WHEN fail_reason IS NOT NULL THEN ['failed_validation', fail_reason]
+                WHEN outcome IS NULL THEN ['failed_cleaning', 'additional_cleaning_failed']
+                WHEN outcome = 'duplicate' THEN ['failed_duplicates', 'duplicate_key_lower_price']
+                WHEN outcome = 'anomalous' THEN ['failed_anomalies', 'anomalous_price']
+                WHEN place > 1 THEN ['failed_transform_duplicates', 'transform_duplicate_identifier']
+                ELSE ['hashed', NULL] END AS fate
+    FROM validated LEFT JOIN ({_outcomes("true")}) USING (record_id)
+    LEFT JOIN ({_identified("true")}) USING (record_id))
+SELECT record_id, fate[1] AS dataset, fate[2] AS fail_reason, hashed AS resale_identifier_hashed FROM fates
+"""
+
+PUBLISHED_HASH_CHANGES = f"""
+WITH {sql.VALIDATED},
+before AS (SELECT identifier, record_id AS old_record_id FROM ({_identified(sql.EARLY)}) WHERE place = 1),
+after AS (SELECT identifier, record_id AS new_record_id FROM ({_identified("true")}) WHERE place = 1)
+SELECT sha256(identifier) AS resale_identifier_hashed, old_record_id, new_record_id,
+       CASE WHEN old_record_id IS NULL THEN 'added' WHEN new_record_id IS NULL THEN 'withdrawn'
+            ELSE 'reassigned' END AS change
+FROM before FULL JOIN after USING (identifier) WHERE old_record_id IS DISTINCT FROM new_record_id
+"""
+
+SCALE_ERROR_CORRECTIONS = f"""
+WITH {sql.TIDY_RECORDS},
+stated AS (
+    SELECT *, median(stated_value) OVER peers AS peer_median, count(*) OVER peers AS peer_count
+    FROM (UNPIVOT tidy ON floor_area_sqm, resale_price INTO NAME field_name VALUE stated_value)
+    WHERE stated_value > 0 AND flat_type IS NOT NULL AND town IS NOT NULL
+    WINDOW peers AS (PARTITION BY flat_type, town, field_name)),
+slips AS (
+    SELECT 'floor_area_sqm' AS field_name, 10.764::DOUBLE AS factor
+    UNION ALL SELECT 'resale_price', unnest([0.001, 0.01, 0.1, 10, 100, 1000]::DOUBLE[]))
+SELECT record_id, field_name, stated_value, stated_value / factor AS proposed_value, peer_median
+FROM stated JOIN slips USING (field_name)
+WHERE peer_count >= 10 AND proposed_value BETWEEN peer_median / 2 AND peer_median * 2
+"""

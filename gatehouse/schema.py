@@ -1,4 +1,4 @@
-"""Names of the columns that describe a sale."""
+"""The columns that describe a sale."""
 
 PRICE = "resale_price"
 AREA = "floor_area_sqm"
@@ -28,6 +28,8 @@ INTAKE_COLUMNS = ("record_id", "received_at")
 LEASE_COLUMNS = ("lease_end_year", "remaining_lease")
 CLEANED_COLUMNS = (*SALE_COLUMNS, *LEASE_COLUMNS)
 
+SQUARE_FEET_PER_METRE = 10.764
+
 IDENTIFIER = "resale_identifier"
 HASHED_IDENTIFIER = "resale_identifier_hashed"
 FAIL_REASON = "fail_reason"

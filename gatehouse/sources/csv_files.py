@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from gatehouse.functions.csv_text import csv_field_count
 from gatehouse.operators.columns import null_markers
 
 # A file that may hold quoted line breaks is read by one task, so files are kept to a few hundred megabytes.
@@ -10,6 +12,7 @@ MAX_RECORDS_PER_FILE = 2_000_000
 
 # Spark's reader takes the empty text for null unless another text has that role.
 _UNUSED_TEXT = "\0null\0"
+_RAGGED = "__ragged_record"
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
@@ -30,16 +33,24 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return written.get["records"]
 
 
-def read_csv(spark: SparkSession, path: str, *, multiline: bool = True, verbatim: bool = False) -> DataFrame:
-    """Read a file, or a folder of files with one header, as text columns.
+def read_csv(
+    spark: SparkSession, path: str, *, multiline: bool = True, verbatim: bool = False, strict: bool = False
+) -> DataFrame:
+    """Read a file, or a folder of files with one header, as text columns. The end of a short record is null.
 
     A file whose header differs from the others fails the read rather than being matched by position.
 
     Args:
         multiline: Whether quoted fields may hold line breaks. Without them one large file is read in parallel.
         verbatim: Keep missing-value markers as text, so that only empty fields are null.
+        strict: Fail on a record with more fields than the header, which Spark would silently cut short.
     """
-    rows = spark.read.csv(
-        path, header=True, escape='"', multiLine=multiline, nullValue=_UNUSED_TEXT, enforceSchema=False
-    )
+    options = {"header": True, "escape": '"', "multiLine": multiline, "nullValue": _UNUSED_TEXT, "enforceSchema": False}
+    rows = spark.read.csv(path, **options)
+    if strict:
+        schema = StructType([*rows.schema, StructField(_RAGGED, StringType())])
+        ragged = F.col(_RAGGED)
+        fits = ragged.isNull() | (csv_field_count(ragged) <= len(rows.columns))
+        checked = F.assert_true(fits, F.concat(F.lit("more fields than the header has: "), ragged)).isNull()
+        rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_RAGGED, **options).where(checked).drop(_RAGGED)
     return rows if verbatim else null_markers(rows)

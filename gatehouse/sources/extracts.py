@@ -40,7 +40,7 @@ class CsvSource:
     multiline: bool = True
 
     def load(self, spark: SparkSession) -> Extract:
-        rows = read_csv(spark, self.path, multiline=self.multiline, verbatim=True)
+        rows = read_csv(spark, self.path, multiline=self.multiline, verbatim=True, strict=True)
         if self.month_column not in rows.columns:
             raise ValueError(f"{self.path} has no column {self.month_column!r}")
         return Extract(self.path, rows.withColumnRenamed(self.month_column, "month"), self.start_month)

@@ -118,16 +118,18 @@ def discover_columns(headers: DataFrame) -> dict[str, str]:
     found = headers.select(F.explode("header").alias("name")).distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
-    columns = {name: name for name in (*SALE_COLUMNS, *LEASE_COLUMNS)}
-    taken = {*columns, *INTAKE_COLUMNS, FAIL_REASON}
+    columns = {name: name for name in KNOWN_COLUMNS}
+    taken = {*columns, *LEASE_COLUMNS, *INTAKE_COLUMNS, FAIL_REASON}
     for name in sorted({row.name for row in found} - set(columns), key=lambda name: (name != name.lower(), name)):
-        columns[name] = next(option for option in _spellings(name) if option.lower() not in taken)
+        free = (option for option in _spellings(name) if option.lower() not in taken)
+        columns[name] = name if name in LEASE_COLUMNS else next(free)
         taken.add(columns[name].lower())
     return columns
 
 
 def _spellings(name: str) -> Iterable[str]:
-    stem = name.removeprefix("__") or "unnamed"
+    """Column names to try. Those that start with two underscores are the library's own."""
+    stem = f"column{name}" if not name or name.startswith("__") else name
     yield stem
     yield from (f"{stem}_{number}" for number in count(2))
 

@@ -22,7 +22,7 @@ NAN, INFINITY = float("nan"), float("inf")
 LONG_NOTE = "SEE THE NOTE ON THIS STREET, " * 30
 
 DIRT = {
-    "month": [date(2011, 12, 1), date(2017, 1, 1), date(1999, 5, 1)],
+    "month": [date(2011, 12, 1), date(2017, 1, 1), date(1999, 5, 1), date(213, 5, 1)],
     "town": ["alder", " ALDER", "ALDER\xa0", "ALDFR", "\xc4LDER", "ATLANTIS", "", "  ", "NA", "\xdfTADT"],
     "flat_type": ["3 Room", "4-ROOM", "6 ROOM", "4 ROOM\t", "", "null"],
     "block": ["BLK 19", "19-2", "1234A", "ABC", "\N{FULLWIDTH DIGIT SEVEN}", "\U0001d7d9", " 7 ", "", " ", "na", "7b"],
@@ -92,7 +92,7 @@ def _sales(chance, count):
 
 def _received(chance, month):
     start = datetime.combine(max(month or date.min, date(2011, 11, 1)), datetime.min.time())
-    return start + timedelta(days=chance.choice([0, 10, 59, 60, 61, 700]), microseconds=chance.choice([0, 0, -1]))
+    return start + timedelta(days=chance.choice([0, 10, 59, 60, 61, 700, 1600]), microseconds=chance.choice([0, 0, -1]))
 
 
 def _records(chance, count):
@@ -108,7 +108,9 @@ def _records(chance, count):
 def _as_text(chance, sale):
     text = {name: None if value is None else str(value) for name, value in sale.items()}
     if month := sale["month"]:
-        text["month"] = chance.choice([f"{month:%Y-%m}", f"{month.year}-{month.month}"])
+        text["month"] = chance.choice([month.isoformat()[:7], f"{month.year:04}-{month.month}"])
+    else:
+        text["month"] = chance.choice([None, "", "#N/A"])
     if chance.random() < 0.08:
         text[chance.choice(NUMBER_COLUMNS)] = chance.choice(JUNK_NUMBERS)
     return text | {"remaining_lease": chance.choice(STATED_LEASES)}

@@ -124,6 +124,17 @@ def test_a_malformed_month_leaves_the_earlier_layer(spark, sources, tmp_path):
     assert len(stored(tmp_path / "combined")) == 8
 
 
+def test_short_records_are_padded_and_long_ones_fail_the_ingest(spark, tmp_path):
+    source = tmp_path / "ragged.csv"
+    source.write_text('\N{BYTE ORDER MARK}month,town,block\r\n2012-01,"A,B,C"\r\n\r\n2012-02,D,7\r\n', encoding="utf-8")
+    run_ingest(spark, [CsvSource(str(source))], str(tmp_path))
+    assert [(sale["town"], sale["block"]) for sale in stored(tmp_path / "combined")] == [("A,B,C", ""), ("D", "7")]
+
+    source.write_text("month,town,block\n2012-01,A,B,7\n")
+    with pytest.raises(Exception, match="more fields than the header has: 2012-01,A,B,7"):
+        run_ingest(spark, [CsvSource(str(source))], str(tmp_path))
+
+
 def test_a_source_may_name_its_month_column_and_start_inside_the_period(spark, tmp_path):
     path = extract(tmp_path / "sales.csv", [{"sold": "2013-05"}, {"sold": "2014-05"}], ["sold", *SALE_COLUMNS[1:]])
     report = run_ingest(spark, [CsvSource(path, date(2014, 1, 1), "sold", multiline=False)], str(tmp_path))
@@ -152,9 +163,9 @@ def test_nulls_empty_text_and_markers_in_a_stored_dataset(spark, tmp_path):
 
 
 def test_sorted_files_keep_their_order_when_read_by_name(spark, tmp_path, as_if_large):
-    write_csv(sort_once(spark.range(5000).select((-F.col("id")).alias("n")), ["n"]), str(tmp_path))
+    write_csv(sort_once(spark.range(5000), [F.desc("id")]), str(tmp_path))
     assert len(list(tmp_path.glob("part-*"))) > 1
-    assert [int(row["n"]) for row in stored(tmp_path)] == list(range(-4999, 1))
+    assert [int(row["id"]) for row in stored(tmp_path)] == list(reversed(range(5000)))
 
 
 def test_command_line(spark, sources, tmp_path, capsys):

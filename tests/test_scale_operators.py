@@ -11,7 +11,7 @@ from gatehouse.operators import quantiles
 from gatehouse.operators.components import connected_components, links_within_groups
 from gatehouse.operators.duplicates import keep_first
 from gatehouse.operators.lookup import Lookup, attach
-from gatehouse.operators.ordering import head, sort_once, tail, with_position
+from gatehouse.operators.ordering import ascending, head, sort_once, tail, with_position
 from gatehouse.operators.skew import find_hot_keys
 from gatehouse.runtime.actions import small_table
 from tests.support import assert_same_rows, clusters_of
@@ -72,7 +72,7 @@ def test_a_lookup_is_measured_by_content_not_by_file_size(spark, configure):
 
 def test_positions_cut_through_a_hot_value(spark, as_if_large):
     rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 3 > 0, -F.col("id")))
-    ordered = sort_once(rows, ["key", "id"])
+    ordered = sort_once(rows, ascending(["key", "id"]))
     expected = sorted(range(ROWS), key=lambda number: (number % 3 == 0, -number if number % 3 else number))
     assert_same_rows(with_position(ordered, "position").select("position", "id"), enumerate(expected, 1))
     assert largest_share(ordered) < 0.2
@@ -121,5 +121,6 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark):
 
 
 def test_a_group_gives_one_link_per_member(spark):
-    members = spark.range(2000).select(F.col("id").alias("node"), F.least("id", F.lit(1000)).alias("key"))
-    assert_same_rows(links_within_groups(members, ["key"]), [(node, 1000) for node in range(1000, 2000)])
+    hubs = {0: 0, 1: 1, 2: 1, 3: 1} | dict.fromkeys(range(4, 3000), 4)
+    members = small_table(spark, hubs.items(), "node long, key long")
+    assert_same_rows(links_within_groups(members, ["key"]), [(node, hub) for node, hub in hubs.items() if node != hub])
