@@ -3,8 +3,8 @@
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here
 the values are counted in bands on a logarithmic scale instead. Running totals
 show which bands hold the wanted ranks, and only those are looked at more closely,
-down to single values. Counts are combined map-side, the values are never shuffled,
-and no step orders more than a few million counts per group, whatever the data.
+down to single values. Counts are combined map-side, and no step orders more than
+a few million of them per group, whatever the data.
 """
 
 from collections.abc import Mapping, Sequence

@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.names import column
+from gatehouse.operators.columns import computed_once
 
-MAX_BUCKETS = 65_536
+# Many buckets keep the ordinary keys that happen to share one with a hot key few.
 BUCKETS_PER_PARTITION = 256
+MAX_BUCKETS = 65_536
+
+# A fair share is a quarter of an average shuffle partition, but no less than four average buckets or 1,000 rows.
 SHARES_PER_PARTITION = 4
+MIN_BUCKETS_PER_SHARE = 4
 MIN_HOT_ROWS = 1_000
 
+_HOT = "__hot"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -31,11 +38,14 @@ class HotKeys:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
-        return self.bucket.isin(*self.pieces) if self else F.lit(False)
+        return self.bucket.isin(*self.pieces)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary keys, and those of the hot ones."""
-        return rows.where(~self.is_hot()), rows.where(self.is_hot())
+        if not self:
+            return rows, rows.where(F.lit(False))
+        marked = computed_once(rows, **{_HOT: self.is_hot()})
+        return marked.where(~F.col(_HOT)).drop(_HOT), marked.where(F.col(_HOT)).drop(_HOT)
 
     def piece_count(self) -> Column:
         """The number of pieces for a row's key: 1 unless it is hot."""
@@ -74,6 +84,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     bucket = F.pmod(key_hash(keys), F.lit(buckets)).cast("int")
     counts = sorted(rows.groupBy(bucket).count().collect(), key=lambda row: -row["count"])
 
-    shares = min(partitions * SHARES_PER_PARTITION, buckets // SHARES_PER_PARTITION)
+    shares = min(partitions * SHARES_PER_PARTITION, buckets // MIN_BUCKETS_PER_SHARE)
     fair_share = max(sum(count for _, count in counts) / shares, MIN_HOT_ROWS)
     return HotKeys(bucket, {number: math.ceil(count / fair_share) for number, count in counts if count > fair_share})

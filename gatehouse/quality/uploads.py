@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.lookup import attach
-from gatehouse.schema import SALE_COLUMNS
+from gatehouse.runtime.scratch import stage
+from gatehouse.schema import FAIL_REASON, SALE_COLUMNS
 from gatehouse.sources.uploads import content_digest, inspect_files, missing_columns, with_header
 
 
 def preflight(uploads: DataFrame) -> DataFrame:
     """Per file: its faults, whether it can be loaded, and the first file with the same content if it is a copy."""
-    files = uploads.select("file_id", "content", content_digest().alias("digest"))
-    originals = files.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("files"))
-    findings = inspect_files(files).drop("header", "records")
-    return attach(findings, originals.where(F.col("files") > 1), ["digest"]).select(
-        "file_id",
-        "record_count",
-        "short_records",
-        "long_records",
-        "malformed_months",
-        "missing_columns",
-        "loadable",
-        F.nullif("original", "file_id").alias("copy_of"),
-    )
+    files = stage(uploads.select("file_id", content_digest().alias("digest")))
+    contents = files.groupBy("digest").agg(F.min("file_id").alias("copy_of"), F.count("*").alias("files"))
+    repeated = attach(files, contents.where(F.col("files") > 1), ["digest"], "inner")
+    copies = repeated.where(F.col("file_id") != F.col("copy_of")).select("file_id", "copy_of")
+    findings = inspect_files(uploads).rows.withColumn("loadable", F.col(FAIL_REASON).isNull()).drop(FAIL_REASON)
+    return findings.join(copies, "file_id", "left")
 
 
 def header_layouts(uploads: DataFrame) -> DataFrame:
     """Each distinct header: how many files use it, since and until when, and how it departs from the sale columns."""
     layouts = (
         with_header(uploads)
+        .where(F.size("header") > 0)
         .groupBy(F.array_join("header", ",").alias("layout"))
         .agg(
             F.min("header").alias("names"),

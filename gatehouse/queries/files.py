@@ -14,7 +14,7 @@ from gatehouse.schema import CLEANED_COLUMNS, PRICE, SALE_COLUMNS
 from gatehouse.sources.csv_files import write_csv
 from gatehouse.sources.layers import OutputFolder, read_layer
 from gatehouse.sources.tables import load_policy, load_records, load_uploads
-from gatehouse.sources.uploads import KNOWN_COLUMNS, discover_columns, inspect_files, loadable_sales, read_uploads
+from gatehouse.sources.uploads import KNOWN_COLUMNS, combine_files, discover_columns, read_uploads, reject_faulty_files
 
 RECORD_ORDER = (*PUBLICATION_ORDER, "record_id")
 
@@ -42,8 +42,8 @@ def clean_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the columns beyond the usual ones, ``remarks`` is returned.
     """
     policy = load_policy(spark, data_dir)
-    files = stage(inspect_files(load_uploads(spark, data_dir, spread=True).select("content")).where("loadable"))
-    cleaning = normalize_then_judge(stage(loadable_sales(files, policy, discover_columns(files))), policy)
+    files = reject_faulty_files(load_uploads(spark, data_dir, spread=True)).passed
+    cleaning = normalize_then_judge(stage(combine_files(files, policy, discover_columns(files))), policy)
     write_cleaning(cleaning, OutputFolder(spark, new_folder(spark, "run")))
     remarks = F.col("remarks") if "remarks" in cleaning.cleaned.columns else F.lit(None).cast("string")
     return cleaning.cleaned.select(*CLEANED_COLUMNS, remarks.alias("remarks"))

@@ -19,6 +19,7 @@ from gatehouse.streaming import aggregates
 from gatehouse.streaming.alerts import price_baseline, raise_price_alerts, read_price_alerts
 from gatehouse.streaming.backfill import backfill
 from gatehouse.streaming.gates import read_routed, route_through_gates
+from gatehouse.streaming.state import state_on_disk
 from gatehouse.streaming.uploads import load_arriving_files, read_loaded
 
 
@@ -37,7 +38,8 @@ def stream_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest-priced record per business key once all records have arrived."""
-    root = _catch_up(load_records(spark, data_dir), aggregates.track_highest_prices)
+    with state_on_disk(spark):
+        root = _catch_up(load_records(spark, data_dir), aggregates.track_highest_prices)
     return aggregates.read_highest_prices(spark, root)
 
 

@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system Spark reads and writes."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -10,15 +12,12 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; a file's own name; nothing if the path is absent."""
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
 
     def holds_data(self) -> bool:
         """Whether Spark would find something to read here. Leftovers of an unfinished write don't count."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return False
         entries = self._fs.listStatusIterator(self._path)
         while entries.hasNext():
@@ -40,16 +39,17 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all. An existing file is an error."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".draft-{uuid4().hex}")
         stream = self._fs.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
     def remove(self) -> None:
+        """Only for scratch folders that this run has named and filled itself."""
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

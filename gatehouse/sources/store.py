@@ -2,11 +2,12 @@
 
 A step writes new folders and then one small manifest that lists the folders now in
 force. Readers follow the latest manifest, so a step that stops midway is invisible
-and can simply be repeated. There must be only one writer at a time. Folders that a
-later manifest no longer lists are left in place for the owner to expire.
+and can simply be repeated. There must be only one writer at a time. Folders that the
+latest manifest does not list are left for the owner to expire; the manifests must stay.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
@@ -28,10 +29,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._manifest = {"steps": [], "datasets": {}}
-        manifests = [name for name in Location(spark, f"{root}/_manifests").names() if name.endswith(".json")]
-        if manifests:
-            self._manifest = json.loads(Location(spark, f"{root}/_manifests/{manifests[-1]}").read_text())
+        completed = self._completed_steps()
+        empty = {"steps": [], "datasets": {}}
+        self._manifest = json.loads(self._manifest_of(completed - 1).read_text()) if completed else empty
 
     @property
     def steps(self) -> list[str]:
@@ -52,8 +52,7 @@ class Store:
         """In one step, ``add`` rows to some datasets and ``replace`` the content of others."""
         replace = replace or {}
         written = {**(add or {}), **replace}
-        version = f"{len(self.steps):010d}"
-        part = f"{version}-{uuid4().hex}"
+        part = f"{len(self.steps):010d}-{uuid4().hex}"
         map_together(lambda name, rows: rows.write.parquet(f"{self.root}/{name}/{part}"), written)
 
         datasets = dict(self._manifest["datasets"])
@@ -61,9 +60,19 @@ class Store:
             kept = [] if name in replace else self.folders(name)
             datasets[name] = {"folders": [*kept, part], "schema": rows.schema.jsonValue()}
         manifest = {"steps": [*self.steps, label], "datasets": datasets}
-        Location(self.spark, f"{self.root}/_manifests/{version}.json").create_text(json.dumps(manifest))
+        self._manifest_of(len(self.steps)).create_text(json.dumps(manifest))
         self._manifest = manifest
 
+    def _manifest_of(self, step: int) -> Location:
+        return Location(self.spark, f"{self.root}/_manifests/{step:010d}.json")
+
+    def _completed_steps(self) -> int:
+        """Manifests are numbered without gaps, so a search finds the last without listing them all."""
+        limit = 1
+        while self._manifest_of(limit).exists():
+            limit *= 2
+        return bisect_left(range(limit), True, key=lambda step: not self._manifest_of(step).exists())
+
 
 class KeyedTable:
     """A dataset of a :class:`Store` with one current row per key.

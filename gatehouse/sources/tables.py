@@ -34,8 +34,8 @@ EXTRACT_TABLES = {
 # Code lists become literals in the plan, so they must stay small.
 MAX_CODE_LIST_VALUES = 10_000
 
-# Parquet writers commonly put this much into one row group, which only one task can read.
-ROW_GROUP_BYTES = 128 * 1024**2
+# A Parquet file below this size is usually a single row group, which only one task can read.
+ROW_GROUP_BYTES = 32 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:

@@ -1,8 +1,9 @@
 """Uploaded CSV files, held one per row in ``content``, each under a header of its own.
 
-Spark's CSV reader would match the files' columns by position. Here every file is
-split in the task that reads it, and its fields are found by name in its own
-header, so any number of layouts is read in one scan and without a shuffle.
+Spark's CSV reader would match the files' columns by position. Here a file is split
+into records where it is read, and their fields are found by name in its own
+header, so any number of layouts is read at once. Only the records of very large
+files are shuffled, so that one task does not have to parse them all.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,33 +14,26 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.csv_text import csv_fields, csv_records, first_csv_record
 from gatehouse.functions.months import is_malformed_month, parse_month
-from gatehouse.functions.rules import all_hold, in_period
+from gatehouse.functions.rules import broken_rules, in_period
 from gatehouse.functions.text import null_if_marker
-from gatehouse.operators.columns import computed_once, with_column_last
+from gatehouse.operators.columns import computed_once
+from gatehouse.operators.lookup import Lookup
 from gatehouse.operators.verdict import Verdict
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import FAIL_REASON, INTAKE_COLUMNS, LEASE_COLUMNS, SALE_COLUMNS
 
 KNOWN_COLUMNS = (*SALE_COLUMNS, "remaining_lease")
 TOO_MANY_FIELDS = "too_many_fields"
+LARGE_FILE_BYTES = 512 * 1024
 
 # The most columns that Spark's CSV reader accepts by default.
 MAX_COLUMNS = 20_480
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
-    """The files that have a header, with its names as ``header``. The rest of each file is not split."""
-    first = computed_once(uploads, header_record=first_csv_record("content")).where(F.col("header_record") != "")
-    return first.withColumn("header", csv_fields("header_record")).drop("header_record")
-
-
-def split_files(uploads: DataFrame) -> DataFrame:
-    """Replace ``content`` by the names in its ``header`` and its other ``records``, each an array of fields."""
-    parsed = computed_once(uploads, parsed=F.transform(csv_records("content"), lambda record: csv_fields(record)))
-    header = F.coalesce(F.get("parsed", 0), F.array().cast("array<string>"))
-    return parsed.withColumns({"header": header, "records": F.slice("parsed", 2, F.size("parsed"))}).drop(
-        "content", "parsed"
-    )
+    """Add the names in each file's first record as ``header``, which is empty for an empty file."""
+    first = computed_once(uploads, header=first_csv_record("content"))
+    return computed_once(first, header=F.when(F.col("header") == "", F.array()).otherwise(csv_fields("header")))
 
 
 def missing_columns(header: Column) -> Column:
@@ -52,70 +46,67 @@ def content_digest() -> Column:
     return F.sha2("content", 256)
 
 
-def inspect_files(uploads: DataFrame) -> DataFrame:
-    """:func:`split_files` with each file's counts of faults, and whether it is ``loadable``.
+def read_uploads(uploads: DataFrame, names: Sequence[str] = KNOWN_COLUMNS) -> Verdict:
+    """One row per record: ``file_id`` and the named fields as text, null where absent or marked as missing.
 
-    A file is loadable unless it lacks a sale column, has a record longer than its header or has a malformed month.
+    A record with more fields than its header is rejected, and keeps its whole text in ``raw_record``.
     """
-    width = F.size("header")
-
-    def records_where(condition) -> Column:
-        return F.size(F.filter("records", condition)).cast("long")
-
-    def has_malformed_month(fields: Column) -> Column:
-        return (F.size(fields) <= width) & is_malformed_month(_field(fields, _position("month")))
-
-    counted = split_files(uploads).withColumns(
-        {
-            "record_count": F.size("records").cast("long"),
-            "short_records": records_where(lambda fields: F.size(fields) < width),
-            "long_records": records_where(lambda fields: F.size(fields) > width),
-            "malformed_months": records_where(has_malformed_month),
-            "missing_columns": missing_columns(F.col("header")),
-        }
-    )
-    return counted.withColumn("loadable", all_hold(file_rules()))
+    raw_record = F.when(F.size("fields") > F.col("width"), F.col("record")).alias("raw_record")
+    records = _records(uploads, names).select("file_id", *_fields(names), raw_record)
+    return Verdict.rejecting(records, F.col("raw_record").isNotNull(), TOO_MANY_FIELDS)
 
 
-def file_rules() -> dict[str, Column]:
-    """What a row of :func:`inspect_files` must meet to be loaded, by the code that a breach is reported under."""
-    return {
+def inspect_files(uploads: DataFrame) -> Verdict:
+    """Per ``file_id``: its counts of records and faults, and the sale columns it lacks.
+
+    A file is rejected if it lacks a sale column, has a record longer than its header or has a malformed month.
+    """
+    surplus = F.size("fields") - F.col("width")
+    (month,) = _fields(["month"])
+    faults = (
+        _records(uploads, ["month"])
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(surplus < 0).alias("short_records"),
+            F.count_if(surplus > 0).alias("long_records"),
+            F.count_if((surplus <= 0) & is_malformed_month(month)).alias("malformed_months"),
+        )
+    )
+    headers = with_header(uploads).select("file_id", missing_columns(F.col("header")).alias("missing_columns"))
+    rules = {
         "missing_columns": F.size("missing_columns") == 0,
         "long_records": F.col("long_records") == 0,
         "malformed_months": F.col("malformed_months") == 0,
     }
+    return Verdict(faults.join(headers, "file_id", "right").fillna(0).withColumn(FAIL_REASON, broken_rules(rules)))
 
 
-def read_uploads(uploads: DataFrame, names: Sequence[str] = KNOWN_COLUMNS) -> Verdict:
-    """One row per record: ``file_id`` and the named fields as text, null where absent or marked as missing.
+def reject_faulty_files(uploads: DataFrame) -> Verdict:
+    """The verdict of :func:`inspect_files` on the files themselves, content and all."""
+    faulty = Lookup(inspect_files(uploads).rejected.select("file_id", FAIL_REASON), ["file_id"])
+    return Verdict(faulty.attach(uploads))
 
-    A record with more fields than its header is rejected, and keeps all of them in ``raw_fields``.
-    """
-    files = split_files(uploads.select("file_id", "content")).withColumn("width", F.size("header"))
-    too_long = F.size("fields") > F.col("width")
-    raw_fields = F.when(too_long, F.to_json("fields")).alias("raw_fields")
-    records = _records(files, {name: name for name in names}, keep=["file_id", raw_fields])
-    return Verdict.rejecting(with_column_last(records, "raw_fields"), F.col("raw_fields").isNotNull(), TOO_MANY_FIELDS)
 
-
-def loadable_sales(
-    inspected: DataFrame, policy: Policy = DEFAULT_POLICY, columns: Mapping[str, str] | None = None
+def combine_files(
+    loadable: DataFrame, policy: Policy = DEFAULT_POLICY, columns: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The period's sales in the loadable files of :func:`inspect_files`, in the form of the combined layer.
+    """The period's sales in files that passed :func:`reject_faulty_files`, in the form of the combined layer.
 
     ``columns`` maps header names to column names; by default only the known columns are read.
     """
-    records = _records(inspected.where("loadable"), columns or {name: name for name in KNOWN_COLUMNS})
-    return records.withColumn("month", parse_month("month")).where(in_period(policy))
+    columns = columns or {name: name for name in KNOWN_COLUMNS}
+    sales = _records(loadable, list(columns)).select(*_fields(columns.values()))
+    return computed_once(sales, month=parse_month("month")).where(in_period(policy))
 
 
-def discover_columns(headers: DataFrame) -> dict[str, str]:
-    """A column name for the known columns and for every other name in a ``header``.
+def discover_columns(uploads: DataFrame) -> dict[str, str]:
+    """A column name for the known columns and for every other name in the files' headers.
 
     Names are kept where Spark allows it. One that differs from another only in case, or that the
     gates use for themselves, gets a number appended.
     """
-    found = headers.select(F.explode("header").alias("name")).distinct().take(MAX_COLUMNS + 1)
+    found = with_header(uploads).select(F.explode("header").alias("name")).distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
     columns = {name: name for name in KNOWN_COLUMNS}
@@ -134,17 +125,23 @@ def _spellings(name: str) -> Iterable[str]:
     yield from (f"{stem}_{number}" for number in count(2))
 
 
-def _records(files: DataFrame, columns: Mapping[str, str], keep: Sequence[Column | str] = ()) -> DataFrame:
-    """Explode split files. Names are looked up once per file, not once per record."""
-    located = files.withColumn("positions", F.array(*map(_position, columns)))
-    values = [_field(F.col("fields"), F.col("positions")[i]).alias(name) for i, name in enumerate(columns.values())]
-    return located.withColumn("fields", F.explode("records")).select(*keep, *values)
+def _records(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each ``record`` after a header, with its ``fields``, the header's ``width`` and the ``positions`` of ``names``.
+
+    Names are looked up once per file. The position of one that the header lacks is -1.
+    """
+    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
 
+    def split(files: DataFrame) -> DataFrame:
+        located = with_header(files).withColumns({"width": F.size("header"), "positions": positions})
+        lines = F.posexplode(csv_records("content")).alias("number", "record")
+        return located.select("file_id", "width", "positions", lines).where(F.col("number") > 0)
 
-def _position(name: str) -> Column:
-    """Where the header first has this name, from 0; -1 if it does not."""
-    return F.array_position("header", name).cast("int") - 1
+    large = F.octet_length("content") > LARGE_FILE_BYTES
+    records = split(uploads.where(~large)).union(split(uploads.where(large)).repartition("file_id", "number"))
+    return computed_once(records, fields=csv_fields("record"))
 
 
-def _field(fields: Column, position: Column) -> Column:
-    return null_if_marker(F.get(fields, position))
+def _fields(names: Iterable[str]) -> list[Column]:
+    """The fields that :func:`_records` located, under these column names."""
+    return [null_if_marker(F.get("fields", F.col("positions")[i])).alias(name) for i, name in enumerate(names)]

@@ -17,7 +17,7 @@ MONTHLY_GROUP = ("month", "town", "flat_type")
 def track_highest_prices(records: DataFrame, root: str) -> DataStreamWriter:
     """Keep the highest-priced record per business key, and count the records it ``superseded``.
 
-    The state has one entry per key, so use the RocksDB state store for large tables.
+    The state has one entry per key, so start this job within :func:`~gatehouse.streaming.state.state_on_disk`.
     """
     winners = winning_records(records, BUSINESS_KEY, (F.count("*") - 1).alias("superseded"))
     return upserting(winners, root, BUSINESS_KEY)

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gatehouse.functions.rules import broken_rules
 from gatehouse.operators.lookup import Lookup
 from gatehouse.policy import DEFAULT_POLICY, Policy
-from gatehouse.schema import FAIL_REASON
 from gatehouse.sources.layers import COMBINED
 from gatehouse.sources.store import Store
-from gatehouse.sources.uploads import content_digest, file_rules, inspect_files, loadable_sales
+from gatehouse.sources.uploads import combine_files, content_digest, reject_faulty_files
 from gatehouse.streaming.sinks import stepwise
 
 SET_ASIDE = "set_aside"
@@ -30,10 +28,9 @@ def load_arriving_files(uploads: DataFrame, root: str, policy: Policy = DEFAULT_
             contents = contents.join(store.read(SEEN_CONTENTS), "digest", "anti")
         unseen = Lookup(contents, ["file_id"])
 
-        inspected = inspect_files(batch.withColumn("as_sent", F.struct("*")))
-        faulty = inspected.where(~F.col("loadable")).select("as_sent.*", broken_rules(file_rules()).alias(FAIL_REASON))
-        sales = loadable_sales(inspect_files(unseen.attach(batch, "semi")), policy)
-        store.commit(label, add={COMBINED: sales, SET_ASIDE: faulty, SEEN_CONTENTS: unseen.table})
+        verdict = reject_faulty_files(batch)
+        sales = combine_files(unseen.attach(verdict.passed, "semi"), policy)
+        store.commit(label, add={COMBINED: sales, SET_ASIDE: verdict.rejected, SEEN_CONTENTS: unseen.table})
 
     return stepwise(uploads, root, load)
 

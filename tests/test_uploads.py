@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehouse.functions.text import MISSING_MARKERS
 from gatehouse.plans.cleaning import normalize_then_judge, write_cleaning
@@ -16,7 +17,7 @@ from gatehouse.runtime.actions import small_table
 from gatehouse.schema import CLEANED_COLUMNS, SALE_COLUMNS
 from gatehouse.sources.layers import OutputFolder
 from gatehouse.sources.tables import load_policy
-from gatehouse.sources.uploads import KNOWN_COLUMNS, discover_columns, inspect_files, loadable_sales, read_uploads
+from gatehouse.sources.uploads import KNOWN_COLUMNS, LARGE_FILE_BYTES, combine_files, discover_columns, read_uploads
 from tests.support import assert_same_rows, read_rows
 
 
@@ -127,14 +128,23 @@ def test_long_records_are_quarantined_whole(spark):
     uploads = small_table(spark, [(7, "town,block\nA,1\nB,2,3\nC")], "file_id long, content string")
     verdict = read_uploads(uploads, ["block", "town"])
     assert_same_rows(verdict.passed, [(7, "1", "A", None), (7, None, "C", None)])
-    assert_same_rows(verdict.rejected, [(7, "2", "B", '["B","2","3"]', "too_many_fields")])
+    assert_same_rows(verdict.rejected, [(7, "2", "B", "B,2,3", "too_many_fields")])
+
+
+def test_a_large_file_is_parsed_by_many_tasks(spark, as_if_large):
+    blocks = [f"{number},\n{number}" for number in range(LARGE_FILE_BYTES // 10)]
+    content = "\n".join(["block", *(f'"{block}"' for block in blocks)])
+    uploads = small_table(spark, [(1, content), (2, "block\n7")], "file_id long, content string")
+    parsed = read_uploads(uploads, ["block"]).passed.select("block", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(parsed.block) == sorted([*blocks, "7"])
+    assert parsed.task.value_counts(normalize=True).max() < 0.2
 
 
 def test_unknown_columns_reach_every_output_and_join_the_key(spark, tmp_path):
     sale = "2012-01,BEDOK,3 ROOM,19,STREET 1,01 TO 03,67,Improved,1979,230000"
     lines = [",".join([*SALE_COLUMNS, "Remarks,remarks,agent.id,fail_reason"]), *(f"{sale},{x},b,c,d" for x in "aAz")]
-    inspected = inspect_files(small_table(spark, [["\n".join(lines)]], "content string"))
-    cleaning = normalize_then_judge(loadable_sales(inspected, columns=discover_columns(inspected)))
+    uploads = small_table(spark, [(1, "\n".join(lines))], "file_id long, content string")
+    cleaning = normalize_then_judge(combine_files(uploads, columns=discover_columns(uploads)))
     folder = OutputFolder(spark, str(tmp_path))
 
     written = write_cleaning(cleaning, folder)
