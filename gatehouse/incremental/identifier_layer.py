@@ -29,6 +29,7 @@ class IdentifierLayer:
         self.changes_path = f"{root}/identifier_changes"
 
     def records(self) -> DataFrame:
+        """The stored records with their identifiers. A filter on ``month`` reads only those folders."""
         return self._read(self.records_path, LAYER_SCHEMA)
 
     def changes(self) -> DataFrame:

@@ -23,6 +23,7 @@ class HighestPriceTable:
         self._winners = KeyedTable(self._store, "winners", BUSINESS_KEY)
 
     def winners(self) -> DataFrame:
+        """The table as of its last complete merge."""
         return self._winners.read().select("record_id", *SALE_COLUMNS, "records_seen")
 
     def losers(self) -> DataFrame:

@@ -35,9 +35,11 @@ class Quarantine:
         self._policy = policy
 
     def passed(self) -> DataFrame:
+        """The records that passed validation, at once or in a replay."""
         return self._store.read("passed")
 
     def rejected(self) -> DataFrame:
+        """The records still in quarantine, as they were sent and with their ``fail_reason``."""
         return self._store.read("rejected")
 
     def admit(self, name: str, records: DataFrame) -> None:

@@ -8,6 +8,7 @@ values are exact whatever the rank.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,21 +27,23 @@ _RANK_TOLERANCE = 1e-12
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A ``constant``, plus ``slopes`` times numeric columns, plus the ``effects`` of each factor's level."""
+    """A ``constant``, plus ``slopes`` times numeric columns, plus the ``effects`` of each factor's level.
+
+    The effects of a factor average zero, so each reads as the difference from a typical level.
+    """
 
     constant: float
     slopes: Mapping[str, float]
     effects: Mapping[str, Mapping[str, float]]
 
     def prediction(self) -> Column:
-        """The fitted value. A level that the model has not seen gets the mean effect of its factor."""
+        """The fitted value. A level that the model has not seen has no effect."""
         total = F.lit(self.constant)
         for name, slope in self.slopes.items():
             total += F.col(name) * slope
         for name, by_level in self.effects.items():
-            if by_level:
-                known = F.map_from_arrays(F.lit(list(by_level)), F.lit(list(by_level.values())))
-                total += F.coalesce(known[F.col(name).cast("string")], F.lit(sum(by_level.values()) / len(by_level)))
+            known = F.map_from_arrays(F.lit(list(by_level)), F.lit(list(by_level.values())))
+            total += F.coalesce(known[F.col(name).cast("string")], F.lit(0.0))
         return total
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -52,6 +55,7 @@ class AdditiveModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
+        """The model that :meth:`save` stored at ``path``."""
         slopes, effects = {}, {}
         for term, level, coefficient in spark.read.parquet(path).collect():
             if level is None:
@@ -82,6 +86,10 @@ def fit_additive(rows: DataFrame, target: str, numeric: Sequence[str], factors:
     effects = {name: {} for name in factors}
     for (name, level), effect in zip(levels, coefficients[len(numeric) :]):
         effects[name][level] = effect
+    for name, by_level in effects.items():
+        typical = fmean(by_level.values())
+        effects[name] = {level: effect - typical for level, effect in by_level.items()}
+        constant += typical
     return AdditiveModel(constant, dict(zip(numeric, coefficients)), effects)
 
 

@@ -75,6 +75,7 @@ class Valuer:
         return located.select(*sales.columns, F.exp(self.features.prediction() + premium).alias("predicted_price"))
 
     def save(self, path: str) -> None:
+        """Store the coefficients and the two tables of premiums below ``path``."""
         run_together(
             lambda: self.features.save(self.street_premiums.sparkSession, f"{path}/features"),
             lambda: self.street_premiums.write.parquet(f"{path}/streets", mode="overwrite"),
@@ -83,6 +84,7 @@ class Valuer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> "Valuer":
+        """The valuer that :meth:`save` stored below ``path``."""
         premiums = (spark.read.parquet(f"{path}/{name}") for name in ("streets", "buildings"))
         return cls(AdditiveModel.load(spark, f"{path}/features"), *premiums, policy)
 

@@ -41,7 +41,8 @@ def segment_buildings(sales: DataFrame, policy: Policy = DEFAULT_POLICY, segment
         for trait, (mean, deviation) in zip(TRAITS, spreads)
     ]
     points = buildings.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -38,6 +38,7 @@ class HotKeys:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
+        """Whether a row's key lies in a hot bucket."""
         return self.bucket.isin(*self.pieces)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,6 +72,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the table's session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

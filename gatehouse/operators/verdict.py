@@ -25,10 +25,12 @@ class Verdict:
 
     @property
     def passed(self) -> DataFrame:
+        """The rows that go on to the next gate, without ``fail_reason``."""
         return self.rows.where(F.col(FAIL_REASON).isNull()).drop(FAIL_REASON)
 
     @property
     def rejected(self) -> DataFrame:
+        """The rows for the quarantine, with their ``fail_reason``."""
         return self.rows.where(F.col(FAIL_REASON).isNotNull())
 
     def without(self, *names: str) -> "Verdict":

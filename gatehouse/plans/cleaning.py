@@ -28,7 +28,7 @@ class Cleaning(NamedTuple):
     rejects: dict[str, DataFrame]
 
 
-def normalize_then_judge(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Cleaning:
+def clean_text_first(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Cleaning:
     """The order of the full run: validation, text and range cleaning, duplicates, anomalies.
 
     Duplicates and price statistics see normalised text and only plausible prices and areas.
@@ -46,7 +46,7 @@ def normalize_then_judge(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -
     return Cleaning(anomalies.passed, rejects)
 
 
-def judge_then_normalize(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Cleaning:
+def clean_text_last(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Cleaning:
     """The order of the stand-alone job: validation, duplicates, anomalies, and text and range cleaning last.
 
     Sales that differ only in case or padding both survive, and impossible prices count in the statistics.
@@ -75,7 +75,7 @@ def run_cleaning(spark: SparkSession, combined_layer: str, output: str, policy:
     with scratch_scope(spark):
         combined = stage(layers.read_layer(spark, combined_layer, numbers=False))
         described, written = run_together(
-            lambda: profile_combined(combined), lambda: write_cleaning(judge_then_normalize(combined, policy), folder)
+            lambda: profile_combined(combined), lambda: write_cleaning(clean_text_last(combined, policy), folder)
         )
     report = JobReport(described[0].row_count, written, profile=described)
     log.info("cleaning ended\n%s", report)

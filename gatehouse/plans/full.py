@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehouse.operators.columns import stack, with_column_last
 from gatehouse.operators.identifiers import hash_only
 from gatehouse.operators.verdict import Verdict
-from gatehouse.plans.cleaning import Cleaning, normalize_then_judge, profile_combined, write_cleaning
+from gatehouse.plans.cleaning import Cleaning, clean_text_first, profile_combined, write_cleaning
 from gatehouse.plans.ingest import combine, load_sources
 from gatehouse.plans.report import JobReport
 from gatehouse.plans.transform import in_publication_order, one_sale_per_identifier
@@ -42,7 +42,7 @@ def run_full(
     folder = layers.OutputFolder(spark, output)
 
     def pass_gates(combined: DataFrame) -> dict[str, int]:
-        cleaning = normalize_then_judge(combined, policy)
+        cleaning = clean_text_first(combined, policy)
         if stop_after_cleaning:
             return write_cleaning(cleaning, folder)
         # The last gate runs while the cleaned layer is written, but nothing is published before that is complete.

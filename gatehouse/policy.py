@@ -1,4 +1,4 @@
-"""The code lists and thresholds by which the gates judge a sale."""
+"""The code lists and thresholds that the gates apply to a sale."""
 
 from dataclasses import dataclass
 from datetime import date

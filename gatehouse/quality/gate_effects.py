@@ -80,7 +80,7 @@ def publication_bias(identification: Verdict) -> DataFrame:
 
 
 def changed_outcomes(records: DataFrame, earlier: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The ``earlier`` records that the cleaning gates judge differently once all records are in.
+    """The ``earlier`` records that the cleaning gates treat differently once all records are in.
 
     An invalid record stays invalid and an outbid one stays outbid, so only each key's earlier winner can
     change its fate. One aggregation finds both winners of every key, instead of running the gates twice.

@@ -23,6 +23,7 @@ _MARKERS = (
 
 
 def trim(text: str) -> str:
+    """Without Unicode white space at either end."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
@@ -32,20 +33,24 @@ def tidy(text: str) -> str:
 
 
 def unmarked(text: str) -> str:
+    """Null in place of a missing-value marker."""
     return f"CASE WHEN {text} NOT IN ({_MARKERS}) THEN {text} END"
 
 
 def finite(value: str) -> str:
+    """Null in place of NaN or an infinity."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
 def number(text: str) -> str:
+    """Text as a double, or null if it is junk."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = finite(f"try_cast({trim(text)} AS DOUBLE)")
     return f"CASE WHEN regexp_full_match({trim(text)}, '{pattern}') THEN {value} END"
 
 
 def month_of(text: str) -> str:
+    """Text as its month's first day, or null if it is malformed."""
     pattern = "[0-9]{4}-(0?[1-9]|1[0-2])"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} || '-01' AS DATE) END"
 
@@ -56,6 +61,7 @@ def each(function, names: Iterable[str]) -> str:
 
 
 def listed(field: str) -> str:
+    """Whether the upper-cased field is on its code list."""
     return f"coalesce(upper({field}) IN (SELECT allowed_value FROM allowed_values WHERE field_name = '{field}'), false)"
 
 

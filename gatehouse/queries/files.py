@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.duplicates import highest_price_first
 from gatehouse.operators.ordering import PUBLICATION_ORDER, ascending, sort_once, with_position
 from gatehouse.operators.profile import preview
-from gatehouse.plans.cleaning import normalize_then_judge, write_cleaning
+from gatehouse.plans.cleaning import clean_text_first, write_cleaning
 from gatehouse.policy import DEFAULT_POLICY
 from gatehouse.quality.uploads import header_layouts, preflight
 from gatehouse.runtime.scratch import new_folder, stage
@@ -43,7 +43,7 @@ def clean_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     policy = load_policy(spark, data_dir)
     files = reject_faulty_files(load_uploads(spark, data_dir, spread=True)).passed
-    cleaning = normalize_then_judge(stage(combine_files(files, policy, discover_columns(files))), policy)
+    cleaning = clean_text_first(stage(combine_files(files, policy, discover_columns(files))), policy)
     write_cleaning(cleaning, OutputFolder(spark, new_folder(spark, "run")))
     remarks = F.col("remarks") if "remarks" in cleaning.cleaned.columns else F.lit(None).cast("string")
     return cleaning.cleaned.select(*CLEANED_COLUMNS, remarks.alias("remarks"))

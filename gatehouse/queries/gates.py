@@ -48,7 +48,7 @@ def price_anomaly_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and deviation per flat type and town by which the anomaly gate judges."""
+    """The mean and deviation per flat type and town against which the anomaly gate measures prices."""
     return price_statistics(load_records(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ from gatehouse.market.selection import plausible_sales
 from gatehouse.operators.identifiers import hash_only, with_identifier
 from gatehouse.operators.profile import profile
 from gatehouse.operators.row_gates import validate
-from gatehouse.plans.cleaning import normalize_then_judge
+from gatehouse.plans.cleaning import clean_text_first
 from gatehouse.plans.transform import one_sale_per_identifier
 from gatehouse.quality import consistency, estimates, extracts, identifiers, linkage, outliers, scales, validation
 from gatehouse.quality.gate_effects import changed_outcomes, compare_publications, trace_records
@@ -101,7 +101,7 @@ def gate_outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer or quarantine in which each record ends when the records pass the full run's five gates."""
-    cleaning = normalize_then_judge(load_records(spark, data_dir, spread=True), load_policy(spark, data_dir))
+    cleaning = clean_text_first(load_records(spark, data_dir, spread=True), load_policy(spark, data_dir))
     return trace_records(cleaning.rejects, one_sale_per_identifier(cleaning.cleaned))
 
 
@@ -110,7 +110,7 @@ def published_hash_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     records, policy = load_records(spark, data_dir, spread=True), load_policy(spark, data_dir)
 
     def published(sales: DataFrame) -> DataFrame:
-        return hash_only(one_sale_per_identifier(normalize_then_judge(sales, policy).cleaned).passed)
+        return hash_only(one_sale_per_identifier(clean_text_first(sales, policy).cleaned).passed)
 
     old, new = run_together(lambda: published(records.where(received_early())), lambda: published(records))
     return compare_publications(old, new)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.columns import stack
 from gatehouse.operators.identifiers import with_hash
 from gatehouse.plans import audits
-from gatehouse.plans.cleaning import Cleaning, judge_then_normalize, normalize_then_judge, run_cleaning, write_cleaning
+from gatehouse.plans.cleaning import Cleaning, clean_text_first, clean_text_last, run_cleaning, write_cleaning
 from gatehouse.plans.full import all_rejects, run_full
 from gatehouse.plans.ingest import combine, run_ingest
 from gatehouse.plans.transform import one_sale_per_identifier, run_transform
@@ -64,7 +64,7 @@ def full_run_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that a full run reports, in one row, without writing its layers."""
     combined, figures = combine(load_extracts(spark, data_dir))
-    cleaning = normalize_then_judge(combined, load_policy(spark, data_dir))
+    cleaning = clean_text_first(combined, load_policy(spark, data_dir))
     identification = one_sale_per_identifier(cleaning.cleaned)
     counted = {
         "validation_failures": cleaning.rejects[layers.FAILED_VALIDATION],
@@ -142,7 +142,7 @@ def gate_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales on which the full run and the stand-alone cleaning job disagree."""
     combined, policy = _combined(spark, data_dir), load_policy(spark, data_dir)
     full, standalone = run_together(
-        lambda: normalize_then_judge(combined, policy), lambda: judge_then_normalize(combined, policy)
+        lambda: clean_text_first(combined, policy), lambda: clean_text_last(combined, policy)
     )
     return compare_gate_orders(full.cleaned, standalone.cleaned)
 
@@ -154,7 +154,7 @@ def identifier_dedup_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_extracts(spark: SparkSession, data_dir: str) -> Cleaning:
     """The full run's four cleaning gates applied straight to the extract tables."""
-    return normalize_then_judge(_combined(spark, data_dir), load_policy(spark, data_dir))
+    return clean_text_first(_combined(spark, data_dir), load_policy(spark, data_dir))
 
 
 def _new_output(spark: SparkSession) -> OutputFolder:
@@ -180,7 +180,7 @@ def _after_standalone_cleaning(spark: SparkSession, data_dir: str, names: Sequen
     """A folder that holds the named datasets as the ingest and cleaning jobs leave them."""
     with scratch_scope(spark):
         combined = _combined(spark, data_dir)
-        cleaning = judge_then_normalize(combined, load_policy(spark, data_dir))
+        cleaning = clean_text_last(combined, load_policy(spark, data_dir))
         datasets = {layers.COMBINED: combined, layers.CLEANED: cleaning.cleaned, **cleaning.rejects}
         return _stored(spark, {name: datasets[name] for name in names})
 

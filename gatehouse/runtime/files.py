@@ -13,6 +13,7 @@ class Location:
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._fs.exists(self._path)
 
     def holds_data(self) -> bool:
@@ -31,6 +32,7 @@ class Location:
         return status.isFile() and status.getLen() < size_in_bytes
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -40,6 +40,7 @@ class CsvSource:
     multiline: bool = True
 
     def load(self, spark: SparkSession) -> Extract:
+        """Open the source under its own header. Reading a record that is longer than the header fails."""
         rows = read_csv(spark, self.path, multiline=self.multiline, verbatim=True, strict=True)
         if self.month_column not in rows.columns:
             raise ValueError(f"{self.path} has no column {self.month_column!r}")

@@ -55,6 +55,7 @@ class OutputFolder:
     root: str
 
     def path(self, name: str) -> str:
+        """Where a dataset is stored."""
         return f"{self.root}/{name}"
 
     def write(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -66,6 +67,7 @@ class OutputFolder:
         return read_layer(self.spark, self.path(name), numbers=numbers, verbatim=verbatim)
 
     def holds(self, name: str) -> bool:
+        """Whether a dataset has been written, with or without records."""
         return Location(self.spark, self.path(name)).holds_data()
 
     def count(self, names: Iterable[str]) -> dict[str, int | None]:

@@ -43,6 +43,7 @@ class Store:
         return self._manifest["datasets"].get(name, {}).get("folders", [])
 
     def read(self, name: str) -> DataFrame:
+        """A dataset as of the last step. One that was never written is a ``KeyError``."""
         schema = StructType.fromJson(self._manifest["datasets"][name]["schema"])
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{part}" for part in self.folders(name)))
 
@@ -88,6 +89,7 @@ class KeyedTable:
         self.max_parts = max_parts
 
     def exists(self) -> bool:
+        """Whether there has been an upsert."""
         return bool(self.store.folders(self.name))
 
     def read(self, sharing_keys_with: DataFrame | None = None) -> DataFrame:

@@ -58,10 +58,12 @@ def load_records(spark: SparkSession, data_dir: str, *, spread: bool = False) ->
 
 
 def load_uploads(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+    """The uploaded files, one per row."""
     return read_table(spark, data_dir, "csv_uploads", spread=spread)
 
 
 def load_extracts(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(EXTRACT_TABLES)) -> list[Extract]:
+    """The named extracts with their start months, read straight from their tables."""
     def load(name: str, start_month: date | None) -> Extract:
         return Extract(name, read_table(spark, data_dir, name), start_month)
 

@@ -24,6 +24,7 @@ def track_highest_prices(records: DataFrame, root: str) -> DataStreamWriter:
 
 
 def read_highest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`track_highest_prices` keeps at ``root``."""
     return read_upserted(spark, root, BUSINESS_KEY).select("record_id", *SALE_COLUMNS, "superseded")
 
 
@@ -49,6 +50,7 @@ def track_monthly_averages(records: DataFrame, root: str, policy: Policy = DEFAU
 
 
 def read_monthly_averages(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`track_monthly_averages` keeps at ``root``."""
     return read_upserted(spark, root, MONTHLY_GROUP)
 
 
@@ -70,4 +72,5 @@ def track_reject_rate(
 
 
 def read_reject_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`track_reject_rate` keeps at ``root``."""
     return read_upserted(spark, root, ["window_start"])

@@ -41,4 +41,5 @@ def raise_price_alerts(
 
 
 def read_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that :func:`raise_price_alerts` has committed at ``root``."""
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")

@@ -41,4 +41,5 @@ def read_upserted(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFr
 
 
 def checkpoint_location(root: str) -> str:
+    """Inside the job's folder, because batch numbers mean something only together with the outputs they made."""
     return f"{root}/_checkpoint"

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
 from datetime import date, datetime
 from pathlib import Path
@@ -73,6 +74,15 @@ def read_rows(data_dir, table):
     return [{k: None if isinstance(v, float) and not math.isfinite(v) else v for k, v in row.items()} for row in rows]
 
 
+def stored(folder):
+    """A dataset's records in the order of its files' names, read without Spark."""
+    rows = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -11,12 +11,12 @@ from gatehouse import CsvSource, run_cleaning, run_full, run_ingest, run_transfo
 from gatehouse.cli import main
 from gatehouse.operators.ordering import sort_once
 from gatehouse.plans import audits
-from gatehouse.plans.cleaning import judge_then_normalize, normalize_then_judge
+from gatehouse.plans.cleaning import clean_text_first, clean_text_last
 from gatehouse.schema import SALE_COLUMNS
 from gatehouse.sources import layers
 from gatehouse.sources.csv_files import read_csv, write_csv
 from gatehouse.sources.layers import OutputFolder
-from tests.support import SALE, assert_same_rows, records
+from tests.support import SALE, assert_same_rows, records, stored
 
 SALE_TEXT = SALE | {"month": "2012-01"}
 
@@ -30,15 +30,6 @@ def extract(path, changes, names=SALE_COLUMNS):
     return str(path)
 
 
-def stored(folder):
-    """A dataset's records in the order of its files' names, read without Spark."""
-    rows = []
-    for part in sorted(Path(folder).glob("part-*.csv")):
-        with open(part, newline="", encoding="utf-8") as file:
-            rows += csv.DictReader(file)
-    return rows
-
-
 @pytest.fixture
 def sources(tmp_path):
     """One reject for each gate, except two equal ones for the duplicate gate, and two sales that are published."""
@@ -113,7 +104,7 @@ def test_a_bad_row_hides_an_outlier_only_when_cleaning_comes_last(spark):
     changes = [{"block": str(number), "resale_price": 300_000.0} for number in range(20)]
     changes += [{"block": "A", "resale_price": 400_000.0}, {"resale_price": 9e6, "floor_area_sqm": 500.0}]
     sales = records(spark, changes)
-    assert (normalize_then_judge(sales).cleaned.count(), judge_then_normalize(sales).cleaned.count()) == (20, 21)
+    assert (clean_text_first(sales).cleaned.count(), clean_text_last(sales).cleaned.count()) == (20, 21)
 
 
 def test_a_malformed_month_leaves_the_earlier_layer(spark, sources, tmp_path):

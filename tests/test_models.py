@@ -103,8 +103,9 @@ def test_building_segments(spark, data_dir):
     assert distances[np.arange(len(points)), buildings.segment].sum() < 0.4 * (points**2).to_numpy().sum()
 
 
-def test_fewer_buildings_than_segments(spark):
-    changes = [{"block": "1"}, {"block": "2"}, {"block": "3", "floor_area_sqm": 120.0}]
+@pytest.mark.parametrize("lease", [1979.0, 2000.0], ids=["one trait constant", "all traits varying"])
+def test_fewer_buildings_than_segments(spark, lease):
+    changes = [{"block": "1"}, {"block": "2"}, {"block": "3", "floor_area_sqm": 120.0, "lease_commence_date": lease}]
     segments = {row.block: row.segment for row in segment_buildings(plausible_sales(records(spark, changes))).collect()}
     assert segments["1"] == segments["2"] != segments["3"]
 

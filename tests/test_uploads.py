@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.functions.text import MISSING_MARKERS
-from gatehouse.plans.cleaning import normalize_then_judge, write_cleaning
+from gatehouse.plans.cleaning import clean_text_first, write_cleaning
 from gatehouse.queries import files, streams
 from gatehouse.runtime.actions import small_table
 from gatehouse.schema import CLEANED_COLUMNS, SALE_COLUMNS
@@ -120,7 +120,7 @@ def test_clean_with_extra_columns(spark, data_dir, uploads):
     plain_names = [*names, *(f"other_{number}" for number in range(len(others)))]
     sales = [sale for upload in loadable for sale in upload.sales([*names, *others])]
     combined = small_table(spark, sales, ", ".join(["month date", *(f"{name} string" for name in plain_names)]))
-    expected = normalize_then_judge(combined, load_policy(spark, data_dir)).cleaned.select(*CLEANED_COLUMNS, "remarks")
+    expected = clean_text_first(combined, load_policy(spark, data_dir)).cleaned.select(*CLEANED_COLUMNS, "remarks")
     assert_same_rows(files.clean_with_extra_columns(spark, data_dir), expected)
 
 
@@ -144,7 +144,7 @@ def test_unknown_columns_reach_every_output_and_join_the_key(spark, tmp_path):
     sale = "2012-01,BEDOK,3 ROOM,19,STREET 1,01 TO 03,67,Improved,1979,230000"
     lines = [",".join([*SALE_COLUMNS, "Remarks,remarks,agent.id,fail_reason"]), *(f"{sale},{x},b,c,d" for x in "aAz")]
     uploads = small_table(spark, [(1, "\n".join(lines))], "file_id long, content string")
-    cleaning = normalize_then_judge(combine_files(uploads, columns=discover_columns(uploads)))
+    cleaning = clean_text_first(combine_files(uploads, columns=discover_columns(uploads)))
     folder = OutputFolder(spark, str(tmp_path))
 
     written = write_cleaning(cleaning, folder)
