@@ -168,3 +168,14 @@ def test_command_line(spark, sources, tmp_path, capsys):
     folder = OutputFolder(spark, output[1])
     folder.write({"failed_duplicates": folder.read("failed_anomalies")})
     assert main(["audit", *output]) == 1
+
+
+def test_command_line_stages_with_other_code_lists(spark, tmp_path):
+    lists = tmp_path / "lists.csv"
+    lists.write_text("field_name,allowed_value\ntown,NA\nflat_type,3 ROOM\nflat_model,IMPROVED\ntown,ALDER\n")
+    source = extract(tmp_path / "sales@home.csv", [{}, {"town": "Alder"}])
+    output = ["--output", str(tmp_path / "out")]
+    for command in (["ingest", source], ["clean", "--code-lists", str(lists)], ["transform"]):
+        assert main([*command, *output]) == 0
+    assert [sale["town"] for sale in stored(tmp_path / "out" / "hashed")] == ["ALDER"]
+    assert [sale["town"] for sale in stored(tmp_path / "out" / "failed_validation")] == ["ANG MO KIO"]

@@ -40,6 +40,12 @@ def test_only_the_hot_key_is_found(skewed):
     assert not find_hot_keys(skewed.dropna(), ["key"])
 
 
+def test_a_retried_task_salts_its_rows_alike_in_whatever_order_they_come(skewed):
+    salt = find_hot_keys(skewed, ["key"]).salt(skewed)
+    reordered = skewed.sortWithinPartitions(F.desc("value"))
+    assert_same_rows(reordered.withColumn("salt", salt), skewed.withColumn("salt", salt))
+
+
 def test_a_hot_key_is_ranked_in_pieces(skewed, as_if_large):
     verdict = keep_first(skewed, ["key"], [F.desc("value")], "outranked")
     assert_same_rows(verdict.passed, skewed.groupBy("key").agg(F.max("value")))
