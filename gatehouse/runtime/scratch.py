@@ -7,7 +7,7 @@ cuts the lineage, and later passes read only the columns they need.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 
 from gatehouse.functions.names import column
 from gatehouse.runtime.files import Location
+from gatehouse.runtime.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.RLock()
 _application_scratch: dict[str, str] = {}
@@ -53,15 +55,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends.
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the tables staged inside the block, which is removed when the block ends.
 
     Tables staged outside any scope back lazy results, so they stay until the application ends.
     """
     folder = new_folder(spark, "scratch")
     token = _scoped_scratch.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scoped_scratch.reset(token)
         Location(spark, folder).remove()
@@ -69,10 +71,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a scan of the stored result. Row order is not kept."""
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scratch_folder(rows.sparkSession))
+
+
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns. The tables it stages on the way are removed, and each step's shuffle files too."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark), setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        return _store(build(), folder)
 
 
 def stage_and_measure(rows: DataFrame) -> MeasuredTable:
@@ -90,6 +96,12 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     if scoped := _scoped_scratch.get():
         return scoped
