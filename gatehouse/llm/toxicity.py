@@ -28,7 +28,7 @@ STEM_BYTES = range(4, 9)
 
 # A cue is at least so many times as frequent in toxic examples, with at least this likelihood-ratio statistic.
 CUE_RATIO = 3
-CUE_EVIDENCE = 8
+CUE_EVIDENCE = 15
 MAX_CUES = 8192
 
 SPARSITY_PENALTY = 0.5
@@ -72,7 +72,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MA
         restored = _restored(F.col("text"), spark.sparkContext.broadcast(costs))
         examples = stage(distinct.select(restored.alias("text"), "toxic"))
         cues = _select_cues(examples)
-        schema = "order long, toxic boolean, cues array<short>, amounts array<float>"
+        schema = "order long, toxic boolean, cues array<short>, values array<float>, amounts array<float>"
         rows = examples.select("text", "toxic", F.xxhash64("text")).mapInArrow(partial(_encode, cues), schema)
         return ToxicityModel(costs, cues, _fit_weights(rows.toArrow().sort_by("order"), len(cues)))
 
@@ -109,10 +109,11 @@ def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Examples(NamedTuple):
-    """Texts as a matrix: ones at the ``rows`` and ``places`` of their cues, then dense ``amounts``, then a one."""
+    """Texts as a matrix: damped counts at the ``rows`` and ``places`` of their cues, dense ``amounts``, and a one."""
 
     rows: np.ndarray
     places: np.ndarray
+    values: np.ndarray
     amounts: np.ndarray
 
     @classmethod
@@ -120,16 +121,16 @@ class _Examples(NamedTuple):
         rows, features = _features(texts)
         places = cue_places[features]
         found = np.flatnonzero(places >= 0)
-        pairs = _distinct(rows[found] << FEATURE_BITS | places[found])
+        pairs, times = np.unique(rows[found] << FEATURE_BITS | places[found], return_counts=True)
         counts = [np.bincount(np.frombuffer(text.translate(SYMBOLS), np.uint8), minlength=_AMOUNTS) for text in texts]
-        return cls(pairs >> FEATURE_BITS, pairs % 2**FEATURE_BITS, np.log1p(np.array(counts) / 200))
+        return cls(pairs >> FEATURE_BITS, pairs % 2**FEATURE_BITS, np.log2(1 + times), np.log1p(np.array(counts) / 200))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        from_cues = np.bincount(self.rows, weights[self.places], len(self.amounts))
-        return from_cues + (self.amounts * weights[-_AMOUNTS - 1 : -1]).sum(axis=1) + weights[-1]
+        from_cues = np.bincount(self.rows, weights[self.places] * self.values, len(self.amounts))
+        return from_cues + np.einsum("ij,j", self.amounts, weights[-_AMOUNTS - 1 : -1]) + weights[-1]
 
     def transposed_times(self, values: np.ndarray, cue_count: int) -> np.ndarray:
-        by_cue = np.bincount(self.places, values[self.rows], cue_count)
+        by_cue = np.bincount(self.places, values[self.rows] * self.values, cue_count)
         return np.concatenate([by_cue, np.einsum("i,ij", values, self.amounts), [values.sum()]])
 
 
@@ -148,7 +149,7 @@ def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash for each word, and for each of its beginnings of ``STEM_BYTES``."""
+    """The text's number and the hash for each of its distinct words, and for each of its beginnings of ``STEM_BYTES``."""
     data = b" ".join(texts)
     starts, lengths = runs(np.frombuffer(data.translate(SYMBOLS), np.uint8) > 0)
     word_counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
@@ -156,7 +157,11 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = eight_bytes_at(data)
     heads, tails = words[starts].astype(np.uint64), words[np.maximum(starts + lengths - 8, starts)]
     unused = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
-    parts = [(rows, scrambled(heads >> unused) + (tails >> unused) + lengths.astype(np.uint64))]
+    wholes = scrambled(scrambled(heads >> unused) + (tails >> unused) + lengths.astype(np.uint64))
+    order = np.argsort(occurrences := wholes + rows.view(np.uint64))
+    firsts = np.sort(order[changes(occurrences[order])])
+    rows, heads, lengths = rows[firsts], heads[firsts], lengths[firsts]
+    parts = [(rows, wholes[firsts])]
     for size in STEM_BYTES:
         long_enough = np.flatnonzero(lengths >= size)
         rows, heads, lengths = rows[long_enough], heads[long_enough], lengths[long_enough]
@@ -165,11 +170,6 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rows, (scrambled(keys) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[changes(values)]
-
-
 def _cue_places(cues: np.ndarray) -> np.ndarray:
     places = np.full(2**FEATURE_BITS, -1, np.int16)
     places[cues] = np.arange(len(cues))
@@ -181,9 +181,7 @@ def _count_features(batches: Batches) -> Batches:
     for chunk in chunked(rows_of(batches), CHUNK_BYTES, lambda row: len(row[0])):
         texts, toxic = zip(*chunk)
         rows, features = _features(texts)
-        pairs = _distinct(rows << FEATURE_BITS | features)
-        cells = np.array(toxic, np.int64)[pairs >> FEATURE_BITS] << FEATURE_BITS | pairs % 2**FEATURE_BITS
-        np.add.at(counts.ravel(), cells, np.int32(1))
+        np.add.at(counts.ravel(), np.array(toxic, np.int64)[rows] << FEATURE_BITS | features, np.int32(1))
     seen = np.flatnonzero(counts[0] | counts[1])
     yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -195,10 +193,11 @@ def _select_cues(examples: DataFrame) -> np.ndarray:
     counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("clean")
 
-    def fit(count: Column, total: int) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0) for part in (count, total - count))
+    def excess(count: Column, examples_of_class: int) -> Column:
+        expected = (toxic + clean) * examples_of_class / (n_toxic + n_clean)
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
-    evidence = 2 * (fit(toxic, n_toxic) + fit(clean, n_clean) - fit(toxic + clean, n_toxic + n_clean))
+    evidence = 2 * (excess(toxic, n_toxic) + excess(clean, n_clean))
     telling = counts.where((toxic * n_clean >= CUE_RATIO * clean * n_toxic) & (evidence >= CUE_EVIDENCE))
     return telling.orderBy(evidence.desc(), "feature").limit(MAX_CUES).toArrow()["feature"].to_numpy()
 
@@ -210,8 +209,9 @@ def _encode(cues: np.ndarray, batches: Batches) -> Batches:
         examples = _Examples.of(texts, places)
         bounds = np.searchsorted(examples.rows, np.arange(len(texts) + 1))
         cue_lists = pa.ListArray.from_arrays(bounds, examples.places.astype(np.int16))
+        values = pa.ListArray.from_arrays(bounds, examples.values.astype(np.float32))
         amounts = list(examples.amounts.astype(np.float32))
-        yield pa.record_batch({"order": order, "toxic": toxic, "cues": cue_lists, "amounts": amounts})
+        yield pa.record_batch({"order": order, "toxic": toxic, "cues": cue_lists, "values": values, "amounts": amounts})
 
 
 def _fit_weights(table: pa.Table, cue_count: int) -> np.ndarray:
@@ -220,9 +220,9 @@ def _fit_weights(table: pa.Table, cue_count: int) -> np.ndarray:
     Cues can only raise a score and amounts only lower it, and both pay a penalty that leaves most at zero. A text
     without cues therefore never scores above the intercept.
     """
-    cue_lists, toxic = table["cues"].combine_chunks(), table["toxic"].to_numpy().astype(float)
-    amounts = table["amounts"].combine_chunks().flatten().to_numpy().reshape(-1, _AMOUNTS).astype(float)
-    examples = _Examples(cue_lists.value_parent_indices().to_numpy(), cue_lists.flatten().to_numpy().astype(int), amounts)
+    toxic, rows = table["toxic"].to_numpy(), table["cues"].combine_chunks().value_parent_indices().to_numpy()
+    places, values, amounts = (table[name].combine_chunks().flatten().to_numpy() for name in table.column_names[2:])
+    examples = _Examples(rows, places.astype(int), values, amounts.reshape(-1, _AMOUNTS).astype(float))
     signs = np.repeat([1, -1, 0], [cue_count, _AMOUNTS, 1])
     # A diagonal bound on the curvature of the loss gives each weight a safe step of its own.
     steps = 4 / (1 + examples.transposed_times(examples.times(np.ones(len(signs))), cue_count))
