@@ -137,12 +137,13 @@ class TokenGraph:
         The mentions share the potentials of the word itself, so that repeating it does not outweigh a single cue.
         """
         share, matched, evident = 1 / len(numbers), (), "none" if is_common_word else None
+        inside_sentence = any(self.tokens[number].inside_sentence for number in numbers)
         for number in numbers:
             token = self.tokens[number]
             self._features.append((number, FEATURES[token.shape], share))
             if is_common_word:
                 self._features.append((number, FEATURES["also in lower case"], share))
-            if token.inside_sentence:
+            if inside_sentence:
                 self._features.append((number, FEATURES["inside sentence"], share))
             if token.cue:
                 self._features.append((number, FEATURES[f"after {token.cue} cue"], 1))
