@@ -38,7 +38,8 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The :func:`packed` documents in their own columns, with a new text. ``n_chars`` follows a changed text."""
-    row = F.col("row")
+    # Named apart first: inside a lambda, Spark takes ``text`` to mean a new column of the same projection.
+    docs, row, text = docs.withColumn("new_text", text), F.col("row"), F.col("new_text")
     columns = {name: row[name] for name in docs.schema["row"].dataType.names} | {"text": text}
     if "n_chars" in columns:
         recounted = F.length(text).cast(docs.schema["row"].dataType["n_chars"].dataType)
