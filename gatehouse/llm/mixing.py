@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.columns import packed, unpacked, with_text, word_count
-from gatehouse.llm.running_totals import with_total_before
+from gatehouse.llm.running_totals import total_before, with_total_before
 from gatehouse.operators.lookup import attach
 from gatehouse.operators.skew import shuffle_partitions
 from gatehouse.runtime.scratch import stage
@@ -81,11 +81,15 @@ def allot(docs: DataFrame, size: Column, recipe: Recipe, identity: Sequence[str]
 
     totals = stage(rows.groupBy("source", "range").agg(F.sum("size").alias("size")))
     targets = _targets(totals.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
-    offsets = totals.select("source", "range", _size_before(Window.partitionBy("source").orderBy("range"), "offset"))
-    rows = attach(rows, attach(offsets, targets, ["source"]), ["source", "range"])
-
-    in_range = Window.partitionBy("source", "range").orderBy("key", "size", *(F.col("row")[name] for name in identity))
-    rows = rows.select("*", _size_before(in_range, "ahead"), F.round("target").cast("long").alias("budget"))
+    earlier_ranges = total_before("size", Window.partitionBy("source").orderBy("range"))
+    offsets = totals.select("source", "range", earlier_ranges.alias("offset"))
+    # Structs match also where the source is null, and let the join and the window share one shuffle.
+    cell = F.struct("source", "range")
+    cells = attach(offsets, targets, ["source"]).withColumn("cell", cell).drop("source", "range")
+    rows = rows.withColumn("cell", cell).join(cells, "cell")
+
+    in_range = Window.partitionBy("cell").orderBy("key", "size", *(F.col("row")[name] for name in identity))
+    rows = rows.withColumns({"ahead": total_before("size", in_range), "budget": F.round("target").cast("long")})
     epochs = F.expr("budget div greatest(source_size, 1)")
     left = F.col("budget") - epochs * F.col("source_size") - F.col("offset") - F.col("ahead")
     taken = epochs * F.col("size") + F.least(F.greatest(left, F.lit(0)), "size")
@@ -105,10 +109,6 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return with_text(copies, F.when(F.col("left") >= F.col("size"), F.col("row.text")).otherwise(cut))
 
 
-def _size_before(window: Window, name: str) -> Column:
-    return (F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")).alias(name)
-
-
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``target``. The words per unit of weight rise until no further source reaches its limit."""
     sources = stage(recipe.weighting(sources))

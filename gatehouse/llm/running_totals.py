@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatehouse.operators.lookup import attach
@@ -21,10 +21,11 @@ def with_total_before(
     dealt = rows.withColumn(_AMOUNT, amount).repartitionByRange(*keys, *order)
     dealt = stage(dealt.withColumn(_RANGE, F.spark_partition_id()))
     totals = dealt.groupBy(*keys, _RANGE).agg(F.sum(_AMOUNT).alias(_AMOUNT))
-    offsets = totals.select(*keys, _RANGE, _before(Window.partitionBy(*keys).orderBy(_RANGE)).alias(_OFFSET))
-    total = F.col(_OFFSET) + _before(Window.partitionBy(*keys, _RANGE).orderBy(*order))
+    offsets = totals.withColumn(_OFFSET, total_before(_AMOUNT, Window.partitionBy(*keys).orderBy(_RANGE))).drop(_AMOUNT)
+    total = F.col(_OFFSET) + total_before(_AMOUNT, Window.partitionBy(*keys, _RANGE).orderBy(*order))
     return attach(dealt, offsets, [*keys, _RANGE]).withColumn(name, total).drop(_RANGE, _AMOUNT, _OFFSET)
 
 
-def _before(window: Window) -> Column:
-    return F.sum(_AMOUNT).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(_AMOUNT)
+def total_before(name: str, window: WindowSpec) -> Column:
+    """The sum of a column over the earlier rows of a window that one task can go through."""
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
