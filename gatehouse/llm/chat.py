@@ -53,7 +53,8 @@ def read_turns(formatted: Column) -> Column:
 
     def turns_of(fields: Column) -> Column:
         role = unescape(F.substring(fields[0], len(OPEN) + 1, F.length(fields[0]))).alias("role")
-        return F.transform(F.slice(fields, 2, F.size(fields)), lambda text: F.struct(role, unescape(text).alias("text")))
+        texts = F.slice(fields, 2, F.size(fields))
+        return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
     blocks = F.transform(F.array_remove(F.split(formatted, CLOSE), ""), lambda block: F.split(block, TEXT))
     return F.flatten(F.transform(blocks, turns_of))

@@ -19,6 +19,11 @@ def utf8(name: str) -> Column:
     return F.coalesce(column(name), F.lit("")).cast("binary")
 
 
+def row_key() -> Column:
+    """A hash that, beside ``doc_id``, tells apart different texts under one id."""
+    return F.xxhash64("doc_id", "text")
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns beside a struct ``row`` that holds the input, so that no input name can clash."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

@@ -129,7 +129,8 @@ class Decoder:
                     state, total, extended = context, cost + edit_cost, path
                     if byte is not None:
                         gram = context << SYMBOL_BITS | SYMBOLS[byte]
-                        state, total, extended = gram % _CONTEXTS if SYMBOLS[byte] else 0, total + costs[gram], (byte, path)
+                        state = gram % _CONTEXTS if SYMBOLS[byte] else 0
+                        total, extended = total + costs[gram], (byte, path)
                     if state not in following or total < following[state][0]:
                         following[state] = (total, extended)
             states = following

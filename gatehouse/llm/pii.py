@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -50,8 +50,11 @@ def fit_entity_model(
         text = data.decode(errors="replace")
         tokens.add(text, pattern_spans(text))
         added = slice(*tokens.bounds[-2:])
-        labels += tokens.evident[added] if spans is None else [_annotated(token, spans) for token in tokens.tokens[added]]
-    allowed = np.array([[known in (None, label) for label in LABELS] for known in labels], bool).reshape(-1, len(LABELS))
+        if spans is None:
+            labels += tokens.evident[added]
+        else:
+            labels += [_annotated(token, spans) for token in tokens.tokens[added]]
+    allowed = np.array([known in (None, label) for known in labels for label in LABELS], bool).reshape(-1, len(LABELS))
     return skip_chain.fit(tokens.graph(), allowed, prior_weights(), PRIOR_PRECISION, FITTING_STEPS)
 
 
@@ -75,7 +78,7 @@ def redact(docs: DataFrame, model: skip_chain.Weights, placeholder: str = "[REDA
     """The documents in their own columns, with ``placeholder`` for each span."""
     found = find_personal_data(docs.select(F.struct("*").alias("doc"), "text"), model).withColumnRenamed("doc", "row")
 
-    def absorb(merged, span):
+    def absorb(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         widened = last.withField("end", F.greatest(last.end, span.end))
         replaced = F.array_append(F.slice(merged, 1, F.size(merged) - 1), widened)

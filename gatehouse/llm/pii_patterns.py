@@ -34,7 +34,8 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     for stretch in _NUMERIC_STRETCH.finditer(text):
         for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-            spans += [Span(kind, *found.span()) for found in pattern.finditer(text, *stretch.span()) if is_valid(found[0])]
+            matches = pattern.finditer(text, *stretch.span())
+            spans += [Span(kind, *found.span()) for found in matches if is_valid(found[0])]
     return sorted(spans, key=lambda span: (span.start, PATTERN_KINDS.index(span.kind)))
 
 

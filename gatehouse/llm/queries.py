@@ -7,7 +7,18 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source, n
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import chat, decontamination, minhash, mixing, pii, quality, sharding, substring_dedup, toxicity, warc
+from gatehouse.llm import (
+    chat,
+    decontamination,
+    minhash,
+    mixing,
+    pii,
+    quality,
+    sharding,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from gatehouse.llm.columns import utf8, word_count
 from gatehouse.llm.pii_patterns import PATTERN_KINDS
 from gatehouse.operators.columns import computed_once
@@ -110,7 +121,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the thresholds of its language and source."""
     judged = quality.assess(read_table(spark, data_dir, "documents"), with_text=False)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

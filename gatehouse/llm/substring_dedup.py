@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import changes, chunked, groups, rows_of, scrambled
-from gatehouse.llm.columns import packed, unpacked, utf8, without_spans
+from gatehouse.llm.columns import packed, row_key, unpacked, utf8, without_spans
 from gatehouse.llm.passages import WINDOW_RUN, Passage, Passages
 from gatehouse.runtime.scratch import stage, staged_result
 
@@ -71,8 +71,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     A null text counts as empty, and a text of any length is searched whole. Rows with the same ``doc_id`` remove
     nothing from each other, and each is judged by its own text. A row with a null ``doc_id`` neither loses nor
     removes anything. Every input row gives one output row.
+
+    Pass a stored table, not the result of a shuffle: a task that is run again must meet its rows in the same order.
     """
-    rows = packed(docs, doc_id=F.col("doc_id").cast("long"), key=F.xxhash64("doc_id", "text"))
+    rows = packed(docs, doc_id=F.col("doc_id").cast("long"), key=row_key())
     texts = rows.withColumn("text", F.col("row.text")).select("doc_id", "key", utf8("text").alias("data"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("data") >= settings.min_bytes))
     spans = staged_result(docs.sparkSession, lambda: _maximal_spans(_repeated_spans(texts, settings)))
@@ -157,8 +159,8 @@ def _join_runs(packs: pa.Table) -> pa.Table:
     shared = shared.take(np.lexsort((shared["start"], shared["key"])))
     follows = shared["start"] == np.roll(shared["start"] + shared["count"], 1)
     starts, sizes = groups(changes(shared["key"]) | changes(shared["tag"]) | ~follows)
-    first, last = shared[starts], shared[starts + sizes - 1]
-    suspect = {"key": first["key"], "start": first["start"], "end": last["start"] + last["count"], "block": first["tag"]}
+    first, ends = shared[starts], (shared["start"] + shared["count"])[starts + sizes - 1]
+    suspect = {"key": first["key"], "start": first["start"], "end": ends, "block": first["tag"]}
     tables = [pa.table({name: settled[name] for name in _SPAN.names}), pa.table(suspect)]
     return pa.concat_tables(tables, promote_options="permissive")
 

@@ -149,7 +149,7 @@ def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash for each of its distinct words, and for each of its beginnings of ``STEM_BYTES``."""
+    """The text's number and the hash for each of its distinct words, and for their beginnings of ``STEM_BYTES``."""
     data = b" ".join(texts)
     starts, lengths = runs(np.frombuffer(data.translate(SYMBOLS), np.uint8) > 0)
     word_counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
