@@ -18,9 +18,17 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
+def pair_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold further fields as pairs of ``name`` and ``value``."""
+    return [name for name, data_type in rows.dtypes if data_type == "array<struct<name:string,value:string>>"]
+
+
 def normalize_text(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
-    """Trim and upper-case the named columns, or else every string column."""
-    return rows.withColumns({name: normalized(name) for name in names or text_columns(rows)})
+    """Trim and upper-case the named columns, or else every string column and the values of every column of pairs."""
+    tidy = {name: normalized(name) for name in names or text_columns(rows)}
+    for name in () if names else pair_columns(rows):
+        tidy[name] = F.transform(column(name), lambda pair: pair.withField("value", normalized(pair.value)))
+    return rows.withColumns(tidy)
 
 
 def null_markers(rows: DataFrame) -> DataFrame:

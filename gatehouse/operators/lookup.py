@@ -1,14 +1,14 @@
 """Joining per-key figures back onto the rows they describe."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.names import column
 from gatehouse.operators.skew import find_hot_keys
 from gatehouse.runtime.scratch import stage_and_measure
+from gatehouse.runtime.session import size_setting
 
 _SALT = "__salt"
 
@@ -23,7 +23,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table, self.row_count, size = stage_and_measure(table)
-        self.fits_in_memory = size <= _broadcast_limit(table.sparkSession)
+        self.fits_in_memory = size <= size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to ``rows``, whose key columns have the same names and types.
@@ -48,9 +48,3 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     aliases = {key: f"__key{position}" for position, key in enumerate(keys)}
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

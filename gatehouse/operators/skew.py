@@ -19,6 +19,9 @@ SHARES_PER_PARTITION = 4
 MIN_BUCKETS_PER_SHARE = 4
 MIN_HOT_ROWS = 1_000
 
+# Hot keys steer only the plan, so one row in this many is enough to find them.
+SAMPLE_STEP = 16
+
 _HOT = "__hot"
 
 
@@ -77,14 +80,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows per hash bucket of ``keys``.
+    """Count a sample of the rows per hash bucket of ``keys``.
 
     The counts are combined map-side, and at most ``MAX_BUCKETS`` of them are fetched whatever the table's size.
     """
     partitions = shuffle_partitions(rows)
     buckets = min(partitions * BUCKETS_PER_PARTITION, MAX_BUCKETS)
     bucket = F.pmod(key_hash(keys), F.lit(buckets)).cast("int")
-    counts = sorted(rows.groupBy(bucket).count().collect(), key=lambda row: -row["count"])
+    sampled = rows.sample(1 / SAMPLE_STEP, seed=0).groupBy(bucket).agg(F.count("*") * SAMPLE_STEP)
+    counts = sorted(sampled.collect(), key=lambda row: -row[1])
 
     shares = min(partitions * SHARES_PER_PARTITION, buckets // MIN_BUCKETS_PER_SHARE)
     fair_share = max(sum(count for _, count in counts) / shares, MIN_HOT_ROWS)

@@ -38,5 +38,5 @@ class Verdict:
         return Verdict(self.rows.drop(*names))
 
     def staged(self) -> "Verdict":
-        """Store the verdict, so that reading both sides does not repeat the gate's shuffle."""
-        return Verdict(stage(self.rows))
+        """Store the verdict, each side apart, so that reading one neither repeats the gate nor scans the other."""
+        return Verdict(stage(self.rows, section=FAIL_REASON))

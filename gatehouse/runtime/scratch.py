@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not folder and not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gatehouse-"))
+            context.setCheckpointDir(folder or _single_machine_folder(spark))
         return (folder or context.getCheckpointDir()).rstrip("/")
 
 
@@ -69,9 +69,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
         Location(spark, folder).remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return a scan of the stored result. Row order is not kept."""
-    return _store(rows, _scratch_folder(rows.sparkSession))
+def stage(rows: DataFrame, section: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and return a scan of the stored result. Row order is not kept.
+
+    ``section`` names a column of few values. Each gets files of its own, so a filter on it reads no other rows.
+    """
+    return _store(rows, _scratch_folder(rows.sparkSession), section)
 
 
 def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -81,13 +84,19 @@ def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
         return _store(build(), folder)
 
 
+def stage_and_observe(rows: DataFrame, *figures: Column) -> tuple:
+    """Stage ``rows``, and return them followed by the value of each aggregate, taken while they are written."""
+    written = Observation()
+    staged = stage(rows.observe(written, *(figure.alias(str(number)) for number, figure in enumerate(figures))))
+    values = written.get
+    return staged, *(values[str(number)] for number in range(len(figures)))
+
+
 def stage_and_measure(rows: DataFrame) -> MeasuredTable:
     """Stage ``rows``, taking their count and size while they are written."""
     width = sum(_width(column(field.name), field.dataType) for field in rows.schema)
-    written = Observation()
-    staged = stage(rows.observe(written, F.count("*").alias("rows"), F.sum(F.lit(width)).alias("bytes")))
-    figures = written.get
-    return MeasuredTable(staged, figures["rows"], figures["bytes"] or 0)
+    staged, row_count, size = stage_and_observe(rows, F.count("*"), F.sum(F.lit(width)))
+    return MeasuredTable(staged, row_count, size or 0)
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
@@ -96,10 +105,17 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _single_machine_folder(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="gatehouse-")
+    Location(spark, folder).remove_at_exit()
+    return folder
+
+
+def _store(rows: DataFrame, folder: str, section: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=section)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored if section in (None, rows.columns[-1]) else stored.select(*map(column, rows.columns))
 
 
 def _scratch_folder(spark: SparkSession) -> str:

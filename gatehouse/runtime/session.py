@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs are tuned for. The library also runs on any other session."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table that is staged in a few sections is then written without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A run has more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -27,6 +30,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB``, in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value inside the block."""

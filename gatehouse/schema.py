@@ -28,13 +28,17 @@ INTAKE_COLUMNS = ("record_id", "received_at")
 LEASE_COLUMNS = ("lease_end_year", "remaining_lease")
 CLEANED_COLUMNS = (*SALE_COLUMNS, *LEASE_COLUMNS)
 
+# Fields of a file that have no column of their own, as pairs of ``name`` and ``value``.
+OTHER_COLUMNS = "other_columns"
+
 SQUARE_FEET_PER_METRE = 10.764
 
 IDENTIFIER = "resale_identifier"
 HASHED_IDENTIFIER = "resale_identifier_hashed"
 FAIL_REASON = "fail_reason"
 
-RECORD_SCHEMA = (
-    "record_id long, received_at timestamp_ntz, month date, town string, flat_type string, block string, "
-    f"street_name string, storey_range string, {AREA} double, flat_model string, {LEASE_YEAR} double, {PRICE} double"
+SALE_SCHEMA = (
+    "month date, town string, flat_type string, block string, street_name string, storey_range string, "
+    f"{AREA} double, flat_model string, {LEASE_YEAR} double, {PRICE} double"
 )
+RECORD_SCHEMA = f"record_id long, received_at timestamp_ntz, {SALE_SCHEMA}"
