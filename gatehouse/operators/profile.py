@@ -1,6 +1,6 @@
 """A first look at a table: its exact profile, and a preview of its rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from gatehouse.functions.names import column
 from gatehouse.functions.numbers import parse_number
-from gatehouse.operators.columns import stack, text_columns, unpivoted
+from gatehouse.operators.columns import stack, unpivoted
 from gatehouse.operators.ordering import head, tail
 from gatehouse.operators.quantiles import exact_quantiles
 from gatehouse.runtime.actions import run_together, small_table
@@ -25,6 +25,9 @@ PROFILE_SCHEMA = (
 
 Figures = dict[str, dict]
 
+_COPIES = "__copies"
+_NO_ROWS = {"row_count": 0, "duplicate_rows": 0, "null_count": 0, "distinct_count": 0, "first_values": []}
+
 
 def profile(rows: DataFrame, numbers_in_text: Sequence[str] = ()) -> DataFrame:
     """One row per column, with its type, its nulls and the table's row and repeated-row counts.
@@ -32,22 +35,25 @@ def profile(rows: DataFrame, numbers_in_text: Sequence[str] = ()) -> DataFrame:
     Text columns also get their number of distinct values and the twenty smallest. Numbers get mean, sample
     deviation, extremes and exact quartiles; so do dates, as days since 1970, but without a deviation.
     The text columns named in ``numbers_in_text`` get these too, over their values that are numbers.
-    The parts are computed side by side, and each returns no more than a few figures per column.
+    The table is read once. All figures come from the counts of each column's values, which are far fewer.
     """
-    measures = _measures(rows, numbers_in_text)
     with scratch_scope(rows.sparkSession):
-        distinct_rows, *parts = run_together(
-            lambda: rows.distinct().count(),
-            lambda: column_summaries(rows, measures),
-            lambda: column_quartiles(rows, measures),
-            lambda: text_values(rows),
+        counts = stage(_value_counts(rows, numbers_in_text), section="is_number")
+        numbers = counts.where("is_number")
+        parts = run_together(
+            lambda: _summaries(counts),
+            lambda: _by_column(exact_quantiles(numbers, ["column_name"], "number", QUARTILES, "n")),
+            lambda: _first_values(counts),
         )
     report = []
     for name, data_type in rows.dtypes:
-        figures = {"column_name": name, "data_type": data_type}
+        figures = {"column_name": name, "data_type": data_type, **_NO_ROWS}
         for part in parts:
             figures.update(part.get(name, {}))
-        figures["duplicate_rows"] = figures["row_count"] - distinct_rows
+        if data_type != "string":
+            figures.update(distinct_count=None, first_values=None)
+        if data_type == "date":
+            figures.update(std=None)
         report.append(figures)
     fields = T.StructType.fromDDL(PROFILE_SCHEMA).names
     return small_table(rows.sparkSession, ([figures.get(f) for f in fields] for figures in report), PROFILE_SCHEMA)
@@ -67,54 +73,52 @@ def preview(sales: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame
     )
 
 
-def column_summaries(rows: DataFrame, measures: Mapping[str, Column]) -> Figures:
-    """By column: row and null counts and, for those in ``measures``, mean, deviation and extremes. One scan."""
+def _value_counts(rows: DataFrame, numbers_in_text: Sequence[str]) -> DataFrame:
+    """Per column and value, as ``text`` and as ``number``: its rows ``n``, and how many of these are ``repeats``."""
 
-    def summary(field: T.StructField) -> Column:
-        figures = [F.count("*").alias("row_count"), F.count_if(column(field.name).isNull()).alias("null_count")]
-        if field.name in measures:
-            value = measures[field.name]
-            figures += [F.avg(value).alias("mean"), F.min(value).alias("minimum"), F.max(value).alias("maximum")]
-            if isinstance(field.dataType, T.NumericType):
-                figures.append(F.stddev_samp(value).alias("std"))
-        return F.struct(*figures)
+    def value(field: T.StructField) -> Column:
+        own, number = column(field.name), F.lit(None)
+        if isinstance(field.dataType, (T.DateType, T.NumericType)):
+            own, number = F.lit(None), F.unix_date(own) if isinstance(field.dataType, T.DateType) else own
+        return F.struct(own.cast("string").alias("text"), number.cast("double").alias("number"))
 
-    (summaries,) = rows.agg(*map(summary, rows.schema)).collect()
-    return {name: figures.asDict() for name, figures in zip(rows.columns, summaries)}
+    distinct_rows = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(_COPIES))
+    by_name = {field.name: value(field) for field in rows.schema}
+    values = unpivoted(distinct_rows, by_name, "column_name", "value", [_COPIES])
+    counts = values.groupBy("column_name", "value.text", "value.number").agg(
+        F.sum(_COPIES).alias("n"), (F.sum(_COPIES) - F.count("*")).alias("repeats")
+    )
+    number = F.when(F.col("column_name").isin(*numbers_in_text), parse_number("text")).otherwise(F.col("number"))
+    return counts.withColumn("number", number).withColumn("is_number", F.col("number").isNotNull())
+
+
+def _summaries(counts: DataFrame) -> Figures:
+    """Counts, extremes and mean, and then the deviation around that mean."""
+    number, n = F.col("number"), F.col("n")
+    numbers = F.sum(F.when(F.col("is_number"), n))
+    summaries = _by_column(
+        counts.groupBy("column_name").agg(
+            F.sum(n).alias("row_count"),
+            F.sum("repeats").alias("duplicate_rows"),
+            F.sum(F.when(F.col("text").isNull() & number.isNull(), n).otherwise(0)).alias("null_count"),
+            F.count("text").alias("distinct_count"),
+            F.when(F.min(number) == F.max(number), F.min(number)).otherwise(F.sum(number * n) / numbers).alias("mean"),
+            F.min(number).alias("minimum"),
+            F.max(number).alias("maximum"),
+        )
+    )
+    means = [F.when(F.col("column_name") == name, figures["mean"]) for name, figures in summaries.items()]
+    deviation = F.sqrt(F.try_divide(F.sum((number - F.coalesce(*means, F.lit(0.0))) ** 2 * n), F.sum(n) - 1))
+    deviations = _by_column(counts.where("is_number").groupBy("column_name").agg(deviation.alias("std")))
+    return {name: figures | deviations.get(name, {}) for name, figures in summaries.items()}
 
 
-def column_quartiles(rows: DataFrame, measures: Mapping[str, Column]) -> Figures:
-    """By column in ``measures`` that has values: its exact quartiles."""
-    if not measures:
-        return {}
-    quartiles = exact_quantiles(unpivoted(rows, measures, "column_name", "value"), ["column_name"], "value", QUARTILES)
-    return {row.column_name: {name: row[name] for name in QUARTILES} for row in quartiles.collect()}
+def _first_values(counts: DataFrame) -> Figures:
+    # Spark applies a rank limit within each task before it shuffles.
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy("text"))
+    smallest = counts.where(F.col("text").isNotNull()).withColumn("place", place).where(F.col("place") <= LISTED_VALUES)
+    return _by_column(smallest.groupBy("column_name").agg(F.sort_array(F.collect_list("text")).alias("first_values")))
 
 
-def text_values(rows: DataFrame) -> Figures:
-    """By text column: its exact number of distinct values and the smallest ``LISTED_VALUES`` of them."""
-    texts = {name: column(name) for name in text_columns(rows)}
-    if not texts:
-        return {}
-    values = stage(unpivoted(rows, texts, "column_name", "value").dropna().distinct())
-    # Spark applies a rank limit within each task before it shuffles.
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-    smallest = values.withColumn("place", place).where(F.col("place") <= LISTED_VALUES)
-    counts, listed = run_together(
-        lambda: dict(values.groupBy("column_name").count().collect()),
-        lambda: dict(smallest.groupBy("column_name").agg(F.sort_array(F.collect_list("value"))).collect()),
-    )
-    return {name: {"distinct_count": counts.get(name, 0), "first_values": listed.get(name, [])} for name in texts}
-
-
-def _measures(rows: DataFrame, numbers_in_text: Sequence[str]) -> dict[str, Column]:
-    """The columns that get numeric statistics, as doubles."""
-    measures = {}
-    for field in rows.schema:
-        if isinstance(field.dataType, T.DateType):
-            measures[field.name] = F.unix_date(column(field.name)).cast("double")
-        elif isinstance(field.dataType, T.NumericType):
-            measures[field.name] = column(field.name).cast("double")
-        elif field.name in numbers_in_text:
-            measures[field.name] = parse_number(field.name)
-    return measures
+def _by_column(figures: DataFrame) -> Figures:
+    return {row.column_name: row.asDict() for row in figures.collect()}
