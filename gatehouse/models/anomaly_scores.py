@@ -1,18 +1,19 @@
 """Ranking sales by how unusual their combination of values is.
 
-For each common flat type, the centre and covariance of log price, log area, floor
-and lease year are learned from the sales, gross errors left out. A sale's score is
-its Mahalanobis distance from its type's centre, so values that are each ordinary
-but do not belong together score high too.
+For every flat type, the centre and covariance of log price, log area, floor and lease year are learned from the sales,
+gross errors left out. A sale's score is its Mahalanobis distance from its type's centre, so values that are each
+ordinary but do not belong together score high too. Only shares enter the score, never counts, so it is the same for a
+table and for a hundred copies of it.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.models.features import floor_number
 from gatehouse.operators.columns import computed_once, normalize_text
-from gatehouse.runtime.actions import small_table
+from gatehouse.operators.lookup import attach
 from gatehouse.runtime.scratch import stage
 from gatehouse.schema import AREA, LEASE_YEAR, PRICE
 
@@ -20,23 +21,26 @@ from gatehouse.schema import AREA, LEASE_YEAR, PRICE
 MIN_DEVIATIONS = {"price": 0.05, "area": 0.02, "storey": 1.0, "lease": 2.0}
 TRAITS = tuple(MIN_DEVIATIONS)
 
-# Rarer types, and those beyond the most frequent, are judged against all sales.
-MIN_TYPE_SALES = 30
-MAX_TYPES = 100
-
 # Sales further beyond the 5th or 95th percentile than these are apart are not learned from.
 FENCE_PERCENTILES = [0.05, 0.95]
 
-# A value that is missing or impossible, or a type that is not common, counts as this many deviations.
+# A value that is missing or impossible counts as this many deviations.
 UNKNOWN_DEVIATIONS = 4.0
+# A type counts as this many deviations for each factor of e by which it is rarer than the type of a typical sale.
+RARITY_DEVIATIONS = 0.7
+# Each type's shape is learned as if it also had this share of a typical type's sales, drawn from all types.
+POOLED_SHARE = 0.005
+
+# Lease years are counted from here and kept within this distance, so that no product overflows.
+_LEASE_ORIGIN, _LEASE_REACH = 1990, 1e6
 
-# Lease years are capped at this size, so that no score overflows.
-_LARGEST_YEAR = 1e6
-_ALL_TYPES = "all types"
+_PAIRS = list(combinations_with_replacement(sorted(TRAITS), 2))
+_MOMENTS = [*TRAITS, *("_".join(pair) for pair in _PAIRS)]
 
 
 def score_anomalies(records: DataFrame) -> DataFrame:
     """Every record's ``anomaly_score`` and the ``main_factor`` behind it. An ordinary sale scores about 2."""
+    lease = F.col(LEASE_YEAR) - _LEASE_ORIGIN
     traits = stage(
         normalize_text(records).select(
             "record_id",
@@ -44,24 +48,18 @@ def score_anomalies(records: DataFrame) -> DataFrame:
             F.log(PRICE).alias("price"),
             F.log(AREA).alias("area"),
             floor_number().alias("storey"),
-            F.when(F.abs(LEASE_YEAR) > _LARGEST_YEAR, _LARGEST_YEAR).otherwise(F.col(LEASE_YEAR)).alias("lease"),
+            (F.signum(lease) * F.least(F.abs(lease), F.lit(_LEASE_REACH))).alias("lease"),
         )
     )
-    peers = F.when(F.col("flat_type").isin(_common_types(traits)), F.col("flat_type")).otherwise(_ALL_TYPES)
-    traits = traits.withColumn("peers", peers).drop("flat_type")
-    judged = traits.join(F.broadcast(_learn_shapes(traits)), "peers", "left")
-
-    offsets = {
-        f"{trait}_offset": F.coalesce(F.col(trait) - F.col("centre")[i], F.lit(0.0)) for i, trait in enumerate(TRAITS)
-    }
-    judged = computed_once(judged, **offsets)
+    offsets = {f"{trait}_offset": F.coalesce(F.col(trait) - F.col(f"{trait}_centre"), F.lit(0.0)) for trait in TRAITS}
+    judged = computed_once(attach(traits, _shapes(_moments(traits)), ["flat_type"]), **offsets)
 
     # Each trait's share of the squared distance.
-    shares = {"flat_type": F.when(F.col("peers") == _ALL_TYPES, UNKNOWN_DEVIATIONS**2).otherwise(0.0)}
-    for i, trait in enumerate(TRAITS):
-        pull = sum(F.col("precision")[i][j] * F.col(offset) for j, offset in enumerate(offsets))
-        known = F.coalesce(F.col(f"{trait}_offset") * pull, F.lit(0.0))
-        shares[trait] = F.when(F.col(trait).isNull(), UNKNOWN_DEVIATIONS**2).otherwise(known)
+    known = {"flat_type": (F.col("rarity") * RARITY_DEVIATIONS) ** 2}
+    for trait in TRAITS:
+        pull = sum(_entry(trait, other) * F.col(f"{other}_offset") for other in TRAITS)
+        known[trait] = F.coalesce(F.col(f"{trait}_offset") * pull, F.lit(0.0))
+    shares = {name: F.when(F.isnull(name), UNKNOWN_DEVIATIONS**2).otherwise(share) for name, share in known.items()}
 
     largest = F.greatest(*(F.struct(F.col(name).alias("share"), F.lit(name).alias("name")) for name in shares))
     return computed_once(judged, **shares).select(
@@ -69,34 +67,49 @@ def score_anomalies(records: DataFrame) -> DataFrame:
     )
 
 
-def _common_types(traits: DataFrame) -> list[str]:
-    counts = traits.dropna().groupBy("flat_type").count().where(F.col("count") >= MIN_TYPE_SALES)
-    return [row.flat_type for row in counts.orderBy(F.desc("count"), "flat_type").take(MAX_TYPES)]
-
-
-def _learn_shapes(traits: DataFrame) -> DataFrame:
-    """``centre`` and ``precision`` (inverse covariance) for each value of ``peers``: at most ``MAX_TYPES`` + 1 rows."""
-    examples = traits.dropna().withColumn("peers", F.explode(F.array_distinct(F.array("peers", F.lit(_ALL_TYPES)))))
-    fences = examples.groupBy("peers").agg(
-        *(F.percentile_approx(trait, FENCE_PERCENTILES, 200).alias(f"{trait}_range") for trait in TRAITS)
-    )
-    ordinary = examples.join(F.broadcast(fences), "peers")
+def _moments(traits: DataFrame) -> DataFrame:
+    """Per type: its ``sales``, how many are ordinary ``examples``, and their sums of the traits and their products."""
+    ranges = [F.percentile_approx(trait, FENCE_PERCENTILES, 200).alias(f"{trait}_range") for trait in TRAITS]
+    ordinary = F.lit(True)
     for trait in TRAITS:
-        ordinary = ordinary.where(_within_fences(F.col(trait), F.col(f"{trait}_range")))
-    moments = ordinary.groupBy("peers").agg(
-        F.array(*map(F.avg, TRAITS)).alias("centre"),
-        F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in TRAITS)) for a in TRAITS)).alias("covariance"),
+        low, high = (F.col(f"{trait}_range")[end] for end in (0, 1))
+        ordinary &= F.col(trait).between(low - (high - low), high + (high - low))
+    fenced = computed_once(attach(traits, traits.groupBy("flat_type").agg(*ranges), ["flat_type"]), ordinary=ordinary)
+    values = [*map(F.col, TRAITS), *(F.col(one) * F.col(other) for one, other in _PAIRS)]
+    sums = [F.sum(F.when(F.col("ordinary"), value).otherwise(0)).alias(name) for name, value in zip(_MOMENTS, values)]
+    counts = F.count("*").cast("double").alias("sales"), F.count_if("ordinary").alias("examples")
+    return stage(fenced.groupBy("flat_type").agg(*counts, *sums))
+
+
+def _shapes(moments: DataFrame) -> DataFrame:
+    """Per type: its ``rarity``, its centre, and the inverse of its covariance with one column per pair of traits."""
+    typical, *pooled = moments.agg(
+        F.try_divide(F.sum(F.col("sales") ** 2), F.sum("sales")),
+        *(F.try_divide(F.sum(name), F.sum("examples")) for name in _MOMENTS),
+    ).first()
+    prior = F.lit(typical) * POOLED_SHARE
+    means = {name: (F.col(name) + prior * mean) / (F.col("examples") + prior) for name, mean in zip(_MOMENTS, pooled)}
+    shapes = moments.withColumns(means).select(
+        "flat_type",
+        F.greatest(F.log(F.lit(typical) / F.col("sales")), F.lit(0.0)).alias("rarity"),
+        *(F.col(trait).alias(f"{trait}_centre") for trait in TRAITS),
+        *(_covariance(a, b).alias(f"{a}_{b}") for a, b in _PAIRS),
     )
-    shapes = [(row.peers, row.centre, _precision(row)) for row in moments.collect()]
-    schema = "peers string, centre array<double>, precision array<array<double>>"
-    return small_table(traits.sparkSession, shapes, schema)
+    # Sweeping a symmetric matrix on each of its pivots leaves its negated inverse (Goodnight, 1979).
+    for pivot in TRAITS:
+        shapes = shapes.withColumns({f"{a}_{b}": _swept(a, b, pivot) for a, b in _PAIRS})
+    return shapes.withColumns({f"{a}_{b}": -_entry(a, b) for a, b in _PAIRS})
+
+
+def _entry(one: str, other: str) -> Column:
+    return F.col("_".join(sorted((one, other))))
 
 
-def _within_fences(value: Column, usual: Column) -> Column:
-    low, high = usual[0], usual[1]
-    return value.between(low - (high - low), high + (high - low))
+def _covariance(one: str, other: str) -> Column:
+    return _entry(one, other) - F.col(one) * F.col(other) + (MIN_DEVIATIONS[one] ** 2 if one == other else 0)
 
 
-def _precision(moments: Row) -> list[list[float]]:
-    floor = np.diag(np.square(list(MIN_DEVIATIONS.values())))
-    return np.linalg.inv(np.array(moments.covariance) + floor).tolist()
+def _swept(one: str, other: str, pivot: str) -> Column:
+    if pivot in (one, other):
+        return F.try_divide(F.lit(-1.0) if one == other else _entry(one, other), _entry(pivot, pivot))
+    return _entry(one, other) - F.try_divide(_entry(one, pivot) * _entry(other, pivot), _entry(pivot, pivot))

@@ -2,15 +2,14 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.rules import is_listed
 from gatehouse.functions.text import normalized
 from gatehouse.policy import DEFAULT_POLICY, Policy
-from gatehouse.runtime.actions import small_table
-from gatehouse.runtime.scratch import stage
+from gatehouse.runtime.scratch import stage_and_measure
 from gatehouse.schema import AREA, PRICE, SQUARE_FEET_PER_METRE
 
 FEATURES = ["whole_area", "price_band", "model_number"]
@@ -28,21 +27,19 @@ def train_classifier(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Pipel
     """Fit a decision tree to the sales that have a listed flat type.
 
     The features are coarse, so the sales collapse to a bounded number of weighted examples, and the
-    tree's repeated passes do not touch the large table.
+    tree's repeated passes do not touch the large table. If no sale has a listed type there is nothing to learn, and
+    the model proposes the first one on the list.
     """
     label = F.array_position(F.lit(list(policy.flat_types)), known_type(policy)) - 1
     examples = _with_features(sales, policy).groupBy(label.cast("double").alias("label"), *FEATURES).count().dropna()
-    # One featureless example per type, so that there is a model even where nothing is labelled.
-    priors = [(number, 0, 0, 0, 1) for number in range(len(policy.flat_types))]
-    examples = stage(examples.union(small_table(sales.sparkSession, priors, examples.schema.toDDL())))
-    steps = [
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        DecisionTreeClassifier(
-            weightCol="count", maxDepth=TREE_DEPTH, maxBins=AREA_SPLITS, minWeightFractionPerNode=LEAF_SHARE, seed=0
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(policy.flat_types)),
-    ]
-    return Pipeline(stages=steps).fit(examples)
+    examples, example_count, _ = stage_and_measure(examples)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(policy.flat_types))
+    if not example_count:
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__"), naming])
+    tree = DecisionTreeClassifier(
+        weightCol="count", maxDepth=TREE_DEPTH, maxBins=AREA_SPLITS, minWeightFractionPerNode=LEAF_SHARE, seed=0
+    )
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), tree, naming]).fit(examples)
 
 
 def propose_types(model: PipelineModel, sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

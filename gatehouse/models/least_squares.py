@@ -8,6 +8,7 @@ values are exact whatever the rank.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from statistics import fmean
 
 import numpy as np
@@ -18,9 +19,6 @@ from gatehouse.runtime.actions import small_table
 
 CONSTANT = "constant"
 
-# One row of sums is fetched per combination of levels, so the factors must come from short lists.
-MAX_LEVEL_COMBINATIONS = 200_000
-
 # Directions in which the scaled terms vary less than this are taken to be collinear.
 _RANK_TOLERANCE = 1e-12
 
@@ -66,22 +64,24 @@ class AdditiveModel:
 
 
 def fit_additive(rows: DataFrame, target: str, numeric: Sequence[str], factors: Sequence[str]) -> AdditiveModel | None:
-    """Fit ``target`` by ordinary least squares; None without rows. None of the columns may be null."""
+    """Fit ``target`` by ordinary least squares; None without rows. None of the columns may be null.
+
+    Sums are fetched per level and per pair of levels, which are the entries of the normal equations themselves,
+    however many combinations of all the factors occur.
+    """
     terms = [F.lit(1.0), *map(F.col, numeric), F.col(target)]
     first, second = np.triu_indices(len(terms))
-    sums = F.array(*(F.sum(terms[i] * terms[j]) for i, j in zip(first, second)))
-    grouped = rows.groupBy(*(F.col(name).cast("string").alias(name) for name in factors)).agg(sums.alias("sums"))
-    cells = grouped.limit(MAX_LEVEL_COMBINATIONS + 1).toArrow().to_pandas()
-    if len(cells) > MAX_LEVEL_COMBINATIONS:
-        raise ValueError(f"{', '.join(factors)} have more than {MAX_LEVEL_COMBINATIONS} combinations of levels")
-    if cells.empty:
+    sums = {f"sum_{i}_{j}": F.sum(terms[i] * terms[j]) for i, j in zip(first, second)}
+    cells = rows.groupBy(*(F.col(name).cast("string").alias(name) for name in factors))
+    cells = cells.agg(*(total.alias(name) for name, total in sums.items()))
+    margins = cells.groupingSets([chosen for size in range(3) for chosen in combinations(factors, size)], *factors)
+    moments = {}
+    for *values, totals in margins.agg(F.array(*map(F.sum, sums))).collect():
+        moment = moments[tuple(level for level in zip(factors, values) if level[1] is not None)] = np.eye(len(terms))
+        moment[first, second] = moment[second, first] = totals
+    if not (levels := sorted(key[0] for key in moments if len(key) == 1)):
         return None
-
-    levels = [(name, level) for name in factors for level in sorted(cells[name].unique())]
-    membership = np.array([cells[name] == level for name, level in levels], dtype=float)
-    moments = np.empty((len(cells), len(terms), len(terms)))
-    moments[:, first, second] = moments[:, second, first] = np.stack(cells["sums"])
-    constant, *coefficients = _solve(membership, moments).tolist()
+    constant, *coefficients = _solve(levels, moments).tolist()
 
     effects = {name: {} for name in factors}
     for (name, level), effect in zip(levels, coefficients[len(numeric) :]):
@@ -93,15 +93,18 @@ def fit_additive(rows: DataFrame, target: str, numeric: Sequence[str], factors:
     return AdditiveModel(constant, dict(zip(numeric, coefficients)), effects)
 
 
-def _solve(membership: np.ndarray, moments: np.ndarray) -> np.ndarray:
+def _solve(levels: list[tuple[str, str]], moments: Mapping[tuple, np.ndarray]) -> np.ndarray:
     """The constant, slopes and effects, in that order.
 
-    ``membership`` says for each level which cells have it. ``moments`` holds for each cell the summed
-    products of its terms, the constant first and the target last.
+    ``moments`` holds the summed products of the terms, the constant first and the target last, over the rows that
+    have none, one or two given ``levels``.
     """
-    overall = moments.sum(axis=0)
-    by_level = membership @ moments[:, 0, :]
-    together = (membership * moments[:, 0, 0]) @ membership.T
+    overall = moments[()]
+    by_level = np.array([moments[(level,)][0] for level in levels])
+    place = {level: number for number, level in enumerate(levels)}
+    together = np.zeros((len(levels), len(levels)))
+    for key in filter(None, moments):
+        together[place[key[0]], place[key[-1]]] = together[place[key[-1]], place[key[0]]] = moments[key][0, 0]
     products = np.block([[overall[:-1, :-1], by_level[:, :-1].T], [by_level[:, :-1], together]])
     with_target = np.concatenate([overall[:-1, -1], by_level[:, -1]])
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from gatehouse.market.selection import plausible_sales
-from gatehouse.models.anomaly_scores import score_anomalies
+from gatehouse.models.anomaly_scores import MIN_DEVIATIONS, score_anomalies
 from gatehouse.models.flat_types import propose_types, train_classifier
 from gatehouse.models.least_squares import AdditiveModel
 from gatehouse.models.prices import Valuer, explain_prices, prediction_errors
@@ -84,6 +84,11 @@ def test_a_stored_classifier_reads_square_feet(spark, tmp_path):
     assert by_id(proposed, "predicted_type") == ["3 ROOM", "5 ROOM", "3 ROOM"]
 
 
+def test_without_labelled_sales_the_first_listed_type_is_proposed(spark):
+    unlabelled = records(spark, [{"flat_type": "4RM"}])
+    assert by_id(propose_types(train_classifier(unlabelled), unlabelled), "predicted_type") == ["1 ROOM"]
+
+
 def test_building_segments(spark, data_dir):
     segmented = models.building_segments(spark, data_dir)
     statement = f"""
@@ -116,6 +121,31 @@ def test_every_record_gets_a_finite_anomaly_score(spark, data_dir):
     assert np.isfinite(scores.anomaly_score).all() and scores.anomaly_score.median() < 3
 
 
+def test_like_sales_score_alike_in_each_of_many_flat_types(spark):
+    sales = [sale for kind in range(101) for sale in prices(2e5, 2.2e5, 2.6e5, flat_type=f"TYPE {kind}")]
+    scores = by_id(score_anomalies(records(spark, sales)), "anomaly_score")
+    assert scores == pytest.approx(scores[:3] * 101) and max(scores) < 2
+
+
+def test_a_rare_typo_stays_flagged_in_many_copies_of_the_sales(spark):
+    sales = [{"flat_type": "3RM"}, *prices(*[2e5, 2.3e5, 2.6e5] * 100)]
+    once, copied = (by_id(score_anomalies(records(spark, sales * times)), "anomaly_score") for times in (1, 100))
+    assert copied == pytest.approx(once * 100) and once[0] > 2 * max(once[1:])
+
+
+def test_a_score_is_the_mahalanobis_distance(spark):
+    chance = np.random.default_rng(0)
+    area, storey, lease = chance.uniform(60, 80, 50), chance.integers(10, 20, 50), chance.uniform(1970, 2000, 50)
+    price = area * (3000 + 50 * storey + 20 * (lease - 1970))
+    names = ("resale_price", "floor_area_sqm", "storey_range", "lease_commence_date")
+    sales = [dict(zip(names, sale)) for sale in zip(price, area, map(str, storey), lease)]
+    offsets = np.c_[np.log(price), np.log(area), storey, lease]
+    offsets -= offsets.mean(axis=0)
+    precision = np.linalg.inv(np.cov(offsets.T, bias=True) + np.diag(np.square(list(MIN_DEVIATIONS.values()))))
+    expected = np.sqrt((offsets @ precision * offsets).sum(axis=1))
+    assert by_id(score_anomalies(records(spark, sales)), "anomaly_score") == pytest.approx(expected)
+
+
 def test_planted_faults_score_highest_and_are_named(spark):
     chance = random.Random(0)
     areas = [chance.uniform(55, 85) for _ in range(400)]
