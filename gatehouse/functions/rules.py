@@ -22,13 +22,16 @@ def is_listed(field: str, policy: Policy) -> Column:
     return _holds(field, F.upper(field).isin(*policy.code_lists[field]))
 
 
-def field_rules(policy: Policy) -> dict[str, Column]:
-    """The validation rules by the code that a breach is reported under, in reporting order."""
+def field_rules(policy: Policy, listed: Mapping[str, Column]) -> dict[str, Column]:
+    """The validation rules by the code that a breach is reported under, in reporting order.
+
+    ``listed`` says by field whether the value is on its code list.
+    """
     return {
         "invalid_date": in_period(policy),
-        "invalid_town": is_listed("town", policy),
-        "invalid_flat_type": is_listed("flat_type", policy),
-        "invalid_flat_model": is_listed("flat_model", policy),
+        "invalid_town": listed["town"],
+        "invalid_flat_type": listed["flat_type"],
+        "invalid_flat_model": listed["flat_model"],
         "invalid_storey_range": _holds("storey_range", F.col("storey_range").rlike(_STOREY_RANGE)),
     }
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.rules import in_period, is_listed
+from gatehouse.functions.rules import in_period
+from gatehouse.operators.code_lists import LISTING_COLUMNS, with_listings
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import AREA, PRICE
 
@@ -14,14 +15,17 @@ def plausible_sales(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     Town and flat type are upper-cased, and ``sale_year`` and ``unit_price`` (per square metre) are added.
     Repeats stay in.
     """
+    records, listed = with_listings(records, policy)
     plausible = (
         in_period(policy)
         & (F.col(PRICE) > policy.price_floor)
+        # Spark sorts NaN above infinity, so this leaves out both.
+        & (F.col(PRICE) < float("inf"))
         & F.col(AREA).between(policy.min_area, policy.max_area)
-        & is_listed("town", policy)
-        & is_listed("flat_type", policy)
+        & listed["town"]
+        & listed["flat_type"]
     )
-    return records.where(plausible).withColumns(
+    return records.where(plausible).drop(*LISTING_COLUMNS.values()).withColumns(
         {
             "town": F.upper("town"),
             "flat_type": F.upper("flat_type"),

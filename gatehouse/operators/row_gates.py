@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.lease import days_left, lease_text
 from gatehouse.functions.rules import all_hold, broken_rules, field_rules, range_rules
+from gatehouse.operators.code_lists import LISTING_COLUMNS, with_listings
 from gatehouse.operators.columns import coerce_numbers, normalize_text
 from gatehouse.operators.verdict import Verdict
 from gatehouse.policy import DEFAULT_POLICY, Policy
@@ -18,13 +19,25 @@ def validate(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Verdict:
 
     Values are left as they are, so the quarantine shows what was actually sent.
     """
-    return Verdict(sales.withColumn(FAIL_REASON, broken_rules(field_rules(policy))))
+    sales, listed = with_listings(sales, policy)
+    verdict = Verdict(sales.withColumn(FAIL_REASON, broken_rules(field_rules(policy, listed))))
+    return verdict.without(*LISTING_COLUMNS.values())
+
+
+def tidied(sales: DataFrame) -> DataFrame:
+    """The sales with all text normalised, and price and area as numbers."""
+    return normalize_text(coerce_numbers(sales, [PRICE, AREA]))
 
 
 def clean(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Verdict:
     """Normalise all text, read price and area as numbers, and reject the sales where either is impossible."""
-    tidy = normalize_text(coerce_numbers(sales, [PRICE, AREA]))
-    return Verdict.rejecting(tidy, ~all_hold(range_rules(policy)), CLEANING_FAILED)
+    return Verdict.rejecting(tidied(sales), ~all_hold(range_rules(policy)), CLEANING_FAILED)
+
+
+def with_range_check(sales: DataFrame, name: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add whether :func:`clean` would pass each sale, and leave its values as they are."""
+    typed = coerce_numbers(sales.withColumn(name, F.struct(PRICE, AREA)), [PRICE, AREA])
+    return typed.withColumns({PRICE: F.col(name)[PRICE], AREA: F.col(name)[AREA], name: all_hold(range_rules(policy))})
 
 
 def with_remaining_lease(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

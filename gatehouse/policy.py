@@ -1,5 +1,6 @@
 """The code lists and thresholds that the gates apply to a sale."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -80,9 +81,9 @@ class Policy:
         max_deviations: How many standard deviations a price may lie from the mean of its peers.
     """
 
-    towns: tuple[str, ...] = TOWNS
-    flat_types: tuple[str, ...] = FLAT_TYPES
-    flat_models: tuple[str, ...] = FLAT_MODELS
+    towns: Sequence[str] = TOWNS
+    flat_types: Sequence[str] = FLAT_TYPES
+    flat_models: Sequence[str] = FLAT_MODELS
     first_day: date = date(2012, 1, 1)
     last_day: date = date(2016, 12, 31)
     lease_years: int = 99
@@ -92,7 +93,7 @@ class Policy:
     max_deviations: float = 3.0
 
     @property
-    def code_lists(self) -> dict[str, tuple[str, ...]]:
+    def code_lists(self) -> dict[str, Sequence[str]]:
         """The permitted values by the column they apply to."""
         return {"town": self.towns, "flat_type": self.flat_types, "flat_model": self.flat_models}
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.functions.rules import field_rules, is_listed, range_rules
+from gatehouse.functions.rules import field_rules, range_rules
 from gatehouse.functions.text import normalized
+from gatehouse.operators.code_lists import with_listings
 from gatehouse.operators.columns import unpivoted
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import FAIL_REASON
@@ -15,7 +16,8 @@ def rule_scorecard(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 
     Records are first counted per pattern of broken rules, so only those counts are multiplied by the rules.
     """
-    rules = field_rules(policy) | range_rules(policy)
+    records, listed = with_listings(records, policy)
+    rules = field_rules(policy, listed) | range_rules(policy)
     patterns = records.groupBy(
         F.trunc("received_at", "month").alias("received_month"), *((~rule).alias(name) for name, rule in rules.items())
     ).count()
@@ -40,7 +42,8 @@ def rule_scorecard(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 
 def suggest_corrections(sales: DataFrame, policy: Policy = DEFAULT_POLICY, max_distance: int = 2) -> DataFrame:
     """Each value that is not on its code list, with the nearest listed one if that is within ``max_distance`` edits."""
-    unlisted = {field: F.when(~is_listed(field, policy), F.col(field)) for field in policy.code_lists}
+    sales, is_listed = with_listings(sales, policy)
+    unlisted = {field: F.when(~is_listed[field], F.col(field)) for field in policy.code_lists}
     values = (
         unpivoted(sales, unlisted, "field_name", "raw_value")
         .where(F.col("raw_value").isNotNull())

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.market.comparables import value_by_comparables
 from gatehouse.market.repeat_sales import pair_repeat_sales, price_index
-from gatehouse.market.selection import plausible_sales
 from gatehouse.market.summaries import highest_prices, lease_decay, price_cube, town_trend
-from gatehouse.sources.tables import load_policy, load_records
+from gatehouse.sources.tables import load_plausible_sales, load_policy, load_records
 
 
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +35,13 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the previous sale of a like flat in its block: holding time and price change."""
-    return pair_repeat_sales(load_records(spark, data_dir, spread=True))
+    return pair_repeat_sales(load_records(spark, data_dir))
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price index that is free of changes in the mix of flats sold."""
-    return price_index(load_records(spark, data_dir, spread=True))
+    return price_index(load_records(spark, data_dir))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plausible_sales(load_records(spark, data_dir), load_policy(spark, data_dir))
+    return load_plausible_sales(spark, data_dir, load_policy(spark, data_dir))

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.market.selection import plausible_sales
 from gatehouse.models.anomaly_scores import score_anomalies
 from gatehouse.models.flat_types import accuracy, known_type, propose_types, train_classifier
 from gatehouse.models.prices import Valuer, explain_prices, prediction_errors
@@ -13,7 +12,7 @@ from gatehouse.models.segments import segment_buildings, segment_centres
 from gatehouse.policy import Policy
 from gatehouse.runtime.scratch import new_folder, stage
 from gatehouse.schema import PRICE
-from gatehouse.sources.tables import load_policy, load_records
+from gatehouse.sources.tables import load_plausible_sales, load_policy, load_records
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each price lies from what the flat's features suggest. The coefficients are stored."""
     policy = load_policy(spark, data_dir)
-    model, explained = explain_prices(plausible_sales(load_records(spark, data_dir), policy), policy)
+    model, explained = explain_prices(load_plausible_sales(spark, data_dir, policy), policy)
     model.save(spark, new_folder(spark, "hedonic_coefficients"))
     return explained.select("record_id", "expected_price", "price_ratio")
 
@@ -29,7 +28,7 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's sales valued by a stored model of the years before. Its error is stored beside it."""
     policy = load_policy(spark, data_dir)
-    sales = plausible_sales(load_records(spark, data_dir, spread=True), policy)
+    sales = load_plausible_sales(spark, data_dir, policy)
     training, held_out = sales.where(_for_training(policy)), sales.where(~_for_training(policy))
     folder = new_folder(spark, "price_model")
     Valuer.train(training, policy).save(folder)
@@ -57,14 +56,14 @@ def flat_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings clustered into eight market segments. The segments' centres are stored."""
     policy = load_policy(spark, data_dir)
-    segmented = segment_buildings(plausible_sales(load_records(spark, data_dir), policy), policy)
+    segmented = segment_buildings(load_plausible_sales(spark, data_dir, policy), policy)
     segment_centres(segmented).write.parquet(new_folder(spark, "segment_centres"))
     return segmented
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each record's combination of price, area, type, storey and lease is, and mainly why."""
-    return score_anomalies(load_records(spark, data_dir, spread=True))
+    return score_anomalies(load_records(spark, data_dir))
 
 
 def _for_training(policy: Policy) -> Column:

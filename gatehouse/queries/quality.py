@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.market.selection import plausible_sales
 from gatehouse.operators.identifiers import hash_only, with_identifier
 from gatehouse.operators.profile import profile
 from gatehouse.operators.row_gates import validate
@@ -14,7 +13,7 @@ from gatehouse.queries.deliveries import received_early
 from gatehouse.runtime.actions import run_together
 from gatehouse.runtime.scratch import new_folder
 from gatehouse.schema import HASHED_IDENTIFIER, SALE_COLUMNS
-from gatehouse.sources.tables import load_extracts, load_policy, load_records
+from gatehouse.sources.tables import load_extracts, load_plausible_sales, load_policy, load_records
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def month_coverage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the values of each text column shift from one sale year to the next."""
-    return consistency.mix_drift(load_records(spark, data_dir, spread=True))
+    return consistency.mix_drift(load_records(spark, data_dir))
 
 
 def robust_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def repeated_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identifier_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers that stand for several different sales."""
-    return identifiers.shared_identifiers(with_identifier(load_records(spark, data_dir, spread=True)))
+    return identifiers.shared_identifiers(with_identifier(load_records(spark, data_dir)))
 
 
 def hash_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,18 +95,18 @@ def hash_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records received before 2016 whose fate changes when the gates run again with the later ones."""
-    return changed_outcomes(load_records(spark, data_dir, spread=True), received_early(), load_policy(spark, data_dir))
+    return changed_outcomes(load_records(spark, data_dir), received_early(), load_policy(spark, data_dir))
 
 
 def record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer or quarantine in which each record ends when the records pass the full run's five gates."""
-    cleaning = clean_text_first(load_records(spark, data_dir, spread=True), load_policy(spark, data_dir))
+    cleaning = clean_text_first(load_records(spark, data_dir), load_policy(spark, data_dir))
     return trace_records(cleaning.rejects, one_sale_per_identifier(cleaning.cleaned))
 
 
 def published_hash_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users of a hashed layer of the records received before 2016 must update when all records are published."""
-    records, policy = load_records(spark, data_dir, spread=True), load_policy(spark, data_dir)
+    records, policy = load_records(spark, data_dir), load_policy(spark, data_dir)
 
     def published(sales: DataFrame) -> DataFrame:
         return hash_only(one_sale_per_identifier(clean_text_first(sales, policy).cleaned).passed)
@@ -123,7 +122,7 @@ def scale_error_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records that are probably one sale, sent again with amendments."""
-    return linkage.cluster_near_duplicates(load_records(spark, data_dir, spread=True))
+    return linkage.cluster_near_duplicates(load_records(spark, data_dir))
 
 
 def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +132,12 @@ def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per column, business keys and whole sales."""
-    return estimates.estimate_distinct(load_records(spark, data_dir, spread=True))
+    return estimates.estimate_distinct(load_records(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and tails of the price per square metre, per town and overall."""
-    sales = plausible_sales(load_records(spark, data_dir), load_policy(spark, data_dir))
+    sales = load_plausible_sales(spark, data_dir, load_policy(spark, data_dir))
     return estimates.estimate_quantiles(sales, "town", "unit_price", percents=(1, 25, 50, 75, 99))
 
 

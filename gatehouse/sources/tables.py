@@ -10,16 +10,18 @@
     The code lists: ``field_name`` and ``allowed_value``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatehouse.market.selection import plausible_sales
+from gatehouse.operators.code_lists import StoredCodeList
 from gatehouse.operators.columns import coerce_numbers
 from gatehouse.policy import Policy
 from gatehouse.runtime.actions import map_together
-from gatehouse.runtime.files import Location
-from gatehouse.schema import NUMBER_COLUMNS
+from gatehouse.schema import LEASE_YEAR, NUMBER_COLUMNS
 from gatehouse.sources.csv_files import write_csv
 from gatehouse.sources.extracts import CsvSource, Extract
 
@@ -31,39 +33,33 @@ EXTRACT_TABLES = {
     "extract_2017": None,
 }
 
-# Code lists become literals in the plan, so they must stay small.
-MAX_CODE_LIST_VALUES = 10_000
+# Code lists of up to this many values in all become part of the plan, and longer ones are joined.
+INLINE_CODE_VALUES = 10_000
 
-# A Parquet file below this size is usually a single row group, which only one task can read.
-ROW_GROUP_BYTES = 32 * 1024**2
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the folder's tables."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """One of the folder's tables.
 
-    Args:
-        spread: For callers that do much work per row. If the table is one small file, deal its rows out to
-            all cores by their first column. A larger table is read in parallel anyway and is not shuffled.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.parquet(path)
-    if spread and Location(spark, path).is_file_below(ROW_GROUP_BYTES):
-        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
-    return table
+def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received sales. NaN and infinite numbers are null."""
+    return coerce_numbers(read_table(spark, data_dir, "resale_records"), NUMBER_COLUMNS)
 
 
-def load_records(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
-    """The received sales. NaN and infinite numbers are null."""
-    return coerce_numbers(read_table(spark, data_dir, "resale_records", spread=spread), NUMBER_COLUMNS)
+def load_plausible_sales(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
+    """The records that market figures rest on, chosen by their stored values so that the filters reach the scan."""
+    return coerce_numbers(plausible_sales(read_table(spark, data_dir, "resale_records"), policy), [LEASE_YEAR])
 
 
-def load_uploads(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+def load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files, one per row."""
-    return read_table(spark, data_dir, "csv_uploads", spread=spread)
+    return read_table(spark, data_dir, "csv_uploads")
 
 
 def load_extracts(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(EXTRACT_TABLES)) -> list[Extract]:
     """The named extracts with their start months, read straight from their tables."""
+
     def load(name: str, start_month: date | None) -> Extract:
         return Extract(name, read_table(spark, data_dir, name), start_month)
 
@@ -87,11 +83,11 @@ def load_policy(spark: SparkSession, data_dir: str) -> Policy:
 
 def policy_from_code_lists(allowed_values: DataFrame) -> Policy:
     """The default thresholds with the code lists in a table of ``field_name`` and ``allowed_value``."""
-    entries = allowed_values.select("field_name", "allowed_value").take(MAX_CODE_LIST_VALUES + 1)
-    if len(entries) > MAX_CODE_LIST_VALUES:
-        raise ValueError(f"the code lists hold more than {MAX_CODE_LIST_VALUES} values")
+    entries = allowed_values.select("field_name", "allowed_value").take(INLINE_CODE_VALUES + 1)
 
-    def listed(field: str) -> tuple[str, ...]:
-        return tuple(sorted({value for name, value in entries if name == field}))
+    def listed(field: str) -> Sequence[str]:
+        if len(entries) <= INLINE_CODE_VALUES:
+            return tuple(sorted({value for name, value in entries if name == field}))
+        return StoredCodeList(allowed_values.where(F.col("field_name") == field).select("allowed_value"))
 
     return Policy(towns=listed("town"), flat_types=listed("flat_type"), flat_models=listed("flat_model"))

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from gatehouse.market.selection import plausible_sales
 from gatehouse.operators.anomalies import reject_anomalous_prices
 from gatehouse.operators.duplicates import reject_duplicate_keys
 from gatehouse.operators.identifiers import with_identifier
 from gatehouse.operators.row_gates import clean, validate, with_remaining_lease
+from gatehouse.policy import DEFAULT_POLICY
 from gatehouse.queries import gates, market, quality
-from gatehouse.sources.tables import load_records
+from gatehouse.sources.tables import load_plausible_sales, load_records
 
 
 @pytest.fixture
@@ -46,9 +46,10 @@ def test_only_the_columns_in_use_are_read(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<record_id:bigint,month:date,lease_commence_date:double>" in plan
 
 
-def test_the_period_reaches_the_scan(spark, sample_dir, plan_of):
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(plausible_sales(load_records(spark, sample_dir))))
+def test_period_price_and_area_reach_the_scan(spark, sample_dir, plan_of):
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(load_plausible_sales(spark, sample_dir, DEFAULT_POLICY)))
     assert "GreaterThanOrEqual(month,2012-01-01)" in pushed and "LessThanOrEqual(month,2016-12-31)" in pushed
+    assert "GreaterThan(resale_price,10000.0)" in pushed and "LessThanOrEqual(floor_area_sqm,400.0)" in pushed
 
 
 @pytest.mark.parametrize("query", [market.top_priced_sales, quality.reject_review_sample])
