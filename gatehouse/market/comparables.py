@@ -1,25 +1,26 @@
 """Valuing each sale by recent sales of similar flats in its street."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.months import month_number
 from gatehouse.functions.text import normalized
-from gatehouse.operators.columns import computed_once
 from gatehouse.operators.lookup import attach
 from gatehouse.operators.skew import key_hash
 from gatehouse.schema import AREA, PRICE
 
 MARKET = ("town", "flat_type", "street_name")
 
+_TOTALS = ("comparable_count", "comparable_total")
+
 
 def value_by_comparables(sales: DataFrame, months_back: int = 6, area_tolerance: int = 10) -> DataFrame:
     """Each plausible sale's estimated price: its area times the mean unit price of its comparables.
 
     Comparables share its town, flat type and street, were sold in the ``months_back`` months before its own,
     and are within ``area_tolerance`` whole square metres of it. Sales are never paired. They are totalled
-    per month and square metre, and a window slides over those totals. The period and the range of plausible
-    areas bound their number per street, however busy it is.
+    per square metre for each month that they are evidence for, and a window slides over the areas of one street
+    and month. The range of plausible areas bounds that group, so even the busiest street is spread over many tasks.
     """
     placed = sales.select(
         "record_id",
@@ -36,20 +37,27 @@ def value_by_comparables(sales: DataFrame, months_back: int = 6, area_tolerance:
     cells = (
         placed.where(F.col("street_name").isNotNull())
         .groupBy(*cell)
-        .agg(F.count("*").alias("sales"), F.sum("unit_price").alias("unit_total"))
+        .agg(F.count("*").alias("comparable_count"), F.sum("unit_price").alias("comparable_total"))
     )
 
-    recent = Window.partitionBy(key_hash(MARKET), *MARKET).orderBy("month_number").rangeBetween(-months_back, -1)
-    similar = F.filter("recent", lambda other: F.abs(other.whole_area - F.col("whole_area")) <= area_tolerance)
-    cells = cells.withColumn("recent", F.collect_list(F.struct("whole_area", "sales", "unit_total")).over(recent))
+    # Each cell counts towards the following months, and stands in its own month, empty, to receive the result.
+    ahead = cells.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months_back))))
+    is_own = F.col("ahead") == 0
+    from_earlier_months = [F.sum(F.when(~is_own, F.col(name))).alias(name) for name in _TOTALS]
+    target = [*MARKET, "month_number"]
+    totals = (
+        ahead.withColumn("month_number", F.col("month_number") + F.col("ahead"))
+        .withColumn("target_hash", key_hash(target))
+        .repartition("target_hash")
+        .groupBy("target_hash", *cell)
+        .agg(F.bool_or(is_own).alias("has_sales"), *from_earlier_months)
+    )
+    by_area = Window.partitionBy("target_hash", *target).orderBy("whole_area")
+    similar = by_area.rangeBetween(-area_tolerance, area_tolerance)
     evidence = (
-        computed_once(cells, similar=similar)
-        .where(F.size("similar") > 0)
-        .select(
-            *cell,
-            F.aggregate("similar.sales", F.lit(0).cast("long"), _sum).alias("comparable_count"),
-            F.aggregate("similar.unit_total", F.lit(0.0), _sum).alias("comparable_total"),
-        )
+        totals.select(*cell, "has_sales", *(F.sum(name).over(similar).alias(name) for name in _TOTALS))
+        .where(F.col("has_sales") & F.col("comparable_count").isNotNull())
+        .drop("has_sales")
     )
 
     estimate = F.col(AREA) * (F.col("comparable_total") / F.col("comparable_count"))
@@ -59,7 +67,3 @@ def value_by_comparables(sales: DataFrame, months_back: int = 6, area_tolerance:
         estimate.alias("estimated_price"),
         (F.col(PRICE) / estimate).alias("price_ratio"),
     )
-
-
-def _sum(total: Column, amount: Column) -> Column:
-    return total + amount
