@@ -1,48 +1,78 @@
 """Finding numbers that are right but for their unit or their decimal point.
 
-The gates can only reject such a sale. Most could be saved, because dividing by one
-of a few known factors makes the number an ordinary one for its flat type and town.
+The gates can only reject such a sale. Most could be saved, because dividing by one of a few known factors gives just
+the number that the sale's peers, those of its flat type and town, lead one to expect. Everything is compared in
+logarithms, where a slip is a shift.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.anomalies import PEER_GROUP
-from gatehouse.operators.columns import normalize_text, unpivoted
+from gatehouse.operators.columns import computed_once, normalize_text, unpivoted
 from gatehouse.operators.lookup import attach
 from gatehouse.operators.quantiles import exact_quantiles
-from gatehouse.runtime.scratch import stage
+from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import AREA, PRICE, SQUARE_FEET_PER_METRE
 
 # By field: the factors by which a slip makes it too large.
 SLIPS = {AREA: (SQUARE_FEET_PER_METRE,), PRICE: (0.001, 0.01, 0.1, 10.0, 100.0, 1000.0)}
 
-# A corrected value must lie within this factor of the median, and the median must rest on this many sales.
-TOLERANCE = 2.0
-MIN_PEERS = 10
-
-
-def propose_rescaling(records: DataFrame) -> DataFrame:
-    """One row per record and field with a likely slip: the stated and the proposed value, and the peers' median."""
-    keys = [*PEER_GROUP, "field_name"]
-    placed = normalize_text(records.dropna(subset=list(PEER_GROUP)).select("record_id", *PEER_GROUP, *SLIPS))
-    fields = {name: F.col(name) for name in SLIPS}
-    values = unpivoted(placed, fields, "field_name", "stated_value", ["record_id", *PEER_GROUP])
-    values = values.where(F.col("stated_value") > 0)
-
-    counts = stage(values.groupBy(*keys, "stated_value").count())
-    well_known = counts.groupBy(*keys).agg(F.sum("count").alias("peers")).where(F.col("peers") >= MIN_PEERS)
-    medians = exact_quantiles(counts, keys, "stated_value", {"peer_median": 0.5}, "count")
-    corrections = [_correction(name, factor) for name, factors in SLIPS.items() for factor in factors]
-    return (
-        attach(values, medians.join(well_known, keys, "semi"), keys, "inner")
-        .withColumn("proposed_value", F.coalesce(*corrections))
-        .where(F.col("proposed_value").isNotNull())
-        .select("record_id", "field_name", "stated_value", "proposed_value", "peer_median")
-    )
-
-
-def _correction(field: str, factor: float) -> Column:
-    """The stated value divided by ``factor``, if that brings this field near its median."""
-    corrected, median = F.col("stated_value") / factor, F.col("peer_median")
-    return F.when((F.col("field_name") == field) & corrected.between(median / TOLERANCE, median * TOLERANCE), corrected)
+# A corrected value may miss the expected one by so many times the distance from the peers' median to their nearer
+# quartile, which is 2.7 standard deviations, and always by about a tenth.
+QUARTILE_DISTANCES = 4
+LEAST_TOLERANCE = 0.1
+# Peers that are spread more widely than this can't tell one factor of ten from the next.
+AMBIGUOUS_TOLERANCE = math.log(10) / 2
+
+# An area further than this factor from the usual one says nothing about the price.
+CREDIBLE_AREA_FACTOR = 2
+# A price this close to the floor is a placeholder and not a mistyped amount.
+PLACEHOLDER_MARGIN = 1
+
+
+def propose_rescaling(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per record and field with a likely slip: the stated, proposed and expected value, and the ``peer_count``.
+
+    The expected area is the peers' median, and the expected price is the sale's own area times their median price
+    per square metre. Groups of every size are judged.
+    """
+    is_amount = (F.col(PRICE) > 0) & (F.abs(F.col(PRICE) - policy.price_floor) > PLACEHOLDER_MARGIN)
+    sales = normalize_text(records.dropna(subset=list(PEER_GROUP)).select("record_id", *PEER_GROUP, AREA, PRICE))
+    sales = sales.withColumn(PRICE, F.when(is_amount, F.col(PRICE)))
+    judged = attach(sales, _peers(sales), PEER_GROUP, "inner")
+
+    usual_area = F.col("area.median")
+    judged = computed_once(judged, meant_area=_meant(AREA, usual_area, F.col("area.tolerance")))
+    credible_area = F.when(F.abs(F.log(AREA) - usual_area) <= math.log(CREDIBLE_AREA_FACTOR), F.log(AREA))
+    log_area = F.coalesce(F.log("meant_area"), credible_area, usual_area)
+    judged = computed_once(judged, due=F.col("unit.median") + log_area)
+
+    def finding(field: str, meant: Column, expected: Column) -> Column:
+        values = {"stated_value": F.col(field), "proposed_value": meant, "expected_value": F.exp(expected)}
+        return F.struct(F.lit(field).alias("field_name"), *(value.alias(name) for name, value in values.items()))
+
+    area = finding(AREA, F.col("meant_area"), usual_area)
+    price = finding(PRICE, _meant(PRICE, F.col("due"), F.col("unit.tolerance")), F.col("due"))
+    return judged.select("record_id", F.inline(F.array(area, price)), "peer_count").dropna(subset="proposed_value")
+
+
+def _peers(sales: DataFrame) -> DataFrame:
+    """Per group: its ``peer_count``, and the ``median`` and ``tolerance`` of log ``area`` and log ``unit`` price."""
+    measures = {"area": F.log(AREA), "unit": F.log(PRICE) - F.log(AREA)}
+    values = unpivoted(sales, measures, "measure", "value", PEER_GROUP)
+    quartiles = exact_quantiles(values, [*PEER_GROUP, "measure"], "value", {"low": 0.25, "median": 0.5, "high": 0.75})
+    nearer = F.least(F.col("median") - F.col("low"), F.col("high") - F.col("median"))
+    usual = F.struct("median", F.greatest(nearer * QUARTILE_DISTANCES, F.lit(LEAST_TOLERANCE)).alias("tolerance"))
+    by_measure = [F.max(F.when(F.col("measure") == name, usual)).alias(name) for name in measures]
+    counts = sales.groupBy(*PEER_GROUP).agg(F.count("*").alias("peer_count"))
+    return quartiles.groupBy(*PEER_GROUP).agg(*by_measure).join(counts, list(PEER_GROUP))
+
+
+def _meant(field: str, log_expected: Column, tolerance: Column) -> Column:
+    """The stated value divided by the factor that brings it within the tolerance, if there is one."""
+    excess = F.log(field) - log_expected
+    options = [F.when(F.abs(excess - math.log(factor)) <= tolerance, F.col(field) / factor) for factor in SLIPS[field]]
+    return F.when(tolerance < AMBIGUOUS_TOLERANCE, F.coalesce(*options))

@@ -247,14 +247,25 @@ FROM before FULL JOIN after USING (identifier) WHERE old_record_id IS DISTINCT F
 SCALE_ERROR_CORRECTIONS = f"""
 WITH {sql.TIDY_RECORDS},
 stated AS (
-    SELECT *, median(stated_value) OVER peers AS peer_median, count(*) OVER peers AS peer_count
-    FROM (UNPIVOT tidy ON floor_area_sqm, resale_price INTO NAME field_name VALUE stated_value)
-    WHERE stated_value > 0 AND flat_type IS NOT NULL AND town IS NOT NULL
-    WINDOW peers AS (PARTITION BY flat_type, town, field_name)),
-slips AS (
-    SELECT 'floor_area_sqm' AS field_name, 10.764::DOUBLE AS factor
-    UNION ALL SELECT 'resale_price', unnest([0.001, 0.01, 0.1, 10, 100, 1000]::DOUBLE[]))
-SELECT record_id, field_name, stated_value, stated_value / factor AS proposed_value, peer_median
-FROM stated JOIN slips USING (field_name)
-WHERE peer_count >= 10 AND proposed_value BETWEEN peer_median / 2 AND peer_median * 2
+    SELECT record_id, flat_type, town, if(floor_area_sqm > 0, floor_area_sqm, NULL) AS area,
+           if(resale_price > 0 AND abs(resale_price - 10000) > 1, resale_price, NULL) AS price
+    FROM tidy WHERE flat_type IS NOT NULL AND town IS NOT NULL),
+quartiles AS (
+    SELECT *, count(*) OVER peers AS peer_count, quantile_cont(ln(area), [0.25, 0.5, 0.75]) OVER peers AS a,
+           quantile_cont(ln(price) - ln(area), [0.25, 0.5, 0.75]) OVER peers AS u
+    FROM stated WINDOW peers AS (PARTITION BY flat_type, town)),
+judged AS (
+    SELECT *, greatest(4 * least(a[2] - a[1], a[3] - a[2]), 0.1) AS area_tolerance,
+           greatest(4 * least(u[2] - u[1], u[3] - u[2]), 0.1) AS price_tolerance,
+           abs(ln(area) - ln(10.764) - a[2]) <= area_tolerance AND area_tolerance < ln(10) / 2 AS in_feet,
+           u[2] + CASE WHEN in_feet THEN ln(area / 10.764)
+                       WHEN abs(ln(area) - a[2]) <= ln(2) THEN ln(area) ELSE a[2] END AS log_expected
+    FROM quartiles)
+SELECT record_id, 'floor_area_sqm' AS field_name, area AS stated_value, area / 10.764 AS proposed_value,
+       exp(a[2]) AS expected_value, peer_count
+FROM judged WHERE in_feet
+UNION ALL
+SELECT record_id, 'resale_price', price, price / factor, exp(log_expected), peer_count
+FROM judged, (SELECT unnest([0.001, 0.01, 0.1, 10, 100, 1000]::DOUBLE[]) AS factor)
+WHERE abs(ln(price) - ln(factor) - log_expected) <= price_tolerance AND price_tolerance < ln(10) / 2
 """
