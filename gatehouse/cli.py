@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -28,9 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     match options.command:
         case "run":
             stop = options.stop_after_cleaning
-            print(run_full(spark, options.sources, folder.root, _policy(spark, options), stop_after_cleaning=stop))
+            print(run_full(spark, _sources(options), folder.root, _policy(spark, options), stop_after_cleaning=stop))
         case "ingest":
-            print(run_ingest(spark, options.sources, folder.root))
+            print(run_ingest(spark, _sources(options), folder.root))
         case "clean":
             combined = options.input or folder.path(layers.COMBINED)
             print(run_cleaning(spark, combined, folder.root, _policy(spark, options)))
@@ -48,19 +49,34 @@ def _audit(folder: layers.OutputFolder) -> bool:
     for name, records in counts.items():
         print(f"{name:<30}{'absent' if records is None else format(records, ','):>15}")
 
+    if stale := audits.stale_datasets(folder):
+        print(f"not of one run with the layers before them: {', '.join(stale)}")
+        return False
+
     standalone = counts[layers.FAILED_CLEANING] is None
     rejects = layers.STANDALONE_REJECTS if standalone else layers.FULL_RUN_REJECTS
-    reconciliation = audits.reconcile_cleaning(folder, rejects)
-    for report in (reconciliation, audits.audit_cleaned_layer(folder), audits.preview_rejects(folder, rejects)):
-        report.show(1000, truncate=40)
-    sound = reconciliation.first().balanced
+    audits.audit_folder(folder, layers.STANDALONE_DATASETS if standalone else layers.FULL_RUN_DATASETS).show(
+        truncate=False, vertical=True
+    )
+    audits.preview_layers(folder).orderBy("dataset", "row_position").show(1000, truncate=40)
+    sound = any(records is not None for records in counts.values())
+
+    if counts[layers.CLEANED] is not None:
+        audits.audit_cleaned_layer(folder).show(1000, truncate=40)
+        if any(counts[name] for name in rejects):
+            audits.preview_rejects(folder, rejects).show(1000, truncate=40)
+        if counts[layers.COMBINED] is not None:
+            reconciliation = audits.reconcile_cleaning(folder, rejects)
+            reconciliation.show()
+            sound &= reconciliation.first().balanced
 
     if counts[layers.HASHED] is not None:
         identifiers = stage(audits.audit_identifiers(folder))
         identifiers.show(truncate=False)
         hashed = [row for row in identifiers.collect() if row.dataset == layers.HASHED]
         sound &= all(row.all_unique and row.format_ok and not row.has_plain_identifier for row in hashed)
-        sound &= counts[layers.CLEANED] == counts[layers.HASHED] + (counts[layers.FAILED_TRANSFORM_DUPLICATES] or 0)
+        identified = counts[layers.HASHED] + (counts[layers.FAILED_TRANSFORM_DUPLICATES] or 0)
+        sound &= counts[layers.CLEANED] in (None, identified)
     return sound
 
 
@@ -70,6 +86,10 @@ def _policy(spark: SparkSession, options: argparse.Namespace) -> Policy:
     return policy_from_code_lists(read_csv(spark, options.code_lists, verbatim=True))
 
 
+def _sources(options: argparse.Namespace) -> list[CsvSource]:
+    return [replace(source, multiline=not options.single_line) for source in options.sources]
+
+
 def _source(argument: str) -> CsvSource:
     path, _, start = argument.rpartition("@")
     try:
@@ -93,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "sources", nargs="+", type=_source, metavar="CSV[@YYYY-MM]", help="an extract, and its first wanted month"
         )
+        command.add_argument(
+            "--single-line", action="store_true", help="no field holds a line break, so many tasks can read one file"
+        )
     for command in (run, clean):
         command.add_argument("--code-lists", metavar="CSV", help="field_name and allowed_value, replacing the defaults")
     for command in (clean, transform):

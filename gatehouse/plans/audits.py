@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from gatehouse.functions.identifier import HASH_LENGTH, PREFIX
 from gatehouse.functions.numbers import exact_sum
 from gatehouse.operators.columns import stack, unpivoted
-from gatehouse.operators.ordering import head
-from gatehouse.operators.profile import column_quartiles, column_summaries
-from gatehouse.runtime.actions import map_together, run_together, small_table
-from gatehouse.runtime.scratch import stage
-from gatehouse.schema import FAIL_REASON, HASHED_IDENTIFIER, IDENTIFIER, PRICE, SALE_COLUMNS
+from gatehouse.operators.ordering import PUBLICATION_ORDER, head, tail
+from gatehouse.operators.profile import profile
+from gatehouse.runtime.actions import map_together, small_table
+from gatehouse.runtime.scratch import stage, stage_and_measure
+from gatehouse.schema import FAIL_REASON, HASHED_IDENTIFIER, IDENTIFIER, PRICE, SALE_COLUMNS, SALE_SCHEMA
 from gatehouse.sources import layers
-from gatehouse.sources.layers import OutputFolder
+from gatehouse.sources.layers import OutputFolder, Run
 
 # The audit's name for each price statistic of the profile.
 _PRICE_ITEMS = {
@@ -27,6 +27,80 @@ _PRICE_ITEMS = {
     "max": "maximum",
 }
 
+# What one run derives from each layer, the next layer first.
+_DERIVED = {
+    layers.COMBINED: (layers.CLEANED, *layers.FULL_RUN_REJECTS, layers.FAILED_ADDITIONAL_CLEANING),
+    layers.CLEANED: (layers.HASHED, layers.TRANSFORMED, layers.FAILED_TRANSFORM_DUPLICATES, layers.FAILED_RECORDS),
+}
+
+_PREVIEWED_BY_PRICE = {
+    layers.COMBINED: False,
+    layers.CLEANED: True,
+    layers.TRANSFORMED: False,
+    layers.HASHED: False,
+    layers.FAILED_TRANSFORM_DUPLICATES: True,
+}
+_PREVIEW_SCHEMA = (
+    f"dataset string, row_position long, total_rows long, {SALE_SCHEMA}, lease_end_year double, "
+    f"remaining_lease string, {IDENTIFIER} string, {HASHED_IDENTIFIER} string, {FAIL_REASON} string"
+)
+_FALLING_PRICE = "__falling_price"
+
+
+def audit_folder(folder: OutputFolder, expected: Sequence[str] = layers.STANDALONE_DATASETS) -> DataFrame:
+    """One row for a folder at any stage: the combined layer's size, columns and months, and what is still absent.
+
+    Without a combined layer its figures are null.
+    """
+    absent = sorted(name for name in expected if not folder.holds(name))
+    schema = "combined_rows long, column_count int, column_names array<string>, first_month date, last_month date"
+    if folder.holds(layers.COMBINED):
+        combined = folder.read(layers.COMBINED, numbers=False)
+        names = F.lit(sorted(combined.columns))
+        shape = combined.agg(F.count("*"), F.size(names), names, F.min("month"), F.max("month"))
+        shape = small_table(folder.spark, [], schema).union(shape)
+    else:
+        shape = small_table(folder.spark, [()], schema)
+    return shape.withColumn("absent_datasets", F.lit(absent).cast("array<string>"))
+
+
+def stale_datasets(folder: OutputFolder) -> list[str]:
+    """The stored datasets that come from another input than is now stored, or from another run than their layer."""
+    runs = {name: Run.that_wrote(folder.spark, folder.path(name)) for name in layers.ALL_DATASETS if folder.holds(name)}
+    stale = [name for name, run in runs.items() if run is None]
+    for source, (layer, *siblings) in _DERIVED.items():
+        for name in (layer, *siblings):
+            if run := runs.get(name):
+                from_other_input = source in stale or (source in runs and run.input_id != runs[source].id)
+                stale += [name] * (from_other_input or run != runs.get(layer))
+    return stale
+
+
+def preview_layers(folder: OutputFolder, count: int = 10) -> DataFrame:
+    """Sample rows of each stored layer and of the identifier rejects, with their position and the dataset's size.
+
+    Layers are shown in publication order, the combined one from both ends. The cleaned layer and the rejects are shown
+    from the highest price down. A column that a dataset lacks is null, and an absent dataset gives no row.
+    """
+
+    def sample(name: str, by_price: bool) -> DataFrame:
+        rows, total, _ = stage_and_measure(folder.read(name).withColumn(_FALLING_PRICE, -F.col(PRICE)))
+        order = [*([_FALLING_PRICE] if by_price else PUBLICATION_ORDER), *SALE_COLUMNS, "remaining_lease"]
+        order = [key for key in order if key in rows.columns]
+        ends = count // 2 if name == layers.COMBINED else count
+        shown = head(rows, order, ends)
+        if name == layers.COMBINED and total > ends:
+            last = tail(rows, order, ends).withColumn("place", F.col("place").cast("long") + (total - ends))
+            shown = shown.union(last.where(F.col("place") > ends))
+        figures = {"dataset": F.lit(name), "row_position": F.col("place"), "total_rows": F.lit(total)}
+        return shown.withColumns(figures)
+
+    preview = small_table(folder.spark, [], _PREVIEW_SCHEMA)
+    stored = {name: by_price for name, by_price in _PREVIEWED_BY_PRICE.items() if folder.holds(name)}
+    for shown in map_together(sample, stored).values():
+        preview = preview.unionByName(shown, allowMissingColumns=True).select(preview.columns)
+    return preview
+
 
 def reconcile_cleaning(folder: OutputFolder, rejects: Sequence[str] = layers.STANDALONE_REJECTS) -> DataFrame:
     """One row that shows whether combined rows minus ``rejects`` equal the cleaned rows. Absent rejects count as 0."""
@@ -57,11 +131,8 @@ def control_totals(folder: OutputFolder, names: Sequence[str]) -> DataFrame:
 def audit_cleaned_layer(folder: OutputFolder) -> DataFrame:
     """The cleaned layer's shape, nulls, towns, flat types and price statistics: one figure per section and item."""
     sales = stage(folder.read(layers.CLEANED))
-    measures = {PRICE: F.col(PRICE)}
-    summaries, quartiles = run_together(
-        lambda: column_summaries(sales, measures), lambda: column_quartiles(sales, measures)
-    )
-    price = summaries[PRICE] | quartiles.get(PRICE, {})
+    summaries = {row.column_name: row.asDict() for row in profile(sales).collect()}
+    price = summaries[PRICE]
     figures = [
         ("shape", "rows", price["row_count"]),
         ("shape", "columns", len(sales.columns)),

@@ -1,15 +1,21 @@
-"""Cleaning: four gates between the combined and the cleaned layer, in either of two orders."""
+"""Cleaning: four gates between the combined and the cleaned layer, in either of two orders.
+
+The gates that look at one sale at a time are applied while the combined sales are staged, and each gate's rejects are
+staged in a section of their own. Writing a quarantine therefore never reads the sales that passed.
+"""
 
 import logging
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gatehouse.operators.anomalies import reject_anomalous_prices
 from gatehouse.operators.columns import coerce_numbers, with_column_last
 from gatehouse.operators.duplicates import reject_duplicate_keys
 from gatehouse.operators.profile import profile
-from gatehouse.operators.row_gates import clean, validate, with_remaining_lease
+from gatehouse.operators.row_gates import clean, tidied, validate, with_range_check, with_remaining_lease
 from gatehouse.operators.verdict import Verdict
 from gatehouse.plans.report import JobReport
 from gatehouse.policy import DEFAULT_POLICY, Policy
@@ -20,6 +26,9 @@ from gatehouse.sources import layers
 
 log = logging.getLogger(__name__)
 
+_FINDING, _IN_RANGE = "__finding", "__in_range"
+_INVALID, _OUT_OF_RANGE, _SOUND = "invalid", "impossible", "sound"
+
 
 class Cleaning(NamedTuple):
     """The sales that passed all four gates, and each gate's rejects by dataset name, in gate order."""
@@ -28,56 +37,88 @@ class Cleaning(NamedTuple):
     rejects: dict[str, DataFrame]
 
 
-def clean_text_first(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Cleaning:
-    """The order of the full run: validation, text and range cleaning, duplicates, anomalies.
+@dataclass(frozen=True)
+class Screened:
+    """Combined sales, staged by whether they are invalid, out of range or neither."""
+
+    tagged: DataFrame
+    policy: Policy
+
+    @property
+    def combined(self) -> DataFrame:
+        """All the sales, unchanged."""
+        return self.tagged.drop(_FINDING)
+
+    def text_first(self) -> Cleaning:
+        """The order of the full run: validation, text and range cleaning, duplicates, anomalies.
+
+        Duplicates and price statistics see normalised text and only plausible prices and areas.
+        """
+        duplicates = _deduplicate_with_lease(tidied(self._found(_SOUND)), self.policy)
+        anomalies = reject_anomalous_prices(duplicates.passed, self.policy)
+        rejects = {
+            layers.FAILED_VALIDATION: validate(self._found(_INVALID), self.policy).rows,
+            layers.FAILED_CLEANING: clean(self._found(_OUT_OF_RANGE), self.policy).rows,
+            layers.FAILED_DUPLICATES: duplicates.rejected,
+            layers.FAILED_ANOMALIES: stage(anomalies.rejected),
+        }
+        return Cleaning(anomalies.passed, rejects)
+
+    def text_last(self) -> Cleaning:
+        """The order of the stand-alone job: validation, duplicates, anomalies, and text and range cleaning last.
+
+        Sales that differ only in case or padding both survive, and impossible prices count in the statistics.
+        """
+        duplicates = _deduplicate_with_lease(coerce_numbers(self._found(_SOUND, _OUT_OF_RANGE), [PRICE]), self.policy)
+        anomalies = reject_anomalous_prices(duplicates.passed, self.policy)
+        cleaning = clean(anomalies.passed, self.policy)
+        rejects = {
+            layers.FAILED_VALIDATION: validate(self._found(_INVALID), self.policy).rows,
+            layers.FAILED_DUPLICATES: duplicates.rejected,
+            layers.FAILED_ANOMALIES: anomalies.rejected,
+            layers.FAILED_ADDITIONAL_CLEANING: cleaning.rejected,
+        }
+        return Cleaning(cleaning.passed, rejects)
+
+    def _found(self, *findings: str) -> DataFrame:
+        return self.tagged.where(F.col(_FINDING).isin(*findings)).drop(_FINDING)
+
+
+def screen(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Screened:
+    """Stage the combined sales, applying the validation and range rules in the same pass."""
+    checked = with_range_check(validate(combined, policy).rows, _IN_RANGE, policy)
+    finding = F.when(F.col(FAIL_REASON).isNotNull(), _INVALID).when(F.col(_IN_RANGE), _SOUND).otherwise(_OUT_OF_RANGE)
+    return Screened(stage(checked.withColumn(_FINDING, finding).drop(FAIL_REASON, _IN_RANGE), section=_FINDING), policy)
 
-    Duplicates and price statistics see normalised text and only plausible prices and areas.
-    """
-    validation = validate(combined, policy)
-    invalid, cleaning = run_together(lambda: stage(validation.rejected), clean(validation.passed, policy).staged)
-    duplicates = _deduplicate_with_lease(cleaning.passed, policy)
-    anomalies = reject_anomalous_prices(duplicates.passed, policy)
-    rejects = {
-        layers.FAILED_VALIDATION: invalid,
-        layers.FAILED_CLEANING: cleaning.rejected,
-        layers.FAILED_DUPLICATES: duplicates.rejected,
-        layers.FAILED_ANOMALIES: anomalies.rejected,
-    }
-    return Cleaning(anomalies.passed, rejects)
+
+def clean_text_first(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Cleaning:
+    """See :meth:`Screened.text_first`."""
+    return screen(combined, policy).text_first()
 
 
 def clean_text_last(combined: DataFrame, policy: Policy = DEFAULT_POLICY) -> Cleaning:
-    """The order of the stand-alone job: validation, duplicates, anomalies, and text and range cleaning last.
+    """See :meth:`Screened.text_last`."""
+    return screen(combined, policy).text_last()
 
-    Sales that differ only in case or padding both survive, and impossible prices count in the statistics.
-    """
-    validation = validate(combined, policy)
-    duplicates = _deduplicate_with_lease(coerce_numbers(validation.passed, [PRICE]), policy)
-    anomalies = reject_anomalous_prices(duplicates.passed, policy)
-    cleaning = clean(anomalies.passed, policy)
-    rejects = {
-        layers.FAILED_VALIDATION: validation.rejected,
-        layers.FAILED_DUPLICATES: duplicates.rejected,
-        layers.FAILED_ANOMALIES: anomalies.rejected,
-        layers.FAILED_ADDITIONAL_CLEANING: cleaning.rejected,
-    }
-    return Cleaning(cleaning.passed, rejects)
-
-
-def write_cleaning(cleaning: Cleaning, folder: layers.OutputFolder) -> dict[str, int]:
+
+def write_cleaning(cleaning: Cleaning, folder: layers.OutputFolder, run: layers.Run | None = None) -> dict[str, int]:
     """Replace the four reject datasets and the cleaned layer, and return their sizes."""
-    return folder.write({**cleaning.rejects, layers.CLEANED: cleaning.cleaned})
+    return folder.write({**cleaning.rejects, layers.CLEANED: cleaning.cleaned}, run)
 
 
-def run_cleaning(spark: SparkSession, combined_layer: str, output: str, policy: Policy = DEFAULT_POLICY) -> JobReport:
+def run_cleaning(
+    spark: SparkSession, combined_layer: str, output: str, policy: Policy = DEFAULT_POLICY, *, with_profile: bool = True
+) -> JobReport:
     """Profile and clean a stored combined layer, replacing the cleaned layer and four quarantines in ``output``."""
-    folder = layers.OutputFolder(spark, output)
+    folder, run = layers.OutputFolder(spark, output), layers.Run.after(layers.Run.that_wrote(spark, combined_layer))
     with scratch_scope(spark):
-        combined = stage(layers.read_layer(spark, combined_layer, numbers=False))
+        screened = screen(layers.read_layer(spark, combined_layer, numbers=False), policy)
         described, written = run_together(
-            lambda: profile_combined(combined), lambda: write_cleaning(clean_text_last(combined, policy), folder)
+            lambda: profile_combined(screened.combined) if with_profile else [],
+            lambda: write_cleaning(screened.text_last(), folder, run),
         )
-    report = JobReport(described[0].row_count, written, profile=described)
+        rows_in = described[0].row_count if described else screened.combined.count()
+    report = JobReport(rows_in, written, profile=described)
     log.info("cleaning ended\n%s", report)
     return report
 

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators.columns import stack, with_column_last
 from gatehouse.operators.identifiers import hash_only
 from gatehouse.operators.verdict import Verdict
-from gatehouse.plans.cleaning import Cleaning, clean_text_first, profile_combined, write_cleaning
+from gatehouse.plans.cleaning import Cleaning, Screened, profile_combined, screen, write_cleaning
 from gatehouse.plans.ingest import combine, load_sources
 from gatehouse.plans.report import JobReport
 from gatehouse.plans.transform import in_publication_order, one_sale_per_identifier
@@ -34,29 +35,33 @@ def run_full(
 
     Every combined row ends up either in the hashed layer or in exactly one gate's quarantine. A run
     reads nothing from ``output`` and replaces each dataset whole, so after a stop at any point it is
-    enough to start it again.
+    enough to start it again. Until then the datasets' stamps show an audit which are left from an earlier run.
 
     Args:
         stop_after_cleaning: End once the cleaned layer is written, so that it can be checked before publishing.
     """
     folder = layers.OutputFolder(spark, output)
+    ingest_run = layers.Run.after()
+    cleaning_run = layers.Run.after(ingest_run)
 
-    def pass_gates(combined: DataFrame) -> dict[str, int]:
-        cleaning = clean_text_first(combined, policy)
+    def pass_gates(screened: Screened) -> dict[str, int]:
+        cleaning = screened.text_first()
+        store_cleaning = partial(write_cleaning, cleaning, folder, cleaning_run)
         if stop_after_cleaning:
-            return write_cleaning(cleaning, folder)
+            return store_cleaning()
         # The last gate runs while the cleaned layer is written, but nothing is published before that is complete.
-        written, publication = run_together(lambda: write_cleaning(cleaning, folder), lambda: _publication(cleaning))
-        return written | folder.write(publication)
+        written, publication = run_together(store_cleaning, lambda: _publication(cleaning))
+        return written | folder.write(publication, layers.Run.after(cleaning_run))
 
     with scratch_scope(spark):
         combined, figures = combine(load_sources(spark, sources), policy)
+        screened = screen(combined, policy)
         stored, described, judged = run_together(
-            lambda: folder.write({layers.COMBINED: combined}),
-            lambda: profile_combined(combined),
-            lambda: pass_gates(combined),
+            lambda: folder.write({layers.COMBINED: screened.combined}, ingest_run),
+            lambda: profile_combined(screened.combined),
+            lambda: pass_gates(screened),
         )
-    report = JobReport(figures.row_count, stored | judged, figures, described)
+    report = JobReport(stored[layers.COMBINED], stored | judged, figures(), described)
     log.info("full run ended\n%s", report)
     return report
 

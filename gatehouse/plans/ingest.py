@@ -1,7 +1,7 @@
 """Ingestion: from extracts with differing columns to one combined layer for the period."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,7 +13,6 @@ from gatehouse.functions.rules import in_period
 from gatehouse.plans.report import IngestFigures, JobReport
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.runtime.actions import run_together
-from gatehouse.runtime.scratch import scratch_scope, stage
 from gatehouse.sources.extracts import SOURCE, START_MONTH, CsvSource, Extract, is_cut_off, stack_extracts
 from gatehouse.sources.layers import COMBINED, OutputFolder
 
@@ -21,31 +20,37 @@ log = logging.getLogger(__name__)
 
 
 def run_ingest(
-    spark: SparkSession, sources: Sequence[CsvSource], output: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, sources: Sequence[CsvSource | Extract], output: str, policy: Policy = DEFAULT_POLICY
 ) -> JobReport:
     """Combine the sources and replace the combined layer in ``output``.
 
     A malformed month or an over-long record fails the job before it touches the layer, so an earlier one stays.
     """
-    with scratch_scope(spark):
-        combined, figures = combine(load_sources(spark, sources), policy)
-        report = JobReport(figures.row_count, OutputFolder(spark, output).write({COMBINED: combined}), figures)
+    combined, figures = combine(load_sources(spark, sources), policy)
+    written = OutputFolder(spark, output).write({COMBINED: combined})
+    report = JobReport(written[COMBINED], written, figures())
     log.info("ingest ended\n%s", report)
     return report
 
 
-def load_sources(spark: SparkSession, sources: Sequence[CsvSource]) -> list[Extract]:
-    """Open each source under its own header."""
+def load_sources(spark: SparkSession, sources: Sequence[CsvSource | Extract]) -> list[Extract]:
+    """Open each CSV source under its own header. A source that is a table already is taken as it is."""
     if not sources:
         raise ValueError("there is no source to ingest")
-    return run_together(*(partial(source.load, spark) for source in sources))
 
+    def load(source: CsvSource | Extract) -> Extract:
+        return source if isinstance(source, Extract) else source.load(spark)
 
-def combine(extracts: Sequence[Extract], policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, IngestFigures]:
+    return run_together(*(partial(load, source) for source in sources))
+
+
+def combine(
+    extracts: Sequence[Extract], policy: Policy = DEFAULT_POLICY
+) -> tuple[DataFrame, Callable[[], IngestFigures]]:
     """Stack the extracts and keep each one's sales from its start month on, within the period.
 
     Other rows, those without a month included, are dropped rather than quarantined. All fields but the
-    month stay text. The result is staged, so the extracts are parsed once and the figures cost no extra pass.
+    month stay text. The figures are taken while the rows are first stored, so ask for them only after that.
     """
     dated = stack_extracts(extracts).withColumn("month", parse_month("month"))
     cut_off = is_cut_off(F.col("month"))
@@ -60,9 +65,12 @@ def combine(extracts: Sequence[Extract], policy: Policy = DEFAULT_POLICY) -> tup
         F.max(F.when(kept, F.col("month"))).cast("string").alias("last_month"),
         *(F.count_if(cut_off & (F.col(SOURCE) == name)).alias(f"cut_off_{i}") for i, name in enumerate(names)),
     )
-    combined = stage(observed.where(kept).drop(SOURCE, START_MONTH))
+    combined = observed.where(kept).drop(SOURCE, START_MONTH)
+
+    def figures() -> IngestFigures:
+        seen = observation.get
+        first, last = (seen[end] and date.fromisoformat(seen[end]) for end in ("first_month", "last_month"))
+        losses = {name: seen[f"cut_off_{i}"] for i, name in enumerate(names)}
+        return IngestFigures(seen["row_count"], len(combined.columns), first, last, losses)
 
-    seen = observation.get
-    first_month, last_month = (seen[end] and date.fromisoformat(seen[end]) for end in ("first_month", "last_month"))
-    losses = {name: seen[f"cut_off_{i}"] for i, name in enumerate(names)}
-    return combined, IngestFigures(seen["row_count"], len(combined.columns), first_month, last_month, losses)
+    return combined, figures

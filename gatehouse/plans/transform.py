@@ -32,6 +32,7 @@ def run_transform(spark: SparkSession, cleaned_layer: str, output: str) -> JobRe
     The transformed layer has the plain identifier, the hashed layer only its hash, and the
     quarantine the sales that lost their identifier to a higher price.
     """
+    run = layers.Run.after(layers.Run.that_wrote(spark, cleaned_layer))
     with scratch_scope(spark):
         cleaned = stage_and_measure(layers.read_layer(spark, cleaned_layer))
         verdict = one_sale_per_identifier(cleaned.rows)
@@ -41,7 +42,8 @@ def run_transform(spark: SparkSession, cleaned_layer: str, output: str) -> JobRe
                 layers.FAILED_TRANSFORM_DUPLICATES: verdict.rejected,
                 layers.TRANSFORMED: published,
                 layers.HASHED: hash_only(published),
-            }
+            },
+            run,
         )
     report = JobReport(cleaned.row_count, written)
     log.info("transform ended\n%s", report)

@@ -1,14 +1,11 @@
 """The batch jobs run on the extracts, and the audits of what they store."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import stack
-from gatehouse.operators.identifiers import with_hash
 from gatehouse.plans import audits
-from gatehouse.plans.cleaning import Cleaning, clean_text_first, clean_text_last, run_cleaning, write_cleaning
+from gatehouse.plans.cleaning import Cleaning, clean_text_first, run_cleaning, screen, write_cleaning
 from gatehouse.plans.full import all_rejects, run_full
 from gatehouse.plans.ingest import combine, run_ingest
 from gatehouse.plans.transform import one_sale_per_identifier, run_transform
@@ -79,35 +76,42 @@ def full_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     labels = stack([rows.select(F.lit(name).alias("figure")) for name, rows in counted.items()])
     return labels.agg(
-        F.lit(figures.row_count).cast("long").alias("original_records"),
+        F.lit(figures().row_count).cast("long").alias("original_records"),
         *(F.count_if(F.col("figure") == name).alias(name) for name in counted),
     )
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job on CSV extracts, and return the combined layer."""
-    folder, sources = _new_run(spark, data_dir)
-    run_ingest(spark, sources, folder.root)
-    return folder.read(layers.COMBINED, numbers=False).select(*SALE_COLUMNS, "remaining_lease")
+    return _ingested(spark, data_dir).read(layers.COMBINED, numbers=False).select(*SALE_COLUMNS, "remaining_lease")
+
+
+def ingest_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an output folder holds and still lacks right after the ingest job."""
+    return audits.audit_folder(_ingested(spark, data_dir))
 
 
 def standalone_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on a stored combined layer, and return the cleaned layer."""
-    folder = _stored(spark, {layers.COMBINED: _combined(spark, data_dir)})
-    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, load_policy(spark, data_dir))
+    folder = _cleaned(spark, data_dir, with_profile=True)
     return folder.read(layers.CLEANED, verbatim=True).select(*CLEANED_COLUMNS)
 
 
 def standalone_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the transform job on a stored cleaned layer, and return its sales with identifier and hash."""
-    transformed = _transformed(spark, data_dir).read(layers.TRANSFORMED, verbatim=True)
-    return with_hash(transformed).select(*CLEANED_COLUMNS, IDENTIFIER, HASHED_IDENTIFIER)
+    """Run the transform job on a stored cleaned layer, and return its sales with the hash that the hashed layer holds.
+
+    The two layers are matched by the sale itself, so a wrong or missing hash shows.
+    """
+    folder = _transformed(spark, data_dir)
+    transformed, hashed = (folder.read(name, verbatim=True) for name in (layers.TRANSFORMED, layers.HASHED))
+    sale = F.struct(*CLEANED_COLUMNS).alias("sale")
+    matched = transformed.select(sale, IDENTIFIER).join(hashed.select(sale, HASHED_IDENTIFIER), "sale", "left")
+    return matched.select("sale.*", IDENTIFIER, HASHED_IDENTIFIER)
 
 
 def staged_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each dataset after the cleaning job and after the transform job; null while it is absent."""
-    folder, sources = _new_run(spark, data_dir)
-    run_ingest(spark, sources, folder.root)
+    folder = _ingested(spark, data_dir)
     run_cleaning(spark, folder.path(layers.COMBINED), folder.root, load_policy(spark, data_dir))
     before = folder.count(layers.STANDALONE_DATASETS)
     run_transform(spark, folder.path(layers.CLEANED), folder.root)
@@ -118,19 +122,22 @@ def staged_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof from the stored files that the cleaning job lost no row."""
-    names = [layers.COMBINED, *layers.STANDALONE_REJECTS, layers.CLEANED]
-    return audits.reconcile_cleaning(_after_standalone_cleaning(spark, data_dir, names))
+    return audits.reconcile_cleaning(_cleaned(spark, data_dir))
 
 
 def cleaned_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, nulls, towns, flat types and price statistics of the layer that the cleaning job stored."""
-    return audits.audit_cleaned_layer(_after_standalone_cleaning(spark, data_dir, [layers.CLEANED]))
+    return audits.audit_cleaned_layer(_cleaned(spark, data_dir))
 
 
 def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rejects in each quarantine of the cleaning job, to see at a glance what its gates refuse."""
-    folder = _after_standalone_cleaning(spark, data_dir, layers.STANDALONE_REJECTS)
-    return audits.preview_rejects(folder, layers.STANDALONE_REJECTS)
+    return audits.preview_rejects(_cleaned(spark, data_dir), layers.STANDALONE_REJECTS)
+
+
+def stored_layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and sample rows of each layer, and of the identifier rejects, that the three jobs stored."""
+    return audits.preview_layers(_transformed(spark, data_dir))
 
 
 def identifier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,10 +147,8 @@ def identifier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales on which the full run and the stand-alone cleaning job disagree."""
-    combined, policy = _combined(spark, data_dir), load_policy(spark, data_dir)
-    full, standalone = run_together(
-        lambda: clean_text_first(combined, policy), lambda: clean_text_last(combined, policy)
-    )
+    screened = screen(_combined(spark, data_dir), load_policy(spark, data_dir))
+    full, standalone = run_together(screened.text_first, screened.text_last)
     return compare_gate_orders(full.cleaned, standalone.cleaned)
 
 
@@ -170,22 +175,23 @@ def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined
 
 
-def _stored(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> OutputFolder:
-    folder = _new_output(spark)
-    folder.write(datasets)
+def _ingested(spark: SparkSession, data_dir: str) -> OutputFolder:
+    folder, sources = _new_run(spark, data_dir)
+    run_ingest(spark, sources, folder.root)
     return folder
 
 
-def _after_standalone_cleaning(spark: SparkSession, data_dir: str, names: Sequence[str]) -> OutputFolder:
-    """A folder that holds the named datasets as the ingest and cleaning jobs leave them."""
-    with scratch_scope(spark):
-        combined = _combined(spark, data_dir)
-        cleaning = clean_text_last(combined, load_policy(spark, data_dir))
-        datasets = {layers.COMBINED: combined, layers.CLEANED: cleaning.cleaned, **cleaning.rejects}
-        return _stored(spark, {name: datasets[name] for name in names})
+def _cleaned(spark: SparkSession, data_dir: str, with_profile: bool = False) -> OutputFolder:
+    """A folder in which the ingest job has run, straight on the extract tables, and then the cleaning job."""
+    folder = _new_output(spark)
+    _, policy = run_together(
+        lambda: run_ingest(spark, load_extracts(spark, data_dir), folder.root), lambda: load_policy(spark, data_dir)
+    )
+    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, policy, with_profile=with_profile)
+    return folder
 
 
 def _transformed(spark: SparkSession, data_dir: str) -> OutputFolder:
-    folder = _after_standalone_cleaning(spark, data_dir, [layers.CLEANED])
+    folder = _cleaned(spark, data_dir)
     run_transform(spark, folder.path(layers.CLEANED), folder.root)
     return folder

@@ -111,6 +111,15 @@ FULL_RUN_RESTART = f"WITH {FULL_RUN_STEPS}\n" + _union(
 
 INGEST_EXTRACTS = f"WITH {_INGEST} SELECT * FROM combined"
 
+INGEST_FOLDER_AUDIT = f"""
+WITH {_INGEST}
+SELECT count(*) AS combined_rows, 11 AS column_count,
+       {sorted([*sql.SALE.split(", "), "remaining_lease"])} AS column_names,
+       min(month) AS first_month, max(month) AS last_month,
+       {sorted(["cleaned", *_CLEANING_REJECTS, *_TRANSFORM_OUTPUTS])} AS absent_datasets
+FROM combined
+"""
+
 STANDALONE_CLEANING_JOB = f"WITH {_STANDALONE_STEPS} SELECT * FROM cleaned"
 
 STANDALONE_TRANSFORM_JOB = f"""
@@ -161,6 +170,26 @@ QUARANTINE_PREVIEW = f"WITH {_STANDALONE_STEPS}\n" + _union(
     for name in _CLEANING_REJECTS
 )
 
+STORED_LAYER_PREVIEW = f"""
+WITH {_STANDALONE_STEPS},
+stored AS (
+    SELECT * REPLACE ({sql.each(sql.number, sql.NUMBERS)}), 'combined' AS dataset FROM combined
+    UNION ALL BY NAME SELECT *, 'cleaned' AS dataset, resale_price AS first_key FROM reloaded
+    UNION ALL BY NAME SELECT *, 'transformed' AS dataset FROM transformed
+    UNION ALL BY NAME SELECT *, 'hashed' AS dataset FROM hashed
+    UNION ALL BY NAME
+    SELECT *, 'failed_transform_duplicates' AS dataset, resale_price AS first_key FROM failed_transform_duplicates)
+SELECT dataset,
+       row_number() OVER (
+           PARTITION BY dataset
+           ORDER BY first_key DESC, month, town, if(first_key IS NULL, block, NULL), {sql.SALE}, remaining_lease
+       ) AS row_position,
+       count(*) OVER (PARTITION BY dataset) AS total_rows,
+       {_CLEANED}, resale_identifier, resale_identifier_hashed, fail_reason
+FROM stored
+QUALIFY if(dataset = 'combined', row_position <= 5 OR row_position > total_rows - 5, row_position <= 10)
+"""
+
 IDENTIFIER_AUDIT = f"""
 WITH {_STANDALONE_STEPS},
 audited AS (

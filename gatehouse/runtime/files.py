@@ -1,5 +1,6 @@
 """Small metadata operations on whichever file system Spark reads and writes."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,27 +10,39 @@ class Location:
     """A path on HDFS, an object store or the local disk, resolved by the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
         return self._fs.exists(self._path)
 
+    def names(self) -> Iterator[str]:
+        """The entries of this folder that Spark would read, which leaves out those of an unfinished write."""
+        entries = self._fs.listStatusIterator(self._path) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
+
     def holds_data(self) -> bool:
-        """Whether Spark would find something to read here. Leftovers of an unfinished write don't count."""
-        if not self.exists():
-            return False
-        entries = self._fs.listStatusIterator(self._path)
-        while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
-
-    def is_file_below(self, size_in_bytes: int) -> bool:
-        """Whether this is a single file, not a folder, of less than the given size."""
-        status = self._fs.getFileStatus(self._path)
-        return status.isFile() and status.getLen() < size_in_bytes
+        """Whether Spark would find something to read here."""
+        return any(self.names())
+
+    def size_in_bytes(self) -> int:
+        """The total size of the files here, or of all that match if this is a pattern."""
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in self._fs.globStatus(self._path))
+
+    def hidden_sibling(self, role: str) -> str:
+        """A new path beside this one that readers of the parent folder pass over."""
+        parent = self._fs.makeQualified(self._path).getParent().toString()
+        return f"{parent}/_{self._path.getName()}.{role}-{uuid4().hex}"
+
+    def move_to(self, path: str) -> None:
+        """Give this folder another path, at which there must be nothing yet."""
+        target = self._new_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -39,6 +52,10 @@ class Location:
         finally:
             stream.close()
 
+    def create_empty(self) -> None:
+        """Create a file whose name is all that it has to say."""
+        self._fs.create(self._path, False).close()
+
     def create_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all. An existing file is an error."""
         draft = self._path.suffix(f".draft-{uuid4().hex}")

@@ -1,11 +1,17 @@
 """CSV datasets that survive a round trip with their padding, quotes and line breaks."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Mapping
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gatehouse.functions.csv_text import csv_field_count
-from gatehouse.operators.columns import null_markers
+from gatehouse.functions.names import column
+from gatehouse.operators.columns import null_markers, pair_columns
+from gatehouse.runtime.files import Location
+from gatehouse.runtime.session import size_setting
 
 # A file that may hold quoted line breaks is read by one task, so files are kept to a few hundred megabytes.
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -13,44 +19,94 @@ MAX_RECORDS_PER_FILE = 2_000_000
 # Spark's reader takes the empty text for null unless another text has that role.
 _UNUSED_TEXT = "\0null\0"
 _RAGGED = "__ragged_record"
+_WIDTH = "__field_count"
+_LINE_END_FILE = "_LINE_END"
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
+def write_csv(rows: DataFrame, path: str, notes: Mapping[str, str] | None = None) -> int:
     """Replace the dataset at ``path`` and return the number of records written.
 
-    Every file has a header, also that of an empty dataset. A null is an empty field, empty text is ``""``.
+    The new edition is written beside the old one and takes its place only when it is complete, so a failed write
+    changes nothing. The old one stays as a hidden folder beside it, for its owner to expire. ``notes`` are small
+    files to put into the dataset, by name.
+
+    Every file has a header, also that of an empty dataset. A null is an empty field, empty text is ``""``, and a
+    column of pairs is a JSON object.
     """
-    written = Observation()
-    rows.observe(written, F.count("*").alias("records")).write.options(maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    spark, written = rows.sparkSession, Observation()
+    current = Location(spark, path)
+    draft = current.hidden_sibling("draft")
+    for name in pair_columns(rows):
+        rows = rows.withColumn(name, F.to_json(F.map_from_entries(column(name))))
+    try:
+        rows.observe(written, F.count("*").alias("records")).write.options(maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(
+            draft, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    except Exception:
+        Location(spark, draft).remove()
+        raise
+    for name, text in {_LINE_END_FILE: "\n", **(notes or {})}.items():
+        Location(spark, f"{draft}/{name}").create_text(text)
+    if current.exists():
+        current.move_to(current.hidden_sibling("superseded"))
+    Location(spark, draft).move_to(path)
     return written.get["records"]
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, multiline: bool = True, verbatim: bool = False, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    multiline: bool = True,
+    verbatim: bool = False,
+    strict: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, as text columns. The end of a short record is null.
 
-    A file whose header differs from the others fails the read rather than being matched by position.
+    A file whose header differs from the others fails the read rather than being matched by position. Quoted line
+    breaks are kept as they are.
 
     Args:
         multiline: Whether quoted fields may hold line breaks. Without them one large file is read in parallel.
         verbatim: Keep missing-value markers as text, so that only empty fields are null.
         strict: Fail on a record with more fields than the header, which Spark would silently cut short.
+        line_end: How all records end, which a dataset from :func:`write_csv` says itself. Otherwise each may end in
+            LF or CRLF, and a CR at the very end of its last field counts as part of that, even inside quotes.
     """
     options = {"header": True, "escape": '"', "multiLine": multiline, "nullValue": _UNUSED_TEXT, "enforceSchema": False}
+    if multiline:
+        note = Location(spark, f"{path}/{_LINE_END_FILE}")
+        line_end = note.read_text() if note.exists() else line_end
+        # Left to guess the line end, the parser would rewrite quoted line breaks.
+        options["lineSep"] = line_end or "\n"
     rows = spark.read.csv(path, **options)
+    names, any_line_end = rows.columns, multiline and not line_end
     if strict:
         schema = StructType([*rows.schema, StructField(_RAGGED, StringType())])
-        ragged = F.col(_RAGGED)
-        fits = ragged.isNull() | (csv_field_count(ragged) <= len(rows.columns))
-        checked = F.assert_true(fits, F.concat(F.lit("more fields than the header has: "), ragged)).isNull()
-        rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_RAGGED, **options).where(checked).drop(_RAGGED)
+        rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_RAGGED, **options)
+        rows = rows.withColumn(_WIDTH, F.coalesce(csv_field_count(_RAGGED), F.lit(len(names))))
+        complaint = F.concat(F.lit("more fields than the header has: "), _RAGGED)
+        rows = rows.where(F.assert_true(F.col(_WIDTH) <= len(names), complaint).isNull())
+    else:
+        rows = rows.withColumn(_WIDTH, F.lit(len(names)))
+    rows = rows.select(*(starmap(_without_cr, enumerate(names, 1)) if any_line_end else map(column, names)))
+    rows = _spread(rows, path) if multiline else rows
     return rows if verbatim else null_markers(rows)
+
+
+def _without_cr(position: int, name: str) -> Column:
+    """A field without the CR that a CRLF leaves on it if it is the last of its record, or of the header."""
+    field = column(name)
+    bare = F.nullif(F.substring(field, 1, F.length(field) - 1), F.lit(""))
+    ends_record = field.endswith("\r") & (F.col(_WIDTH) == position)
+    return F.when(ends_record, bare).otherwise(field).alias(name.removesuffix("\r"))
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the records of a few files that are too large for one task each, so that only parsing is serial."""
+    spark = rows.sparkSession
+    if (files := len(rows.inputFiles())) >= spark.sparkContext.defaultParallelism:
+        return rows
+    tasks = Location(spark, path).size_in_bytes() // size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return rows.repartition(tasks) if tasks > files else rows

@@ -32,16 +32,18 @@ class CsvSource:
         start_month: The first month to take from this source, if it is not wanted whole.
         month_column: The column that holds the sale month as ``YYYY-MM``.
         multiline: Whether quoted fields may hold line breaks. Without them one large file is read in parallel.
+        line_end: How all records end. By default each may end in LF or CRLF.
     """
 
     path: str
     start_month: date | None = None
     month_column: str = "month"
     multiline: bool = True
+    line_end: str | None = None
 
     def load(self, spark: SparkSession) -> Extract:
         """Open the source under its own header. Reading a record that is longer than the header fails."""
-        rows = read_csv(spark, self.path, multiline=self.multiline, verbatim=True, strict=True)
+        rows = read_csv(spark, self.path, multiline=self.multiline, verbatim=True, strict=True, line_end=self.line_end)
         if self.month_column not in rows.columns:
             raise ValueError(f"{self.path} has no column {self.month_column!r}")
         return Extract(self.path, rows.withColumnRenamed(self.month_column, "month"), self.start_month)

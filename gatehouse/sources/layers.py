@@ -1,7 +1,10 @@
 """The output folder of a run: one CSV dataset per layer and per quarantine."""
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ FULL_RUN_DATASETS = (*LAYERS, *FULL_RUN_REJECTS, FAILED_TRANSFORM_DUPLICATES, FA
 STANDALONE_DATASETS = (*LAYERS, *STANDALONE_REJECTS, FAILED_TRANSFORM_DUPLICATES)
 ALL_DATASETS = (*FULL_RUN_DATASETS, FAILED_ADDITIONAL_CLEANING)
 
+RUN_FILE = "_RUN.json"
+
 
 def read_layer(spark: SparkSession, path: str, *, numbers: bool = True, verbatim: bool = False) -> DataFrame:
     """Reload stored sales with ``month`` as a date.
@@ -47,6 +52,24 @@ def read_layer(spark: SparkSession, path: str, *, numbers: bool = True, verbatim
     return coerce_numbers(rows, [name for name in (*NUMBER_COLUMNS, "lease_end_year") if name in rows.columns])
 
 
+class Run(NamedTuple):
+    """One execution of a job, and the one that wrote its input. Every dataset is stamped with the run that wrote it."""
+
+    id: str
+    input_id: str | None
+
+    @classmethod
+    def after(cls, earlier: "Run | None" = None) -> "Run":
+        """A new run that reads what an ``earlier`` one wrote."""
+        return cls(uuid4().hex, earlier and earlier.id)
+
+    @classmethod
+    def that_wrote(cls, spark: SparkSession, path: str) -> "Run | None":
+        """The run of a stored dataset; None if it has no stamp."""
+        stamp = Location(spark, f"{path}/{RUN_FILE}")
+        return cls(**json.loads(stamp.read_text())) if stamp.exists() else None
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """The datasets below ``root``, addressed by name."""
@@ -58,9 +81,10 @@ class OutputFolder:
         """Where a dataset is stored."""
         return f"{self.root}/{name}"
 
-    def write(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
+    def write(self, datasets: Mapping[str, DataFrame], run: Run | None = None) -> dict[str, int]:
         """Replace the datasets, all at once, and return how many records each now has."""
-        return map_together(lambda name, rows: write_csv(rows, self.path(name)), datasets)
+        stamp = {RUN_FILE: json.dumps((run or Run.after())._asdict())}
+        return map_together(lambda name, rows: write_csv(rows, self.path(name), stamp), datasets)
 
     def read(self, name: str, *, numbers: bool = True, verbatim: bool = False) -> DataFrame:
         """See :func:`read_layer`."""

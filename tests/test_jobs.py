@@ -12,6 +12,7 @@ from gatehouse.cli import main
 from gatehouse.operators.ordering import sort_once
 from gatehouse.plans import audits
 from gatehouse.plans.cleaning import clean_text_first, clean_text_last
+from gatehouse.runtime.actions import small_table
 from gatehouse.schema import SALE_COLUMNS
 from gatehouse.sources import layers
 from gatehouse.sources.csv_files import read_csv, write_csv
@@ -67,12 +68,12 @@ def test_full_run(spark, sources, tmp_path):
 
 
 def test_a_run_that_fails_between_writes_can_be_started_again(spark, sources, tmp_path, monkeypatch):
-    def fail_at_hashed(rows, path):
+    def fail_at_hashed(rows, path, notes):
         if path.endswith(layers.HASHED):
             Path(path, "_temporary").mkdir(parents=True)
             Path(path, "part-99999.csv").write_text("left over\nfrom the stopped attempt\n")
             raise OSError("the cluster went away")
-        return write_csv(rows, path)
+        return write_csv(rows, path, notes)
 
     output = tmp_path / "out"
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went away"):
@@ -83,6 +84,50 @@ def test_a_run_that_fails_between_writes_can_be_started_again(spark, sources, tm
     assert len(stored(output / "hashed")) == 2
 
 
+def test_both_jobs_report_the_deviation_of_numbers_stored_as_text(spark, tmp_path):
+    values = [(200_000, "60", 1970), (300_000, " 70 ", 1974), (400_000, "8e1", 1978), ("junk", "NA", "")]
+    changes = [dict(zip(("resale_price", "floor_area_sqm", "lease_commence_date"), sale)) for sale in values]
+    source = CsvSource(extract(tmp_path / "in.csv", changes))
+    full = run_full(spark, [source], f"{tmp_path}/a", stop_after_cleaning=True)
+    for report in (full, run_cleaning(spark, f"{tmp_path}/a/combined", f"{tmp_path}/b")):
+        deviations = {row.column_name: row.std for row in report.profile if row.std is not None}
+        assert deviations == {"resale_price": 100_000, "floor_area_sqm": 10, "lease_commence_date": 4}
+
+
+def test_a_failed_write_keeps_the_earlier_layer(spark, tmp_path):
+    write_csv(spark.range(3), f"{tmp_path}/layer")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_csv(spark.range(3).select(1 / F.col("id")), f"{tmp_path}/layer")
+    assert len(stored(tmp_path / "layer")) == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["layer"]
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_and_mixed_line_ends_leave_nothing_behind(spark, tmp_path, header_end):
+    quoted = ["x\r\ny", "x\ny", "x\ry", "\r\n"]
+    lines = [f'2012-01,"{text}","{text}"' for text in quoted] + ["2012-01,a ,NA", "", "2012-01,b, c ", "2012-01,short"]
+    content = f"month,town,block{header_end}" + "".join(line + end for end in ("\r\n", "\n") for line in lines)
+    (tmp_path / "in.csv").write_bytes(content.encode())
+    run_ingest(spark, [CsvSource(str(tmp_path / "in.csv"))], str(tmp_path))
+    expected = [*((text, text) for text in quoted), ("a ", None), ("b", " c "), ("short", None)] * 2
+    assert_same_rows(read_csv(spark, str(tmp_path / "combined"), verbatim=True).drop("month"), expected)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_under_a_stated_line_end_even_a_final_quoted_return_survives(spark, tmp_path, end):
+    (tmp_path / "in.csv").write_bytes(f'month,town{end}2012-01,"x\r"{end}'.encode())
+    run_ingest(spark, [CsvSource(str(tmp_path / "in.csv"), line_end=end)], str(tmp_path))
+    assert read_csv(spark, str(tmp_path / "combined")).first().town == "x\r"
+
+
+@pytest.mark.parametrize("flags", [[], ["--single-line"]])
+def test_one_large_file_is_ingested_by_many_tasks(spark, tmp_path, configure, flags):
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    assert main(["ingest", *flags, "--output", str(tmp_path), extract(tmp_path / "in.csv", [{}] * 1000)]) == 0
+    assert len(list(tmp_path.glob("combined/part-*"))) >= 4
+    assert len(stored(tmp_path / "combined")) == 1000
+
+
 def test_standalone_jobs_hand_over_through_their_layers(spark, sources, tmp_path):
     folder = OutputFolder(spark, str(tmp_path / "out"))
     run_ingest(spark, sources, folder.root)
@@ -166,10 +211,50 @@ def test_command_line(spark, sources, tmp_path, capsys):
     assert main(["audit", *output]) == 0
 
     folder = OutputFolder(spark, output[1])
-    folder.write({"failed_duplicates": folder.read("failed_anomalies")})
+    run = layers.Run.that_wrote(spark, folder.path("cleaned"))
+    folder.write({"failed_duplicates": folder.read("failed_anomalies")}, run)
     assert main(["audit", *output]) == 1
 
 
+def test_an_audit_works_right_after_ingest_and_shows_sample_rows(spark, sources, tmp_path, capsys):
+    output = ["--output", str(tmp_path / "out")]
+    assert main(["audit", *output]) == 1
+    run_ingest(spark, sources, output[1])
+    assert main(["audit", *output]) == 0
+    assert "ANG MO KIO" in capsys.readouterr().out
+
+
+def test_an_audit_refuses_layers_left_from_an_earlier_run(spark, sources, tmp_path):
+    output = str(tmp_path / "out")
+    run_full(spark, sources, output)
+    run_full(spark, sources, output, stop_after_cleaning=True)
+    stale = audits.stale_datasets(OutputFolder(spark, output))
+    assert stale == ["hashed", "transformed", "failed_transform_duplicates", "failed_records"]
+    assert main(["audit", "--output", output]) == 1
+
+
+def test_the_identifier_audit_finds_a_bad_prefix_a_repeat_and_a_leak(spark, tmp_path):
+    def layer(**values):
+        rows = [(SALE["month"], *row) for row in zip(*values.values())]
+        return small_table(spark, rows, ", ".join(["month date", *(f"{name} string" for name in values)]))
+
+    folder = OutputFolder(spark, str(tmp_path))
+    plain = ["S0192301A", "X0192301A"]
+    hashed = layer(resale_identifier=plain, resale_identifier_hashed=["a" * 64] * 2)
+    folder.write({"transformed": layer(resale_identifier=plain), "hashed": hashed})
+    findings = audits.audit_identifiers(folder).select("dataset", "all_unique", "format_ok", "has_plain_identifier")
+    assert_same_rows(findings, [("transformed", True, False, True), ("hashed", False, True, True)])
+
+
+@pytest.mark.parametrize("size, positions", [(0, []), (7, range(1, 8)), (12, [1, 2, 3, 4, 5, 8, 9, 10, 11, 12])])
+def test_a_preview_shows_each_end_of_the_combined_layer_once(spark, tmp_path, size, positions):
+    folder = OutputFolder(spark, str(tmp_path))
+    sales = records(spark, [{"block": f"{size - number:02d}"} for number in range(size)])
+    folder.write({"combined": sales.select(*SALE_COLUMNS)})
+    shown = audits.preview_layers(folder).select("dataset", "row_position", "total_rows", "block")
+    assert_same_rows(shown, [("combined", position, size, f"{position:02d}") for position in positions])
+
+
 def test_command_line_stages_with_other_code_lists(spark, tmp_path):
     lists = tmp_path / "lists.csv"
     lists.write_text("field_name,allowed_value\ntown,NA\nflat_type,3 ROOM\nflat_model,IMPROVED\ntown,ALDER\n")
