@@ -1,51 +1,105 @@
 """A stored table of the highest-priced sale per business key."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.columns import normalize_text
-from gatehouse.operators.duplicates import DUPLICATE_KEY, winning_records
-from gatehouse.runtime.scratch import scratch_scope, stage
-from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, SALE_COLUMNS
+from gatehouse.operators.columns import normalize_text, stack
+from gatehouse.operators.duplicates import DUPLICATE_KEY, winning_record_id, winning_records
+from gatehouse.runtime.scratch import scratch_scope, stage, stage_and_observe
+from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, PRICE, SALE_COLUMNS
 from gatehouse.sources.layers import FAILED_DUPLICATES
-from gatehouse.sources.store import KeyedTable, Store
+from gatehouse.sources.store import Change, KeyedTable, Store, month_section
+
+WINNERS = "winners"
+
+_RECORD = ("record_id", *SALE_COLUMNS)
 
 
 class HighestPriceTable:
     """One row per normalised business key: its winning record, and how many records it has had in all.
 
-    The content does not depend on the order of the deliveries. Each merge is one step of a
-    :class:`~gatehouse.sources.store.Store`, so one that stops midway leaves the last complete table readable.
+    The content depends only on which records have been merged, not on their order, grouping or repetition. The sale
+    month is part of the key, so an update reads and writes only the months of its delivery. Each update is one step of
+    a :class:`~gatehouse.sources.store.Store`, so one that stops midway leaves the last complete table readable.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = Store(spark, root)
-        self._winners = KeyedTable(self._store, "winners", BUSINESS_KEY)
+        self._winners = KeyedTable(self._store, WINNERS, BUSINESS_KEY, month_section())
 
     def winners(self) -> DataFrame:
-        """The table as of its last complete merge."""
-        return self._winners.read().select("record_id", *SALE_COLUMNS, "records_seen")
+        """The table as of its last complete update."""
+        return self._winners.read()
 
     def losers(self) -> DataFrame:
         """Every record that lost on arrival or was outbid later, once."""
         return self._store.read(FAILED_DUPLICATES)
 
-    def merge(self, name: str, delivery: DataFrame) -> bool:
-        """Insert the delivery's new keys and update those it repeats. False if ``name`` was merged before.
+    def merge(self, delivery: DataFrame) -> bool:
+        """Take in the delivery's records that are not stored yet, and say whether there were any.
 
-        Only the keys in the delivery are written, and earlier deliveries are not needed again.
+        Only their keys are written, and earlier deliveries are not needed again.
         """
-        if name in self._store.steps:
-            return False
-        seen_once = F.lit(1).cast("long").alias("records_seen")
-        contenders = normalize_text(delivery.select("record_id", *SALE_COLUMNS, seen_once))
+        arrived = {"records_seen": F.lit(1).cast("long"), "is_new": F.lit(True)}
+        contenders = normalize_text(delivery.select(*_RECORD)).withColumns(arrived)
         with scratch_scope(self._store.spark):
-            if self._winners.exists():
-                contenders = contenders.unionByName(self._winners.read(sharing_keys_with=contenders))
-            contenders = stage(contenders)
-            winners = winning_records(contenders, BUSINESS_KEY, F.sum("records_seen").alias("records_seen"))
-            losers = contenders.join(winners.select("record_id"), "record_id", "anti").select(
-                "record_id", *SALE_COLUMNS, F.lit(DUPLICATE_KEY).alias(FAIL_REASON)
-            )
-            self._winners.upsert(name, winners, add={FAILED_DUPLICATES: losers})
-        return True
+            if exists := self._store.holds(WINNERS):
+                contenders = stage(self._with_rivals(contenders))
+            figures = F.sum("records_seen").alias("records_seen"), F.bool_or("is_new").alias("is_new")
+            winners = winning_records(contenders, BUSINESS_KEY, *figures)
+            winners, changed = stage_and_observe(winners, F.count_if("is_new") > 0)
+            if changed or not exists:
+                self._commit("merge", winners.where("is_new"), contenders.join(winners, "record_id", "anti"))
+        return changed
+
+    def retract(self, delivery: DataFrame) -> DataFrame:
+        """Take the delivery's records out again, leaving the table as if they had never been merged.
+
+        Returns a row for each key that had one: its old and new winner and price, its remaining ``records_seen``,
+        and the ``change``, which is ``removed``, ``reinstated`` or ``kept``. Records that are not stored are ignored.
+        """
+        if not self._store.holds(WINNERS):
+            self.merge(delivery.limit(0))
+        delivery, months = _staged_with_months(delivery.select("record_id", "month"))
+        stored = stack([self._winners.read(months), self._store.read(FAILED_DUPLICATES, months)]).select(*_RECORD)
+        stored = stored.join(delivery.select("record_id", F.lit(True).alias("goes")).distinct(), "record_id", "left")
+        stays = F.col("goes").isNull()
+        keys = winning_records(
+            stored,
+            BUSINESS_KEY,
+            winning_record_id(stays).alias("new_record_id"),
+            F.max(F.when(stays, F.col(PRICE))).alias("new_price"),
+            F.count_if(stays).alias("records_seen"),
+            F.bool_or(~stays).alias("touched"),
+        )
+        keys = keys.withColumnsRenamed({"record_id": "old_record_id", PRICE: "old_price"})
+        keys, touched_keys = stage_and_observe(keys, F.count_if("touched"))
+        if touched_keys:
+            remaining = keys.where(F.col("records_seen") > 0)
+            winners = remaining.withColumnsRenamed({"new_record_id": "record_id", "new_price": PRICE})
+            self._commit("retraction", winners, stored.where(stays).join(winners, "record_id", "anti"), months)
+
+        change = F.when(F.col("records_seen") == 0, "removed")
+        change = change.when(F.col("new_record_id") != F.col("old_record_id"), "reinstated").otherwise("kept")
+        figures = ("old_record_id", "old_price", "new_record_id", "new_price", "records_seen")
+        return keys.where("touched").select(*figures, change.alias("change"))
+
+    def _with_rivals(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that are not stored yet, and the stored winners of their keys."""
+        arrivals, months = _staged_with_months(arrivals)
+        rivals = self._winners.read(months, sharing_keys_with=arrivals).withColumn("is_new", F.lit(False))
+        known = stack([self._store.read(name, months).select("record_id") for name in (WINNERS, FAILED_DUPLICATES)])
+        return arrivals.join(known, "record_id", "anti").unionByName(rivals)
+
+    def _commit(self, label: str, winners: DataFrame, losers: DataFrame, replaces: Collection[str] = ()) -> None:
+        lost = Change(losers.select(*_RECORD, F.lit(DUPLICATE_KEY).alias(FAIL_REASON)), month_section(), replaces)
+        won = self._winners.upsert(winners.select(*_RECORD, "records_seen"), replaces)
+        self._store.commit(label, won | {FAILED_DUPLICATES: lost})
+
+
+def _staged_with_months(delivery: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The delivery, read once, and the sections that it touches."""
+    staged, months = stage_and_observe(delivery, F.array_join(F.collect_set(month_section()), " "))
+    return staged, months.split()

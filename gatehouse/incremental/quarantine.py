@@ -8,7 +8,7 @@ from gatehouse.operators.columns import computed_once
 from gatehouse.operators.row_gates import validate
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import FAIL_REASON
-from gatehouse.sources.store import Store
+from gatehouse.sources.store import Change, Store
 
 REPAIRED_COLUMNS = ("town", "flat_type", "flat_model", "storey_range")
 
@@ -44,9 +44,10 @@ class Quarantine:
 
     def admit(self, name: str, records: DataFrame) -> None:
         """Validate a delivery and store both sides, unless ``name`` was admitted before."""
-        if f"admit {name}" not in self._store.steps:
+        if not self._store.has_step(f"admit {name}"):
             verdict = validate(records, self._policy)
-            self._store.commit(f"admit {name}", add={"passed": verdict.passed, "rejected": verdict.rejected})
+            sides = {"passed": Change(verdict.passed), "rejected": Change(verdict.rejected)}
+            self._store.commit(f"admit {name}", sides)
 
     def replay(self) -> DataFrame:
         """Repair the stored rejects, validate them again, and move those that now pass out of quarantine.
@@ -58,9 +59,7 @@ class Quarantine:
         tried = rejects.withColumn("as_sent", F.struct("*")).withColumnRenamed(FAIL_REASON, "old_reason")
         retrial = validate(repair_formatting(tried), self._policy)
         if not retrial.passed.isEmpty():
-            self._store.commit(
-                "replay",
-                add={"passed": retrial.passed.drop("as_sent", "old_reason")},
-                replace={"rejected": retrial.rejected.select("as_sent.*")},
-            )
+            recovered = Change(retrial.passed.drop("as_sent", "old_reason"))
+            remaining = Change(retrial.rejected.select("as_sent.*"), replaces=True)
+            self._store.commit("replay", {"passed": recovered, "rejected": remaining})
         return retrial.rows.drop("as_sent").withColumnRenamed(FAIL_REASON, "new_reason")

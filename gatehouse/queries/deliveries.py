@@ -33,25 +33,32 @@ def merge_highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last delivery is then offered a second time, as a retry would do, and changes nothing.
     """
-    records = load_records(spark, data_dir)
-    years = sorted(year for (year,) in records.select(F.year("received_at")).distinct().collect())
-    deliveries = [(str(year), records.where(_received_in(year))) for year in years] or [("empty", records)]
-    table = HighestPriceTable(spark, new_folder(spark, "highest_prices"))
-    for name, delivery in [*deliveries, deliveries[-1]]:
-        table.merge(name, delivery)
+    table, deliveries = _merged_by_year(load_records(spark, data_dir))
+    table.merge(deliveries[-1])
     return table.winners()
 
 
+def retract_delivery(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
+    """Take one year's arrivals back out of the highest-price table, and show what became of each key they touched.
+
+    They are then retracted a second time, as a retry would do, which changes nothing.
+    """
+    records = load_records(spark, data_dir)
+    table, _ = _merged_by_year(records)
+    faulty = records.where(_received_in(year))
+    return stack([table.retract(faulty), table.retract(faulty)])
+
+
 def winning_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history of which price stood for each business key."""
     path = new_folder(spark, "price_history")
-    price_history(load_records(spark, data_dir, spread=True)).write.parquet(path)
+    price_history(load_records(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def rebuild_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the later delivery to a stored identifier layer of the earlier one, and show per month what that changed."""
-    earlier, later = two_deliveries(load_records(spark, data_dir, spread=True))
+    earlier, later = two_deliveries(load_records(spark, data_dir))
     layer = IdentifierLayer(spark, new_folder(spark, "identifier_layer"))
 
     def per_month(rows: DataFrame, name: str) -> DataFrame:
@@ -80,6 +87,16 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.replay().select("record_id", *REPAIRED_COLUMNS, "old_reason", "new_reason")
 
 
+def _merged_by_year(records: DataFrame) -> tuple[HighestPriceTable, list[DataFrame]]:
+    """A new table into which each year's arrivals have been merged, and these deliveries."""
+    years = sorted(year for (year,) in records.select(F.year("received_at")).distinct().collect())
+    deliveries = [records.where(_received_in(year)) for year in years] or [records]
+    table = HighestPriceTable(records.sparkSession, new_folder(records.sparkSession, "highest_prices"))
+    for delivery in deliveries:
+        table.merge(delivery)
+    return table, deliveries
+
+
 def _received_in(year: int) -> Column:
     """As a range, which reaches the Parquet scan."""
     start = F.lit(date(year, 1, 1))

@@ -8,6 +8,18 @@ SELECT record_id, {sql.SALE}, count(*) OVER (PARTITION BY {sql.KEY}) AS records_
 QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY resale_price DESC NULLS LAST, record_id) = 1
 """
 
+RETRACT_DELIVERY = f"""
+WITH {sql.TIDY_RECORDS},
+marked AS (SELECT *, year(received_at) <> 2015 AS stays FROM tidy)
+SELECT first(record_id ORDER BY resale_price DESC NULLS LAST, record_id) AS old_record_id,
+       max(resale_price) AS old_price,
+       first(record_id ORDER BY resale_price DESC NULLS LAST, record_id) FILTER (stays) AS new_record_id,
+       max(resale_price) FILTER (stays) AS new_price, count(*) FILTER (stays) AS records_seen,
+       CASE WHEN records_seen = 0 THEN 'removed' WHEN new_record_id = old_record_id THEN 'kept' ELSE 'reinstated' END
+           AS change
+FROM marked GROUP BY {sql.KEY} HAVING NOT bool_and(stays)
+"""
+
 WINNING_PRICE_HISTORY = f"""
 WITH {sql.TIDY_RECORDS},
 highs AS (

@@ -1,17 +1,20 @@
 """Parquet datasets that are updated in steps, each step applied wholly or not at all.
 
-A step writes new folders and then one small manifest that lists the folders now in
-force. Readers follow the latest manifest, so a step that stops midway is invisible
-and can simply be repeated. There must be only one writer at a time. Folders that the
-latest manifest does not list are left for the owner to expire; the manifests must stay.
+A step writes new folders and then one small manifest that lists the folders now in force. Readers follow the latest
+manifest, so a step that stops midway is invisible and can simply be repeated. There must be only one writer at a time.
+Folders that the latest manifest does not list are left for the owner to expire; the manifests must stay.
+
+A dataset may be divided into sections, such as sale months, and a step then reads and writes only those it touches.
 """
 
+import hashlib
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,50 +22,109 @@ from gatehouse.operators.skew import key_hash
 from gatehouse.runtime.actions import map_together
 from gatehouse.runtime.files import Location
 
+# So many parts of one age are merged into one of the next, so a manifest grows only with the logarithm of the steps.
+PARTS_PER_MERGE = 8
+
+_WHOLE = "all"
+_SECTION = "section"
 _HASH = "__key_hash"
 _VERSION = "__version"
 
 
+class Change(NamedTuple):
+    """What a step does to one dataset.
+
+    Attributes:
+        rows: The rows to add.
+        section: A row's section, as text of letters, digits and hyphens. The same in all changes of a dataset.
+        replaces: The sections whose earlier rows go, or True for all.
+        condense: What may be dropped from the rows of parts that are merged.
+    """
+
+    rows: DataFrame
+    section: Column | None = None
+    replaces: Collection[str] | bool = ()
+    condense: Callable[[DataFrame], DataFrame] | None = None
+
+
+def month_section() -> Column:
+    """The section of a sale: its month."""
+    return F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("none"))
+
+
 class Store:
-    """Named datasets below ``root``, and the labels of the steps that made them."""
+    """Named datasets below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        completed = self._completed_steps()
-        empty = {"steps": [], "datasets": {}}
-        self._manifest = json.loads(self._manifest_of(completed - 1).read_text()) if completed else empty
-
-    @property
-    def steps(self) -> list[str]:
-        """The labels of the completed steps, oldest first."""
-        return self._manifest["steps"]
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that make up a dataset; none if it was never written."""
-        return self._manifest["datasets"].get(name, {}).get("folders", [])
-
-    def read(self, name: str) -> DataFrame:
-        """A dataset as of the last step. One that was never written is a ``KeyError``."""
-        schema = StructType.fromJson(self._manifest["datasets"][name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{part}" for part in self.folders(name)))
-
-    def commit(
-        self, label: str, add: Mapping[str, DataFrame] | None = None, replace: Mapping[str, DataFrame] | None = None
-    ) -> None:
-        """In one step, ``add`` rows to some datasets and ``replace`` the content of others."""
-        replace = replace or {}
-        written = {**(add or {}), **replace}
-        part = f"{len(self.steps):010d}-{uuid4().hex}"
-        map_together(lambda name, rows: rows.write.parquet(f"{self.root}/{name}/{part}"), written)
-
-        datasets = dict(self._manifest["datasets"])
-        for name, rows in written.items():
-            kept = [] if name in replace else self.folders(name)
-            datasets[name] = {"folders": [*kept, part], "schema": rows.schema.jsonValue()}
-        manifest = {"steps": [*self.steps, label], "datasets": datasets}
-        self._manifest_of(len(self.steps)).create_text(json.dumps(manifest))
-        self._manifest = manifest
+        self.step_count = self._completed_steps()
+        self._datasets = self._manifest(self.step_count - 1)["datasets"] if self.step_count else {}
+
+    def has_step(self, label: str) -> bool:
+        """Whether a step of this label is complete."""
+        attempts = map(int, Location(self.spark, self._attempts_of(label)).names())
+        return any(step < self.step_count and self._manifest(step)["label"] == label for step in attempts)
+
+    def holds(self, name: str) -> bool:
+        """Whether a dataset has been written, with or without rows."""
+        return name in self._datasets
+
+    def parts(self, name: str) -> dict[str, list]:
+        """By section: the folder and the age of each part, oldest first."""
+        return self._datasets.get(name, {}).get("parts", {})
+
+    def read(self, name: str, sections: Collection[str] | None = None) -> DataFrame:
+        """A dataset, or some of its sections, as of the last step. One that was never written is a ``KeyError``."""
+        chosen = [parts for section, parts in self.parts(name).items() if sections is None or section in sections]
+        return self._scan(name, StructType.fromJson(self._datasets[name]["schema"]), chosen)
+
+    def commit(self, label: str, changes: Mapping[str, Change]) -> None:
+        """Change several datasets in one step."""
+        datasets = self._datasets | map_together(self._apply, changes)
+        attempt = Location(self.spark, f"{self._attempts_of(label)}/{self.step_count}")
+        if not attempt.exists():
+            attempt.create_empty()
+        self._manifest_of(self.step_count).create_text(json.dumps({"label": label, "datasets": datasets}))
+        self._datasets, self.step_count = datasets, self.step_count + 1
+
+    def _apply(self, name: str, change: Change) -> dict:
+        rows, section, replaces, condense = change
+        parts = {} if replaces is True else {s: list(p) for s, p in self.parts(name).items() if s not in replaces}
+        written, age = self._write(name, rows, section), 0
+        while written:
+            due = []
+            for touched, folder in written.items():
+                parts.setdefault(touched, []).append([folder, age])
+                if len(peers := [part for part in parts[touched] if part[1] == age]) >= PARTS_PER_MERGE:
+                    due.append(peers)
+                    del parts[touched][-len(peers) :]
+            if not due:
+                break
+            merged = self._scan(name, rows.schema, due)
+            written, age = self._write(name, condense(merged) if condense else merged, section), age + 1
+        return {"parts": parts, "schema": rows.schema.jsonValue()}
+
+    def _write(self, name: str, rows: DataFrame, section: Column | None) -> dict[str, str]:
+        """Write a new folder, and return by section where its rows lie."""
+        folder = f"{self.step_count:010d}-{uuid4().hex}"
+        path = f"{self.root}/{name}/{folder}"
+        if section is None:
+            rows.write.parquet(path)
+            return {_WHOLE: folder}
+        rows.withColumn(_SECTION, section).hint("rebalance", _SECTION).write.parquet(path, partitionBy=_SECTION)
+        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in Location(self.spark, path).names()}
+
+    def _scan(self, name: str, schema: StructType, sections: Sequence[list]) -> DataFrame:
+        paths = [f"{self.root}/{name}/{folder}" for parts in sections for folder, _ in parts]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _attempts_of(self, label: str) -> str:
+        """A folder that names each step begun under the label. The step's manifest tells whether it ended."""
+        return f"{self.root}/_labels/{hashlib.sha256(label.encode()).hexdigest()}"
+
+    def _manifest(self, step: int) -> dict:
+        return json.loads(self._manifest_of(step).read_text())
 
     def _manifest_of(self, step: int) -> Location:
         return Location(self.spark, f"{self.root}/_manifests/{step:010d}.json")
@@ -76,37 +138,30 @@ class Store:
 
 
 class KeyedTable:
-    """A dataset of a :class:`Store` with one current row per key.
+    """A dataset of a :class:`Store` with one current row per key. A ``section`` must follow from the key.
 
-    An upsert writes only the rows that changed, and reading takes the newest row of each key. After
-    ``max_parts`` upserts the table is rewritten as one part, so no key is ever stored more often than that.
+    An upsert writes only the rows that changed, and reading takes the newest row of each key. Superseded rows go
+    when a section's parts are merged.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str], max_parts: int = 16):
+    def __init__(self, store: Store, name: str, keys: Sequence[str], section: Column | None = None):
         self.store = store
         self.name = name
         self.keys = list(keys)
-        self.max_parts = max_parts
+        self.section = section
 
-    def exists(self) -> bool:
-        """Whether there has been an upsert."""
-        return bool(self.store.folders(self.name))
-
-    def read(self, sharing_keys_with: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key hashes like one in another table."""
-        rows = self.store.read(self.name)
+    def read(self, sections: Collection[str] | None = None, sharing_keys_with: DataFrame | None = None) -> DataFrame:
+        """The current rows of some or all sections, or only those whose key hashes like one in another table."""
+        rows = self.store.read(self.name, sections)
         if sharing_keys_with is not None:
             rows = rows.join(sharing_keys_with.select(key_hash(self.keys).alias(_HASH)).distinct(), _HASH, "semi")
-        return (self._newest(rows) if len(self.store.folders(self.name)) > 1 else rows).drop(_HASH, _VERSION)
-
-    def upsert(self, label: str, rows: DataFrame, add: Mapping[str, DataFrame] | None = None) -> None:
-        """Insert or replace ``rows``, one per key, and ``add`` to other datasets in the same step."""
-        rows = rows.withColumns({_HASH: key_hash(self.keys), _VERSION: F.lit(len(self.store.steps))})
-        if len(self.store.folders(self.name)) < self.max_parts:
-            self.store.commit(label, add={**(add or {}), self.name: rows})
-        else:
-            compacted = self._newest(self.store.read(self.name).unionByName(rows))
-            self.store.commit(label, add, replace={self.name: compacted})
+        superseded = any(len(parts) > 1 for parts in self.store.parts(self.name).values())
+        return (self._newest(rows) if superseded else rows).drop(_HASH, _VERSION)
+
+    def upsert(self, rows: DataFrame, replaces: Collection[str] = ()) -> dict[str, Change]:
+        """The change, for the store's next step, that inserts or replaces ``rows``, one per key."""
+        rows = rows.withColumns({_HASH: key_hash(self.keys), _VERSION: F.lit(self.store.step_count)})
+        return {self.name: Change(rows, self.section, replaces, self._newest)}
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(_HASH, *self.keys).orderBy(F.desc(_VERSION)))

@@ -9,6 +9,7 @@ from gatehouse.operators.duplicates import winning_records
 from gatehouse.operators.row_gates import validate
 from gatehouse.policy import DEFAULT_POLICY, Policy
 from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, PRICE, SALE_COLUMNS
+from gatehouse.sources.store import month_section
 from gatehouse.streaming.sinks import read_upserted, upserting
 
 MONTHLY_GROUP = ("month", "town", "flat_type")
@@ -20,7 +21,7 @@ def track_highest_prices(records: DataFrame, root: str) -> DataStreamWriter:
     The state has one entry per key, so start this job within :func:`~gatehouse.streaming.state.state_on_disk`.
     """
     winners = winning_records(records, BUSINESS_KEY, (F.count("*") - 1).alias("superseded"))
-    return upserting(winners, root, BUSINESS_KEY)
+    return upserting(winners, root, BUSINESS_KEY, month_section())
 
 
 def read_highest_prices(spark: SparkSession, root: str) -> DataFrame:

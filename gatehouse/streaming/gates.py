@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gatehouse.operators.columns import stack
 from gatehouse.operators.row_gates import clean, validate, with_remaining_lease
 from gatehouse.policy import DEFAULT_POLICY, Policy
-from gatehouse.sources.store import Store
+from gatehouse.sources.store import Change, Store
 from gatehouse.streaming.sinks import stepwise
 
 
@@ -17,7 +17,8 @@ def route_through_gates(records: DataFrame, root: str, policy: Policy = DEFAULT_
         validation = validate(batch, policy)
         cleaning = clean(validation.passed, policy)
         passed = with_remaining_lease(cleaning.passed, policy)
-        store.commit(label, add={"passed": passed, "rejected": stack([validation.rejected, cleaning.rejected])})
+        rejected = stack([validation.rejected, cleaning.rejected])
+        store.commit(label, {"passed": Change(passed), "rejected": Change(rejected)})
 
     return stepwise(records, root, route)
 

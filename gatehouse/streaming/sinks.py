@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatehouse.runtime.scratch import scratch_scope
@@ -16,7 +16,7 @@ def stepwise(stream: DataFrame, root: str, step: Callable[[DataFrame, Store, str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store, label = Store(batch.sparkSession, root), f"batch {batch_id}"
-        if label in store.steps:
+        if store.has_step(label):
             # The job stopped after storing this batch. Spark still has to run it to bring its state up to date.
             batch.write.format("noop").mode("append").save()
             return
@@ -26,11 +26,11 @@ def stepwise(stream: DataFrame, root: str, step: Callable[[DataFrame, Store, str
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location(root))
 
 
-def upserting(aggregates: DataFrame, root: str, keys: Sequence[str]) -> DataStreamWriter:
+def upserting(aggregates: DataFrame, root: str, keys: Sequence[str], section: Column | None = None) -> DataStreamWriter:
     """Keep a stored table of a streaming aggregation current, writing only the keys that each batch changed."""
 
     def upsert(changed: DataFrame, store: Store, label: str) -> None:
-        KeyedTable(store, CURRENT, keys).upsert(label, changed)
+        store.commit(label, KeyedTable(store, CURRENT, keys, section).upsert(changed))
 
     return stepwise(aggregates, root, upsert).outputMode("update")
 

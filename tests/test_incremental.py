@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehouse.incremental.history import price_history
 from gatehouse.incremental.identifier_layer import IdentifierLayer
@@ -11,7 +12,8 @@ from gatehouse.incremental.merge import HighestPriceTable
 from gatehouse.incremental.quarantine import Quarantine
 from gatehouse.runtime.actions import small_table
 from gatehouse.runtime.files import Location
-from gatehouse.sources.store import KeyedTable, Store
+from gatehouse.sources import store
+from gatehouse.sources.store import Change, KeyedTable, Store
 from tests.support import assert_same_rows, by_id, prices, records
 
 
@@ -23,21 +25,28 @@ def stop(*_):
     raise OSError("the cluster went away")
 
 
-def test_upserts_are_compacted(spark, tmp_path):
-    table = KeyedTable(Store(spark, str(tmp_path)), "rows", ["key"], max_parts=2)
+def test_upserts_and_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+    table = KeyedTable(Store(spark, str(tmp_path)), "rows", ["key"], F.isnull("key").cast("string"))
     for step in range(4):
-        table.upsert(f"step {step}", small_table(spark, [(None, step), (step, step)], "key int, value int"))
-        assert len(table.store.folders("rows")) <= 2
+        rows = small_table(spark, [(None, step), (step, step)], "key int, value int")
+        table.store.commit(f"step {step}", table.upsert(rows) | {"log": Change(rows)})
+        assert all(len(parts) <= 2 for name in ("rows", "log") for parts in table.store.parts(name).values())
     reopened = KeyedTable(Store(spark, str(tmp_path)), "rows", ["key"])
     assert_same_rows(reopened.read(), [(None, 3), (0, 0), (1, 1), (2, 2), (3, 3)])
+    assert (reopened.store.read("rows").count(), reopened.store.read("log").count()) == (5, 8)
+    assert [reopened.store.has_step(f"step {step}") for step in (0, 3, 4)] == [True, True, False]
+    first, *_, last = sorted(tmp_path.glob("_manifests/*.json"))
+    assert last.stat().st_size == first.stat().st_size
 
 
 def test_a_second_writer_cannot_overwrite_a_step(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    first.commit("first", add={"rows": spark.range(1)})
+    first.commit("first", {"rows": Change(spark.range(1))})
     with pytest.raises(FileExistsError):
-        second.commit("second", add={"rows": spark.range(2)})
+        second.commit("second", {"rows": Change(spark.range(2))})
     assert Store(spark, str(tmp_path)).read("rows").count() == 1
+    assert not Store(spark, str(tmp_path)).has_step("second")
 
 
 @pytest.mark.parametrize("order", ["aba", "bab"])
@@ -47,22 +56,61 @@ def test_merging_ignores_order_and_repetition(spark, tmp_path, order):
         "b": records(spark, [*prices(250_000.0, 250_000.0, town=" ang mo kio"), {"block": "7"}], first_id=4),
     }
     table = HighestPriceTable(spark, str(tmp_path))
-    assert [table.merge(name, deliveries[name]) for name in order] == [True, True, False]
+    assert [table.merge(deliveries[name]) for name in order] == [True, True, False]
     assert_same_rows(table.winners().select("record_id", "records_seen"), [(4, 4), (3, 2)])
     assert by_id(table.losers(), "record_id") == [1, 2, 5, 6]
     assert set(by_id(table.losers(), "fail_reason")) == {"duplicate_key_lower_price"}
 
 
+def test_overlapping_deliveries_count_each_record_once(spark, tmp_path):
+    sales = records(spark, prices(200_000.0, 300_000.0, 250_000.0))
+    table = HighestPriceTable(spark, str(tmp_path))
+    assert table.merge(sales.where("record_id < 3")) and table.merge(sales)
+    assert_same_rows(table.winners().select("record_id", "records_seen"), [(2, 3)])
+    assert by_id(table.losers(), "record_id") == [1, 3]
+
+
+def test_a_merge_reads_only_the_months_of_its_delivery(spark, tmp_path):
+    table = HighestPriceTable(spark, str(tmp_path))
+    table.merge(records(spark, [{}, {}, *[{"month": date(2012, 2, 1)}] * 2]))
+    february = list(tmp_path.glob("*/*/section=2012-02/*.parquet"))
+    # Damaged on purpose, so that reading them would fail.
+    for path in february:
+        path.write_text("damaged")
+    assert len(february) == 2 and table.merge(records(spark, [{}], first_id=9))
+
+
+def test_a_retraction_reinstates_what_was_outbid_or_changes_nothing(spark, tmp_path, monkeypatch):
+    good = records(spark, [*prices(100_000.0, 200_000.0), *prices(500_000.0, block="7"), {"block": "9"}])
+    faulty = records(spark, [*prices(300_000.0), *prices(400_000.0, block="7"), {"month": None}], first_id=5)
+    table = HighestPriceTable(spark, str(tmp_path))
+    assert table.retract(faulty).isEmpty()
+    table.merge(good.union(faulty))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Location, "create_text", stop)
+        table.retract(faulty)
+
+    table = HighestPriceTable(spark, str(tmp_path))
+    assert_same_rows(
+        table.retract(faulty),
+        [(5, 3e5, 2, 2e5, 2, "reinstated"), (3, 5e5, 3, 5e5, 1, "kept"), (7, 230_000.0, None, None, 0, "removed")],
+    )
+    assert_same_rows(table.winners().select("record_id", "records_seen"), [(2, 2), (3, 1), (4, 1)])
+    assert by_id(table.losers(), "record_id") == [1]
+    everything = files_in(tmp_path)
+    assert table.retract(faulty).isEmpty() and files_in(tmp_path) == everything
+
+
 def test_a_merge_that_stops_leaves_the_last_table(spark, tmp_path, monkeypatch):
-    HighestPriceTable(spark, str(tmp_path)).merge("first", records(spark, prices(200_000.0)))
+    HighestPriceTable(spark, str(tmp_path)).merge(records(spark, prices(200_000.0)))
     second = records(spark, prices(300_000.0), first_id=2)
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Location, "create_text", stop)
-        HighestPriceTable(spark, str(tmp_path)).merge("second", second)
+        HighestPriceTable(spark, str(tmp_path)).merge(second)
 
     table = HighestPriceTable(spark, str(tmp_path))
     assert by_id(table.winners(), "record_id") == [1] and table.losers().isEmpty()
-    assert table.merge("second", second)
+    assert table.merge(second)
     assert (by_id(table.winners(), "records_seen"), by_id(table.losers(), "record_id")) == ([2], [1])
 
 
