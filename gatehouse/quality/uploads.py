@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.lookup import attach
-from gatehouse.runtime.scratch import stage
 from gatehouse.schema import FAIL_REASON, SALE_COLUMNS
-from gatehouse.sources.uploads import content_digest, inspect_files, missing_columns, with_header
+from gatehouse.sources.uploads import missing_columns, parse_uploads, with_header
 
 
 def preflight(uploads: DataFrame) -> DataFrame:
     """Per file: its faults, whether it can be loaded, and the first file with the same content if it is a copy."""
-    files = stage(uploads.select("file_id", content_digest().alias("digest")))
+    parsed = parse_uploads(uploads)
+    files = parsed.files.select("file_id", "digest")
     contents = files.groupBy("digest").agg(F.min("file_id").alias("copy_of"), F.count("*").alias("files"))
     repeated = attach(files, contents.where(F.col("files") > 1), ["digest"], "inner")
     copies = repeated.where(F.col("file_id") != F.col("copy_of")).select("file_id", "copy_of")
-    findings = inspect_files(uploads).rows.withColumn("loadable", F.col(FAIL_REASON).isNull()).drop(FAIL_REASON)
+    findings = parsed.inspection().rows.withColumn("loadable", F.col(FAIL_REASON).isNull()).drop(FAIL_REASON)
     return findings.join(copies, "file_id", "left")
 
 

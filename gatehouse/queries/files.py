@@ -14,16 +14,16 @@ from gatehouse.schema import CLEANED_COLUMNS, PRICE, SALE_COLUMNS
 from gatehouse.sources.csv_files import write_csv
 from gatehouse.sources.layers import OutputFolder, read_layer
 from gatehouse.sources.tables import load_policy, load_records, load_uploads
-from gatehouse.sources.uploads import KNOWN_COLUMNS, combine_files, discover_columns, read_uploads, reject_faulty_files
+from gatehouse.sources.uploads import KNOWN_COLUMNS, parse_uploads
 
 RECORD_ORDER = (*PUBLICATION_ORDER, "record_id")
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploaded files as one table of text. Those longer than their header are quarantined."""
-    verdict = read_uploads(load_uploads(spark, data_dir, spread=True))
-    write_csv(verdict.rejected, new_folder(spark, "failed_uploads"))
-    return verdict.passed.select("file_id", *KNOWN_COLUMNS)
+    parsed = parse_uploads(load_uploads(spark, data_dir))
+    write_csv(parsed.long_records, new_folder(spark, "failed_uploads"))
+    return parsed.records.select("file_id", *KNOWN_COLUMNS)
 
 
 def upload_preflight_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ def clean_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the columns beyond the usual ones, ``remarks`` is returned.
     """
     policy = load_policy(spark, data_dir)
-    files = reject_faulty_files(load_uploads(spark, data_dir, spread=True)).passed
-    cleaning = clean_text_first(stage(combine_files(files, policy, discover_columns(files))), policy)
+    parsed = parse_uploads(load_uploads(spark, data_dir))
+    loadable = stage(parsed.inspection().passed.select("file_id"))
+    cleaning = clean_text_first(parsed.sales_with_all_columns(loadable, policy, ["remarks"]), policy)
     write_cleaning(cleaning, OutputFolder(spark, new_folder(spark, "run")))
     remarks = F.col("remarks") if "remarks" in cleaning.cleaned.columns else F.lit(None).cast("string")
     return cleaning.cleaned.select(*CLEANED_COLUMNS, remarks.alias("remarks"))

@@ -1,33 +1,126 @@
 """Uploaded CSV files, held one per row in ``content``, each under a header of its own.
 
-Spark's CSV reader would match the files' columns by position. Here a file is split
-into records where it is read, and their fields are found by name in its own
-header, so any number of layouts is read at once. Only the records of very large
-files are shuffled, so that one task does not have to parse them all.
+Spark's CSV reader would match the files' columns by position. Here a file is cut into batches of records where it is
+read, the batches are dealt out to all tasks, and their fields are found by name in the file's own header, so any
+number of layouts is read at once. The contents are scanned and parsed once, and every answer comes from that result.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.csv_text import csv_fields, csv_records, first_csv_record
-from gatehouse.functions.months import is_malformed_month, parse_month
+from gatehouse.functions.months import is_malformed_month, try_parse_month
 from gatehouse.functions.rules import broken_rules, in_period
 from gatehouse.functions.text import null_if_marker
 from gatehouse.operators.columns import computed_once
-from gatehouse.operators.lookup import Lookup
+from gatehouse.operators.lookup import attach
+from gatehouse.operators.skew import shuffle_partitions
 from gatehouse.operators.verdict import Verdict
 from gatehouse.policy import DEFAULT_POLICY, Policy
-from gatehouse.schema import FAIL_REASON, INTAKE_COLUMNS, LEASE_COLUMNS, SALE_COLUMNS
+from gatehouse.runtime.scratch import stage
+from gatehouse.schema import FAIL_REASON, INTAKE_COLUMNS, LEASE_COLUMNS, OTHER_COLUMNS, SALE_COLUMNS
 
 KNOWN_COLUMNS = (*SALE_COLUMNS, "remaining_lease")
 TOO_MANY_FIELDS = "too_many_fields"
-LARGE_FILE_BYTES = 512 * 1024
 
-# The most columns that Spark's CSV reader accepts by default.
-MAX_COLUMNS = 20_480
+RECORDS_PER_BATCH = 256
+# The unknown names that most files use become columns. Any others stay together in one column of pairs.
+OWN_COLUMNS = 200
+
+_KIND = "kind"
+_FILE, _RECORD, _LONG_RECORD = "file", "record", "long"
+
+
+@dataclass(frozen=True)
+class ParsedUploads:
+    """The files and their records, as :func:`parse_uploads` stored them.
+
+    Attributes:
+        files: ``file_id``, the names in ``header``, a ``digest`` of the content, and if kept the whole ``upload``.
+        records: ``file_id``, the ``surplus`` of fields over the header, the known columns, and the other fields as
+            pairs of ``name`` and ``value``, sorted by name. Fields that are absent or marked as missing are null.
+        long_records: Those with more fields than their header, each with its whole text in ``raw_record``.
+    """
+
+    files: DataFrame
+    records: DataFrame
+    long_records: DataFrame
+
+    def inspection(self) -> Verdict:
+        """Per ``file_id``: its counts of records and faults, and the sale columns it lacks.
+
+        A file is rejected if it lacks a sale column, has a record longer than its header or has a malformed month.
+        """
+        long = self.long_records.select("file_id", F.lit(1), F.lit(None))
+        faults = self.records.select("file_id", "surplus", "month").union(long).groupBy("file_id").agg(
+            F.count("*").alias("record_count"),
+            F.count_if(F.col("surplus") < 0).alias("short_records"),
+            F.count_if(F.col("surplus") > 0).alias("long_records"),
+            F.count_if(is_malformed_month("month")).alias("malformed_months"),
+        )
+        headers = self.files.select("file_id", missing_columns(F.col("header")).alias("missing_columns"))
+        rules = {
+            "missing_columns": F.size("missing_columns") == 0,
+            "long_records": F.col("long_records") == 0,
+            "malformed_months": F.col("malformed_months") == 0,
+        }
+        return Verdict(faults.join(headers, "file_id", "right").fillna(0).withColumn(FAIL_REASON, broken_rules(rules)))
+
+    def sales(self, file_ids: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+        """The period's sales in the given files, in the form of the combined layer, with their other fields."""
+        chosen = attach(self.records, file_ids.select("file_id"), ["file_id"], "semi").drop("file_id", "surplus")
+        return computed_once(chosen, month=try_parse_month("month")).where(in_period(policy))
+
+    def sales_with_all_columns(
+        self, file_ids: DataFrame, policy: Policy = DEFAULT_POLICY, preferred: Sequence[str] = ()
+    ) -> DataFrame:
+        """:meth:`sales` with a column for each further name in those files' headers, ``preferred`` names first.
+
+        Names are kept where Spark allows it. One that differs from another only in case, or that the gates use for
+        themselves, gets a number appended. Names beyond ``OWN_COLUMNS`` keep their values in ``other_columns``.
+        """
+        names = self.files.join(file_ids, "file_id", "semi").select(F.explode(_unknown(F.col("header"))).alias("name"))
+        ranked = names.groupBy("name").count().orderBy(~F.col("name").isin(*preferred), F.desc("count"), "name")
+        names = [name for name, _ in ranked.take(OWN_COLUMNS + 1)]
+        own = sorted(names[:OWN_COLUMNS], key=lambda name: (name != name.lower(), name))
+
+        taken = {*KNOWN_COLUMNS, *LEASE_COLUMNS, *INTAKE_COLUMNS, FAIL_REASON, OTHER_COLUMNS}
+        columns = []
+        for name in own:
+            spelling = next(option for option in _spellings(name) if option.lower() not in taken)
+            taken.add(spelling.lower())
+            columns.append(F.map_from_entries(OTHER_COLUMNS)[F.lit(name)].alias(spelling))
+        if len(names) > OWN_COLUMNS:
+            columns.append(F.filter(OTHER_COLUMNS, lambda pair: ~pair["name"].isin(*own)).alias(OTHER_COLUMNS))
+        return self.sales(file_ids, policy).select(*KNOWN_COLUMNS, *columns)
+
+
+def parse_uploads(uploads: DataFrame, keep_uploads: bool = False) -> ParsedUploads:
+    """Scan the files once, and store their headers, digests and parsed records in sections of their own."""
+    split = computed_once(uploads, records=csv_records("content"))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(RECORDS_PER_BATCH))
+    upload = F.when(F.lit(keep_uploads), F.struct(*uploads.columns))
+    file = F.struct(F.sha2("content", 256).alias("digest"), upload.alias("upload"))
+
+    def batch(start: Column) -> Column:
+        records = F.slice("records", start, RECORDS_PER_BATCH).alias("records")
+        return F.struct(start.alias("start"), F.get("records", 0).alias("header"), records, F.when(start == 2, file))
+
+    batches = split.select("file_id", F.inline(F.transform(starts, batch)).alias("start", "header", "records", "file"))
+    parsed = stage(_parse(batches.repartition(shuffle_partitions(uploads), "file_id", "start")), section=_KIND)
+
+    def section(kind: str, *names: str | Column) -> DataFrame:
+        return parsed.where(F.col(_KIND) == kind).select("file_id", *names)
+
+    return ParsedUploads(
+        section(_FILE, "header", "file.*"),
+        section(_RECORD, "surplus", *KNOWN_COLUMNS, OTHER_COLUMNS),
+        section(_LONG_RECORD, *KNOWN_COLUMNS, "raw_record", F.lit(TOO_MANY_FIELDS).alias(FAIL_REASON)),
+    )
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -41,81 +134,43 @@ def missing_columns(header: Column) -> Column:
     return F.array_except(F.lit(sorted(SALE_COLUMNS)), header)
 
 
-def content_digest() -> Column:
-    """Stands for a file's content when copies are looked for, so that the content itself is never shuffled."""
-    return F.sha2("content", 256)
-
-
-def read_uploads(uploads: DataFrame, names: Sequence[str] = KNOWN_COLUMNS) -> Verdict:
-    """One row per record: ``file_id`` and the named fields as text, null where absent or marked as missing.
+def _parse(batches: DataFrame) -> DataFrame:
+    """A row for each record, and before those of a file's first batch one for the file, which has no record."""
 
-    A record with more fields than its header is rejected, and keeps its whole text in ``raw_record``.
-    """
-    raw_record = F.when(F.size("fields") > F.col("width"), F.col("record")).alias("raw_record")
-    records = _records(uploads, names).select("file_id", *_fields(names), raw_record)
-    return Verdict.rejecting(records, F.col("raw_record").isNotNull(), TOO_MANY_FIELDS)
+    def position(name: str | Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
 
+    def located(name: Column) -> Column:
+        return F.struct(name.alias("key"), position(name).alias("at"))
 
-def inspect_files(uploads: DataFrame) -> Verdict:
-    """Per ``file_id``: its counts of records and faults, and the sale columns it lacks.
+    def field(place: Column) -> Column:
+        return null_if_marker(F.get("fields", place))
 
-    A file is rejected if it lacks a sale column, has a record longer than its header or has a malformed month.
-    """
-    surplus = F.size("fields") - F.col("width")
-    (month,) = _fields(["month"])
-    faults = (
-        _records(uploads, ["month"])
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(surplus < 0).alias("short_records"),
-            F.count_if(surplus > 0).alias("long_records"),
-            F.count_if((surplus <= 0) & is_malformed_month(month)).alias("malformed_months"),
-        )
+    batches = computed_once(batches, header=F.coalesce(csv_fields("header"), F.array()))
+    batches = batches.withColumns(
+        {
+            "known": F.array(*map(position, KNOWN_COLUMNS)),
+            "others": F.transform(_unknown(F.col("header")), located),
+            "records": F.when(F.col("file").isNull(), F.col("records")).otherwise(F.array_prepend("records", None)),
+        }
+    )
+    records = computed_once(batches.withColumn("record", F.explode("records")), fields=csv_fields("record"))
+    is_file, surplus = F.col("record").isNull(), F.size("fields") - F.size("header")
+    pairs = F.transform("others", lambda other: F.struct(other.key.alias("name"), field(other.at).alias("value")))
+    return records.select(
+        "file_id",
+        *(F.when(is_file, F.col(name)).alias(name) for name in ("header", "file")),
+        surplus.alias("surplus"),
+        *(field(F.col("known")[number]).alias(name) for number, name in enumerate(KNOWN_COLUMNS)),
+        F.filter(pairs, lambda pair: pair.value.isNotNull()).alias(OTHER_COLUMNS),
+        F.when(surplus > 0, F.col("record")).alias("raw_record"),
+        F.when(is_file, _FILE).when(surplus > 0, _LONG_RECORD).otherwise(_RECORD).alias(_KIND),
     )
-    headers = with_header(uploads).select("file_id", missing_columns(F.col("header")).alias("missing_columns"))
-    rules = {
-        "missing_columns": F.size("missing_columns") == 0,
-        "long_records": F.col("long_records") == 0,
-        "malformed_months": F.col("malformed_months") == 0,
-    }
-    return Verdict(faults.join(headers, "file_id", "right").fillna(0).withColumn(FAIL_REASON, broken_rules(rules)))
-
-
-def reject_faulty_files(uploads: DataFrame) -> Verdict:
-    """The verdict of :func:`inspect_files` on the files themselves, content and all."""
-    faulty = Lookup(inspect_files(uploads).rejected.select("file_id", FAIL_REASON), ["file_id"])
-    return Verdict(faulty.attach(uploads))
-
-
-def combine_files(
-    loadable: DataFrame, policy: Policy = DEFAULT_POLICY, columns: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The period's sales in files that passed :func:`reject_faulty_files`, in the form of the combined layer.
-
-    ``columns`` maps header names to column names; by default only the known columns are read.
-    """
-    columns = columns or {name: name for name in KNOWN_COLUMNS}
-    sales = _records(loadable, list(columns)).select(*_fields(columns.values()))
-    return computed_once(sales, month=parse_month("month")).where(in_period(policy))
-
 
-def discover_columns(uploads: DataFrame) -> dict[str, str]:
-    """A column name for the known columns and for every other name in the files' headers.
 
-    Names are kept where Spark allows it. One that differs from another only in case, or that the
-    gates use for themselves, gets a number appended.
-    """
-    found = with_header(uploads).select(F.explode("header").alias("name")).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
-    columns = {name: name for name in KNOWN_COLUMNS}
-    taken = {*columns, *LEASE_COLUMNS, *INTAKE_COLUMNS, FAIL_REASON}
-    for name in sorted({row.name for row in found} - set(columns), key=lambda name: (name != name.lower(), name)):
-        free = (option for option in _spellings(name) if option.lower() not in taken)
-        columns[name] = name if name in LEASE_COLUMNS else next(free)
-        taken.add(columns[name].lower())
-    return columns
+def _unknown(header: Column) -> Column:
+    """The header's further names, sorted. A lease that a file states is recomputed, so it is not among them."""
+    return F.sort_array(F.array_except(header, F.lit([*SALE_COLUMNS, *LEASE_COLUMNS])))
 
 
 def _spellings(name: str) -> Iterable[str]:
@@ -123,25 +178,3 @@ def _spellings(name: str) -> Iterable[str]:
     stem = f"column{name}" if not name or name.startswith("__") else name
     yield stem
     yield from (f"{stem}_{number}" for number in count(2))
-
-
-def _records(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each ``record`` after a header, with its ``fields``, the header's ``width`` and the ``positions`` of ``names``.
-
-    Names are looked up once per file. The position of one that the header lacks is -1.
-    """
-    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
-
-    def split(files: DataFrame) -> DataFrame:
-        located = with_header(files).withColumns({"width": F.size("header"), "positions": positions})
-        lines = F.posexplode(csv_records("content")).alias("number", "record")
-        return located.select("file_id", "width", "positions", lines).where(F.col("number") > 0)
-
-    large = F.octet_length("content") > LARGE_FILE_BYTES
-    records = split(uploads.where(~large)).union(split(uploads.where(large)).repartition("file_id", "number"))
-    return computed_once(records, fields=csv_fields("record"))
-
-
-def _fields(names: Iterable[str]) -> list[Column]:
-    """The fields that :func:`_records` located, under these column names."""
-    return [null_if_marker(F.get("fields", F.col("positions")[i])).alias(name) for i, name in enumerate(names)]

@@ -5,13 +5,19 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+# A micro-batch takes about this much of the inbox for each of the cluster's cores.
+BATCH_BYTES_PER_CORE = 256 * 1024**2
+
 
 def backfill(deliveries: Iterable[DataFrame], inbox: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Put each delivery into the ``inbox`` folder and run ``job`` on that folder until it has caught up.
 
-    The job stops after every delivery and resumes from its checkpoint, as it would under a scheduler.
+    The job stops after every delivery and resumes from its checkpoint, as it would under a scheduler. A large
+    delivery takes several micro-batches.
     """
     for delivery in deliveries:
         delivery.write.parquet(inbox, mode="append")
-        arrivals = delivery.sparkSession.readStream.schema(delivery.schema).parquet(inbox)
+        spark = delivery.sparkSession
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        arrivals = spark.readStream.schema(delivery.schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
         job(arrivals).trigger(availableNow=True).start().awaitTermination()

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gatehouse.operators.lookup import Lookup
 from gatehouse.policy import DEFAULT_POLICY, Policy
+from gatehouse.runtime.scratch import stage
+from gatehouse.schema import FAIL_REASON, OTHER_COLUMNS
 from gatehouse.sources.layers import COMBINED
-from gatehouse.sources.store import Store
-from gatehouse.sources.uploads import combine_files, content_digest, reject_faulty_files
+from gatehouse.sources.store import Change, Store
+from gatehouse.sources.uploads import parse_uploads
 from gatehouse.streaming.sinks import stepwise
 
 SET_ASIDE = "set_aside"
@@ -19,18 +20,26 @@ def load_arriving_files(uploads: DataFrame, root: str, policy: Policy = DEFAULT_
     """Append the sales of each new, loadable file to the combined layer, and set faulty files aside with a reason.
 
     A content is loaded once however often and however late it is sent again. Copies are recognised by a stored
-    list of digests, which is updated in the same step as the layer.
+    list of digests, in sections by their first digit, which is updated in the same step as the layer.
     """
 
     def load(batch: DataFrame, store: Store, label: str) -> None:
-        contents = batch.groupBy(content_digest().alias("digest")).agg(F.min("file_id").alias("file_id"))
-        if store.folders(SEEN_CONTENTS):
-            contents = contents.join(store.read(SEEN_CONTENTS), "digest", "anti")
-        unseen = Lookup(contents, ["file_id"])
-
-        verdict = reject_faulty_files(batch)
-        sales = combine_files(unseen.attach(verdict.passed, "semi"), policy)
-        store.commit(label, add={COMBINED: sales, SET_ASIDE: verdict.rejected, SEEN_CONTENTS: unseen.table})
+        parsed = parse_uploads(batch, keep_uploads=True)
+        inspection = parsed.inspection().staged()
+        loadable = parsed.files.join(inspection.passed, "file_id", "semi")
+        unseen = loadable.groupBy("digest").agg(F.min("file_id").alias("file_id"))
+        section = F.substring("digest", 1, 1)
+        if store.holds(SEEN_CONTENTS):
+            touched = [digit for (digit,) in parsed.files.select(section).distinct().collect()]
+            unseen = unseen.join(store.read(SEEN_CONTENTS, touched), "digest", "anti")
+        unseen = stage(unseen)
+
+        changes = {
+            COMBINED: Change(parsed.sales(unseen, policy).drop(OTHER_COLUMNS)),
+            SET_ASIDE: Change(parsed.files.join(inspection.rejected, "file_id").select("upload.*", FAIL_REASON)),
+            SEEN_CONTENTS: Change(unseen, section),
+        }
+        store.commit(label, changes)
 
     return stepwise(uploads, root, load)
 

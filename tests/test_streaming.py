@@ -9,6 +9,7 @@ from gatehouse.operators.columns import stack
 from gatehouse.runtime.actions import small_table
 from gatehouse.runtime.files import Location
 from gatehouse.schema import SALE_COLUMNS
+from gatehouse.sources.store import Store
 from gatehouse.sources.tables import load_policy, load_records, load_uploads
 from gatehouse.streaming import aggregates
 from gatehouse.streaming.alerts import price_baseline, raise_price_alerts, read_price_alerts
@@ -67,6 +68,14 @@ def test_alerts_are_raised_once_across_restarts(spark, tmp_path):
     assert_same_rows(alerts, [(1, "floor", 3e5), (2, "low", 3e5), (5, "high", 3e5), (7, "floor", None)])
 
 
+def test_a_large_delivery_is_taken_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gatehouse.streaming.backfill.BATCH_BYTES_PER_CORE", 1)
+    three_files = records(spark, [{}] * 30).repartition(3)
+    backfill([three_files], f"{tmp_path}/inbox", partial(route_through_gates, root=str(tmp_path)))
+    assert Store(spark, str(tmp_path)).step_count == 3
+    assert read_routed(spark, str(tmp_path))[0].count() == 30
+
+
 def test_faulty_files_are_set_aside_whole_with_their_reasons(spark, tmp_path):
     header = ",".join(SALE_COLUMNS)
     contents = [f"{header}\n2012-01", f"{header}\n2012-01\nJanuary", "month\n2012-01,BEDOK", f"{header}\n2012-01"]

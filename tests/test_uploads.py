@@ -16,9 +16,13 @@ from gatehouse.queries import files, streams
 from gatehouse.runtime.actions import small_table
 from gatehouse.schema import CLEANED_COLUMNS, SALE_COLUMNS
 from gatehouse.sources.layers import OutputFolder
-from gatehouse.sources.tables import load_policy
-from gatehouse.sources.uploads import KNOWN_COLUMNS, LARGE_FILE_BYTES, combine_files, discover_columns, read_uploads
-from tests.support import assert_same_rows, read_rows
+from gatehouse.sources.tables import load_policy, load_uploads
+from gatehouse.sources.uploads import KNOWN_COLUMNS, parse_uploads
+from gatehouse.streaming.backfill import backfill
+from gatehouse.streaming.uploads import load_arriving_files
+from tests.support import assert_same_rows, read_rows, stored
+
+SALE_RECORD = "2012-01,BEDOK,3 ROOM,19,STREET 1,01 TO 03,67,Improved,1979,230000"
 
 
 @dataclass
@@ -124,27 +128,63 @@ def test_clean_with_extra_columns(spark, data_dir, uploads):
     assert_same_rows(files.clean_with_extra_columns(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "query", [files.read_csv_uploads, files.upload_preflight_check, files.clean_with_extra_columns, "stream"]
+)
+def test_each_content_is_read_once(spark, awkward_dir, tmp_path, monkeypatch, query):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(content):
+        reads.add(1)
+        return content
+
+    def watched(rows):
+        return rows.withColumn("content", counted("content"))
+
+    table = load_uploads(spark, awkward_dir)
+    if query == "stream":
+        backfill([table], f"{tmp_path}/inbox", lambda arrivals: load_arriving_files(watched(arrivals), str(tmp_path)))
+    else:
+        monkeypatch.setattr(files, "load_uploads", lambda *_: watched(table))
+        query(spark, awkward_dir).collect()
+    assert reads.value == table.count()
+
+
+def parsed(spark, *contents):
+    return parse_uploads(small_table(spark, enumerate(contents), "file_id long, content string"))
+
+
 def test_long_records_are_quarantined_whole(spark):
-    uploads = small_table(spark, [(7, "town,block\nA,1\nB,2,3\nC")], "file_id long, content string")
-    verdict = read_uploads(uploads, ["block", "town"])
-    assert_same_rows(verdict.passed, [(7, "1", "A", None), (7, None, "C", None)])
-    assert_same_rows(verdict.rejected, [(7, "2", "B", "B,2,3", "too_many_fields")])
+    result = parsed(spark, "town,block\nA,1\nB,2,3\nC")
+    assert_same_rows(result.records.select("file_id", "block", "town"), [(0, "1", "A"), (0, None, "C")])
+    rejects = result.long_records.select("file_id", "block", "town", "raw_record", "fail_reason")
+    assert_same_rows(rejects, [(0, "2", "B", "B,2,3", "too_many_fields")])
 
 
 def test_a_large_file_is_parsed_by_many_tasks(spark, as_if_large):
-    blocks = [f"{number},\n{number}" for number in range(LARGE_FILE_BYTES // 10)]
+    blocks = [f"{number},\n{number}" for number in range(52_000)]
     content = "\n".join(["block", *(f'"{block}"' for block in blocks)])
-    uploads = small_table(spark, [(1, content), (2, "block\n7")], "file_id long, content string")
-    parsed = read_uploads(uploads, ["block"]).passed.select("block", F.spark_partition_id().alias("task")).toPandas()
-    assert sorted(parsed.block) == sorted([*blocks, "7"])
-    assert parsed.task.value_counts(normalize=True).max() < 0.2
+    rows = parsed(spark, content, "block\n7").records.select("block", F.input_file_name().alias("task")).toPandas()
+    assert sorted(rows.block) == sorted([*blocks, "7"])
+    assert rows.task.value_counts(normalize=True).max() < 0.2
+
+
+def test_a_very_wide_file_keeps_all_its_fields(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gatehouse.sources.uploads.OWN_COLUMNS", 2)
+    names = [f"note {number:05d}" for number in range(21_000)]
+    lines = [",".join([*SALE_COLUMNS, "remarks", *names]), *(f"{SALE_RECORD},r{',' * len(names)}{x}" for x in "aAz")]
+    result = parsed(spark, "\n".join(lines))
+    sales = result.sales_with_all_columns(result.files.select("file_id"), preferred=["remarks"])
+    assert write_cleaning(clean_text_first(sales), OutputFolder(spark, str(tmp_path)))["failed_duplicates"] == 1
+    cleaned = [(sale["remarks"], sale["other_columns"]) for sale in stored(tmp_path / "cleaned")]
+    assert sorted(cleaned) == [("R", '{"note 20999":"A"}'), ("R", '{"note 20999":"Z"}')]
 
 
 def test_unknown_columns_reach_every_output_and_join_the_key(spark, tmp_path):
-    sale = "2012-01,BEDOK,3 ROOM,19,STREET 1,01 TO 03,67,Improved,1979,230000"
-    lines = [",".join([*SALE_COLUMNS, "Remarks,remarks,agent.id,fail_reason"]), *(f"{sale},{x},b,c,d" for x in "aAz")]
-    uploads = small_table(spark, [(1, "\n".join(lines))], "file_id long, content string")
-    cleaning = clean_text_first(combine_files(uploads, columns=discover_columns(uploads)))
+    header = ",".join([*SALE_COLUMNS, "Remarks,remarks,agent.id,fail_reason"])
+    result = parsed(spark, "\n".join([header, *(f"{SALE_RECORD},{x},b,c,d" for x in "aAz")]))
+    cleaning = clean_text_first(result.sales_with_all_columns(result.files.select("file_id")))
     folder = OutputFolder(spark, str(tmp_path))
 
     written = write_cleaning(cleaning, folder)
