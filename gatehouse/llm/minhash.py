@@ -24,8 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import GOLDEN, changes, chunked, per_text, rows_of, scrambled
-from gatehouse.llm.columns import packed, unpacked, utf8
+from gatehouse.llm.columns import packed, row_key, unpacked, utf8
+from gatehouse.llm.salting import with_group_figures
 from gatehouse.llm.star_components import smallest_reachable
+from gatehouse.operators.lookup import attach
 from gatehouse.operators.skew import shuffle_partitions
 from gatehouse.runtime.scratch import stage, staged_result
 
@@ -69,7 +71,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     output row.
     """
     labels = staged_result(docs.sparkSession, lambda: _labels(docs, settings))
-    rows = packed(docs, key=F.xxhash64("doc_id", "text"), node=F.col("doc_id").cast("long"))
+    rows = packed(docs, key=row_key(), node=F.col("doc_id").cast("long"))
     rows = rows.join(labels, [rows.key == labels.key, rows.node.eqNullSafe(labels.doc_id)])
     rows = rows.withColumn("kept", F.col("node").eqNullSafe(F.col("component_id")))
     return unpacked(rows, "n_shingles", "component_id", "kept")
@@ -80,26 +82,27 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     labels = staged_result(docs.sparkSession, lambda: _labels(docs, settings))
     dropped = labels.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     kept = packed(docs, doc_id=F.col("doc_id")).where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "anti")
-    first = kept.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))))
-    return unpacked(first.where(F.col("place") == 1)).union(docs.where(F.col("doc_id").isNull()))
+    versions = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))
+    first = kept.withColumn("place", F.row_number().over(versions)).where(F.col("place") == 1)
+    return unpacked(first).union(docs.where(F.col("doc_id").isNull()))
 
 
 def _labels(docs: DataFrame, settings: MinHash) -> DataFrame:
     """One row per distinct id and text: its ``key``, ``doc_id``, ``n_shingles`` and ``component_id``."""
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), utf8("text").alias("text"))
     sketches = stage(texts.select("key", "doc_id", F.inline(F.array(_sketch(F.col("text"), settings)))))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    linkable = linkable.join(firsts.where(F.col("first") < F.col("last")), "digest", "left")
-    is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
+    copies = stage(_followers(linkable.select("digest", "doc_id"), "digest"))
 
-    candidates = stage(_candidates(linkable.where(~is_copy)))
+    originals = linkable.join(copies, ["doc_id", "digest"], "anti")
+    members = originals.select(F.explode("bands").alias("bucket"), "doc_id")
+    candidates = stage(_followers(members, "bucket").select("hub", "doc_id").distinct())
     involved = candidates.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct()
     signatures = sketches.join(involved, "doc_id").select("doc_id", "key", "n_shingles", "signature").distinct()
     suspects = stage(texts.join(signatures, ["doc_id", "key"]))
 
-    copies = linkable.where(is_copy).select("doc_id", "first")
-    stars = smallest_reachable(_confirmed_links(_hub_tiles(candidates), suspects, settings).union(copies))
+    hub_links = _confirmed_links(_hub_tiles(candidates), suspects, settings)
+    stars = smallest_reachable(hub_links.union(copies.select("doc_id", "hub")))
     remaining = _confirmed_links(_remaining_tiles(candidates, suspects, stars), suspects, settings)
     components = smallest_reachable(stars.union(remaining)).toDF("doc_id", "component_id")
     labelled = sketches.select("key", "doc_id", "n_shingles").distinct().join(components, "doc_id", "left")
@@ -137,18 +140,17 @@ def _sketch(text: Column, settings: MinHash) -> Column:
     return per_text(describe, "n_shingles long, digest binary, bands array<long>, signature binary")(text)
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with every other ``hub`` of its buckets, once."""
-    members = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = members.join(hubs.where(F.col("hub") < F.col("last")), "bucket")
-    return shared.where(F.col("doc_id") != F.col("hub")).select("hub", "doc_id").distinct()
+def _followers(members: DataFrame, key: str) -> DataFrame:
+    """The members of each group but the one with the smallest ``doc_id``, which they get as ``hub``."""
+    ends = F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
+    grouped = with_group_figures(members, key, "doc_id", *ends, having=F.col("hub") < F.col("last"))
+    return grouped.where(F.col("doc_id") != F.col("hub")).drop("last")
 
 
 def _hub_tiles(candidates: DataFrame) -> DataFrame:
     """Tiles that hold one hub, with a share of its candidates to stream past it."""
     salted = candidates.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(candidates))))
-    tile = F.struct("hub", F.lit(0), "salt")
+    tile = F.struct("hub", "salt")
     held = _placed(salted.select("hub", "salt").distinct(), tile, "hub", "hub", streamed=False)
     return held.union(_placed(salted, tile, "doc_id", "doc_id", streamed=True))
 
@@ -157,27 +159,27 @@ def _remaining_tiles(candidates: DataFrame, suspects: DataFrame, stars: DataFram
     """Tiles that hold a block of a hub's candidates outside their largest component, and stream a block of all."""
     sizes = suspects.groupBy("doc_id").agg(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("size"))
     nodes = sizes.join(stars.toDF("doc_id", "root"), "doc_id", "left")
-    members = candidates.join(nodes.select("doc_id", "size", F.coalesce("root", "doc_id").alias("component")), "doc_id")
+    nodes = nodes.select("doc_id", "size", F.coalesce("root", "doc_id").alias("component"))
+    members = stage(candidates.join(nodes, "doc_id"))
     shapes = members.groupBy("hub", "component").agg(F.sum("size").alias("size")).groupBy("hub").agg(
         F.max(F.struct("size", "component")).component.alias("largest"),
         F.ceil((F.sum("size") - F.max("size")) / TILE_SHINGLES).alias("rows"),
         F.ceil(F.sum("size") / (TILE_SHINGLES * STREAMED_PER_HELD)).alias("columns"),
     )
-    members = members.join(shapes.where(F.col("rows") > 0), "hub")
+    members = attach(members, shapes.where(F.col("rows") > 0), ["hub"], "inner")
     is_outside = F.col("component") != F.col("largest")
     row, column = (F.pmod(F.xxhash64("doc_id", F.lit(side)), F.col(side)) for side in ("rows", "columns"))
 
-    def places(streamed: bool, count: Column, tile) -> Column:
-        numbers = F.sequence(F.lit(0), count - 1)
-        return F.transform(numbers, lambda n: F.struct(F.array(*tile(n)).alias("at"), F.lit(streamed).alias("streamed")))
+    across = F.explode(F.sequence(F.lit(0), F.col("columns") - 1))
+    # Two outsiders need to meet only once, in the earlier of their rows.
+    down = F.explode(F.sequence(F.lit(0), F.when(is_outside, row).otherwise(F.col("rows") - 1)))
+    held = members.where(is_outside).withColumn("row", row).withColumn("column", across)
+    passing = members.withColumn("row", down).withColumn("column", column)
+    placement = (F.struct("hub", "row", "column"), "doc_id", "component")
+    return _placed(held, *placement, streamed=False).union(_placed(passing, *placement, streamed=True))
 
-    held = F.when(is_outside, places(False, F.col("columns"), lambda number: (row, number))).otherwise(F.array())
-    streamed = places(True, F.when(is_outside, row + 1).otherwise(F.col("rows")), lambda number: (number, column))
-    members = members.select("hub", "doc_id", "component", F.inline(F.concat(held, streamed)))
-    return _placed(members, F.struct("hub", "at"), "doc_id", "component", F.col("streamed"))
 
-
-def _placed(rows: DataFrame, tile: Column, doc_id: str, component: str, streamed: bool | Column) -> DataFrame:
+def _placed(rows: DataFrame, tile: Column, doc_id: str, component: str, streamed: bool) -> DataFrame:
     return rows.select(tile, F.lit(streamed), doc_id, component).toDF("tile", "streamed", "doc_id", "component")
 
 

@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star (Kiveris et al., SoCC 2014).
 
 A link is a row of a larger id ``high`` and a smaller id ``low``. Both steps keep the components and never add links.
-A node's smallest neighbour is found by partial aggregation and joined back, and adaptive execution splits the join of
-a hub, so no task gathers a neighbourhood.
+A node's smallest neighbour is found by partial aggregation and joined back in pieces, so no task gathers the
+neighbourhood of a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.llm.salting import with_group_figures
 from gatehouse.runtime.scratch import stage
 
 
@@ -25,19 +26,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest of itself and its neighbours."""
-    handed = graph.join(_smallest_neighbours(graph).withColumnRenamed("high", "low"), "low", "left")
-    return handed.select("high", F.coalesce("smallest", "low").alias("low"))
+    both_ways = graph.toDF("node", "neighbour").union(graph.select("low", "high"))
+    handed = _with_smallest_neighbour(both_ways).where(F.col("neighbour") > F.col("node"))
+    return handed.select(F.col("neighbour").alias("high"), F.least("smallest", "node").alias("low"))
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    node = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    linked = graph.join(_smallest_neighbours(graph), "high")
-    return linked.select(node.alias("high"), F.col("smallest").alias("low")).distinct()
+    high = F.when(F.col("neighbour") == F.col("smallest"), F.col("node")).otherwise(F.col("neighbour"))
+    linked = _with_smallest_neighbour(graph.toDF("node", "neighbour"))
+    return linked.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _smallest_neighbours(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("high").agg(F.min("low").alias("smallest"))
+def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
+    return with_group_figures(links, "node", "neighbour", F.min("neighbour").alias("smallest"))
 
 
 def _is_forest_of_stars(graph: DataFrame) -> bool:
