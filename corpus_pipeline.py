@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder with the tables that
 :mod:`gatehouse.llm.queries` describes. Its result is stored before the next one starts.
+
+All stages read whole texts, pass extra columns through whatever their names, and turn an empty table into an empty
+one. A document with a null or empty text passes the three filters and goes in the mix, where it has no word to give.
+A null source is a source like any other, a null language plays no part, and a row with a null id is never taken for a
+duplicate. Of rows that repeat an id, the first by text stays. The last stage adds, or replaces, ``slot`` and ``shard``.
 """
 
 from functools import partial

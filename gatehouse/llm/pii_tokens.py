@@ -60,7 +60,7 @@ _CUE_LABELS = {cue: label for label, cues in CUES.items() for cue in cues}
 _CAPITAL = "A-ZÀ-ÖØ-ÞĀ-ſΑ-ΩЀ-Я"
 _TOKEN = re.compile(
     rf"\b(?:(?P<capitalised>[{_CAPITAL}][^\W\d_]++(?:-[^\W\d_]++)?\b)"
-    r"|(?P<number>[0-9](?:[ ().-]{0,2}[0-9]){5,}+\b)"
+    r"|(?P<number>[0-9](?:[ ().-]{0,2}[0-9]){5,33}+\b)"
     r"|(?P<code>(?=[A-Za-z_]*+[0-9])\w{6,}))"
 )
 # Read backwards from a token: the gap before it, and up to two words.
