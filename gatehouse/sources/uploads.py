@@ -31,6 +31,9 @@ RECORDS_PER_BATCH = 256
 # The unknown names that most files use become columns. Any others stay together in one column of pairs.
 OWN_COLUMNS = 200
 
+# A lease that a file states is recomputed, so its columns are not carried as further ones.
+_USUAL_NAMES = [*SALE_COLUMNS, *LEASE_COLUMNS]
+
 _KIND = "kind"
 _FILE, _RECORD, _LONG_RECORD = "file", "record", "long"
 
@@ -83,7 +86,8 @@ class ParsedUploads:
         Names are kept where Spark allows it. One that differs from another only in case, or that the gates use for
         themselves, gets a number appended. Names beyond ``OWN_COLUMNS`` keep their values in ``other_columns``.
         """
-        names = self.files.join(file_ids, "file_id", "semi").select(F.explode(_unknown(F.col("header"))).alias("name"))
+        further = F.explode(F.array_except("header", F.lit(_USUAL_NAMES))).alias("name")
+        names = self.files.join(file_ids, "file_id", "semi").select(further)
         ranked = names.groupBy("name").count().orderBy(~F.col("name").isin(*preferred), F.desc("count"), "name")
         names = [name for name, _ in ranked.take(OWN_COLUMNS + 1)]
         own = sorted(names[:OWN_COLUMNS], key=lambda name: (name != name.lower(), name))
@@ -137,20 +141,19 @@ def missing_columns(header: Column) -> Column:
 def _parse(batches: DataFrame) -> DataFrame:
     """A row for each record, and before those of a file's first batch one for the file, which has no record."""
 
-    def position(name: str | Column) -> Column:
-        return F.array_position("header", name).cast("int") - 1
-
-    def located(name: Column) -> Column:
-        return F.struct(name.alias("key"), position(name).alias("at"))
+    def is_further(entry: Column, place: Column) -> Column:
+        repeated = entry.key.eqNullSafe(F.get("by_name", place - 1).key)
+        return ~repeated & ~entry.key.isin(*_USUAL_NAMES)
 
     def field(place: Column) -> Column:
         return null_if_marker(F.get("fields", place))
 
     batches = computed_once(batches, header=F.coalesce(csv_fields("header"), F.array()))
-    batches = batches.withColumns(
+    entries = F.transform("header", lambda name, place: F.struct(name.alias("key"), place.alias("at")))
+    batches = computed_once(batches, by_name=F.sort_array(entries)).withColumns(
         {
-            "known": F.array(*map(position, KNOWN_COLUMNS)),
-            "others": F.transform(_unknown(F.col("header")), located),
+            "known": F.array(*(F.array_position("header", name).cast("int") - 1 for name in KNOWN_COLUMNS)),
+            "others": F.filter("by_name", is_further),
             "records": F.when(F.col("file").isNull(), F.col("records")).otherwise(F.array_prepend("records", None)),
         }
     )
@@ -168,11 +171,6 @@ def _parse(batches: DataFrame) -> DataFrame:
     )
 
 
-def _unknown(header: Column) -> Column:
-    """The header's further names, sorted. A lease that a file states is recomputed, so it is not among them."""
-    return F.sort_array(F.array_except(header, F.lit([*SALE_COLUMNS, *LEASE_COLUMNS])))
-
-
 def _spellings(name: str) -> Iterable[str]:
     """Column names to try. Those that start with two underscores are the library's own."""
     stem = f"column{name}" if not name or name.startswith("__") else name
