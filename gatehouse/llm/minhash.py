@@ -184,7 +184,9 @@ def _placed(rows: DataFrame, tile: Column, doc_id: str, component: str, streamed
 
 
 def _confirmed_links(tiles: DataFrame, suspects: DataFrame, settings: MinHash) -> DataFrame:
-    rows = tiles.join(suspects, "doc_id").select("tile", "streamed", "component", "signature", "text")
+    # Spark sizes tiles by the table they were exploded from and might broadcast them. Hashing also sorts no text.
+    rows = tiles.hint("shuffle_hash").join(suspects, "doc_id")
+    rows = rows.select("tile", "streamed", "component", "signature", "text")
     in_order = rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions("tile", "streamed")
     return in_order.mapInArrow(partial(_link_tiles, settings), "one long, other long")
 
