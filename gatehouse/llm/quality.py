@@ -49,8 +49,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "word_chars", "n_words", 0.5, low_fails=True),
     Rule("symbols", "n_symbols", "n_words", 0.025),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.08),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.08),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
+    Rule("repeated_words", "n_repeat_words", "n_words", 0.1),
     Rule("capitals", "n_capitals", "word_chars", 0.04),
     Rule("letters", "n_letters", "word_chars", 0.05, low_fails=True, high_fails=False),
 )
