@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A table that is staged in a few sections is then written without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # By default each folder of a sectioned store would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # A run has more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
