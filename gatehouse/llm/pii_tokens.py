@@ -48,7 +48,7 @@ EVIDENCE_PRIORS = {
     "phone pattern": {"phone": 14},
     **{f"after {label} cue": {label: CUE_PRIOR} for label in CUES},
 }
-AGREEMENT_PRIORS = {CHAIN: {"none": 3.25, "name": 3.25}, SKIP: dict.fromkeys(LABELS, 8)}
+AGREEMENT_PRIORS = {CHAIN: {"none": 2.5, "name": 5}, SKIP: dict.fromkeys(LABELS, 8)}
 
 FEATURES = {name: number for number, name in enumerate([*SHAPE_PRIORS, *EVIDENCE_PRIORS])}
 
@@ -107,7 +107,7 @@ class TokenGraph:
         self.bounds = [0]
         self.evident: list[str | None] = []
         self._features: list[tuple[int, int, float]] = []
-        self._edges: list[tuple[int, int, int]] = []
+        self._edges: list[tuple[int, int, int, float]] = []
 
     def add(self, text: str, patterns: Sequence[Span]) -> None:
         """Add a document, given its pattern matches."""
@@ -115,21 +115,25 @@ class TokenGraph:
         self.tokens += _tokens(text, patterns)
         self.bounds.append(len(self.tokens))
         self.evident += [None] * (len(self.tokens) - first)
-        mentions, previous = defaultdict(list), None
+        words = set(text.split())
+        mentions, pairs, previous = defaultdict(list), defaultdict(list), None
         for number, token in enumerate(self.tokens[first:], first):
             mentions[token.key].append(number)
             if previous and are_adjacent_words(text, previous, token):
-                self._edges.append((number - 1, number, CHAIN))
-            previous = token
-        words = set(text.split())
+                pairs[previous.key, token.key].append(number)
+            # A common word that merely opens a sentence says nothing about the next one.
+            previous = token if token.inside_sentence or token.key not in words else None
+        for numbers in pairs.values():
+            self._edges += [(number - 1, number, CHAIN, 1 / len(numbers)) for number in numbers]
         for key, numbers in mentions.items():
             self._add_mentions(numbers, key in words and key.isalpha())
 
     def graph(self) -> Graph:
         """What has been added, as arrays."""
         tokens, features, values = np.array(self._features).reshape(-1, 3).T
-        edges = np.array(self._edges, int).reshape(-1, 3)
-        return Graph(len(self.tokens), tokens.astype(int), features.astype(int), values, edges[:, :2], edges[:, 2])
+        edges = np.array(self._edges).reshape(-1, 4)
+        ends, kinds, shares = edges[:, :2].astype(int), edges[:, 2].astype(int), edges[:, 3]
+        return Graph(len(self.tokens), tokens.astype(int), features.astype(int), values, ends, kinds, shares)
 
     def _add_mentions(self, numbers: list[int], is_common_word: bool) -> None:
         """Tie each mention to the first, which takes one edge per mention and not one per pair.
@@ -151,7 +155,7 @@ class TokenGraph:
                 self._features.append((number, FEATURES[f"{token.pattern} pattern"], 1))
                 matched += (token.pattern,)
             if number != numbers[0]:
-                self._edges.append((numbers[0], number, SKIP))
+                self._edges.append((numbers[0], number, SKIP, 1))
             evident = token.pattern if token.pattern in LABELS else token.cue or evident
         if evident:
             for number in numbers:
@@ -160,7 +164,9 @@ class TokenGraph:
 
 def are_adjacent_words(text: str, left: Token, right: Token) -> bool:
     """Whether two capitalised words have just a space between them, as the parts of a name do."""
-    return left.end + 1 == right.start and text[left.end] == " " and left.shape == right.shape == "capitalised"
+    if left.end + 1 != right.start or left.pattern or right.pattern:
+        return False
+    return text[left.end] == " " and left.shape == right.shape == "capitalised"
 
 
 def _tokens(text: str, patterns: Sequence[Span]) -> Iterator[Token]:

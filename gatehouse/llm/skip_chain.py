@@ -18,7 +18,10 @@ DAMPED_FROM = 8
 
 
 class Graph(NamedTuple):
-    """Tokens numbered from 0 to ``size``, their features as a sparse matrix, and their edges."""
+    """Tokens numbered from 0 to ``size``, their features as a sparse matrix, and their edges.
+
+    An edge has its kind's potential to the degree of its share.
+    """
 
     size: int
     tokens: np.ndarray
@@ -26,6 +29,7 @@ class Graph(NamedTuple):
     values: np.ndarray
     ends: np.ndarray
     edge_kinds: np.ndarray
+    edge_shares: np.ndarray
 
 
 class Weights(NamedTuple):
@@ -45,7 +49,7 @@ def infer(graph: Graph, weights: Weights, allowed: np.ndarray | None = None) ->
     if allowed is not None:
         beliefs[~allowed] -= 1000
     senders, receivers = graph.ends.ravel(), graph.ends[:, ::-1].ravel()
-    bonus = np.expm1(weights.agreement)[np.repeat(graph.edge_kinds, 2)]
+    bonus = np.repeat(np.expm1(weights.agreement[graph.edge_kinds] * graph.edge_shares[:, None]), 2, axis=0)
     messages = np.zeros_like(bonus)
 
     active = np.arange(len(senders))
@@ -70,16 +74,19 @@ def fit(graph: Graph, allowed: np.ndarray, prior: Weights, precision: float, ste
     """Raise the likelihood of the ``allowed`` labels, under a Gaussian prior, by adaptive gradient steps.
 
     A token with several allowed labels is latent. The gradient is the difference between the expected features with
-    and without the restriction.
+    and without the restriction. A kind of edge changes alike for all labels that it favours: any lean towards one
+    would add up over the mentions of a frequent word.
     """
     weights = Weights(*(values.copy() for values in prior))
     squares = [np.ones_like(values) for values in prior]
     for _ in range(steps):
         (wanted, wanted_pairs), (expected, expected_pairs) = infer(graph, weights, allowed), infer(graph, weights)
         by_feature = (wanted - expected)[graph.tokens] * graph.values[:, None]
+        by_edge = (wanted_pairs - expected_pairs) * graph.edge_shares[:, None]
+        favoured = prior.agreement > 0
         gradients = (
             _sum_by(graph.features, by_feature, len(prior.unary)),
-            _sum_by(graph.edge_kinds, wanted_pairs - expected_pairs, len(prior.agreement)),
+            _sum_by(graph.edge_kinds, by_edge, len(favoured)).sum(axis=1, keepdims=True, where=favoured) * favoured,
         )
         for values, centre, gradient, square in zip(weights, prior, gradients, squares):
             gradient -= precision * (values - centre)

@@ -73,7 +73,7 @@ def test_message_passing_agrees_with_enumeration(edges, tolerance):
         singles[range(4), labels] += np.exp(score)
         for cell in agreeing:
             pairs[cell] += np.exp(score)
-    graph = skip_chain.Graph(4, np.arange(4), np.arange(4), np.ones(4), np.array(edges), kinds)
+    graph = skip_chain.Graph(4, np.arange(4), np.arange(4), np.ones(4), np.array(edges), kinds, np.ones(len(edges)))
     found = skip_chain.infer(graph, weights)
     assert np.allclose(np.vstack(found), np.vstack([singles, pairs]) / singles[0].sum(), atol=tolerance)
 
@@ -86,6 +86,7 @@ def test_labels_reach_distant_and_similar_mentions_within_a_document_only(spark,
         f"ring {PHONE} or {filler} 555 010 9999 but not 555 010 1234",
         f'token = "9f8e7d6c5b4a" {filler} 9f8e7d6c5b4a and not 1a2b3c4d5e6f',
         f"ask Ingrid about it, {filler} ingrid@mail.example",
+        f"Dear Mary Ann Smith, we met in {'New York, ' * 5}with Mary Ann Smith.",
     ]
     assert mentions(spark, texts, model) == [
         [("name", "Okonkwo"), ("name", "Amara Okonkwo"), *[("name", "OKONKWO")] * 40],
@@ -93,6 +94,7 @@ def test_labels_reach_distant_and_similar_mentions_within_a_document_only(spark,
         [("phone", PHONE), ("phone", "555 010 9999")],
         [("secret", "9f8e7d6c5b4a")] * 2,
         [("name", "Ingrid"), ("email", "ingrid@mail.example")],
+        [("name", "Mary Ann Smith")] * 2,
     ]
     without_skips = model._replace(agreement=model.agreement * [[1], [0]])
     assert ("name", "OKONKWO") not in mentions(spark, texts[:1], without_skips)[0]
