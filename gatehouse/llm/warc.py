@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 
 from gatehouse.llm.arrays import chunked, rows_of
 from gatehouse.llm.columns import utf8
+from gatehouse.llm.salting import with_group_figures
 from gatehouse.llm.warc_format import IDENTICAL_PAYLOAD, Record, new_record_id, read_archive, write_archive
+from gatehouse.operators.lookup import attach
 from gatehouse.operators.skew import shuffle_partitions
 from gatehouse.runtime.scratch import stage
 
@@ -78,8 +80,8 @@ def deduplicate(archives: DataFrame, folder: str, min_payload_bytes: int = MIN_R
     headers = stage(read_records(archives))
     responses = headers.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_payload_bytes))
     precedence = F.struct(F.col("page_id").isNull(), "page_id", "date", "record_id", "path", "position", "url")
-    originals = responses.groupBy("payload_digest").agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
-    repeats = responses.join(originals.where(F.col("copies") > 1), "payload_digest")
+    figures = F.min(precedence).alias("first"), F.count("*").alias("copies")
+    repeats = with_group_figures(responses, "payload_digest", "record_id", *figures, having=F.col("copies") > 1)
     repeats = repeats.where((F.col("path") != F.col("first.path")) | (F.col("position") != F.col("first.position")))
 
     earlier = headers.where(F.col("record_type") == "revisit").select("path", "position", "refers_to_id")
@@ -102,7 +104,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     payload = [name for name in records.columns if name.startswith("payload")]
     original = F.struct(F.col("page_id").alias("refers_to"), *payload)
     originals = responses.groupBy(F.col("record_id").alias("refers_to_id")).agg(F.min(original).alias("original"))
-    resolved = revisits.drop(*payload).join(originals.select("refers_to_id", "original.*"), "refers_to_id", "left")
+    revisited = originals.join(revisits.select("refers_to_id").distinct(), "refers_to_id", "semi")
+    resolved = attach(revisits.drop(*payload), revisited.select("refers_to_id", "original.*"), ["refers_to_id"])
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
