@@ -99,7 +99,7 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
     A digest needs its whole input, so here, and only here, the parts of a divided conversation come together.
     """
-    parts = stage(chat.format_conversations(turns))
+    parts = chat.format_conversations(turns)
     parts = computed_once(parts, trained=chat.masked_text(F.col("formatted"), F.col("loss_spans")))
     in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "trained")))
     rejoined = [F.array_join(in_order[name], "") for name in ("formatted", "trained")]
