@@ -83,8 +83,8 @@ def allot(docs: DataFrame, size: Column, recipe: Recipe, identity: Sequence[str]
     targets = _targets(totals.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
     earlier_ranges = total_before("size", Window.partitionBy("source").orderBy("range"))
     offsets = totals.select("source", "range", earlier_ranges.alias("offset"))
-    # Structs match also where the source is null, and let the join and the window share one shuffle.
-    cell = F.struct("source", "range")
+    # One key that is never null lets the join and the window share a shuffle.
+    cell = F.concat_ws(":", "range", "source")
     cells = attach(offsets, targets, ["source"]).withColumn("cell", cell).drop("source", "range")
     rows = rows.withColumn("cell", cell).join(cells, "cell")
 
