@@ -1,5 +1,7 @@
 """Column expressions and table reshaping that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from gatehouse.functions.names import column
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_MIN_PIECES_PER_SECTION = 16
+
 
 def word_count(text: Column) -> Column:
     """The number of words in a text; 0 for null."""
@@ -59,5 +63,31 @@ def without_spans(value: Column, spans: Column, filler: str = "") -> Column:
     """
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(value)))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(value, start + 1, end - start).cast("string"))
-    return F.array_join(pieces, filler)
+    gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return F.array_join(_using(gaps, lambda gaps: _pieces(value, gaps)), filler)
+
+
+def _pieces(value: Column, spans: Column) -> Column:
+    """The text of each of one or more sorted ``spans``.
+
+    Each ``substring`` costs a pass over its input. So n pieces are cut from about sqrt(n) sections of the value, which
+    takes 2 sqrt(n) passes in all instead of n.
+    """
+
+    def cut(neighbours: Column) -> Column:
+        origin = neighbours[0].start
+
+        def piece(section: Column, span: Column) -> Column:
+            return F.substring(section, span.start - origin + 1, span.end - span.start).cast("string")
+
+        whole = F.substring(value, origin + 1, F.element_at(neighbours, -1).end - origin)
+        return _using(whole, lambda section: F.transform(neighbours, lambda span: piece(section, span)))
+
+    step = F.greatest(F.sqrt(F.size(spans)).cast("int"), F.lit(_MIN_PIECES_PER_SECTION))
+    sections = F.transform(F.sequence(F.lit(1), F.size(spans), step), lambda first: F.slice(spans, first, step))
+    return F.flatten(F.transform(sections, cut))
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where a lambda inside refers to it."""
+    return F.transform(F.array(value), use)[0]
