@@ -9,13 +9,17 @@ A null source is a source like any other, a null language plays no part, and a r
 duplicate. Of rows that repeat an id, the first by text stays. The last stage adds, or replaces, ``slot`` and ``shard``.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.llm import decontamination, minhash, mixing, sharding, toxicity
 from gatehouse.llm.queries import TRAINING_MIX, TRAINING_SHARDS
+from gatehouse.runtime.files import Location
 from gatehouse.runtime.scratch import staged_result
+from gatehouse.runtime.session import build_session
 from gatehouse.sources.tables import read_table
 
 
@@ -59,3 +63,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = staged_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages and store the shards. An output folder that exists is refused before any work is done."""
+    parser = argparse.ArgumentParser(description="From raw documents to a sharded training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder of Parquet files per shard")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    sharding.write_shards(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
