@@ -68,5 +68,14 @@ def test_a_run_equals_its_stages(spark, folder, results):
     assert_same_rows(corpus_pipeline.run(spark, folder), results["sharding"])
 
 
+def test_the_command_stores_the_shards_and_never_overwrites_them(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    output = f"{tmp_path}/shards"
+    corpus_pipeline.main([folder, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([folder, output])
+    assert_same_rows(spark.read.parquet(output), corpus_pipeline.run(spark, folder))
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
