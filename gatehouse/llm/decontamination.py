@@ -2,13 +2,13 @@
 
 The normalised test items become a suffix automaton, which is broadcast; documents stream through it where they
 are read and are never shuffled. A benchmark too large for one automaton is measured, split, and matched one part
-after the other with the same result.
+after the other with the same result. Only findings are stored in between, and one join brings them back.
 """
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from gatehouse.llm.arrays import per_text
 from gatehouse.llm.columns import packed, unpacked, utf8, with_fields, with_text, without_spans
 from gatehouse.llm.suffix_automaton import SuffixAutomaton
-from gatehouse.runtime.scratch import stage
+from gatehouse.operators.columns import stack
+from gatehouse.runtime.scratch import stage, staged_result
 
 # Lower-cases A to Z and turns all other ASCII but letters and digits into spaces.
 _NORMAL_FORM = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -58,37 +59,55 @@ def find_overlap(docs: DataFrame, items: DataFrame, limits: OverlapLimits = Over
     no words and is clean. Items without words are ignored, and a null ``item_id`` is reported as the empty string.
     Without items all documents are clean.
     """
-    found = packed(docs).withColumn("text", F.col("row.text"))
-    earlier = F.lit(None).cast(f"struct<{_FINDINGS_SCHEMA}>")
-    for number, automaton in enumerate(_automata(items, limits)):
-        if number:
-            found = stage(found.drop("text")).withColumn("text", F.col("row.text"))
-            earlier = F.struct(*_FINDINGS)
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(automaton))
-        found = with_fields(found, _findings(shared, earlier))
+    rows, earlier = packed(docs).withColumn("text", F.col("row.text")), None
+    *other_parts, last_part = _parts(items, limits)
+    if other_parts:
+        # The digest alone says whose findings these are. The id spreads the copies of one text over the tasks.
+        rows = rows.withColumn("key", F.struct("row.doc_id", F.unhex(F.sha2(utf8("text"), 256)).alias("digest")))
+        known = staged_result(docs.sparkSession, partial(_findings_by_key, rows.drop("row"), other_parts, limits))
+        rows, earlier = rows.join(known, "key", "left"), F.col("earlier")
+    found = with_fields(rows, _findings(_automaton(last_part, limits), earlier))
     covered = (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * limits.coverage_percent)
     return unpacked(found.withColumn("contaminated", covered), *_FINDINGS, "contaminated")
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
     """Drop the contaminated documents and cut the hit spans out of the others. All else stays as it is."""
-    kept = find_overlap(docs.select(F.struct("*").alias("doc"), "text"), items, limits).where(~F.col("contaminated"))
+    found = find_overlap(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), items, limits)
+    kept = found.where(~F.col("contaminated"))
     text = F.when(F.col("n_hit") > 0, without_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     return with_text(kept.withColumnRenamed("doc", "row"), text)
 
 
-def _automata(items: DataFrame, limits: OverlapLimits) -> Iterator[SuffixAutomaton]:
-    """At least one automaton, each of about ``limits.automaton_bytes`` of the items or less."""
+def _parts(items: DataFrame, limits: OverlapLimits) -> list[DataFrame]:
+    """The items in at least one part, each with about ``limits.automaton_bytes`` of text or less."""
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), utf8("text").alias("text"))
-    parts = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / limits.automaton_bytes))
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).distinct().collect()
-        worded = [(item_id, bytes(text).translate(_NORMAL_FORM).split()) for item_id, text in rows]
-        yield SuffixAutomaton.of(worded, limits.window)
+    count = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / limits.automaton_bytes))
+    return [items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == number) for number in range(count)]
 
 
-def _findings(automaton: Broadcast, earlier: Column) -> Column:
-    """The findings for ``text`` under one automaton, merged with the ``earlier`` ones."""
+def _automaton(part: DataFrame, limits: OverlapLimits) -> Broadcast:
+    worded = [(item_id, bytes(text).translate(_NORMAL_FORM).split()) for item_id, text in part.distinct().collect()]
+    return part.sparkSession.sparkContext.broadcast(tuple(SuffixAutomaton.of(worded, limits.window)))
+
+
+def _findings_by_key(texts: DataFrame, parts: list[DataFrame], limits: OverlapLimits) -> DataFrame:
+    """What the parts together find in each key's text, as ``earlier``. Only one automaton is held at a time."""
+    passes = []
+    for part in parts:
+        automaton = _automaton(part, limits)
+        passes.append(stage(with_fields(texts, _findings(automaton)).drop("text", "n_words", "n_hit")))
+        automaton.destroy()
+    # Repeated rows have equal findings, so a set holds at most one value per part.
+    gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans")]
+    earlier = F.struct(F.max("longest_match").alias("longest_match"), *gathered)
+    return stack(passes).groupBy("key").agg(earlier.alias("earlier"))
+
+
+def _findings(automaton: Broadcast, earlier: Column | None = None) -> Column:
+    """The findings for ``text`` under one automaton, merged with any ``earlier`` ones."""
+    if earlier is None:
+        earlier = F.lit(None).cast(f"struct<{_FINDINGS_SCHEMA}>")
 
     def describe(text: bytes, before: dict | None) -> tuple:
         normal = text.translate(_NORMAL_FORM)

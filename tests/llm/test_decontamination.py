@@ -1,5 +1,6 @@
 import hashlib
 import re
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -28,6 +29,10 @@ def items(spark, texts):
     return small_table(spark, texts, "item_id long, text string")
 
 
+def bytes_below(folder):
+    return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
+
+
 def words_of(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
@@ -94,6 +99,18 @@ def test_odd_rows_under_one_automaton_or_several(spark, automaton_bytes):
     assert {row.doc_id: row.longest_match for row in rows}[2] == 12
 
 
+def test_a_benchmark_in_parts_finds_the_same_without_storing_the_corpus(spark, sample_dir, as_if_large):
+    docs, benchmark = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    corpus_size, benchmark_size = (
+        sum(len(row["text"] or "") for row in read_table(sample_dir, name)) for name in ("documents", "benchmark")
+    )
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = bytes_below(shared)
+    in_parts = by_doc(find_overlap(docs, benchmark, OverlapLimits(automaton_bytes=benchmark_size // 3)))
+    assert 0 < bytes_below(shared) - before < corpus_size / 10
+    assert in_parts == by_doc(find_overlap(docs, benchmark))
+
+
 def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     before, after = f"é {prose(2, 190)} ", f". {prose(3, 190)}"
     texts = [before + ITEM + after, f"{prose(4, 380)} {ITEM}", prose(5, 30), None]
