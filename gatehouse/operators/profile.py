@@ -12,7 +12,7 @@ from gatehouse.operators.columns import stack, unpivoted
 from gatehouse.operators.ordering import head, tail
 from gatehouse.operators.quantiles import exact_quantiles
 from gatehouse.runtime.actions import run_together, small_table
-from gatehouse.runtime.scratch import scratch_scope, stage
+from gatehouse.runtime.scratch import scratch_scope, stage_and_observe
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 LISTED_VALUES = 20
@@ -38,11 +38,12 @@ def profile(rows: DataFrame, numbers_in_text: Sequence[str] = ()) -> DataFrame:
     The table is read once. All figures come from the counts of each column's values, which are far fewer.
     """
     with scratch_scope(rows.sparkSession):
-        counts = stage(_value_counts(rows, numbers_in_text), section="is_number")
+        counts = _value_counts(rows, numbers_in_text)
+        counts, distinct_numbers = stage_and_observe(counts, F.count_if("is_number"), section="is_number")
         numbers = counts.where("is_number")
         parts = run_together(
             lambda: _summaries(counts),
-            lambda: _by_column(exact_quantiles(numbers, ["column_name"], "number", QUARTILES, "n")),
+            lambda: _by_column(exact_quantiles(numbers, ["column_name"], "number", QUARTILES, "n", distinct_numbers)),
             lambda: _first_values(counts),
         )
     report = []

@@ -25,12 +25,18 @@ _EXPONENT_SHIFT = 1100
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
+    distinct_values: int | None = None,
 ) -> DataFrame:
     """One row per group that has values, with one column for each of ``quantiles`` (name to probability).
 
     Quantile p is interpolated linearly at position p(n - 1) of the sorted values, which must be finite
-    or null. ``weight`` names a column that says how often a row counts. ``rows`` is read two or three times.
+    or null. ``weight`` names a column that says how often a row counts. ``rows`` is read two or three times, or
+    once if ``distinct_values``, a known bound on those of any group, shows that they are as few as those of one band.
     """
     times = F.col(weight) if weight else F.lit(1)
     values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("value"), times.alias("n"))
@@ -40,7 +46,8 @@ def exact_quantiles(
         wanted |= _holds(F.floor(position)) | _holds(F.ceil(position))
 
     candidates = values
-    for resolution in BAND_RESOLUTIONS:
+    are_few = distinct_values is not None and distinct_values <= DIRECT_ORDERING_LIMIT
+    for resolution in () if are_few else BAND_RESOLUTIONS:
         band = _band(F.col("value"), resolution)
         bands = Lookup(_ranked(candidates, keys, band).where(wanted).withColumnRenamed("n", "size"), [*keys, "band"])
         candidates = bands.attach(values.withColumn("band", band), "inner")

@@ -84,10 +84,11 @@ def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
         return _store(build(), folder)
 
 
-def stage_and_observe(rows: DataFrame, *figures: Column) -> tuple:
+def stage_and_observe(rows: DataFrame, *figures: Column, section: str | None = None) -> tuple:
     """Stage ``rows``, and return them followed by the value of each aggregate, taken while they are written."""
     written = Observation()
-    staged = stage(rows.observe(written, *(figure.alias(str(number)) for number, figure in enumerate(figures))))
+    observed = rows.observe(written, *(figure.alias(str(number)) for number, figure in enumerate(figures)))
+    staged = stage(observed, section)
     values = written.get
     return staged, *(values[str(number)] for number in range(len(figures)))
 
