@@ -35,13 +35,14 @@ def recover_identifiers(hashed: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     """
     present = hashed.dropna(subset=HASHED_IDENTIFIER)
     hashes = stage(present.groupBy(HASHED_IDENTIFIER).agg(F.count("*").alias("records")))
-    guesses = computed_once(
-        well_formed_identifiers(hashed.sparkSession, policy), **{HASHED_IDENTIFIER: identifier_hash(IDENTIFIER)}
-    )
     # Guesses are sifted by eight bytes per hash. Spark broadcasts that table if it is small, and else shuffles.
-    digest = key_hash([HASHED_IDENTIFIER])
-    hits = guesses.join(stage(hashes.select(digest.alias("digest"))), digest == F.col("digest"), "semi")
-    return hashes.join(hits.withColumnRenamed(IDENTIFIER, "recovered_identifier"), HASHED_IDENTIFIER, "left")
+    digests = stage(hashes.select(F.xxhash64(HASHED_IDENTIFIER).alias("digest")))
+    guesses = well_formed_identifiers(hashed.sparkSession, policy)
+    hits = computed_once(guesses, digest=F.xxhash64(identifier_hash(IDENTIFIER))).join(digests, "digest", "semi")
+    hits = computed_once(hits.select(IDENTIFIER), **{HASHED_IDENTIFIER: identifier_hash(IDENTIFIER)})
+    # Spark sizes the guesses by the thousand rows they are generated from, and would broadcast millions of hits.
+    recovered = hits.withColumnRenamed(IDENTIFIER, "recovered_identifier").hint("merge")
+    return hashes.join(recovered, HASHED_IDENTIFIER, "left")
 
 
 def well_formed_identifiers(spark: SparkSession, policy: Policy = DEFAULT_POLICY) -> DataFrame:

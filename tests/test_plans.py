@@ -6,11 +6,13 @@ import pytest
 
 from gatehouse.operators.anomalies import reject_anomalous_prices
 from gatehouse.operators.duplicates import reject_duplicate_keys
-from gatehouse.operators.identifiers import with_identifier
+from gatehouse.operators.identifiers import hash_only, with_identifier
 from gatehouse.operators.row_gates import clean, validate, with_remaining_lease
 from gatehouse.policy import DEFAULT_POLICY
+from gatehouse.quality.identifiers import recover_identifiers
 from gatehouse.queries import gates, market, quality
 from gatehouse.sources.tables import load_plausible_sales, load_records
+from tests.support import records
 
 
 @pytest.fixture
@@ -55,3 +57,8 @@ def test_period_price_and_area_reach_the_scan(spark, sample_dir, plan_of):
 @pytest.mark.parametrize("query", [market.top_priced_sales, quality.reject_review_sample])
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
+
+
+def test_recovered_identifiers_are_never_broadcast(spark, plan_of):
+    plan = plan_of(recover_identifiers(hash_only(with_identifier(records(spark, [{}])))))
+    assert re.findall(r"(\w+Join) LeftOuter", plan) == ["SortMergeJoin"]
