@@ -1,12 +1,14 @@
 """A stored table of the highest-priced sale per business key."""
 
 from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import normalize_text, stack
 from gatehouse.operators.duplicates import DUPLICATE_KEY, winning_record_id, winning_records
+from gatehouse.operators.sieve import Sieve, fingerprint
 from gatehouse.runtime.scratch import scratch_scope, stage, stage_and_observe
 from gatehouse.schema import BUSINESS_KEY, FAIL_REASON, PRICE, SALE_COLUMNS
 from gatehouse.sources.layers import FAILED_DUPLICATES
@@ -17,6 +19,15 @@ WINNERS = "winners"
 _RECORD = ("record_id", *SALE_COLUMNS)
 
 
+class _Delivery(NamedTuple):
+    """Staged records with their number, the sections that they touch, and a filter for the range of their ids."""
+
+    rows: DataFrame
+    size: int
+    months: list[str]
+    in_id_range: Column
+
+
 class HighestPriceTable:
     """One row per normalised business key: its winning record, and how many records it has had in all.
 
@@ -59,12 +70,18 @@ class HighestPriceTable:
 
         Returns a row for each key that had one: its old and new winner and price, its remaining ``records_seen``,
         and the ``change``, which is ``removed``, ``reinstated`` or ``kept``. Records that are not stored are ignored.
+        Only these keys are decided anew; the other rows of their months are copied without a shuffle.
         """
         if not self._store.holds(WINNERS):
             self.merge(delivery.limit(0))
-        delivery, months = _staged_with_months(delivery.select("record_id", "month"))
-        stored = stack([self._winners.read(months), self._store.read(FAILED_DUPLICATES, months)]).select(*_RECORD)
-        stored = stored.join(delivery.select("record_id", F.lit(True).alias("goes")).distinct(), "record_id", "left")
+        named = _staged(delivery.select("record_id", "month"))
+        going = self._stored_near(named).select("record_id", "month", fingerprint(BUSINESS_KEY))
+        going, _, months, _ = _staged(going.join(_ids(named.rows), "record_id", "semi"))
+        affected = Sieve.of_fingerprints(BUSINESS_KEY, going).staged()
+        lost = self._store.read(FAILED_DUPLICATES, months)
+        stored = stack([self._winners.read(months, affected.caught), affected.caught(lost)]).select(*_RECORD)
+        marks = going.select("record_id").distinct().withColumn("goes", F.lit(True))
+        stored = stage(stored.join(marks.hint("merge"), "record_id", "left"))
         stays = F.col("goes").isNull()
         keys = winning_records(
             stored,
@@ -79,7 +96,9 @@ class HighestPriceTable:
         if touched_keys:
             remaining = keys.where(F.col("records_seen") > 0)
             winners = remaining.withColumnsRenamed({"new_record_id": "record_id", "new_price": PRICE})
-            self._commit("retraction", winners, stored.where(stays).join(winners, "record_id", "anti"), months)
+            losers = stored.where(stays).join(_ids(winners), "record_id", "anti")
+            other_winners, other_losers = self._winners.read(months, affected.missed), affected.missed(lost)
+            self._commit("retraction", winners, losers, months, other_winners, other_losers)
 
         change = F.when(F.col("records_seen") == 0, "removed")
         change = change.when(F.col("new_record_id") != F.col("old_record_id"), "reinstated").otherwise("kept")
@@ -88,18 +107,38 @@ class HighestPriceTable:
 
     def _with_rivals(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that are not stored yet, and the stored winners of their keys."""
-        arrivals, months = _staged_with_months(arrivals)
-        rivals = self._winners.read(months, sharing_keys_with=arrivals).withColumn("is_new", F.lit(False))
-        known = stack([self._store.read(name, months).select("record_id") for name in (WINNERS, FAILED_DUPLICATES)])
-        return arrivals.join(known, "record_id", "anti").unionByName(rivals)
-
-    def _commit(self, label: str, winners: DataFrame, losers: DataFrame, replaces: Collection[str] = ()) -> None:
-        lost = Change(losers.select(*_RECORD, F.lit(DUPLICATE_KEY).alias(FAIL_REASON)), month_section(), replaces)
-        won = self._winners.upsert(winners.select(*_RECORD, "records_seen"), replaces)
+        delivery = _staged(arrivals)
+        shared = Sieve.of_fingerprints(BUSINESS_KEY, delivery.rows.select(fingerprint(BUSINESS_KEY))).staged()
+        rivals = self._winners.read(delivery.months, shared.caught).withColumn("is_new", F.lit(False))
+        return delivery.rows.join(_ids(self._stored_near(delivery)), "record_id", "anti").unionByName(rivals)
+
+    def _stored_near(self, delivery: _Delivery) -> DataFrame:
+        """The stored records of the delivery's months and range of ids. One that has ever won may come repeatedly."""
+        stored = [self._store.read(name, delivery.months).select(*_RECORD) for name in (WINNERS, FAILED_DUPLICATES)]
+        return stack(stored).where(delivery.in_id_range)
+
+    def _commit(
+        self,
+        label: str,
+        winners: DataFrame,
+        losers: DataFrame,
+        replaces: Collection[str] = (),
+        other_winners: DataFrame | None = None,
+        other_losers: DataFrame | None = None,
+    ) -> None:
+        losers = losers.select(*_RECORD, F.lit(DUPLICATE_KEY).alias(FAIL_REASON))
+        lost = Change(losers, month_section(), replaces, carried=other_losers)
+        won = self._winners.upsert(winners.select(*_RECORD, "records_seen"), replaces, other_winners)
         self._store.commit(label, won | {FAILED_DUPLICATES: lost})
 
 
-def _staged_with_months(delivery: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The delivery, read once, and the sections that it touches."""
-    staged, months = stage_and_observe(delivery, F.array_join(F.collect_set(month_section()), " "))
-    return staged, months.split()
+def _staged(records: DataFrame) -> _Delivery:
+    """The records, read once."""
+    figures = F.count("*"), F.array_join(F.collect_set(month_section()), " "), F.min("record_id"), F.max("record_id")
+    rows, size, months, first, last = stage_and_observe(records, *figures)
+    return _Delivery(rows, size, months.split(), F.col("record_id").between(F.lit(first), F.lit(last)))
+
+
+def _ids(records: DataFrame) -> DataFrame:
+    """The ids as one side of a join. They compress so well that Spark would otherwise broadcast millions of them."""
+    return records.select("record_id").hint("merge")

@@ -23,6 +23,10 @@ from gatehouse.runtime.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task writes to so many sections at once. Only if it meets more does it sort its remaining rows, which may spill.
+OPEN_SECTIONS = 16
 
 _lock = threading.RLock()
 _application_scratch: dict[str, str] = {}
@@ -100,6 +104,12 @@ def stage_and_measure(rows: DataFrame) -> MeasuredTable:
     return MeasuredTable(staged, row_count, size or 0)
 
 
+def write_sections(rows: DataFrame, path: str, section: str) -> None:
+    """Write Parquet with a folder for each value of ``section``, without sorting the rows by it first."""
+    with setting(rows.sparkSession, OPEN_FILES_SETTING, str(OPEN_SECTIONS)):
+        rows.write.parquet(path, partitionBy=section)
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` so that partition numbers and row order stay the same for every later action."""
     shared_folder(rows.sparkSession)

@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for. The library also runs on any other session."""
 
 import re
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_values_in_force: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 def build_session(
     name: str = "gatehouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,10 +44,17 @@ def size_setting(spark: SparkSession, name: str) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value inside the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Give a session setting another value inside the block. Of blocks that overlap, the last to end restores it."""
+    with _lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        values = _values_in_force.setdefault((spark, name), [before])
+        values.insert(0, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _lock:
+            values.remove(value)
+            if len(values) == 1:
+                del _values_in_force[spark, name]
+            spark.conf.set(name, values[0])

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatehouse.operators.sieve import Sieve
 from gatehouse.operators.skew import key_hash
 from gatehouse.runtime.actions import map_together
 from gatehouse.runtime.files import Location
+from gatehouse.runtime.scratch import write_sections
 
 # So many parts of one age are merged into one of the next, so a manifest grows only with the logarithm of the steps.
 PARTS_PER_MERGE = 8
@@ -39,12 +41,14 @@ class Change(NamedTuple):
         section: A row's section, as text of letters, digits and hyphens. The same in all changes of a dataset.
         replaces: The sections whose earlier rows go, or True for all.
         condense: What may be dropped from the rows of parts that are merged.
+        carried: Further rows, read from the replaced sections. They lie by section already and are not shuffled.
     """
 
     rows: DataFrame
     section: Column | None = None
     replaces: Collection[str] | bool = ()
     condense: Callable[[DataFrame], DataFrame] | None = None
+    carried: DataFrame | None = None
 
 
 def month_section() -> Column:
@@ -89,9 +93,9 @@ class Store:
         self._datasets, self.step_count = datasets, self.step_count + 1
 
     def _apply(self, name: str, change: Change) -> dict:
-        rows, section, replaces, condense = change
+        rows, section, replaces, condense, carried = change
         parts = {} if replaces is True else {s: list(p) for s, p in self.parts(name).items() if s not in replaces}
-        written, age = self._write(name, rows, section), 0
+        written, age = self._write(name, rows, section, carried), 0
         while written:
             due = []
             for touched, folder in written.items():
@@ -105,14 +109,19 @@ class Store:
             written, age = self._write(name, condense(merged) if condense else merged, section), age + 1
         return {"parts": parts, "schema": rows.schema.jsonValue()}
 
-    def _write(self, name: str, rows: DataFrame, section: Column | None) -> dict[str, str]:
+    def _write(
+        self, name: str, rows: DataFrame, section: Column | None, carried: DataFrame | None = None
+    ) -> dict[str, str]:
         """Write a new folder, and return by section where its rows lie."""
         folder = f"{self.step_count:010d}-{uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
         if section is None:
-            rows.write.parquet(path)
+            (rows if carried is None else rows.unionByName(carried)).write.parquet(path)
             return {_WHOLE: folder}
-        rows.withColumn(_SECTION, section).hint("rebalance", _SECTION).write.parquet(path, partitionBy=_SECTION)
+        rows = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION)
+        if carried is not None:
+            rows = rows.unionByName(carried.withColumn(_SECTION, section))
+        write_sections(rows, path, _SECTION)
         return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in Location(self.spark, path).names()}
 
     def _scan(self, name: str, schema: StructType, sections: Sequence[list]) -> DataFrame:
@@ -150,18 +159,30 @@ class KeyedTable:
         self.keys = list(keys)
         self.section = section
 
-    def read(self, sections: Collection[str] | None = None, sharing_keys_with: DataFrame | None = None) -> DataFrame:
-        """The current rows of some or all sections, or only those whose key hashes like one in another table."""
+    def read(
+        self, sections: Collection[str] | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows of some or all sections. Those of keys that were written just once are not shuffled.
+
+        ``only`` is a filter that keeps or drops all rows of a key alike.
+        """
         rows = self.store.read(self.name, sections)
-        if sharing_keys_with is not None:
-            rows = rows.join(sharing_keys_with.select(key_hash(self.keys).alias(_HASH)).distinct(), _HASH, "semi")
-        superseded = any(len(parts) > 1 for parts in self.store.parts(self.name).values())
-        return (self._newest(rows) if superseded else rows).drop(_HASH, _VERSION)
-
-    def upsert(self, rows: DataFrame, replaces: Collection[str] = ()) -> dict[str, Change]:
-        """The change, for the store's next step, that inserts or replaces ``rows``, one per key."""
-        rows = rows.withColumns({_HASH: key_hash(self.keys), _VERSION: F.lit(self.store.step_count)})
-        return {self.name: Change(rows, self.section, replaces, self._newest)}
+        rows = only(rows) if only else rows
+        if any(len(parts) > 1 for parts in self.store.parts(self.name).values()):
+            rewritten = Sieve.of_repeated([_HASH], rows)
+            rows = rewritten.missed(rows).unionByName(self._newest(rewritten.caught(rows)))
+        return rows.drop(_HASH, _VERSION)
+
+    def upsert(
+        self, rows: DataFrame, replaces: Collection[str] = (), carried: DataFrame | None = None
+    ) -> dict[str, Change]:
+        """The change, for the store's next step, that inserts or replaces ``rows``, one per key.
+
+        ``carried`` are the current rows of other keys that stay in the replaced sections.
+        """
+        stamps = {_HASH: key_hash(self.keys), _VERSION: F.lit(self.store.step_count)}
+        carried = None if carried is None else carried.withColumns(stamps)
+        return {self.name: Change(rows.withColumns(stamps), self.section, replaces, self._newest, carried)}
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(_HASH, *self.keys).orderBy(F.desc(_VERSION)))
