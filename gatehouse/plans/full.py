@@ -30,6 +30,7 @@ def run_full(
     policy: Policy = DEFAULT_POLICY,
     *,
     stop_after_cleaning: bool = False,
+    compressed: bool = False,
 ) -> JobReport:
     """Ingest, profile, clean, identify and hash the sources, replacing four layers and six quarantines in ``output``.
 
@@ -39,8 +40,9 @@ def run_full(
 
     Args:
         stop_after_cleaning: End once the cleaned layer is written, so that it can be checked before publishing.
+        compressed: Gzip the CSV files. A run stores most sales four times, so at scale they are most of what it writes.
     """
-    folder = layers.OutputFolder(spark, output)
+    folder = layers.OutputFolder(spark, output, compressed)
     ingest_run = layers.Run.after()
     cleaning_run = layers.Run.after(ingest_run)
 

@@ -1,4 +1,4 @@
-"""The batch jobs run on the extracts, and the audits of what they store."""
+"""The batch jobs run on the extracts, with gzipped CSV between them, and the audits of what they store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,8 @@ def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a full run before it publishes, start it again, and return the control totals of its ten outputs."""
     folder, sources = _new_run(spark, data_dir)
     policy = load_policy(spark, data_dir)
-    run_full(spark, sources, folder.root, policy, stop_after_cleaning=True)
-    run_full(spark, sources, folder.root, policy)
+    run_full(spark, sources, folder.root, policy, stop_after_cleaning=True, compressed=True)
+    run_full(spark, sources, folder.root, policy, compressed=True)
     return audits.control_totals(folder, layers.FULL_RUN_DATASETS)
 
 
@@ -167,7 +167,7 @@ def _new_output(spark: SparkSession) -> OutputFolder:
 
 
 def _new_run(spark: SparkSession, data_dir: str) -> tuple[OutputFolder, list[CsvSource]]:
-    return _new_output(spark), export_extracts(spark, data_dir, new_folder(spark, "raw"))
+    return _new_output(spark), export_extracts(spark, data_dir, new_folder(spark, "raw"), compressed=True)
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from gatehouse.runtime.session import size_setting
 # A file that may hold quoted line breaks is read by one task, so files are kept to a few hundred megabytes.
 MAX_RECORDS_PER_FILE = 2_000_000
 
+# The fastest level saves most of what the default does, in a fraction of the time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Spark's reader takes the empty text for null unless another text has that role.
 _UNUSED_TEXT = "\0null\0"
 _RAGGED = "__ragged_record"
@@ -23,12 +26,12 @@ _WIDTH = "__field_count"
 _LINE_END_FILE = "_LINE_END"
 
 
-def write_csv(rows: DataFrame, path: str, notes: Mapping[str, str] | None = None) -> int:
+def write_csv(rows: DataFrame, path: str, notes: Mapping[str, str] | None = None, *, compressed: bool = False) -> int:
     """Replace the dataset at ``path`` and return the number of records written.
 
     The new edition is written beside the old one and takes its place only when it is complete, so a failed write
     changes nothing. The old one stays as a hidden folder beside it, for its owner to expire. ``notes`` are small
-    files to put into the dataset, by name.
+    files to put into the dataset, by name. ``compressed`` files are gzipped, and :func:`read_csv` reads both kinds.
 
     Every file has a header, also that of an empty dataset. A null is an empty field, empty text is ``""``, and a
     column of pairs is a JSON object.
@@ -38,8 +41,9 @@ def write_csv(rows: DataFrame, path: str, notes: Mapping[str, str] | None = None
     draft = current.hidden_sibling("draft")
     for name in pair_columns(rows):
         rows = rows.withColumn(name, F.to_json(F.map_from_entries(column(name))))
+    options = {"maxRecordsPerFile": MAX_RECORDS_PER_FILE, **(_GZIP if compressed else {})}
     try:
-        rows.observe(written, F.count("*").alias("records")).write.options(maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(
+        rows.observe(written, F.count("*").alias("records")).write.options(**options).csv(
             draft, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
     except Exception:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -72,10 +73,11 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """The datasets below ``root``, addressed by name."""
+    """The datasets below ``root``, addressed by name. If ``compressed``, they are written as gzipped CSV."""
 
     spark: SparkSession
     root: str
+    compressed: bool = False
 
     def path(self, name: str) -> str:
         """Where a dataset is stored."""
@@ -84,7 +86,8 @@ class OutputFolder:
     def write(self, datasets: Mapping[str, DataFrame], run: Run | None = None) -> dict[str, int]:
         """Replace the datasets, all at once, and return how many records each now has."""
         stamp = {RUN_FILE: json.dumps((run or Run.after())._asdict())}
-        return map_together(lambda name, rows: write_csv(rows, self.path(name), stamp), datasets)
+        write = partial(write_csv, compressed=True) if self.compressed else write_csv
+        return map_together(lambda name, rows: write(rows, self.path(name), stamp), datasets)
 
     def read(self, name: str, *, numbers: bool = True, verbatim: bool = False) -> DataFrame:
         """See :func:`read_layer`."""

@@ -66,11 +66,11 @@ def load_extracts(spark: SparkSession, data_dir: str, names: Iterable[str] = tup
     return list(map_together(load, {name: EXTRACT_TABLES[name] for name in names}).values())
 
 
-def export_extracts(spark: SparkSession, data_dir: str, folder: str) -> list[CsvSource]:
+def export_extracts(spark: SparkSession, data_dir: str, folder: str, *, compressed: bool = False) -> list[CsvSource]:
     """Write each extract below ``folder`` in its published form, CSV under its own header."""
 
     def export(name: str, start_month: date | None) -> CsvSource:
-        write_csv(read_table(spark, data_dir, name), f"{folder}/{name}")
+        write_csv(read_table(spark, data_dir, name), f"{folder}/{name}", compressed=compressed)
         return CsvSource(f"{folder}/{name}", start_month)
 
     return list(map_together(export, EXTRACT_TABLES).values())

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import csv
+import gzip
 import math
 from datetime import date, datetime
 from pathlib import Path
@@ -77,8 +78,8 @@ def read_rows(data_dir, table):
 def stored(folder):
     """A dataset's records in the order of its files' names, read without Spark."""
     rows = []
-    for part in sorted(Path(folder).glob("part-*.csv")):
-        with open(part, newline="", encoding="utf-8") as file:
+    for part in sorted(Path(folder).glob("part-*.csv*")):
+        with (gzip.open if part.suffix == ".gz" else open)(part, "rt", newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
 

@@ -60,3 +60,13 @@ def test_the_price_model_is_stored_with_its_error(spark, sample_dir, output):
     errors = dict(spark.read.parquet(str(output("price_model") / "errors")).collect())
     assert errors["model"] == pytest.approx((predicted.predicted_price / predicted.resale_price - 1).abs().median())
     assert errors["model"] < errors["baseline"]
+
+
+def file_kinds(folder):
+    return {"".join(part.suffixes[-2:]) for part in folder.glob("*/part-*")}
+
+
+def test_a_restarted_run_stores_gzipped_csv_that_matches_its_totals(spark, awkward_dir, output):
+    counts = dict(runs.full_run_restart(spark, awkward_dir).select("dataset", "row_count").collect())
+    assert file_kinds(output("raw")) == file_kinds(output("run")) == {".csv.gz"}
+    assert counts == {name: len(stored(output("run") / name)) for name in FULL_RUN_DATASETS}
