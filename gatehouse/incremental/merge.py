@@ -51,19 +51,31 @@ class HighestPriceTable:
     def merge(self, delivery: DataFrame) -> bool:
         """Take in the delivery's records that are not stored yet, and say whether there were any.
 
-        Only their keys are written, and earlier deliveries are not needed again.
+        Only their keys are written, and earlier deliveries are not needed again. A record that is alone with its key
+        wins without a contest, and is shuffled only on its way into its month's files.
         """
         arrived = {"records_seen": F.lit(1).cast("long"), "is_new": F.lit(True)}
-        contenders = normalize_text(delivery.select(*_RECORD)).withColumns(arrived)
         with scratch_scope(self._store.spark):
+            offered = _staged(normalize_text(delivery.select(*_RECORD)))
+            arrivals, standing = offered.rows, []
             if exists := self._store.holds(WINNERS):
-                contenders = stage(self._with_rivals(contenders))
+                unknown = arrivals.join(_ids(self._stored_near(offered)), "record_id", "anti")
+                # Counting shuffles only ids. Whole records are joined only if some are stored and others are not.
+                if not (news := unknown.count()):
+                    return False
+                arrivals = stage(unknown) if news < offered.size else arrivals
+                standing = [self._store.read(WINNERS, offered.months)]
+            arrivals = arrivals.withColumns(arrived)
+            contested = Sieve.of_repeated(BUSINESS_KEY, arrivals, *standing).staged()
+            contenders = contested.caught(arrivals)
+            if exists:
+                rivals = self._winners.read(offered.months, contested.caught)
+                contenders = stage(contenders.unionByName(rivals.withColumn("is_new", F.lit(False))))
             figures = F.sum("records_seen").alias("records_seen"), F.bool_or("is_new").alias("is_new")
-            winners = winning_records(contenders, BUSINESS_KEY, *figures)
-            winners, changed = stage_and_observe(winners, F.count_if("is_new") > 0)
-            if changed or not exists:
-                self._commit("merge", winners.where("is_new"), contenders.join(winners, "record_id", "anti"))
-        return changed
+            winners = stage(winning_records(contenders, BUSINESS_KEY, *figures))
+            losers = contenders.join(_ids(winners), "record_id", "anti")
+            self._commit("merge", winners.where("is_new").unionByName(contested.missed(arrivals)), losers)
+        return offered.size > 0
 
     def retract(self, delivery: DataFrame) -> DataFrame:
         """Take the delivery's records out again, leaving the table as if they had never been merged.
@@ -105,13 +117,6 @@ class HighestPriceTable:
         figures = ("old_record_id", "old_price", "new_record_id", "new_price", "records_seen")
         return keys.where("touched").select(*figures, change.alias("change"))
 
-    def _with_rivals(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that are not stored yet, and the stored winners of their keys."""
-        delivery = _staged(arrivals)
-        shared = Sieve.of_fingerprints(BUSINESS_KEY, delivery.rows.select(fingerprint(BUSINESS_KEY))).staged()
-        rivals = self._winners.read(delivery.months, shared.caught).withColumn("is_new", F.lit(False))
-        return delivery.rows.join(_ids(self._stored_near(delivery)), "record_id", "anti").unionByName(rivals)
-
     def _stored_near(self, delivery: _Delivery) -> DataFrame:
         """The stored records of the delivery's months and range of ids. One that has ever won may come repeatedly."""
         stored = [self._store.read(name, delivery.months).select(*_RECORD) for name in (WINNERS, FAILED_DUPLICATES)]

@@ -60,3 +60,15 @@ def test_a_retraction_decides_only_its_own_keys_anew(spark, tmp_path, rows_given
     assert by_id(table.winners(), "record_id") == [1, *range(3, 201), 302]
     assert by_id(table.losers(), "record_id") == [2]
     assert table.merge(faulty)
+
+
+def test_a_merge_decides_only_between_records_that_share_a_key(spark, tmp_path, rows_given_to):
+    decided = rows_given_to(merge, "winning_records")
+    table = merge.HighestPriceTable(spark, str(tmp_path))
+    table.merge(records(spark, DISTINCT_SALES[:100]))
+    later = records(spark, [*DISTINCT_SALES[100:], *prices(300_000.0, block="100")], first_id=101)
+    assert table.merge(later) and not table.merge(later)
+    assert decided == [0, 2]
+    expected = [*((number, 1) for number in range(2, 201)), (201, 2)]
+    assert_same_rows(table.winners().select("record_id", "records_seen"), expected)
+    assert by_id(table.losers(), "record_id") == [1]
