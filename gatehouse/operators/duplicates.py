@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.names import column
+from gatehouse.operators.sieve import Sieve
 from gatehouse.operators.skew import find_hot_keys, key_hash, shuffle_partitions
 from gatehouse.operators.verdict import Verdict
 from gatehouse.schema import IDENTIFIER, INTAKE_COLUMNS, PRICE, SALE_COLUMNS
@@ -23,10 +24,13 @@ def reject_duplicate_keys(sales: DataFrame) -> Verdict:
 
     Unknown columns are part of the key and the intake's stamps are not. Nulls are equal, a null
     price ranks lowest, and of equal prices the lowest ``record_id`` stays if the table has one.
+    Sales that are alone with their key pass without a shuffle.
     """
     keys = [name for name in sales.columns if name != PRICE and name not in INTAKE_COLUMNS]
     tie_break = [name for name in INTAKE_COLUMNS if name in sales.columns]
-    return keep_first(sales, keys, highest_price_first(tie_break), DUPLICATE_KEY)
+    repeated = Sieve.of_repeated(keys, sales).staged()
+    ranked = keep_first(repeated.caught(sales), keys, highest_price_first(tie_break), DUPLICATE_KEY)
+    return Verdict(ranked.rows.unionByName(repeated.missed(sales), allowMissingColumns=True))
 
 
 def reject_duplicate_identifiers(sales: DataFrame) -> Verdict:

@@ -22,7 +22,7 @@ from gatehouse.sources.tables import export_extracts, load_extracts, load_policy
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job from CSV extracts, and return the hashed layer that it published."""
     folder, sources = _new_run(spark, data_dir)
-    run_full(spark, sources, folder.root, load_policy(spark, data_dir))
+    run_full(spark, sources, folder.root, load_policy(spark, data_dir), compressed=True)
     return folder.read(layers.HASHED, verbatim=True).select(*CLEANED_COLUMNS, HASHED_IDENTIFIER)
 
 

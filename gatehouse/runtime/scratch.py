@@ -124,7 +124,10 @@ def _single_machine_folder(spark: SparkSession) -> str:
 
 def _store(rows: DataFrame, folder: str, section: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path, partitionBy=section)
+    if section is None:
+        rows.write.parquet(path)
+    else:
+        write_sections(rows, path, section)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored if section in (None, rows.columns[-1]) else stored.select(*map(column, rows.columns))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.incremental import merge
-from gatehouse.operators import sieve
+from gatehouse.operators import duplicates, sieve
 from gatehouse.runtime.session import setting
 from tests.support import assert_same_rows, by_id, prices, records
 
@@ -72,3 +72,11 @@ def test_a_merge_decides_only_between_records_that_share_a_key(spark, tmp_path,
     expected = [*((number, 1) for number in range(2, 201)), (201, 2)]
     assert_same_rows(table.winners().select("record_id", "records_seen"), expected)
     assert by_id(table.losers(), "record_id") == [1]
+
+
+def test_the_duplicate_gate_ranks_only_sales_that_share_a_key(spark, rows_given_to):
+    ranked = rows_given_to(duplicates, "keep_first")
+    verdict = duplicates.reject_duplicate_keys(records(spark, [*prices(None, 5.0, 5.0, block=None), *DISTINCT_SALES]))
+    assert ranked == [3]
+    assert by_id(verdict.rejected, "record_id") == [1, 3]
+    assert by_id(verdict.passed, "record_id") == [2, *range(4, 204)]
