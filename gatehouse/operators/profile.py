@@ -11,6 +11,7 @@ from gatehouse.functions.numbers import parse_number
 from gatehouse.operators.columns import stack, unpivoted
 from gatehouse.operators.ordering import head, tail
 from gatehouse.operators.quantiles import exact_quantiles
+from gatehouse.operators.sieve import Sieve
 from gatehouse.runtime.actions import run_together, small_table
 from gatehouse.runtime.scratch import scratch_scope, stage_and_observe
 
@@ -35,7 +36,8 @@ def profile(rows: DataFrame, numbers_in_text: Sequence[str] = ()) -> DataFrame:
     Text columns also get their number of distinct values and the twenty smallest. Numbers get mean, sample
     deviation, extremes and exact quartiles; so do dates, as days since 1970, but without a deviation.
     The text columns named in ``numbers_in_text`` get these too, over their values that are numbers.
-    The table is read once. All figures come from the counts of each column's values, which are far fewer.
+    The table is read three times, so that only rows that may be repeats are shuffled. All figures come from the
+    counts of each column's values, which are far fewer.
     """
     with scratch_scope(rows.sparkSession):
         counts = _value_counts(rows, numbers_in_text)
@@ -83,7 +85,9 @@ def _value_counts(rows: DataFrame, numbers_in_text: Sequence[str]) -> DataFrame:
             own, number = F.lit(None), F.unix_date(own) if isinstance(field.dataType, T.DateType) else own
         return F.struct(own.cast("string").alias("text"), number.cast("double").alias("number"))
 
-    distinct_rows = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(_COPIES))
+    repeated = Sieve.of_repeated(rows.columns, rows).staged()
+    single_rows = repeated.missed(rows).withColumn(_COPIES, F.lit(1))
+    distinct_rows = _with_copies(repeated.caught(rows)).union(single_rows)
     by_name = {field.name: value(field) for field in rows.schema}
     values = unpivoted(distinct_rows, by_name, "column_name", "value", [_COPIES])
     counts = values.groupBy("column_name", "value.text", "value.number").agg(
@@ -93,6 +97,11 @@ def _value_counts(rows: DataFrame, numbers_in_text: Sequence[str]) -> DataFrame:
     return counts.withColumn("number", number).withColumn("is_number", F.col("number").isNotNull())
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row, and how often it occurs."""
+    return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(_COPIES))
+
+
 def _summaries(counts: DataFrame) -> Figures:
     """Counts, extremes and mean, and then the deviation around that mean."""
     number, n = F.col("number"), F.col("n")

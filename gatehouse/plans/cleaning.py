@@ -107,10 +107,20 @@ def write_cleaning(cleaning: Cleaning, folder: layers.OutputFolder, run: layers.
 
 
 def run_cleaning(
-    spark: SparkSession, combined_layer: str, output: str, policy: Policy = DEFAULT_POLICY, *, with_profile: bool = True
+    spark: SparkSession,
+    combined_layer: str,
+    output: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    with_profile: bool = True,
+    compressed: bool = False,
 ) -> JobReport:
-    """Profile and clean a stored combined layer, replacing the cleaned layer and four quarantines in ``output``."""
-    folder, run = layers.OutputFolder(spark, output), layers.Run.after(layers.Run.that_wrote(spark, combined_layer))
+    """Profile and clean a stored combined layer, replacing the cleaned layer and four quarantines in ``output``.
+
+    If ``compressed``, they are written as gzipped CSV.
+    """
+    folder = layers.OutputFolder(spark, output, compressed)
+    run = layers.Run.after(layers.Run.that_wrote(spark, combined_layer))
     with scratch_scope(spark):
         screened = screen(layers.read_layer(spark, combined_layer, numbers=False), policy)
         described, written = run_together(

@@ -20,14 +20,19 @@ log = logging.getLogger(__name__)
 
 
 def run_ingest(
-    spark: SparkSession, sources: Sequence[CsvSource | Extract], output: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    sources: Sequence[CsvSource | Extract],
+    output: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    compressed: bool = False,
 ) -> JobReport:
-    """Combine the sources and replace the combined layer in ``output``.
+    """Combine the sources and replace the combined layer in ``output``, as gzipped CSV if ``compressed``.
 
     A malformed month or an over-long record fails the job before it touches the layer, so an earlier one stays.
     """
     combined, figures = combine(load_sources(spark, sources), policy)
-    written = OutputFolder(spark, output).write({COMBINED: combined})
+    written = OutputFolder(spark, output, compressed).write({COMBINED: combined})
     report = JobReport(written[COMBINED], written, figures())
     log.info("ingest ended\n%s", report)
     return report

@@ -26,18 +26,18 @@ def in_publication_order(identified: DataFrame) -> DataFrame:
     return sort_once(identified, ascending([*PUBLICATION_ORDER, IDENTIFIER]))
 
 
-def run_transform(spark: SparkSession, cleaned_layer: str, output: str) -> JobReport:
+def run_transform(spark: SparkSession, cleaned_layer: str, output: str, *, compressed: bool = False) -> JobReport:
     """Turn a stored cleaned layer into three datasets in ``output``.
 
     The transformed layer has the plain identifier, the hashed layer only its hash, and the
-    quarantine the sales that lost their identifier to a higher price.
+    quarantine the sales that lost their identifier to a higher price. If ``compressed``, they are gzipped CSV.
     """
     run = layers.Run.after(layers.Run.that_wrote(spark, cleaned_layer))
     with scratch_scope(spark):
         cleaned = stage_and_measure(layers.read_layer(spark, cleaned_layer))
         verdict = one_sale_per_identifier(cleaned.rows)
         published = in_publication_order(verdict.passed)
-        written = layers.OutputFolder(spark, output).write(
+        written = layers.OutputFolder(spark, output, compressed).write(
             {
                 layers.FAILED_TRANSFORM_DUPLICATES: verdict.rejected,
                 layers.TRANSFORMED: published,

@@ -112,9 +112,9 @@ def standalone_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each dataset after the cleaning job and after the transform job; null while it is absent."""
     folder = _ingested(spark, data_dir)
-    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, load_policy(spark, data_dir))
+    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, load_policy(spark, data_dir), compressed=True)
     before = folder.count(layers.STANDALONE_DATASETS)
-    run_transform(spark, folder.path(layers.CLEANED), folder.root)
+    run_transform(spark, folder.path(layers.CLEANED), folder.root, compressed=True)
     after = folder.count(layers.STANDALONE_DATASETS)
     inventory = [(name, before[name], after[name]) for name in layers.STANDALONE_DATASETS]
     return small_table(spark, inventory, "dataset string, rows_after_cleaning long, rows_after_transform long")
@@ -177,7 +177,7 @@ def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> OutputFolder:
     folder, sources = _new_run(spark, data_dir)
-    run_ingest(spark, sources, folder.root)
+    run_ingest(spark, sources, folder.root, compressed=True)
     return folder
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.incremental import merge
-from gatehouse.operators import duplicates, sieve
+from gatehouse.operators import duplicates, profile, sieve
 from gatehouse.runtime.session import setting
 from tests.support import assert_same_rows, by_id, prices, records
 
@@ -80,3 +80,11 @@ def test_the_duplicate_gate_ranks_only_sales_that_share_a_key(spark, rows_given_
     assert ranked == [3]
     assert by_id(verdict.rejected, "record_id") == [1, 3]
     assert by_id(verdict.passed, "record_id") == [2, *range(4, 204)]
+
+
+def test_a_profile_compares_only_rows_that_may_be_repeats(spark, rows_given_to):
+    compared = rows_given_to(profile, "_with_copies")
+    sales = records(spark, [*DISTINCT_SALES, *[{"block": None}] * 3]).select("town", "block")
+    figures = profile.profile(sales).select("row_count", "duplicate_rows", "null_count", "distinct_count")
+    assert compared == [3]
+    assert_same_rows(figures, [(203, 2, 0, 1), (203, 2, 3, 200)])

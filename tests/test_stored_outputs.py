@@ -70,3 +70,9 @@ def test_a_restarted_run_stores_gzipped_csv_that_matches_its_totals(spark, awkwa
     counts = dict(runs.full_run_restart(spark, awkward_dir).select("dataset", "row_count").collect())
     assert file_kinds(output("raw")) == file_kinds(output("run")) == {".csv.gz"}
     assert counts == {name: len(stored(output("run") / name)) for name in FULL_RUN_DATASETS}
+
+
+def test_the_chained_jobs_hand_over_through_gzipped_csv(spark, awkward_dir, output):
+    counts = dict(runs.staged_run_inventory(spark, awkward_dir).select("dataset", "rows_after_transform").collect())
+    assert file_kinds(output("run")) == {".csv.gz"}
+    assert counts == {folder.name: len(stored(folder)) for folder in output("run").iterdir()}
