@@ -11,7 +11,7 @@ from gatehouse.operators.columns import stack, unpivoted
 from gatehouse.operators.ordering import PUBLICATION_ORDER, head, tail
 from gatehouse.operators.profile import profile
 from gatehouse.runtime.actions import map_together, small_table
-from gatehouse.runtime.scratch import stage, stage_and_measure
+from gatehouse.runtime.scratch import stage
 from gatehouse.schema import FAIL_REASON, HASHED_IDENTIFIER, IDENTIFIER, PRICE, SALE_COLUMNS, SALE_SCHEMA
 from gatehouse.sources import layers
 from gatehouse.sources.layers import OutputFolder, Run
@@ -84,7 +84,7 @@ def preview_layers(folder: OutputFolder, count: int = 10) -> DataFrame:
     """
 
     def sample(name: str, by_price: bool) -> DataFrame:
-        rows, total, _ = stage_and_measure(folder.read(name).withColumn(_FALLING_PRICE, -F.col(PRICE)))
+        rows, total = folder.read(name).withColumn(_FALLING_PRICE, -F.col(PRICE)), folder.count([name])[name]
         order = [*([_FALLING_PRICE] if by_price else PUBLICATION_ORDER), *SALE_COLUMNS, "remaining_lease"]
         order = [key for key in order if key in rows.columns]
         ends = count // 2 if name == layers.COMBINED else count
@@ -93,7 +93,7 @@ def preview_layers(folder: OutputFolder, count: int = 10) -> DataFrame:
             last = tail(rows, order, ends).withColumn("place", F.col("place").cast("long") + (total - ends))
             shown = shown.union(last.where(F.col("place") > ends))
         figures = {"dataset": F.lit(name), "row_position": F.col("place"), "total_rows": F.lit(total)}
-        return shown.withColumns(figures)
+        return stage(shown.withColumns(figures))
 
     preview = small_table(folder.spark, [], _PREVIEW_SCHEMA)
     stored = {name: by_price for name, by_price in _PREVIEWED_BY_PRICE.items() if folder.holds(name)}

@@ -185,13 +185,14 @@ def _cleaned(spark: SparkSession, data_dir: str, with_profile: bool = False) ->
     """A folder in which the ingest job has run, straight on the extract tables, and then the cleaning job."""
     folder = _new_output(spark)
     _, policy = run_together(
-        lambda: run_ingest(spark, load_extracts(spark, data_dir), folder.root), lambda: load_policy(spark, data_dir)
+        lambda: run_ingest(spark, load_extracts(spark, data_dir), folder.root, compressed=True),
+        lambda: load_policy(spark, data_dir),
     )
-    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, policy, with_profile=with_profile)
+    run_cleaning(spark, folder.path(layers.COMBINED), folder.root, policy, with_profile=with_profile, compressed=True)
     return folder
 
 
 def _transformed(spark: SparkSession, data_dir: str) -> OutputFolder:
     folder = _cleaned(spark, data_dir)
-    run_transform(spark, folder.path(layers.CLEANED), folder.root)
+    run_transform(spark, folder.path(layers.CLEANED), folder.root, compressed=True)
     return folder

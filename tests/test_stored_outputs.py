@@ -1,11 +1,13 @@
 """What the queries leave in the shared folder besides their result."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from gatehouse.plans.audits import preview_layers
 from gatehouse.queries import files, gates, models, runs
 from gatehouse.schema import SALE_COLUMNS
-from gatehouse.sources.layers import FULL_RUN_DATASETS
-from tests.support import stored
+from gatehouse.sources.layers import FULL_RUN_DATASETS, OutputFolder
+from tests.support import records, stored
 
 
 @pytest.fixture
@@ -76,3 +78,10 @@ def test_the_chained_jobs_hand_over_through_gzipped_csv(spark, awkward_dir, outp
     counts = dict(runs.staged_run_inventory(spark, awkward_dir).select("dataset", "rows_after_transform").collect())
     assert file_kinds(output("run")) == {".csv.gz"}
     assert counts == {folder.name: len(stored(folder)) for folder in output("run").iterdir()}
+
+
+def test_a_preview_stores_only_the_rows_that_it_shows(spark, tmp_path, output):
+    folder = OutputFolder(spark, str(tmp_path / "layers"))
+    folder.write({"combined": records(spark, [{}] * 50).select(*SALE_COLUMNS)})
+    assert [row.total_rows for row in preview_layers(folder).collect()] == [50] * 10
+    assert sum(pq.read_metadata(part).num_rows for part in output("scratch").rglob("*.parquet")) == 10
