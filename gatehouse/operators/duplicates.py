@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.names import column
-from gatehouse.operators.sieve import Sieve
+from gatehouse.operators.sieve import Sieve, fingerprint
 from gatehouse.operators.skew import find_hot_keys, key_hash, shuffle_partitions
 from gatehouse.operators.verdict import Verdict
-from gatehouse.schema import IDENTIFIER, INTAKE_COLUMNS, PRICE, SALE_COLUMNS
+from gatehouse.schema import FAIL_REASON, IDENTIFIER, INTAKE_COLUMNS, PRICE, SALE_COLUMNS
 
 DUPLICATE_KEY = "duplicate_key_lower_price"
 DUPLICATE_IDENTIFIER = "transform_duplicate_identifier"
@@ -37,12 +37,17 @@ def reject_duplicate_identifiers(sales: DataFrame) -> Verdict:
     """Keep the highest price per identifier and reject the rest, even if they are different sales.
 
     Of equal prices the lowest ``record_id`` stays or, without one, the sale that sorts first.
+    Sales below their identifier's highest price are rejected without a shuffle.
     """
     if "record_id" in sales.columns:
         tie_break = ["record_id"]
     else:
         tie_break = [*SALE_COLUMNS, *(name for name in sales.columns if name not in SALE_COLUMNS)]
-    return keep_first(sales, [IDENTIFIER], highest_price_first(tie_break), DUPLICATE_IDENTIFIER)
+    bid = [IDENTIFIER, PRICE]
+    highest = sales.groupBy(IDENTIFIER).agg(F.max(PRICE).alias(PRICE))
+    leading = Sieve.of_fingerprints(bid, highest.select(fingerprint(bid))).staged()
+    ranked = keep_first(leading.caught(sales), [IDENTIFIER], highest_price_first(tie_break), DUPLICATE_IDENTIFIER)
+    return Verdict(ranked.rows.unionByName(leading.missed(sales).withColumn(FAIL_REASON, F.lit(DUPLICATE_IDENTIFIER))))
 
 
 def highest_price_first(tie_break: Sequence[str] = ()) -> list[Column]:

@@ -88,3 +88,14 @@ def test_a_profile_compares_only_rows_that_may_be_repeats(spark, rows_given_to):
     figures = profile.profile(sales).select("row_count", "duplicate_rows", "null_count", "distinct_count")
     assert compared == [3]
     assert_same_rows(figures, [(203, 2, 0, 1), (203, 2, 3, 200)])
+
+
+def test_the_identifier_gate_ranks_only_the_highest_prices(spark, rows_given_to):
+    ranked = rows_given_to(duplicates, "keep_first")
+    changes = [*prices(None, None, block=None), *prices(500.0, 500.0, None, *map(float, range(100)))]
+    verdict = duplicates.reject_duplicate_identifiers(
+        records(spark, changes).withColumn("resale_identifier", F.col("block"))
+    )
+    assert ranked == [4]
+    assert by_id(verdict.passed, "record_id") == [1, 3]
+    assert by_id(verdict.rejected, "fail_reason") == ["transform_duplicate_identifier"] * 103
